@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,18 +45,15 @@ def stems_in(lowered: ColumnOrName, stems: Sequence[str] = COMPLAINT_STEMS) -> C
     return F.array_compact(F.array(*[F.when(lowered.contains(stem), stem) for stem in stems]))
 
 
-def masked_words(text: ColumnOrName, stems: Sequence[str] = COMPLAINT_STEMS) -> Column:
-    """The lower-cased, space-separated words of a text, without those that hold a stem."""
+def masked_text(text: ColumnOrName, stems: Sequence[str] = COMPLAINT_STEMS) -> Column:
+    """The lower-cased text without the space-separated words that hold a complaint stem."""
+    words = F.split(F.lower(text), " ")
+    return F.array_join(F.filter(words, lambda word: ~word.rlike(_any_of(stems))), " ")
 
-    def is_kept(word: Column) -> Column:
-        return ~reduce(operator.or_, [word.contains(stem) for stem in stems], word == "")
 
-    return F.filter(F.split(F.lower(text), " "), is_kept)
-
-
-def letter_runs(text: ColumnOrName) -> Column:
-    """The words of a text without their punctuation, digits and emoji."""
-    return F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+def letter_runs(text: ColumnOrName, at_least: int = 1) -> Column:
+    """The words of ``at_least`` so many letters, without punctuation, digits and emoji."""
+    return F.regexp_extract_all(text, F.lit(rf"\p{{L}}{{{at_least},}}"), 0)
 
 
 def hashtag_texts(entities: ColumnOrName) -> Column:

@@ -36,10 +36,13 @@ def back_up(
     return str(backup)
 
 
-def list_backups(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of the backups that were finished, oldest first."""
+def find_backup(spark: SparkSession, folder: str, name: str | None = None) -> str:
+    """The path of the backup with that name, or of the latest one that was finished."""
     root = StoragePath.of(spark, folder)
-    return [str(root / name) for name in root.data_names() if (root / name / _COMPLETE).exists()]
+    finished = [entry for entry in root.data_names() if (root / entry / _COMPLETE).exists()]
+    if not finished:
+        raise FileNotFoundError(f"{folder} holds no finished backup")
+    return str(root / (name or finished[-1]))
 
 
 def restore(spark: SparkSession, backup: str, folder: str) -> dict[str, DataFrame]:

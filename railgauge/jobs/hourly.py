@@ -42,14 +42,13 @@ class Facts(NamedTuple):
         """These rows and those of ``other``."""
         return Facts(*map(DataFrame.unionByName, self, other))
 
-    def hours(self) -> Hours:
-        """The rows of the hourly table to which these rows contribute."""
-        times = (
+    def times(self) -> DataFrame:
+        """The time ``data_ora`` at which each of these rows counts in the hourly table."""
+        return (
             self.readings.select("data_ora")
             .union(self.posts.select("created_at"))
             .union(self.observations.select(shift_hours("data_rilevazione")))
         )
-        return Hours.of(times, "data_ora")
 
     def within(self, hours: Hours) -> Facts:
         """Only what contributes to the given rows of the hourly table."""

@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from railgauge.session import materialize, side_by_side
 
 
-def with_clusters(
-    points: DataFrame, clusters: int, name: str, distance: str = "euclidean", starts: int = 3
-) -> DataFrame:
+def with_clusters(points: DataFrame, clusters: int, name: str, starts: int = 3) -> DataFrame:
     """Add the cluster of each row's ``features`` as column ``name``, numbered from 0.
 
     Equal points are fitted as one point with a weight. Of several seeded starts, the one that uses
@@ -23,9 +21,7 @@ def with_clusters(
     different = materialize(weighted.sortWithinPartitions("features"))
     if different.isEmpty():
         return points.withColumn(name, F.lit(0))
-    kmeans = partial(
-        KMeans, k=clusters, distanceMeasure=distance, weightCol="weight", predictionCol=name, maxIter=100
-    )
+    kmeans = partial(KMeans, k=clusters, weightCol="weight", predictionCol=name, maxIter=100)
     fits = [partial(kmeans(seed=seed).fit, different) for seed in range(starts)]
     return min(side_by_side(points.sparkSession, *fits), key=_shortfall).transform(points)
 

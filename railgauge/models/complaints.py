@@ -9,7 +9,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railgauge.functions.text import letter_runs, masked_words
+from railgauge.functions.text import letter_runs, masked_text
 from railgauge.models.logistic import fit_logistic, probability
 from railgauge.operators.posts import distinct_posts
 
@@ -19,7 +19,7 @@ _HASHED_WORDS = 1 << 16
 
 def masked_posts(posts: DataFrame) -> DataFrame:
     """Each post once, with the ``words`` of its whole text that hold no complaint stem."""
-    words = F.array_distinct(letter_runs(F.array_join(masked_words("text"), " ")))
+    words = F.array_distinct(letter_runs(masked_text("text")))
     return distinct_posts(posts, "created_at", "disagio", words.alias("words"))
 
 

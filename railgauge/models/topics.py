@@ -1,18 +1,77 @@
 """The recurring subjects of complaints.
 
-A post is too short to mix subjects, so each gets exactly one: posts are clustered by the direction
-of their TF-IDF vectors, and a subject is named by the words that set it apart.
+A post is too short to mix subjects, so each gets exactly one. Posts are clustered by the direction
+of their TF-IDF vectors, and a subject is named by the words that set its posts apart.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railgauge.functions.text import letter_runs, masked_words
+from railgauge.functions.text import letter_runs, masked_text
 from railgauge.models.clustering import with_clusters
 from railgauge.operators.posts import distinct_posts, is_complaint
 from railgauge.operators.statuses import TRACKED_TERMS
 from railgauge.session import materialize
+
+_HASHED_WORDS = 1 << 13
+
+# Links, handles and hashtags say where a post points, not what it is about.
+_POINTERS = r"(?:https?://|[@#])\S*"
+
+
+def complaint_words(posts: DataFrame) -> DataFrame:
+    """Each complaint once, with its date and the sorted ``words`` that can tell its subject."""
+    words = letter_runs(F.regexp_replace(masked_text("text"), _POINTERS, " "), at_least=3)
+    filler = [*StopWordsRemover.loadDefaultStopWords("italian"), *TRACKED_TERMS]
+    telling = F.sort_array(F.array_except(words, F.split(F.lit(" ".join(filler)), " ")))
+    complaints = posts.where(is_complaint())
+    return distinct_posts(complaints, F.to_date("created_at").alias("data"), telling.alias("words"))
+
+
+def assign_topics(complaints: DataFrame, topics: int) -> DataFrame:
+    """Add a ``topic_id`` to each row of `complaint_words`."""
+    if complaints.isEmpty():
+        return complaints.withColumn("topic_id", F.lit(0))
+    vectorizer = Pipeline(
+        stages=[
+            HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="counts"),
+            IDF(minDocFreq=2, inputCol="counts", outputCol="weights"),
+            Normalizer(inputCol="weights", outputCol="features"),
+        ]
+    )
+    points = vectorizer.fit(complaints).transform(complaints)
+    return with_clusters(points, topics, "topic_id").select(*complaints.columns, "topic_id")
+
+
+def complaint_topics(posts: DataFrame, topics: int = 12, keywords: int = 4) -> DataFrame:
+    """Per day and subject: its keywords, its complaints and their share of the day's complaints."""
+    assigned = materialize(assign_topics(materialize(complaint_words(posts)), topics))
+    days = assigned.groupBy("data", "topic_id").agg(F.count("*").alias("complaints"))
+    share = F.col("complaints") / F.sum("complaints").over(Window.partitionBy("data"))
+    return days.join(_keywords(assigned, keywords), "topic_id", "left").select(
+        "data",
+        "topic_id",
+        F.coalesce("keywords", F.lit("")).alias("keywords"),
+        "complaints",
+        share.alias("complaint_share"),
+    )
+
+
+def _keywords(assigned: DataFrame, count: int) -> DataFrame:
+    """The words of each topic that are both frequent in it and rare outside it."""
+    uses = assigned.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    best_first = Window.partitionBy("topic_id").orderBy(F.desc("score"), "word")
+    ranked = F.sort_array(F.collect_list(F.struct("place", "word")))
+    return (
+        uses.count()
+        .withColumn("score", F.col("count") * own_share)
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= count)
+        .groupBy("topic_id")
+        .agg(F.array_join(ranked["word"], " ").alias("keywords"))
+    )

@@ -11,6 +11,9 @@ from railgauge.session import materialize
 _ROUTE = ["id_origine", "id_destinazione"]
 _DAY_MINUTES = 24 * 60
 
+# A search writes its progress down after this many rides.
+_RIDES_PER_STEP = 5
+
 
 def route_delays(details: DataFrame) -> DataFrame:
     """Per route, the mean delay at departure and the mean last known delay of its trips.
@@ -51,7 +54,7 @@ def station_components(routes: DataFrame) -> DataFrame:
     """
     links, steps = materialize(routes), []
     while not steps or not links.isEmpty():
-        steps.append(materialize(_choose_leaders(links, salt=len(steps))))
+        steps.append(_choose_leaders(links, salt=len(steps)))
         links = materialize(_contract(links, steps[-1]))
 
     groups = steps.pop()
@@ -71,25 +74,32 @@ def station_components(routes: DataFrame) -> DataFrame:
 def hub_distance(routes: DataFrame) -> DataFrame:
     """The fewest rides to each station from the one that most routes leave; null if there is no way.
 
-    This is a breadth-first search with no limit on its depth. Each step follows only the routes
-    that leave the stations found in the step before.
+    This is a breadth-first search with no limit on its depth.
     """
     routes = materialize(routes)
     busiest = routes.groupBy("source").count().orderBy(F.desc("count"), "source").limit(1)
-    hub = materialize(busiest.select(F.col("source").alias("station_id"), F.lit(0).alias("rides")))
-    reached = frontier = hub
-    while not frontier.isEmpty():
-        onward = routes.join(frontier, F.col("source") == F.col("station_id")).select(
-            F.col("target").alias("station_id"), (F.col("rides") + 1).alias("rides")
-        )
-        frontier = materialize(onward.distinct().join(reached, "station_id", "left_anti"))
-        reached = reached.union(frontier)
+    reached = materialize(busiest.select(F.col("source").alias("station_id"), F.lit(0).alias("rides")))
+    hub_id = reached.select("station_id").scalar()
+    depth = 0
+    while not reached.where(F.col("rides") == depth).isEmpty():
+        reached = materialize(_ride_on(routes, reached, depth))
+        depth += _RIDES_PER_STEP
     stations = routes.select(F.explode(F.array("source", "target")).alias("station_id")).distinct()
     return stations.join(reached, "station_id", "left").select(
-        "station_id", hub.select("station_id").scalar().alias("hub_id"), "rides"
+        "station_id", hub_id.alias("hub_id"), "rides"
     )
 
 
+def _ride_on(routes: DataFrame, reached: DataFrame, depth: int) -> DataFrame:
+    """Add the new stations within a few rides of those that were reached at ``depth``."""
+    onward = routes.join(reached, F.col("target") == F.col("station_id"), "left_anti")
+    frontier = reached.where(F.col("rides") == depth).select(F.col("station_id").alias("source"))
+    for rides in range(depth + 1, depth + _RIDES_PER_STEP + 1):
+        frontier = onward.join(frontier, "source").select(F.col("target").alias("source")).distinct()
+        reached = reached.union(frontier.withColumn("rides", F.lit(rides)))
+    return reached.groupBy("station_id").agg(F.min("rides").alias("rides"))
+
+
 def _choose_leaders(links: DataFrame, salt: int) -> DataFrame:
     """For each node on a link, the node with the lowest hash among itself and its neighbours."""
     bids = [

@@ -76,6 +76,20 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
+def service_health(responses: DataFrame) -> DataFrame:
+    """Per hour and endpoint, how many calls were blocked or failed. Also works on a stream."""
+    outcome = call_outcome()
+    counts = responses.groupBy(F.window("poll_ts", "1 hour"), "endpoint").agg(
+        F.count("*").alias("responses"),
+        F.count_if(outcome == BLOCKED).alias("num_blocked"),
+        F.count_if(outcome == ERROR).alias("num_error"),
+    )
+    failure_share = (F.col("num_blocked") + F.col("num_error")) / F.col("responses")
+    return counts.select(
+        F.col("window.start").alias("data_ora"), "*", failure_share.alias("failure_share")
+    ).drop("window")
+
+
 def detail_fields(document: str = "json") -> dict[str, Column]:
     """The nine facts in a train's details, by column name."""
     return {

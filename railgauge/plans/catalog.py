@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.plans import (
     estimates,
+    exchange,
     hourly,
     loads,
     maintenance,
@@ -19,20 +20,34 @@ from railgauge.plans import (
     posts,
     rain,
     service,
+    steps,
     streams,
     trains,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-GROUPS = (loads, maintenance, hourly, trains, service, posts, rain, streams, estimates, models)
+_GROUPS = (
+    loads,
+    maintenance,
+    hourly,
+    trains,
+    service,
+    posts,
+    rain,
+    streams,
+    estimates,
+    models,
+    exchange,
+    steps,
+)
 
 
 def all_queries() -> dict[str, Query]:
     """Every named query."""
     return {
         name: function
-        for group in GROUPS
+        for group in _GROUPS
         for name, function in vars(group).items()
         if inspect.isfunction(function)
         and function.__module__ == group.__name__

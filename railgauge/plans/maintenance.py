@@ -14,6 +14,7 @@ from railgauge.operators.statuses import parse_statuses, tracked_posts
 from railgauge.session import materialize, scratch_folder, side_by_side
 from railgauge.sources.archive import HISTORIES, REGISTRIES, Archive
 from railgauge.sources.external import read_table
+from railgauge.sources.hours import Hours
 from railgauge.sources.warehouse import Warehouse
 
 
@@ -30,7 +31,8 @@ def upsert_integrated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(rain_increment(source.sensor_feed, source.sensors, source.readings)),
     )
     new = Facts(*loaded)
-    return refresh_hourly(stored.union(new), source.sensors, warehouse, new.hours())
+    hours = Hours.of(new.times(), "data_ora")
+    return refresh_hourly(stored.union(new), source.sensors, warehouse, hours)
 
 
 def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1 @@
-SELECT
-    doc ->> 'id_str' AS id,
-    replace(replace(doc ->> 'text', chr(9), ' '), chr(10), '') AS text,
-    doc ->> '$.user.name' AS user_name,
-    doc ->> '$.user.screen_name' AS user_screen_name,
-    [tag ->> 'text' FOR tag IN json_extract(doc, '$.entities.hashtags[*]')] AS hashtags,
-    regexp_matches(
-        lower(text), 'ritard|guast|cancellazion|cancellat|soppress|fermo|fermi'
-    )::INTEGER AS disagio,
-    created_at
-FROM ${checked_statuses}
-WHERE reason IS NULL AND contains(lower(doc ->> 'text'), 'trenord')
+SELECT * EXCLUDE (line_id) FROM ${status_posts} SEMI JOIN ${filter_tracked} USING (line_id)

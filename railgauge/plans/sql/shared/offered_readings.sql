@@ -1,4 +1,2 @@
 -- The readable rain readings of registered gauges.
-SELECT download_ts, idsensore AS id_sensore, data_ora, valore
-FROM ${timed_feed}
-WHERE idoperatore = 4 AND idsensore IN (SELECT id FROM sensori) AND data_ora IS NOT NULL
+FROM ${conform_readings} WHERE data_ora IS NOT NULL

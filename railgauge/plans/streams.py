@@ -16,7 +16,7 @@ from railgauge.sources.archive import (
 )
 from railgauge.sources.csv_files import stream_sensor_csv, write_sensor_csv
 from railgauge.sources.warehouse import Warehouse
-from railgauge.streaming import alerts, gauges, hourly, loads
+from railgauge.streaming import alerts, gauges, hourly, loads, service
 
 
 def stream_train_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +93,10 @@ def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
     gauges.watch_silent_sensors(source.stream(READINGS), source.sensors, warehouse).awaitTermination()
     return gauges.read_silent_sensors(warehouse)
+
+
+def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocked and failed calls per hour and endpoint, kept current as responses land."""
+    source, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
+    service.watch_service_health(source.stream(RESPONSES), warehouse).awaitTermination()
+    return warehouse.table(service.SERVICE_HEALTH).read()

@@ -8,49 +8,46 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.functions.clock import hour_bucket
-from railgauge.functions.columns import ColumnOrName
-
 _EPOCH = date(1970, 1, 1)
 _HOUR_SECONDS = 3600
 
 
 @dataclass(frozen=True)
 class Hours:
-    """Clock hours, held as the epoch seconds at which they start.
+    """Clock hours, numbered from 1970.
 
     The set grows with the calendar and not with the data: a year has at most 8,784 hours.
     """
 
-    starts: frozenset[int]
+    numbers: frozenset[int]
 
     @classmethod
-    def of(cls, rows: DataFrame, time: ColumnOrName) -> Hours:
+    def of(cls, rows: DataFrame, time: str) -> Hours:
         """The hours in which the rows lie. A date lies in the first hour of its day."""
-        found = rows.select(_hour_start(time)).dropna().distinct().collect()
-        return cls(frozenset(start for (start,) in found))
+        found = rows.selectExpr(_hour_number(time)).distinct().collect()
+        return cls(frozenset(number for (number,) in found if number is not None))
 
     def __bool__(self) -> bool:
-        return bool(self.starts)
+        return bool(self.numbers)
 
     def shifted(self, *offsets: int) -> Hours:
         """Every hour moved by each of the offsets; ``shifted(-1, 0, 1)`` adds the neighbours."""
-        moved = (start + offset * _HOUR_SECONDS for start in self.starts for offset in offsets)
-        return Hours(frozenset(moved))
+        return Hours(frozenset(number + offset for number in self.numbers for offset in offsets))
 
     def days(self) -> set[date]:
         """The dates of these hours."""
-        return {_EPOCH + timedelta(seconds=start) for start in self.starts}
+        return {_EPOCH + timedelta(days=number // 24) for number in self.numbers}
 
     def contain(self, time: str) -> Column:
         """A filter for the rows in these hours. Its outer bounds reach the Parquet scan."""
-        if not self.starts:
+        if not self.numbers:
             return F.lit(False)
-        first = F.timestamp_seconds(F.lit(min(self.starts)))
-        end = F.timestamp_seconds(F.lit(max(self.starts) + _HOUR_SECONDS))
-        in_bounds = (F.col(time) >= first) & (F.col(time) < end)
-        return in_bounds & _hour_start(time).isin(sorted(self.starts))
+        start = F.timestamp_seconds(F.lit(min(self.numbers) * _HOUR_SECONDS))
+        end = F.timestamp_seconds(F.lit((max(self.numbers) + 1) * _HOUR_SECONDS))
+        # As SQL text the list crosses into the JVM in one call, where isin makes one per value.
+        is_listed = F.expr(f"{_hour_number(time)} IN ({', '.join(map(str, sorted(self.numbers)))})")
+        return (F.col(time) >= start) & (F.col(time) < end) & is_listed
 
 
-def _hour_start(time: ColumnOrName) -> Column:
-    return F.unix_seconds(hour_bucket(time))
+def _hour_number(time: str) -> str:
+    return f"floor(unix_seconds(timestamp(`{time}`)) / {_HOUR_SECONDS})"

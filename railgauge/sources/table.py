@@ -11,6 +11,7 @@ table has one writer at a time.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Collection
@@ -27,6 +28,8 @@ from railgauge.session import cached
 from railgauge.sources.files import StoragePath
 from railgauge.sources.hours import Hours
 
+_log = logging.getLogger(__name__)
+
 _PERIOD_PREFIX = "period="
 
 # Folders and markers beside the data. Spark does not read names that start with an underscore.
@@ -114,6 +117,11 @@ class Table:
         stored = self._files(self.periods() if hours is None else self.layout.periods(hours))
         return stored.where(F.col("load_id").isNotNull()).drop("load_id")
 
+    def stream_written(self) -> DataFrame:
+        """A stream of the rows in every new file. A rewrite delivers its whole partition again."""
+        reader = self.spark.readStream.schema(self.layout.schema).option("ignoreMissingFiles", True)
+        return reader.parquet(f"{self.path}/{_PERIOD_PREFIX}*")
+
     def not_yet_loaded(self, rows: DataFrame, time: str) -> DataFrame:
         """Drop the rows whose ``time``, such as a poll or a download, an earlier append stored."""
         self.recover()
@@ -216,6 +224,7 @@ class Table:
             for name in source.data_names():
                 (source / name).move_to(target / name)
         stage.move_to(self._folder / _FINISHED_LOADS / stage.name)
+        _log.info("appended load %s to %s", stage.name, self.path)
 
     def _replace(self, periods: Collection[date], rows: DataFrame) -> None:
         stage = self._folder / _STAGED_REWRITES / uuid.uuid4().hex
@@ -245,6 +254,7 @@ class Table:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             writer.partitionBy("period").parquet(self.path)
         (stage / _PUBLISHED).touch()
+        _log.info("published rewrite %s of %s", stage.name, self.path)
 
 
 def _unlabelled(rows: DataFrame) -> DataFrame:

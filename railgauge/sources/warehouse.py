@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from railgauge import schemas
 from railgauge.session import configure, scratch_folder
@@ -57,6 +57,13 @@ class Warehouse:
 
     def table(self, layout: Layout) -> Table:
         """The table with that layout. It is empty until something is written to it."""
-        has_history = self._history is not None and layout.name in archive.HISTORIES
-        history = self._history.read(layout.name) if has_history else None
+        history = self._history.read(layout.name) if self._has_history(layout) else None
         return Table(self.spark, self.path(layout.name), layout, history)
+
+    def stream(self, layout: Layout) -> DataFrame:
+        """A stream of a table's history and of what is written to it, in which rows may repeat."""
+        written = self.table(layout).stream_written()
+        return written.union(self._history.stream(layout.name)) if self._has_history(layout) else written
+
+    def _has_history(self, layout: Layout) -> bool:
+        return self._history is not None and layout.name in archive.HISTORIES

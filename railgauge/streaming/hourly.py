@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from railgauge import schemas
 from railgauge.functions.clock import TRAIN_CLOCK_LAG, hour_bucket, shift_hours
+from railgauge.jobs.hourly import Facts, rebuild_hourly, refresh_hourly
 from railgauge.operators.delays import hourly_delay_of_totals, train_hour_totals
 from railgauge.operators.integration import join_hours
 from railgauge.operators.posts import hourly_complaints, hourly_complaints_of_totals
@@ -19,7 +20,7 @@ from railgauge.operators.statuses import TRACKED_TERMS, parse_statuses, tracked_
 from railgauge.schemas import LONG, MILLIMETRE_SUM, STRING, TIMESTAMP, record
 from railgauge.sources.hours import Hours
 from railgauge.sources.table import Layout
-from railgauge.sources.warehouse import Warehouse
+from railgauge.sources.warehouse import HOURLY, OBSERVATIONS, POSTS, READINGS, Warehouse
 from railgauge.streaming.runner import start_stream
 
 _BY_HOUR = {"time": "data_ora", "grain": "month", "key": ("data_ora",)}
@@ -102,6 +103,27 @@ def track_integrated_hourly(
     return start_stream("integrated_hourly", merged, refresh, warehouse, every)
 
 
+def follow_loads(
+    sensors: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Keep the stored hourly table equal to a full rebuild as the warehouse's tables change.
+
+    The first run computes all hours. From then on, the checkpoint knows which files are new, and
+    only the hours that those touch are computed again, whether a load or a correction wrote them.
+    """
+    warehouse.table(HOURLY).recover()
+    if not warehouse.table(HOURLY).periods():
+        rebuild_hourly(Facts.in_warehouse(warehouse), sensors, warehouse)
+
+    def refresh(times: DataFrame, _load_id: str) -> None:
+        hours = Hours.of(times, "data_ora")
+        refresh_hourly(Facts.in_warehouse(warehouse, hours), sensors, warehouse, hours)
+
+    tables = [warehouse.table(layout) for layout in (OBSERVATIONS, POSTS, READINGS)]
+    written = Facts(*[table.stream_written() for table in tables])
+    return start_stream("follow_loads", written.times(), refresh, warehouse, every)
+
+
 def _source_totals(merged: DataFrame) -> DataFrame:
     return merged.groupBy("source", hour_bucket("at").alias("data_ora"), "numero", "id_sensore").agg(
         F.sum("ritardo").alias("delay_sum"),

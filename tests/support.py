@@ -1,46 +1,109 @@
-"""Helpers for building small inputs and for comparing results."""
+"""Helpers for building small inputs, stopping jobs half way and comparing results."""
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterable
-from datetime import datetime
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from railgauge.plans.catalog import equivalent_sql
 from railgauge.sources.archive import SCHEMAS
 
+Rows = DataFrame | Iterable[tuple]
+
 
 def at(text: str) -> datetime:
-    """A time in January 2024 from its day and clock, like ``at("08 09:30")``. The 8th is a Monday."""
+    """A time in January 2024, like ``at("08 09:30")``. The 8th is a Monday."""
     return datetime.fromisoformat(f"2024-01-{text}")
 
 
+def on(day: int) -> date:
+    """A date in January 2024."""
+    return date(2024, 1, day)
+
+
+def mm(value: float) -> Decimal:
+    """Millimetres of rain as they are stored."""
+    return Decimal(f"{value:.3f}")
+
+
+def arrow_table(schema: StructType | str, rows: Iterable[tuple], zoned: bool = True) -> pa.Table:
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(struct, timestamp_utc=zoned))
+
+
+def land(folder: Path, table: str, rows: Iterable[tuple]) -> None:
+    """Add one file to a table of an archive. Like the real ones, its times carry no zone."""
+    path = Path(folder) / f"{table}.parquet"
+    path.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(SCHEMAS[table], rows, False), path / f"{uuid.uuid4().hex}.parquet")
+
+
+def write_archive(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
+    for table, rows in tables.items():
+        land(folder, table, rows)
+    return str(folder)
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of an archive."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
 
-def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
-    """Both hold the same rows equally often, in any order; doubles may differ in their last digits."""
+def sql_rows(query: str, data_dir: str) -> list[tuple]:
+    """The rows that the SQL of a named query gives."""
+    return run_sql(equivalent_sql(query), data_dir)[1]
+
+
+@contextmanager
+def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
+    """Expect the enclosed job to fail, as if it were killed just before that call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def failing(*args, **kwargs):
+        if next(calls) >= call:
+            raise InterruptedError("stopped by the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, method, failing):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def assert_rows(actual: Rows, expected: Rows) -> None:
+    """Both hold the same rows equally often, in any order; doubles may differ in the last digits."""
     left, right = _in_order(actual), _in_order(expected)
     for index, (got, wanted) in enumerate(zip(left, right)):
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), (
             f"row {index} of {len(left)} is {got}, expected {wanted} of {len(right)}"
         )
     surplus = left[len(right) :] + right[len(left) :]
-    assert not surplus, f"{len(left)} rows, expected {len(right)}; the first odd one is {surplus[0]}"
+    assert not surplus, f"{len(left)} rows, expected {len(right)}; one too many is {surplus[0]}"
 
 
-def _in_order(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
+def _in_order(rows: Rows) -> list[tuple]:
     def rank(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [value for value in row if isinstance(value, float)]
