@@ -1,50 +1,64 @@
 """Strict reading of landed JSON text.
 
-``from_json`` forgives too much for these feeds: it takes an object for an array of one and ignores
-text after the value, yet it gives up on a whole array because of one stray element. So a payload
-is parsed once into a variant, and each field is then read from that on its own.
+Plain ``from_json`` is wrong for these feeds in both directions. It takes an object for an array of
+one and ignores text after the value, yet it gives up on a whole array for one stray element. So a
+payload is read inside a frame, whose end the parser reaches only after exactly one complete value.
+The few payloads with a flaw are first tidied as a variant, which is strict about the syntax and
+tolerant of the shape, but too slow to use on all of them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType, VariantType
 
 from railgauge.functions.columns import ColumnOrName, evaluated_once
-
-# The text is parsed as the first element of an array whose second element is this marker. The
-# marker is found in that place only if the text is exactly one well-formed JSON value.
-_END_MARKER = "railgauge:end"
-
-
-def with_json(rows: DataFrame, text: ColumnOrName, name: str = "json") -> DataFrame:
-    """Add the parsed ``text`` as column ``name``, for the functions below; null if malformed."""
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARKER}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARKER
-    parsed = rows.withColumn(name, evaluated_once(framed))
-    return parsed.withColumn(name, F.when(is_whole, F.col(name)))
-
-
-def json_value(document: ColumnOrName, data_type: str) -> Column:
-    """The whole document as ``data_type``; parts of another shape are null."""
-    return F.try_variant_get(document, "$[0]", data_type)
-
-
-def json_field(document: ColumnOrName, field: str, data_type: str = "string") -> Column:
-    """A top-level field as ``data_type``; null if it is missing or of another shape."""
-    return F.try_variant_get(document, f"$[0].{field}", data_type)
-
-
-def json_integer(variant: Column, data_type: str = "int") -> Column:
-    """A variant that is a whole number in range; null for text, fractions and anything else."""
-    return F.when(variant.try_cast("string").isNotNull(), F.to_json(variant).try_cast(data_type))
-
-
-def is_json_object(document: ColumnOrName) -> Column:
-    """Whether the document is a well-formed JSON object. Never null."""
-    return json_value(document, "struct<>").isNotNull()
-
-
-def is_json_array(document: ColumnOrName) -> Column:
-    """Whether the document is a well-formed JSON array. Never null."""
-    return json_value(document, "array<struct<>>").isNotNull()
+from railgauge.schemas import STRING, record
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed_text",
+}
+
+
+def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: DataType) -> DataFrame:
+    """Add column ``name``: the ``text`` read as a struct or an array.
+
+    It is null unless the text is well-formed JSON of that shape. Within it, a part that is missing
+    or cannot be read as its type is null, and further fields are ignored.
+    """
+    frame = record(values=ArrayType(data_type), end_of_frame=BooleanType())
+    checked_frame = record(frame, flawed_text=STRING)
+    parsed = F.col(name)
+
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"end_of_frame":true}'))
+    first_try = F.from_json(framed, checked_frame, _STRICT)
+    tidied = F.to_json(F.try_parse_json(parsed["flawed_text"]).try_cast(_shape_of(frame)))
+    second_try = F.when(parsed["flawed_text"].isNull(), parsed).otherwise(
+        F.from_json(tidied, checked_frame, _STRICT)
+    )
+    is_one_value = parsed["end_of_frame"] & (F.size(parsed["values"]) == 1)
+    return (
+        rows.withColumn(name, first_try)
+        .withColumn(name, second_try)
+        .withColumn(name, evaluated_once(F.when(is_one_value, F.get(parsed["values"], 0))))
+    )
+
+
+def json_bracket(text: ColumnOrName) -> Column:
+    """``[`` if the text is a well-formed JSON array, ``{`` if it is such an object; else null."""
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end_of_frame"]')))
+    is_one_value = F.try_variant_get(framed, "$[1]", "string") == "end_of_frame"
+    opener = F.btrim(text, F.lit(" \t\r\n")).substr(1, 1)
+    return F.when(opener.isin("[", "{") & is_one_value, opener)
+
+
+def _shape_of(data_type: DataType) -> DataType:
+    """The same nesting of structs and arrays, with any value allowed at the leaves."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_shape_of(data_type.elementType))
+    if isinstance(data_type, StructType):
+        return record(**{field.name: _shape_of(field.dataType) for field in data_type})
+    return VariantType()

@@ -19,9 +19,12 @@ def with_clusters(points: DataFrame, clusters: int, name: str, starts: int = 3)
     """
     weighted = points.groupBy("features").agg(F.count("*").alias("weight"))
     different = materialize(weighted.sortWithinPartitions("features"))
-    if different.isEmpty():
+    # MLlib fails if it finds fewer starting centres than it was asked for. So it is asked for no
+    # more than there are points, and gets a seeding step for each.
+    k = min(clusters, different.count())
+    if k < 2:
         return points.withColumn(name, F.lit(0))
-    kmeans = partial(KMeans, k=clusters, weightCol="weight", predictionCol=name, maxIter=100)
+    kmeans = partial(KMeans, k=k, initSteps=k, weightCol="weight", predictionCol=name, maxIter=100)
     fits = [partial(kmeans(seed=seed).fit, different) for seed in range(starts)]
     return min(side_by_side(points.sparkSession, *fits), key=_shortfall).transform(points)
 

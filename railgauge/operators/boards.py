@@ -11,9 +11,9 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from railgauge import schemas
-from railgauge.functions.payloads import json_integer, json_value, with_json
+from railgauge.functions.payloads import with_json
 from railgauge.operators.responses import (
     ARRIVALS,
     BOARDS,
@@ -24,15 +24,21 @@ from railgauge.operators.responses import (
     is_answered,
     is_board,
 )
+from railgauge.schemas import INT, LONG, OBSERVATIONS, STRING, record
 
 # The code under which the service lists the tracked train operator.
 OPERATOR_CODE = 63
 
-# What a board entry says. Numbers stay variants until `json_integer` has checked them.
-_BOARD_BODY = """array<struct<
-    categoria: string, numeroTreno: variant, codOrigine: string, origine: string,
-    destinazione: string, ritardo: variant, codiceCliente: variant
->>"""
+# The fields of a board entry, as the service names them.
+_ENTRY = record(
+    categoria=STRING,
+    numeroTreno=LONG,
+    codOrigine=STRING,
+    origine=STRING,
+    destinazione=STRING,
+    ritardo=INT,
+    codiceCliente=INT,
+)
 
 # Where on which board a sighting stands, as opposed to what it says.
 _POSITION = ("endpoint", "response_id", "entry_no")
@@ -61,12 +67,12 @@ def board_sightings(responses: DataFrame, endpoints: Sequence[str] = BOARDS) ->
     boards = responses.where(
         F.col("endpoint").isin(*endpoints) & is_answered() & (F.col("body") != EMPTY_BOARD)
     )
-    entries = with_json(boards, "body").select(
+    entries = with_json(boards, "board", "body", ArrayType(_ENTRY)).select(
         "response_id",
         "poll_ts",
         "endpoint",
         "station_id",
-        F.posexplode(json_value("json", _BOARD_BODY)).alias("entry_no", "entry"),
+        F.posexplode("board").alias("entry_no", "entry"),
     )
     return entries.where(F.col("entry").isNotNull()).select(
         "response_id",
@@ -75,12 +81,12 @@ def board_sightings(responses: DataFrame, endpoints: Sequence[str] = BOARDS) ->
         "endpoint",
         F.col("station_id").alias("stazione_rilevamento"),
         "entry.categoria",
-        json_integer(F.col("entry.numeroTreno"), "bigint").alias("numero"),
+        F.col("entry.numeroTreno").alias("numero"),
         F.col("entry.codOrigine").alias("id_origine"),
         "entry.origine",
         "entry.destinazione",
-        json_integer(F.col("entry.ritardo")).alias("ritardo"),
-        json_integer(F.col("entry.codiceCliente")).alias("codice_cliente"),
+        "entry.ritardo",
+        F.col("entry.codiceCliente").alias("codice_cliente"),
     )
 
 
@@ -141,7 +147,7 @@ def merge_sightings(sightings: DataFrame, *further: Column) -> DataFrame:
 def stamp_poll_time(trains: DataFrame, poll_time: Column | datetime | None = None) -> DataFrame:
     """Turn merged trains into observations, stamped with their poll's start or with ``poll_time``."""
     stamp = F.col("poll_ts") if poll_time is None else F.lit(poll_time)
-    return trains.withColumn("data_rilevazione", stamp).select(schemas.OBSERVATIONS.fieldNames())
+    return trains.withColumn("data_rilevazione", stamp).select(OBSERVATIONS.fieldNames())
 
 
 def sort_trains(observations: DataFrame) -> DataFrame:

@@ -11,19 +11,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.functions.payloads import is_json_object, json_field, with_json
+from railgauge.functions.payloads import with_json
 from railgauge.operators.boards import arrival_rows, board_sightings, departure_rows
 from railgauge.operators.responses import (
-    DETAILS,
     ERROR,
     NOT_FOUND,
     OK,
     ORIGIN_SEARCH,
+    answered_body,
     call_outcome,
-    detail_fields,
+    detail_calls,
     is_answered,
-    readable_details,
 )
+from railgauge.schemas import STRING, record
 
 _TRAIN = ["poll_ts", "numero"]
 _DETAIL_CALL = ["poll_ts", "numero", "id_origine"]
@@ -120,11 +120,10 @@ def newest_train_states(states: DataFrame) -> DataFrame:
 def refresh_delays(states: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each train state the newest delay in the detail responses, unless it knows a newer one."""
     newest = (
-        readable_details(responses)
-        .withColumn("ritardo", detail_fields()["ritardo"])
-        .where(F.col("ritardo").isNotNull())
+        detail_calls(responses.where(is_answered()), ["ritardo"])
+        .where(F.col("details.ritardo").isNotNull())
         .groupBy("numero", "id_origine")
-        .agg(F.max(F.struct("poll_ts", "response_id", "ritardo")).alias("news"))
+        .agg(F.max(F.struct("poll_ts", "response_id", "details.ritardo")).alias("news"))
     )
     is_newer = F.col("news.poll_ts") >= F.coalesce("refreshed_at", "stored_at")
     refreshed = {
@@ -185,31 +184,26 @@ def _answer(questions: DataFrame, responses: DataFrame, facts: Sequence[str]) ->
 
 def _origin_answers(responses: DataFrame) -> DataFrame:
     """Per poll and number, the struct ``search`` with the outcome and the origin found."""
-    origin = json_field("json", "codLocOrig")
+    calls = responses.where(F.col("endpoint") == ORIGIN_SEARCH)
+    parsed = with_json(calls, "found", answered_body(), record(codLocOrig=STRING))
+    origin = F.col("found.codLocOrig")
     search = F.struct(call_outcome(origin.isNotNull()).alias("outcome"), origin.alias("id_origine"))
-    return _last_landed(responses, ORIGIN_SEARCH, _TRAIN, search, "search")
+    return _last_landed(parsed.withColumn("search", search), _TRAIN, "search")
 
 
 def _detail_answers(responses: DataFrame, facts: Sequence[str]) -> DataFrame:
     """Per poll, number and origin, the struct ``answer``; its facts are null unless it is ok."""
-    fields = detail_fields()
-    answer = F.struct(
-        call_outcome(is_json_object("json")).alias("outcome"),
-        *[fields[name].alias(name) for name in facts],
-    )
-    return _last_landed(responses, DETAILS, _DETAIL_CALL, answer, "answer")
+    answer = F.struct(call_outcome(F.col("details").isNotNull()).alias("outcome"), "details.*")
+    calls = detail_calls(responses, facts).withColumn("answer", answer)
+    return _last_landed(calls, _DETAIL_CALL, "answer")
 
 
-def _last_landed(
-    responses: DataFrame, endpoint: str, call: list[str], content: Column, name: str
-) -> DataFrame:
+def _last_landed(calls: DataFrame, arguments: list[str], content: str) -> DataFrame:
     """The ``content`` of the last landing of each call, whatever its status."""
-    calls = responses.where(F.col("endpoint") == endpoint)
-    for argument in call:
+    # A null argument matches nothing. Saying so here lets two joins share one parse and shuffle.
+    for argument in arguments:
         calls = calls.where(F.col(argument).isNotNull())
-    parsed = with_json(calls, F.when(is_answered(), F.col("body")))
-    landings = parsed.select(*call, "response_id", content.alias(name))
-    return landings.groupBy(*call).agg(F.max_by(name, "response_id").alias(name))
+    return calls.groupBy(*arguments).agg(F.max_by(content, "response_id").alias(content))
 
 
 def _or_error(outcome: Column | str) -> Column:

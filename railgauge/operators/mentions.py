@@ -11,6 +11,7 @@ from railgauge.functions.clock import MINUTE, floor_time, shift_hours
 from railgauge.functions.text import named_trains
 from railgauge.operators.journeys import train_polls
 from railgauge.operators.timeline import as_of_join
+from railgauge.session import materialize
 
 # How far apart in time a post and an observation may be and still be about the same moment.
 NEARBY = 30 * MINUTE
@@ -25,36 +26,47 @@ def mention_rows(posts: DataFrame) -> DataFrame:
 def posts_matched_to_trains(
     posts: DataFrame, observations: DataFrame, within: timedelta = NEARBY
 ) -> DataFrame:
-    """Each mention with the train's last known delay before the post; null if none is recent."""
-    delays = train_polls(observations.where(F.col("ritardo").isNotNull())).select(
+    """Each mention with the train's last known delay before the post; null if none is recent.
+
+    Few observations have a post near them, so the others are dropped before anything is sorted.
+    """
+    mentions = materialize(mention_rows(posts).distinct())
+    posted = F.col("created_at")
+    wanted = mentions.select("numero", _both_slots(posted - within, within)).distinct()
+    candidates = _with_slot(observations.where(F.col("ritardo").isNotNull()), within)
+    delays = train_polls(candidates.join(wanted, ["numero", "slot"], "left_semi")).select(
         "numero",
         shift_hours("data_rilevazione").alias("created_at"),
         F.col("data_rilevazione").alias("observed_at"),
         "ritardo",
     )
-    matched = as_of_join(mention_rows(posts).distinct(), delays, ["numero"], "created_at", within)
+    matched = as_of_join(mentions, delays, ["numero"], "created_at", within)
     return matched.select("id", "numero", "created_at", "disagio", "observed_at", "ritardo")
 
 
 def observations_near_mentions(
     mentions: DataFrame, observations: DataFrame, within: timedelta = NEARBY
 ) -> DataFrame:
-    """Every different observation of a named train from ``within`` before to ``within`` after a post.
+    """Every different observation of a named train up to ``within`` before or after the post.
 
-    The join is on the train and on a time slot as long as that span, so a post meets only the
-    observations of two slots and not the train's whole history.
+    The join is on the train and a time slot, so a post never meets the train's whole history.
     """
-
-    def slot(time: Column) -> Column:
-        return floor_time(time, 2 * within)
-
     earliest, latest = F.col("created_at") - within, F.col("created_at") + within
-    seen_at = shift_hours("data_rilevazione")
-    spans = mentions.select("id", "numero", "created_at").distinct()
+    posts = mentions.select("id", "numero", "created_at").distinct()
     delays = observations.select("numero", "data_rilevazione", "ritardo").distinct()
     return (
-        spans.withColumn("slot", F.explode(F.array(slot(earliest), slot(latest))))
-        .join(delays.withColumn("slot", slot(seen_at)), ["numero", "slot"])
-        .where(seen_at.between(earliest, latest))
+        posts.select("*", _both_slots(earliest, 2 * within))
+        .join(_with_slot(delays, 2 * within), ["numero", "slot"])
+        .where(shift_hours("data_rilevazione").between(earliest, latest))
         .select("id", "numero", "data_rilevazione", "ritardo", "created_at")
     )
+
+
+def _both_slots(start: Column, length: timedelta) -> Column:
+    """One row for each of the two clock slots of that length which a span of that length touches."""
+    first = floor_time(start, length)
+    return F.explode(F.array(first, first + length)).alias("slot")
+
+
+def _with_slot(observations: DataFrame, length: timedelta) -> DataFrame:
+    return observations.withColumn("slot", floor_time(shift_hours("data_rilevazione"), length))

@@ -196,13 +196,17 @@ def probable_cancellations(observations: DataFrame) -> DataFrame:
 
     The sets of dates grow with the calendar only, and there are three types of day to broadcast.
     """
-    seen = (
+    trains = (
         observations.select("numero", F.to_date("data_rilevazione").alias("data"))
         .distinct()
-        .withColumn("day_type", day_type("data"))
+        .groupBy("numero", day_type("data").alias("day_type"))
+        .agg(F.collect_list("data").alias("seen"))
+    )
+    covered = (
+        trains.select("day_type", F.explode("seen").alias("data"))
+        .groupBy("day_type")
+        .agg(F.collect_set("data").alias("covered"))
     )
-    covered = seen.groupBy("day_type").agg(F.collect_set("data").alias("covered"))
-    trains = seen.groupBy("numero", "day_type").agg(F.collect_set("data").alias("seen"))
     return (
         trains.join(F.broadcast(covered), "day_type")
         .where(2 * F.size("seen") > F.size("covered"))

@@ -52,14 +52,16 @@ def bootstrap_rain_effect(
     samples = (
         observations.sparkSession.range(draws + 1)
         .select(F.col("id").alias("draw"), calendar.alias("days"))
-        .select("*", F.posexplode_outer("days").alias("pick", "day"))
+        .select("*", F.posexplode("days").alias("pick", "day"))
         .groupBy("draw")
-        .agg(*[F.coalesce(F.sum(picked[name]), F.lit(0)).alias(name) for name in _WEATHER_TOTALS])
+        .agg(*[F.sum(picked[name]).alias(name) for name in _WEATHER_TOTALS])
     )
     extra = F.try_divide("wet_minutes", "wet_hours") - F.try_divide("dry_minutes", "dry_hours")
     return samples.agg(
-        F.max(F.when(is_original, F.col("wet_hours"))).alias("wet_hours"),
-        F.max(F.when(is_original, F.col("dry_hours"))).alias("dry_hours"),
+        *[
+            F.zeroifnull(F.max(F.when(is_original, F.col(count)))).alias(count)
+            for count in ("wet_hours", "dry_hours")
+        ],
         F.max(F.when(is_original, extra)).alias("extra_delay"),
         F.percentile(F.when(~is_original, extra), 0.025).alias("ci_low"),
         F.percentile(F.when(~is_original, extra), 0.975).alias("ci_high"),

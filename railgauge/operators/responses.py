@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.functions.payloads import (
-    is_json_array,
-    is_json_object,
-    json_field,
-    json_integer,
-    with_json,
-)
+from railgauge.functions.payloads import json_bracket, with_json
+from railgauge.schemas import INT, LONG, STRING, record
 
 # The service's endpoints.
 DEPARTURES = "partenze"
@@ -29,6 +26,19 @@ ERROR = "error"
 # Most boards list no train. They are recognised by their text and never reach the JSON parser.
 EMPTY_BOARD = "[]"
 
+# The nine facts in a train's details: their column, their field in the payload and their type.
+DETAIL_FIELDS = {
+    "categoria": ("categoria", STRING),
+    "numero": ("numeroTreno", LONG),
+    "origine": ("origine", STRING),
+    "destinazione": ("destinazione", STRING),
+    "id_origine": ("idOrigine", STRING),
+    "id_destinazione": ("idDestinazione", STRING),
+    "ritardo": ("ritardo", INT),
+    "orario_partenza": ("compOrarioPartenza", STRING),
+    "orario_partenza_effettivo": ("compOrarioPartenzaZeroEffettivo", STRING),
+}
+
 
 def is_board() -> Column:
     """Whether the call asked for a departure or an arrival board."""
@@ -50,16 +60,16 @@ def call_outcome(usable: Column | bool = True) -> Column:
     )
 
 
+def answered_body() -> Column:
+    """The body of a call that was answered; whatever came with another status does not count."""
+    return F.when(is_answered(), F.col("body"))
+
+
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Add each call's ``outcome``, and whether it is ``readable``: ok, with JSON of the right shape."""
-    is_empty_board = F.col("body").eqNullSafe(EMPTY_BOARD)
-    parsed = with_json(responses, F.when(is_answered() & ~is_empty_board, F.col("body")))
-    has_shape = F.when(is_board(), is_empty_board | is_json_array("json"))
-    return parsed.select(
-        *responses.columns,
-        call_outcome().alias("outcome"),
-        ((call_outcome() == OK) & has_shape.otherwise(is_json_object("json"))).alias("readable"),
-    )
+    """Add each call's ``outcome``. It is ``readable`` if it is ok and has JSON of the right shape."""
+    bracket = F.when(F.col("body") == EMPTY_BOARD, "[").otherwise(json_bracket("body"))
+    readable = F.when(is_answered(), bracket).eqNullSafe(F.when(is_board(), "[").otherwise("{"))
+    return responses.withColumns({"outcome": call_outcome(), "readable": readable})
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
@@ -90,32 +100,18 @@ def service_health(responses: DataFrame) -> DataFrame:
     ).drop("window")
 
 
-def detail_fields(document: str = "json") -> dict[str, Column]:
-    """The nine facts in a train's details, by column name."""
-    return {
-        "categoria": json_field(document, "categoria"),
-        "numero": json_integer(json_field(document, "numeroTreno", "variant"), "bigint"),
-        "origine": json_field(document, "origine"),
-        "destinazione": json_field(document, "destinazione"),
-        "id_origine": json_field(document, "idOrigine"),
-        "id_destinazione": json_field(document, "idDestinazione"),
-        "ritardo": json_integer(json_field(document, "ritardo", "variant")),
-        "orario_partenza": json_field(document, "compOrarioPartenza"),
-        "orario_partenza_effettivo": json_field(document, "compOrarioPartenzaZeroEffettivo"),
-    }
-
-
-def readable_details(responses: DataFrame) -> DataFrame:
-    """The detail calls that were answered with a JSON object, which is parsed into ``json``."""
-    answered = responses.where((F.col("endpoint") == DETAILS) & is_answered())
-    return with_json(answered, "body").where(is_json_object("json"))
+def detail_calls(responses: DataFrame, facts: Iterable[str] = DETAIL_FIELDS) -> DataFrame:
+    """The calls for train details, with the struct ``details``; null if they gave no JSON object."""
+    fields = {fact: DETAIL_FIELDS[fact] for fact in facts}
+    calls = responses.where(F.col("endpoint") == DETAILS)
+    parsed = with_json(calls, "details", answered_body(), record(**dict(fields.values())))
+    renamed = record(**{fact: data_type for fact, (_, data_type) in fields.items()})
+    return parsed.withColumn("details", F.col("details").cast(renamed))
 
 
 def train_details(responses: DataFrame) -> DataFrame:
     """One row of typed details per readable detail response, with the origin it was asked under."""
-    return readable_details(responses).select(
-        "response_id",
-        "poll_ts",
-        F.col("id_origine").alias("requested_origin"),
-        *[value.alias(name) for name, value in detail_fields().items()],
+    calls = detail_calls(responses.where(is_answered()))
+    return calls.where(F.col("details").isNotNull()).select(
+        "response_id", "poll_ts", F.col("id_origine").alias("requested_origin"), "details.*"
     )

@@ -6,30 +6,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from railgauge import schemas
 from railgauge.functions.clock import parse_status_time
 from railgauge.functions.columns import evaluated_once
-from railgauge.functions.payloads import json_value, with_json
+from railgauge.functions.payloads import with_json
 from railgauge.functions.text import complaint_flag, contains_any, hashtag_texts, normalize_text
+from railgauge.schemas import STATUS_LINES, STRING, record
 
 # Posts are collected if they name the train operator.
 TRACKED_TERMS = ("trenord",)
 
-_STATUS = """struct<
-    id_str: string, text: string, created_at: string,
-    user: struct<name: string, screen_name: string>,
-    entities: struct<hashtags: array<struct<text: string>>>
->"""
+# The fields of a status that a post keeps.
+_STATUS = record(
+    id_str=STRING,
+    text=STRING,
+    created_at=STRING,
+    user=record(name=STRING, screen_name=STRING),
+    entities=record(hashtags=ArrayType(record(text=STRING))),
+)
 
 
 def parse_statuses(lines: DataFrame) -> DataFrame:
     """Add the fields of the status in each line, and the ``reason`` if it holds no usable one."""
     status = F.col("status")
-    parsed = (
-        with_json(lines, "payload")
-        .withColumn("status", evaluated_once(json_value("json", _STATUS)))
-        .withColumn("created_at", evaluated_once(parse_status_time(status["created_at"])))
+    parsed = with_json(lines, "status", "payload", _STATUS).withColumn(
+        "created_at", evaluated_once(parse_status_time(status["created_at"]))
     )
     is_empty = F.col("payload").isNull() | ~F.col("payload").rlike(r"[^ \t\r\n]")
     lacks_field = status["id_str"].isNull() | status["text"].isNull() | status["created_at"].isNull()
@@ -58,7 +60,7 @@ def usable_statuses(parsed: DataFrame) -> DataFrame:
 def rejected_statuses(parsed: DataFrame) -> DataFrame:
     """The other rows of `parse_statuses`: each line as it landed, with the reason."""
     rejected = parsed.where(F.col("reason").isNotNull())
-    return rejected.select(*schemas.STATUS_LINES.fieldNames(), "reason")
+    return rejected.select(*STATUS_LINES.fieldNames(), "reason")
 
 
 def filter_tracked(statuses: DataFrame, terms: Sequence[str] = TRACKED_TERMS) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from railgauge.plans.catalog import equivalent_sql
+from railgauge.schemas import TIMESTAMP
 from railgauge.sources.archive import SCHEMAS
 
 Rows = DataFrame | Iterable[tuple]
@@ -63,11 +64,17 @@ def write_archive(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of an archive."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        connection.execute("SET TimeZone = 'UTC'")
+        for table, schema in SCHEMAS.items():
             path = Path(data_dir) / f"{table}.parquet"
+            files = path / "*.parquet" if path.is_dir() else path
+            # Times that Spark wrote are marked as UTC; the others are UTC without saying so.
+            columns = ", ".join(
+                f"{f.name}::TIMESTAMP AS {f.name}" if f.dataType == TIMESTAMP else f.name
+                for f in schema
+            )
             if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {table} AS SELECT {columns} FROM '{files}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
