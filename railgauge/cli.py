@@ -23,7 +23,7 @@ from railgauge.operators.integration import integrated_hourly
 from railgauge.operators.punctuality import Timetable, daily_punctuality
 from railgauge.operators.statuses import TRACKED_TERMS
 from railgauge.plans.catalog import all_queries
-from railgauge.session import build_session, materialize
+from railgauge.session import build_session, cleaning_up, materialize
 from railgauge.sources import archive, csv_files, documents
 from railgauge.sources.archive import Archive
 from railgauge.sources.warehouse import OBSERVATIONS, POSTS, READINGS, Warehouse
@@ -130,7 +130,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run = parser.parse_args(arguments, Run())
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("railgauge").setLevel(logging.INFO)
-    run.action(run)
+    with cleaning_up():
+        run.action(run)
 
 
 def _command(name: str, *options: str, choices: Sequence[str] = ()) -> Callable:

@@ -11,7 +11,6 @@ from railgauge.functions.columns import ColumnOrName, as_column
 
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
 
 # The boards are polled every ten minutes.
 POLL_INTERVAL = 10 * MINUTE

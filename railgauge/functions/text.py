@@ -47,8 +47,7 @@ def stems_in(lowered: ColumnOrName, stems: Sequence[str] = COMPLAINT_STEMS) -> C
 
 def masked_text(text: ColumnOrName, stems: Sequence[str] = COMPLAINT_STEMS) -> Column:
     """The lower-cased text without the space-separated words that hold a complaint stem."""
-    words = F.split(F.lower(text), " ")
-    return F.array_join(F.filter(words, lambda word: ~word.rlike(_any_of(stems))), " ")
+    return F.regexp_replace(F.lower(text), f"(?<![^ ])[^ ]*?{_any_of(stems)}[^ ]*", "")
 
 
 def letter_runs(text: ColumnOrName, at_least: int = 1) -> Column:

@@ -56,7 +56,9 @@ def restore(spark: SparkSession, backup: str, folder: str) -> dict[str, DataFram
     entries = source.data_names()
     if present := sorted(set(entries) & set(target.names())):
         raise FileExistsError(f"{folder} already holds {', '.join(present)}")
-    saved = {entry.removesuffix(_SUFFIX): spark.read.parquet(str(source / entry)) for entry in entries}
+    saved = {
+        entry.removesuffix(_SUFFIX): spark.read.parquet(str(source / entry)) for entry in entries
+    }
     _copy(spark, saved, target, compression=None)
     return {
         name: spark.read.schema(rows.schema).parquet(str(target / (name + _SUFFIX)))
@@ -83,7 +85,10 @@ def _describe(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _copy(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: StoragePath, compression: str | None
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    folder: StoragePath,
+    compression: str | None,
 ) -> None:
     writes = [
         partial(rows.write.parquet, str(folder / (name + _SUFFIX)), compression=compression)

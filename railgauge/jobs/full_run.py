@@ -19,8 +19,9 @@ def load_all_and_export(source: Archive, warehouse: Warehouse, export_folder: st
     Each load knows what it has already appended, so after a stop the whole run is simply started
     again. The old export stays in place unless all three loads succeed.
     """
+    stations = regional_stations(source.stations, source.polling_list)
     collect_posts(source.stream(STATUS_LINES), warehouse).awaitTermination()
-    load_trains(source.responses, regional_stations(source.stations, source.polling_list), warehouse)
+    load_trains(source.responses, stations, warehouse)
     load_rain(source.sensor_feed, source.sensors, warehouse)
     hourly = integrated_hourly(*Facts.in_warehouse(warehouse), source.sensors)
     return export_hourly(hourly, export_folder)

@@ -70,7 +70,9 @@ def rebuild_hourly(facts: Facts, sensors: DataFrame, warehouse: Warehouse) -> No
     warehouse.table(HOURLY).upsert(integrated_hourly(*facts, sensors))
 
 
-def refresh_hourly(facts: Facts, sensors: DataFrame, warehouse: Warehouse, hours: Hours) -> DataFrame:
+def refresh_hourly(
+    facts: Facts, sensors: DataFrame, warehouse: Warehouse, hours: Hours
+) -> DataFrame:
     """Compute the given hours again, merge those that changed, and return them with their kind.
 
     An hour is computed from all its ``facts`` and not added to, so repeating this does no harm.

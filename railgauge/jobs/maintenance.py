@@ -64,7 +64,8 @@ def merge_late_readings(feed: DataFrame, sensors: DataFrame, warehouse: Warehous
     """Upsert the downloaded readings whatever the mark says, and return those that changed."""
     table = warehouse.table(READINGS)
     table.recover()
-    offers = materialize(rain_feed.latest_offers(rain_feed.offered_readings(feed, sensors)))
+    offered = rain_feed.conform_readings(rain_feed.timed_rain(feed, sensors))
+    offers = materialize(rain_feed.latest_offers(offered))
     stored = table.read(Hours.of(offers, "data_ora"))
     changes = materialize(rain_feed.reading_changes(offers, stored))
     table.upsert(changes)
@@ -92,6 +93,7 @@ def refresh_train_states(
     table.recover()
     stored = table.read()
     known = lookups.newest_train_states(stored.unionByName(lookups.train_states(observations)))
-    changes = materialize(changed_rows(lookups.refresh_delays(known, responses), stored, TRAIN_STATES.key))
+    refreshed = lookups.refresh_delays(known, responses)
+    changes = materialize(changed_rows(refreshed, stored, TRAIN_STATES.key))
     table.upsert(changes, retired=changes.where(F.col("old").isNotNull()).select("old.*"))
     return table.read()

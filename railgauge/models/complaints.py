@@ -32,7 +32,9 @@ class ComplaintClassifier:
     @classmethod
     def fit(cls, cases: DataFrame) -> ComplaintClassifier:
         """Learn the stored flag from `masked_posts`."""
-        hasher = HashingTF(numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="features")
+        hasher = HashingTF(
+            numFeatures=_HASHED_WORDS, binary=True, inputCol="words", outputCol="features"
+        )
         blank = {"words": F.array().cast("array<string>")}
         return cls(fit_logistic(cases.withColumn("label", F.col("disagio")), blank, hasher, 0.05))
 

@@ -47,7 +47,9 @@ def train_and_day_effects(observations: DataFrame, tolerance: float = 1e-6) -> D
     return train_rows.union(days.select(F.lit("day"), label, "train_days", effect_of(F.col("day"))))
 
 
-def _day_effects(trains: DataFrame, days: DataFrame, tolerance: float) -> Callable[[Column], Column]:
+def _day_effects(
+    trains: DataFrame, days: DataFrame, tolerance: float
+) -> Callable[[Column], Column]:
     """Solve for the day effects, and return them as a lookup by day number."""
     numbers, counts, excess = np.array(sorted(days.collect()), dtype=float).reshape(-1, 3).T
     first_day = int(numbers[0]) if len(numbers) else 0
@@ -62,7 +64,8 @@ def _day_effects(trains: DataFrame, days: DataFrame, tolerance: float) -> Callab
     def excess_of(effects: np.ndarray) -> np.ndarray:
         """How far each day would lie above its trains' own means if these were the day effects."""
         absorbed = trains.select("runs", _mean_over_runs(lookup(effects)).alias("mean"))
-        per_day = absorbed.select(F.explode("runs.day").alias("day"), "mean").groupBy("day").sum("mean")
+        runs = absorbed.select(F.explode("runs.day").alias("day"), "mean")
+        per_day = runs.groupBy("day").sum("mean")
         return counts * effects - np.array([total for _, total in sorted(per_day.collect())])
 
     effects = _conjugate_gradients(excess_of, excess, counts, tolerance)
@@ -75,7 +78,10 @@ def _mean_over_runs(value_of: Callable[[Column], Column]) -> Column:
 
 
 def _conjugate_gradients(
-    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray, tolerance: float
+    apply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    scale: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
     """Solve ``apply(x) = target`` until every residual, divided by its ``scale``, is small."""
     solution, residual = np.zeros_like(target), target

@@ -1,4 +1,4 @@
-"""Splitting a history by time, so that a model is judged on days after those it learned from."""
+"""Splitting a history by time, so that a model is tested on days after those it learned from."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""How likely a train is to be late on a day, from its record, the rain on its run and the calendar."""
+"""How likely a train is to be late on a day, from its record, the rain and the calendar."""
 
 from __future__ import annotations
 
@@ -88,7 +88,7 @@ class LateTrainModel:
         return cls(records, fit_logistic(_features(others, records, rain), blank, assembler, 0.001))
 
     def score(self, days: DataFrame, rain: DataFrame) -> DataFrame:
-        """Add ``late_probability`` to rows with a ``data`` and a ``numero``; no other is looked at."""
+        """Add ``late_probability`` to the rows, from their ``data`` and ``numero`` alone."""
         described = _features(days.join(self.records, "numero", "left"), self.records, rain)
         scored = self.classifier.transform(described)
         return scored.select(*days.columns, probability().alias("late_probability"))
@@ -101,14 +101,16 @@ class LateTrainModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LateTrainModel:
         """Read a saved model."""
-        return cls(spark.read.parquet(f"{folder}/records"), PipelineModel.load(f"{folder}/classifier"))
+        records = spark.read.parquet(f"{folder}/records")
+        return cls(records, PipelineModel.read().session(spark).load(f"{folder}/classifier"))
 
 
 def _features(cases: DataFrame, records: DataFrame, rain: DataFrame) -> DataFrame:
     def blended(total: str) -> Column:
-        average = (F.coalesce(F.sum(total), F.lit(0)) + 1) / (F.coalesce(F.sum("days"), F.lit(0)) + 2)
-        own_total, own_days = F.coalesce(total, F.lit(0)), F.coalesce("days", F.lit(0))
-        return (own_total + _PRIOR_DAYS * records.agg(average).scalar()) / (own_days + _PRIOR_DAYS)
+        # The added case of each outcome keeps the network's late share strictly between 0 and 1.
+        average = (F.zeroifnull(F.sum(total)) + 1) / (F.zeroifnull(F.sum("days")) + 2)
+        prior = _PRIOR_DAYS * records.agg(average).scalar()
+        return (F.zeroifnull(total) + prior) / (F.zeroifnull("days") + _PRIOR_DAYS)
 
     late_share = blended("late_days")
     return cases.join(rain, ["data", "usual_hour"], "left").withColumns(

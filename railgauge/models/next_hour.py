@@ -69,7 +69,10 @@ class NextHourModel:
             .groupBy("level", "trend", change)
             .count()
             .rollup("level", "trend")
-            .agg(F.percentile("change", 0.5, F.col("count")).alias("change"), F.sum("count").alias("cases"))
+            .agg(
+                F.percentile("change", 0.5, F.col("count")).alias("change"),
+                F.sum("count").alias("cases"),
+            )
         )
         needed = F.when(F.col("trend").isNull(), _MIN_CASES).otherwise(_MIN_TREND_CASES)
         return cls(materialize(medians.where(F.col("cases") >= needed)))
@@ -103,7 +106,6 @@ def _classified(states: DataFrame) -> DataFrame:
     def class_of(minutes: Column, edges: Sequence[int]) -> Column:
         return sum((minutes >= edge).cast("int") for edge in edges)
 
-    last = F.col("last_delay")
-    return states.withColumns(
-        {"level": class_of(last, _LEVEL_EDGES), "trend": class_of(last - F.col("rit"), _TREND_EDGES)}
-    )
+    level = class_of(F.col("last_delay"), _LEVEL_EDGES)
+    trend = class_of(F.col("last_delay") - F.col("rit"), _TREND_EDGES)
+    return states.withColumns({"level": level, "trend": trend})

@@ -22,7 +22,10 @@ def train_profiles(observations: DataFrame) -> DataFrame:
         delay.between(LATE_MEAN, LATE_MAX - 1),
         delay >= LATE_MAX,
     )
-    shares = [(F.count_if(c) / F.count("*")).alias(name) for name, c in zip(SHARES, classes, strict=True)]
+    shares = [
+        (F.count_if(is_in_class) / F.count("*")).alias(name)
+        for name, is_in_class in zip(SHARES, classes, strict=True)
+    ]
     return observations.where(delay.isNotNull()).groupBy("numero").agg(*shares)
 
 

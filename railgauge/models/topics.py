@@ -27,7 +27,7 @@ def complaint_words(posts: DataFrame) -> DataFrame:
     """Each complaint once, with its date and the sorted ``words`` that can tell its subject."""
     words = letter_runs(F.regexp_replace(masked_text("text"), _POINTERS, " "), at_least=3)
     filler = [*StopWordsRemover.loadDefaultStopWords("italian"), *TRACKED_TERMS]
-    telling = F.sort_array(F.array_except(words, F.split(F.lit(" ".join(filler)), " ")))
+    telling = F.sort_array(F.filter(F.array_distinct(words), lambda word: ~word.isin(filler)))
     complaints = posts.where(is_complaint())
     return distinct_posts(complaints, F.to_date("created_at").alias("data"), telling.alias("words"))
 
@@ -47,7 +47,7 @@ def assign_topics(complaints: DataFrame, topics: int) -> DataFrame:
     return with_clusters(points, topics, "topic_id").select(*complaints.columns, "topic_id")
 
 
-def complaint_topics(posts: DataFrame, topics: int = 12, keywords: int = 4) -> DataFrame:
+def complaint_topics(posts: DataFrame, topics: int = 16, keywords: int = 4) -> DataFrame:
     """Per day and subject: its keywords, its complaints and their share of the day's complaints."""
     assigned = materialize(assign_topics(materialize(complaint_words(posts)), topics))
     days = assigned.groupBy("data", "topic_id").agg(F.count("*").alias("complaints"))

@@ -27,13 +27,13 @@ _SINGULAR = 1e-12
 
 
 def correlations(hourly: DataFrame, pairs: Pairs = CORRELATED_PAIRS) -> DataFrame:
-    """The Pearson and Spearman correlation of each pair of measures, over the hours that have both."""
+    """The Pearson and Spearman correlation of each pair of measures, over the hours with both."""
     pair = ["measure_x", "measure_y"]
     in_pair = Window.partitionBy(*pair)
     ranked = (
         _pair_values(hourly, pairs)
         .dropna(subset=["x", "y"])
-        .withColumns({"rank_x": mean_rank(in_pair.orderBy("x")), "rank_y": mean_rank(in_pair.orderBy("y"))})
+        .withColumns({f"rank_{side}": mean_rank(in_pair.orderBy(side)) for side in ("x", "y")})
     )
     # A row of nulls for each pair keeps the pairs that have no hours in the result.
     return (
@@ -47,15 +47,18 @@ def correlations(hourly: DataFrame, pairs: Pairs = CORRELATED_PAIRS) -> DataFram
     )
 
 
-def lagged_correlation(hourly: DataFrame, pairs: Pairs = LAGGED_PAIRS, max_lag: int = 6) -> DataFrame:
-    """The correlation of each leader with its follower some hours later or earlier, matched by time."""
+def lagged_correlation(
+    hourly: DataFrame, pairs: Pairs = LAGGED_PAIRS, max_lag: int = 6
+) -> DataFrame:
+    """The correlation of each leader with its follower some clock hours later or earlier."""
     cell = ["measure_x", "measure_y", "lag_hours"]
     lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag)))
     # Each hour offers its leader to the hour that is one lag later, and its follower to itself.
     # Grouping the offers pairs them up without computing the hourly table a second time.
     nothing = F.lit(None).cast("double")
+    later = F.col("data_ora") + F.lit(HOUR) * F.col("lag_hours")
     offers = F.array(
-        F.struct((F.col("data_ora") + F.lit(HOUR) * F.col("lag_hours")).alias("at"), "x", nothing.alias("y")),
+        F.struct(later.alias("at"), "x", nothing.alias("y")),
         F.struct(F.col("data_ora").alias("at"), nothing.alias("x"), "y"),
     )
     matches = (
@@ -69,7 +72,8 @@ def lagged_correlation(hourly: DataFrame, pairs: Pairs = LAGGED_PAIRS, max_lag:
     every_cell = _pair_names(hourly, pairs).withColumn("lag_hours", lags)
     return (
         matches.unionByName(every_cell, allowMissingColumns=True)
-        .groupBy(F.col("measure_x").alias("leader"), F.col("measure_y").alias("follower"), "lag_hours")
+        .withColumnsRenamed({"measure_x": "leader", "measure_y": "follower"})
+        .groupBy("leader", "follower", "lag_hours")
         .agg(F.count("x").alias("num_hours"), pearson("x", "y").alias("pearson"))
     )
 
@@ -90,8 +94,8 @@ def complaints_regression(
         F.when(varies(target), F.stddev_pop(target)).otherwise(0.0).alias("target_spread"),
         F.array(*[F.avg(name) for name in predictors]).alias("means"),
         F.array(*[F.stddev_pop(name) for name in predictors]).alias("spreads"),
-        F.array(*[F.coalesce(pearson(name, target), F.lit(0.0)) for name in predictors]).alias("fit"),
-        F.array(*[F.array(*[pearson(a, b) for b in predictors]) for a in predictors]).alias("matrix"),
+        F.array(*[F.zeroifnull(pearson(name, target)) for name in predictors]).alias("fit"),
+        F.array([F.array([pearson(a, b) for b in predictors]) for a in predictors]).alias("matrix"),
     )
     matrix = [[F.col("matrix")[i][j] for j in terms] for i in terms]
     fit = [F.col("fit")[i] for i in terms]
@@ -121,13 +125,11 @@ def _determinant(matrix: list[list[Column]]) -> Column:
 
 
 def _pair_values(hourly: DataFrame, pairs: Pairs) -> DataFrame:
-    """One row per hour and pair, with the names of its measures and their values ``x`` and ``y``."""
-    rows = [
-        F.struct(*_named(x, y), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
-        for x, y in pairs
-    ]
-    trusted = hourly.withColumn("mm_pioggia", trusted_rain())
-    return trusted.select("data_ora", F.inline(F.array(*rows)))
+    """One row per hour and pair, with the names of its measures and the values ``x`` and ``y``."""
+    values = {name: F.col(name).cast("double") for pair in pairs for name in pair}
+    values["mm_pioggia"] = trusted_rain()
+    rows = [F.struct(*_named(x, y), values[x].alias("x"), values[y].alias("y")) for x, y in pairs]
+    return hourly.select("data_ora", F.inline(F.array(*rows)))
 
 
 def _pair_names(hourly: DataFrame, pairs: Pairs) -> DataFrame:

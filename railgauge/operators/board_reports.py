@@ -1,4 +1,4 @@
-"""What the boards show beyond the stored observations: stations, operators and collection faults."""
+"""What the boards show beyond the observations: stations, operators and collection faults."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def station_board_coverage(stations: DataFrame, responses: DataFrame) -> DataFra
 
 
 def operator_filter_losses(sightings: DataFrame, code: int = OPERATOR_CODE) -> DataFrame:
-    """The operator's trains that a poll loses because it also shows them under another code or none."""
+    """The operator's trains that a poll drops for also showing them under another code or none."""
     listed_code = F.col("codice_cliente")
     other_codes = F.collect_set(F.when(listed_code != code, listed_code))
     return (
@@ -57,7 +57,7 @@ def operator_filter_losses(sightings: DataFrame, code: int = OPERATOR_CODE) -> D
 def station_hourly_delay(
     sightings: DataFrame, stations: DataFrame, code: int = OPERATOR_CODE
 ) -> DataFrame:
-    """The delay of the operator's trains per known station and hour; every train weighs the same."""
+    """The delay of the operator's trains per known station and hour. Each train weighs the same."""
     per_train = (
         sightings.where((F.col("codice_cliente") == code) & F.col("numero").isNotNull())
         .groupBy(

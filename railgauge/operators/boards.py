@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from railgauge.functions.payloads import with_json
+from railgauge.operators.joins import join_summary
 from railgauge.operators.responses import (
     ARRIVALS,
     BOARDS,
@@ -120,7 +121,8 @@ def keep_operator_trains(sightings: DataFrame, code: int = OPERATOR_CODE) -> Dat
     """
     numbered = sightings.where(F.col("numero").isNotNull())
     in_doubt = numbered.where(~_is_own(code)).select("poll_ts", "numero").distinct()
-    return numbered.join(in_doubt, ["poll_ts", "numero"], "left_anti").select(sightings.columns)
+    kept = join_summary(numbered, in_doubt, ["poll_ts", "numero"], "left_anti")
+    return kept.select(sightings.columns)
 
 
 def prune_board_columns(sightings: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def merge_sightings(sightings: DataFrame, *further: Column) -> DataFrame:
 
 
 def stamp_poll_time(trains: DataFrame, poll_time: Column | datetime | None = None) -> DataFrame:
-    """Turn merged trains into observations, stamped with their poll's start or with ``poll_time``."""
+    """Turn merged trains into observations, timed at their poll's start or at ``poll_time``."""
     stamp = F.col("poll_ts") if poll_time is None else F.lit(poll_time)
     return trains.withColumn("data_rilevazione", stamp).select(OBSERVATIONS.fieldNames())
 

@@ -36,7 +36,7 @@ def known_train_hours(observations: DataFrame) -> DataFrame:
 
 
 def hourly_delay(observations: DataFrame, shift: int = TRAIN_CLOCK_LAG) -> DataFrame:
-    """Per hour, moved forward by ``shift``: the mean and sum of the trains' delays, and the trains."""
+    """Per hour, moved on by ``shift``: the mean and sum of the trains' delays, and their number."""
     return hourly_delay_of_totals(train_hour_totals(observations, shift))
 
 
@@ -54,7 +54,7 @@ def hourly_delay_of_totals(totals: DataFrame) -> DataFrame:
 
 
 def weekday_hour_profile(observations: DataFrame) -> DataFrame:
-    """The mean, median and 90th percentile of the train-hour delays per weekday and hour of the day.
+    """The mean, median and 90th percentile of the train-hours per weekday and hour of the day.
 
     There are only 168 such cells, so each is huge. The exact percentiles are read off a cell's
     histogram of whole minutes, which is small however many trains ran.
@@ -62,7 +62,8 @@ def weekday_hour_profile(observations: DataFrame) -> DataFrame:
     cell = ["giorno", "hour_of_day"]
     histogram = (
         known_train_hours(observations)
-        .groupBy(weekday_name("data_ora").alias("giorno"), F.hour("data_ora").alias("hour_of_day"), "rit")
+        .withColumns({"giorno": weekday_name("data_ora"), "hour_of_day": F.hour("data_ora")})
+        .groupBy(*cell, "rit")
         .agg(F.count("*").alias("cases"))
     )
     in_cell = Window.partitionBy(*cell)

@@ -74,7 +74,10 @@ def peak_rain_accumulation(
 
     timed = _registered(ends, sensors).withColumn("micros", epoch_micros("data_ora"))
     sums = look_back(timed, ["id_sensore"], "data_ora", max(window_hours) * HOUR, trailing_sums)
-    windows = [F.struct(F.lit(h).alias("window_hours"), F.col(f"mm_{h}").alias("mm")) for h in window_hours]
+    windows = [
+        F.struct(F.lit(hours).alias("window_hours"), F.col(f"mm_{hours}").alias("mm"))
+        for hours in window_hours
+    ]
     first_peak = F.min(F.struct((-F.col("mm")).alias("dryness"), "data_ora"))
     return (
         sums.select("id_sensore", "data_ora", F.inline(F.array(*windows)))
@@ -84,7 +87,7 @@ def peak_rain_accumulation(
 
 
 def wet_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The readings above 0 of registered gauges, each gauge and time once, at its greatest value."""
+    """The readings above 0 of registered gauges; the greatest for each gauge and time."""
     return _registered(_each_time_once(readings.where(F.col("valore") > 0)), sensors)
 
 
@@ -121,7 +124,7 @@ def last_readings(readings: DataFrame) -> DataFrame:
 
 
 def silent_sensors(last: DataFrame, sensors: DataFrame, after: timedelta = SILENCE) -> DataFrame:
-    """The registered gauges that never reported, or lag the newest of `last_readings` by ``after``."""
+    """The registered gauges that never reported, or lag the newest reading by over ``after``."""
     return (
         sensors.select(F.col("id").alias("id_sensore"), "provincia")
         .join(last, "id_sensore", "left")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railgauge.functions.text import distinct_tags
+from railgauge.operators.joins import join_summary
 from railgauge.operators.posts import distinct_posts, is_complaint
 from railgauge.session import materialize
 
@@ -49,8 +50,6 @@ def hashtag_pairs(posts: DataFrame) -> DataFrame:
     tags = tag_sets.select(F.explode("tags").alias("tag"), "posts").groupBy("tag").sum("posts")
     all_posts = tag_sets.agg(F.sum("posts").cast("double")).scalar()
     lift = F.col("posts") * all_posts / (F.col("posts_a").cast("double") * F.col("posts_b"))
-    return (
-        pairs.join(tags.toDF("tag_a", "posts_a"), "tag_a")
-        .join(tags.toDF("tag_b", "posts_b"), "tag_b")
-        .select("tag_a", "tag_b", "posts", "complaints", lift.alias("lift"))
-    )
+    for side in "ab":
+        pairs = join_summary(pairs, tags.toDF(f"tag_{side}", f"posts_{side}"), f"tag_{side}")
+    return pairs.select("tag_a", "tag_b", "posts", "complaints", lift.alias("lift"))

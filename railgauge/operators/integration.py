@@ -64,12 +64,13 @@ def integrated_hourly(
 def daily_overview(
     observations: DataFrame, posts: DataFrame, readings: DataFrame, sensors: DataFrame
 ) -> DataFrame:
-    """Each day's trains and late trains, its posts and complaints, and a mean gauge's valid rain."""
+    """Each day's trains and late trains, posts and complaints, and a mean gauge's valid rain."""
     trains = daily_counts(train_daily_delay(observations), keep_clean_days=True)
     complaints = posts.groupBy(F.to_date("created_at").alias("data")).agg(
         F.count("*").alias("num_tweets"), F.sum("disagio").alias("somma_disagio")
     )
-    rain = valid_daily_totals(readings, sensors).groupBy("data").agg(mean_total().alias("mm_pioggia"))
+    gauges = valid_daily_totals(readings, sensors)
+    rain = gauges.groupBy("data").agg(mean_total().alias("mm_pioggia"))
     return (
         trains.join(complaints, "data", "left")
         .fillna(0, ["num_tweets", "somma_disagio"])

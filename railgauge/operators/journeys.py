@@ -30,7 +30,7 @@ def train_polls(observations: DataFrame) -> DataFrame:
 
 
 def train_runs(observations: DataFrame, gap: timedelta = HOUR) -> DataFrame:
-    """Single journeys, which end when a train is not seen for more than ``gap``, not at midnight."""
+    """Single journeys. One ends when its train is not seen for over ``gap``, not at midnight."""
     time = F.col("data_rilevazione")
     known_at = F.when(F.col("ritardo").isNotNull(), time)
     pieces = (
@@ -64,7 +64,7 @@ def train_runs(observations: DataFrame, gap: timedelta = HOUR) -> DataFrame:
 def delay_jumps(
     observations: DataFrame, at_least: int = 10, within: timedelta = 30 * MINUTE
 ) -> DataFrame:
-    """The polls at which a delay had grown by ``at_least`` minutes since the train's last known one."""
+    """The polls at which a train's delay had grown by ``at_least`` minutes since its last one."""
 
     def previous_poll(block: WindowSpec) -> dict[str, Column]:
         in_order = block.orderBy("data_rilevazione")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.payloads import with_json
 from railgauge.operators.boards import arrival_rows, board_sightings, departure_rows
+from railgauge.operators.joins import join_summary
 from railgauge.operators.responses import (
     ERROR,
     NOT_FOUND,
@@ -36,7 +37,7 @@ def resolve_origins(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Fill in each missing origin from the search of the same poll, and say how that went."""
     given = F.col("id_origine")
     outcome = F.when(given.isNotNull(), "given").otherwise(_or_error("search.outcome"))
-    return requests.join(_origin_answers(responses), _TRAIN, "left").select(
+    return join_summary(requests, _origin_answers(responses), _TRAIN, "left").select(
         "request_id",
         "poll_ts",
         "numero",
@@ -57,12 +58,12 @@ def lookup_trains(requests: DataFrame, responses: DataFrame) -> DataFrame:
 
 
 def enrich_departures(responses: DataFrame) -> DataFrame:
-    """The entries of the departure boards with their trains' details; failed lookups are left out."""
+    """The entries of the departure boards with their details; failed lookups are left out."""
     return _enrich(departure_rows(responses), responses)
 
 
 def enrich_arrivals(responses: DataFrame) -> DataFrame:
-    """The entries of the arrival boards with their trains' details; failed lookups are left out."""
+    """The entries of the arrival boards with their details; failed lookups are left out."""
     return _enrich(arrival_rows(responses), responses)
 
 
@@ -71,7 +72,7 @@ def board_detail_mismatch(responses: DataFrame) -> DataFrame:
     entries = board_sightings(responses).dropna(subset=["stazione_rilevamento", "ritardo"])
     difference = F.abs(F.col("ritardo").cast("bigint") - F.col("answer.ritardo"))
     return (
-        entries.join(_detail_answers(responses, ["ritardo"]), _DETAIL_CALL)
+        join_summary(entries, _detail_answers(responses, ["ritardo"]), _DETAIL_CALL)
         .where(F.col("answer.ritardo").isNotNull())
         .groupBy(F.col("stazione_rilevamento").alias("station_id"))
         .agg(
@@ -118,7 +119,7 @@ def newest_train_states(states: DataFrame) -> DataFrame:
 
 
 def refresh_delays(states: DataFrame, responses: DataFrame) -> DataFrame:
-    """Give each train state the newest delay in the detail responses, unless it knows a newer one."""
+    """Give each train state the newest delay in the detail responses, unless it has a newer one."""
     newest = (
         detail_calls(responses.where(is_answered()), ["ritardo"])
         .where(F.col("details.ritardo").isNotNull())
@@ -172,7 +173,7 @@ def _answer(questions: DataFrame, responses: DataFrame, facts: Sequence[str]) ->
     searches = F.col("id_origine").isNull() | (F.col("answer.outcome") == NOT_FOUND)
     outcome = F.when(searches, F.col("second_outcome")).otherwise(F.col("answer.outcome"))
     return (
-        questions.join(details, _DETAIL_CALL, "left")
+        join_summary(questions, details, _DETAIL_CALL, "left")
         .join(by_search, _TRAIN, "left")
         .select(
             *questions.columns,

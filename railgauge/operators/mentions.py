@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.clock import MINUTE, floor_time, shift_hours
 from railgauge.functions.text import named_trains
+from railgauge.operators.joins import join_summary
 from railgauge.operators.journeys import train_polls
 from railgauge.operators.timeline import as_of_join
 from railgauge.session import materialize
@@ -33,8 +34,8 @@ def posts_matched_to_trains(
     mentions = materialize(mention_rows(posts).distinct())
     posted = F.col("created_at")
     wanted = mentions.select("numero", _both_slots(posted - within, within)).distinct()
-    candidates = _with_slot(observations.where(F.col("ritardo").isNotNull()), within)
-    delays = train_polls(candidates.join(wanted, ["numero", "slot"], "left_semi")).select(
+    known = _with_slot(observations.where(F.col("ritardo").isNotNull()), within)
+    delays = train_polls(join_summary(known, wanted, ["numero", "slot"], "left_semi")).select(
         "numero",
         shift_hours("data_rilevazione").alias("created_at"),
         F.col("data_rilevazione").alias("observed_at"),
@@ -63,7 +64,7 @@ def observations_near_mentions(
 
 
 def _both_slots(start: Column, length: timedelta) -> Column:
-    """One row for each of the two clock slots of that length which a span of that length touches."""
+    """One row for each of the two clock slots that a span as long as a slot touches."""
     first = floor_time(start, length)
     return F.explode(F.array(first, first + length)).alias("slot")
 

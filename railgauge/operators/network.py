@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions.clock import minute_of_day
+from railgauge.operators.joins import join_summary
 from railgauge.session import materialize
 
 _ROUTE = ["id_origine", "id_destinazione"]
@@ -59,26 +60,26 @@ def station_components(routes: DataFrame) -> DataFrame:
 
     groups = steps.pop()
     for step in reversed(steps):
-        groups = step.join(groups.toDF("leader", "final"), "leader", "left").select(
+        groups = join_summary(step, groups.toDF("leader", "final"), "leader", "left").select(
             "node", F.coalesce("final", "leader").alias("leader")
         )
     groups = materialize(groups)
     names = groups.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return groups.join(names, "leader").select(
+    return join_summary(groups, names, "leader").select(
         F.col("node").alias("station_id"), "component", "component_size"
     )
 
 
 def hub_distance(routes: DataFrame) -> DataFrame:
-    """The fewest rides to each station from the one that most routes leave; null if there is no way.
+    """The fewest rides to each station from the one that most routes leave; null if none get there.
 
     This is a breadth-first search with no limit on its depth.
     """
     routes = materialize(routes)
     busiest = routes.groupBy("source").count().orderBy(F.desc("count"), "source").limit(1)
-    reached = materialize(busiest.select(F.col("source").alias("station_id"), F.lit(0).alias("rides")))
+    reached = materialize(busiest.select("source", F.lit(0)).toDF("station_id", "rides"))
     hub_id = reached.select("station_id").scalar()
     depth = 0
     while not reached.where(F.col("rides") == depth).isEmpty():
@@ -95,7 +96,8 @@ def _ride_on(routes: DataFrame, reached: DataFrame, depth: int) -> DataFrame:
     onward = routes.join(reached, F.col("target") == F.col("station_id"), "left_anti")
     frontier = reached.where(F.col("rides") == depth).select(F.col("station_id").alias("source"))
     for rides in range(depth + 1, depth + _RIDES_PER_STEP + 1):
-        frontier = onward.join(frontier, "source").select(F.col("target").alias("source")).distinct()
+        taken = join_summary(onward, frontier, "source")
+        frontier = taken.select(F.col("target").alias("source")).distinct()
         reached = reached.union(frontier.withColumn("rides", F.lit(rides)))
     return reached.groupBy("station_id").agg(F.min("rides").alias("rides"))
 
@@ -107,7 +109,8 @@ def _choose_leaders(links: DataFrame, salt: int) -> DataFrame:
         for end in ("source", "target")
     ]
     return (
-        links.select(F.explode(F.array("source", "target")).alias("node"), F.least(*bids).alias("bid"))
+        links.withColumn("bid", F.least(*bids))
+        .withColumn("node", F.explode(F.array("source", "target")))
         .groupBy("node")
         .agg(F.min("bid")["node"].alias("leader"))
     )
@@ -115,10 +118,8 @@ def _choose_leaders(links: DataFrame, salt: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain between different leaders, each once."""
-    return (
-        links.join(leaders.toDF("source", "a"), "source")
-        .join(leaders.toDF("target", "b"), "target")
-        .where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target"))
-        .distinct()
-    )
+    for end in ("source", "target"):
+        links = join_summary(links, leaders.toDF(end, f"{end}_leader"), end)
+    a, b = F.col("source_leader"), F.col("target_leader")
+    remaining = links.where(a != b).select(F.least(a, b), F.greatest(a, b))
+    return remaining.toDF("source", "target").distinct()

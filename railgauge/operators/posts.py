@@ -87,7 +87,10 @@ def word_start_flag() -> Column:
 def reflagged_posts(posts: DataFrame) -> DataFrame:
     """The posts whose stored flag differs from `word_start_flag`, each once."""
     flags = posts.select(
-        "id", "created_at", F.col("disagio").alias("old_disagio"), word_start_flag().alias("disagio")
+        "id",
+        "created_at",
+        F.col("disagio").alias("old_disagio"),
+        word_start_flag().alias("disagio"),
     )
     return flags.where(F.col("disagio") != F.col("old_disagio")).distinct()
 
@@ -95,16 +98,18 @@ def reflagged_posts(posts: DataFrame) -> DataFrame:
 def complaint_causes_daily(posts: DataFrame) -> DataFrame:
     """Per day and complaint stem: the posts that have it, those with no other, and their share."""
     lowered = posts.withColumn("lowered", F.lower("text"))
+    stems = stems_in("lowered").alias("stems")
     combinations = (
-        distinct_posts(lowered, F.to_date("created_at").alias("data"), stems_in("lowered").alias("stems"))
+        distinct_posts(lowered, F.to_date("created_at").alias("data"), stems)
         .groupBy("data", "stems")
         .agg(F.count("*").alias("posts"))
     )
     # A day now has one row for each combination of stems, the empty one included.
-    with_totals = combinations.withColumn("day_posts", F.sum("posts").over(Window.partitionBy("data")))
+    day_posts = F.sum("posts").over(Window.partitionBy("data"))
     only_stem_posts = F.when(F.size("stems") == 1, F.col("posts")).otherwise(0)
     return (
-        with_totals.withColumn("stem", F.explode("stems"))
+        combinations.withColumn("day_posts", day_posts)
+        .withColumn("stem", F.explode("stems"))
         .groupBy("data", "stem")
         .agg(
             F.sum("posts").alias("posts"),

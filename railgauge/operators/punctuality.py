@@ -80,7 +80,7 @@ def daily_counts(daily: DataFrame, keep_clean_days: bool = False) -> DataFrame:
 
 
 def estimate_cancelled(counts: DataFrame, timetable: Timetable = Timetable()) -> DataFrame:
-    """Add ``cancellati``: the scheduled trains that were not seen, so also those a gap has hidden."""
+    """Add ``cancellati``: the scheduled trains not seen, even if a collection gap hid them."""
     trains = F.create_map(*[F.lit(value) for item in timetable._asdict().items() for value in item])
     missing = trains[day_type("data")] - F.col("num_treni")
     return counts.withColumn("cancellati", F.greatest(missing, F.lit(0)))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.clock import hour_bucket
 from railgauge.functions.rounding import round_half_away, rounded_mean
+from railgauge.operators.joins import join_summary
 from railgauge.session import materialize
 
 RainGrain = Literal["hour", "reading"]
@@ -24,7 +25,9 @@ def readings_with_province(readings: DataFrame, sensors: DataFrame) -> DataFrame
     return readings.join(sensors.select(F.col("id").alias("id_sensore"), "provincia"), "id_sensore")
 
 
-def sensor_rainfall(readings: DataFrame, sensors: DataFrame, grain: RainGrain = "hour") -> DataFrame:
+def sensor_rainfall(
+    readings: DataFrame, sensors: DataFrame, grain: RainGrain = "hour"
+) -> DataFrame:
     """The exact sum of each gauge's stored values per hour, or per reading time within the hour."""
     if grain not in ("hour", "reading"):
         raise ValueError(f"grain must be 'hour' or 'reading', not {grain!r}")
@@ -72,7 +75,7 @@ def mean_total() -> Column:
 
 
 def weighted_hourly_rain(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The mean of the provinces' means per hour, so that many gauges give a province no more weight."""
+    """The mean of the provinces' means per hour, so that having many gauges adds no weight."""
     return (
         valid_hourly_totals(readings, sensors.where(F.col("provincia").isNotNull()))
         .groupBy("data_ora", "provincia")
@@ -87,7 +90,7 @@ def weighted_hourly_rain(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def province_daily_rain(readings: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Each province's mean and greatest daily rain, and its wettest gauge; ties go to the lowest id."""
+    """Each province's mean and greatest daily rain, and its wettest gauge with the lowest id."""
     wettest = F.min(F.struct((-F.col("total")).alias("dryness"), "id_sensore"))
     return (
         valid_daily_totals(readings, sensors.where(F.col("provincia").isNotNull()))
@@ -125,15 +128,12 @@ def fill_missing_rain(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         .withColumn("all_hours", all_hours)
         .select("id_sensore", "provincia", F.explode(missing_hours).alias("data_ora"))
     )
-    filled = (
-        missing.join(province_means, ["data_ora", "provincia"], "left")
-        .join(region_means, "data_ora")
-        .select(
-            "id_sensore",
-            "data_ora",
-            F.coalesce("province_mean", "region_mean").alias("mm_pioggia"),
-            F.when(F.col("province_mean").isNull(), "region").otherwise("province").alias("basis"),
-        )
+    missing = join_summary(missing, province_means, ["data_ora", "provincia"], "left")
+    filled = join_summary(missing, region_means, "data_ora").select(
+        "id_sensore",
+        "data_ora",
+        F.coalesce("province_mean", "region_mean").alias("mm_pioggia"),
+        F.when(F.col("province_mean").isNull(), "region").otherwise("province").alias("basis"),
     )
     return filled.union(
         measured.select("id_sensore", "data_ora", F.col("total").cast("double"), F.lit("measured"))

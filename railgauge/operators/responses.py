@@ -66,7 +66,7 @@ def answered_body() -> Column:
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
-    """Add each call's ``outcome``. It is ``readable`` if it is ok and has JSON of the right shape."""
+    """Add each call's ``outcome``. It is ``readable`` if it is ok with JSON of the right shape."""
     bracket = F.when(F.col("body") == EMPTY_BOARD, "[").otherwise(json_bracket("body"))
     readable = F.when(is_answered(), bracket).eqNullSafe(F.when(is_board(), "[").otherwise("{"))
     return responses.withColumns({"outcome": call_outcome(), "readable": readable})
@@ -101,7 +101,7 @@ def service_health(responses: DataFrame) -> DataFrame:
 
 
 def detail_calls(responses: DataFrame, facts: Iterable[str] = DETAIL_FIELDS) -> DataFrame:
-    """The calls for train details, with the struct ``details``; null if they gave no JSON object."""
+    """The calls for train details, with the struct ``details``; null without a JSON object."""
     fields = {fact: DETAIL_FIELDS[fact] for fact in facts}
     calls = responses.where(F.col("endpoint") == DETAILS)
     parsed = with_json(calls, "details", answered_body(), record(**dict(fields.values())))

@@ -87,7 +87,8 @@ def delay_by_rain_class(hourly: DataFrame, heavy_from: float = HEAVY_RAIN) -> Da
         .when(rain < heavy_from, "light")
         .otherwise("heavy")
     )
-    return hourly.groupBy(rain_class.alias("rain_class"), F.hour("data_ora").alias("hour_of_day")).agg(
+    hour_of_day = F.hour("data_ora").alias("hour_of_day")
+    return hourly.groupBy(rain_class.alias("rain_class"), hour_of_day).agg(
         F.count("*").alias("num_hours"),
         F.sum("num_treni").alias("train_hours"),
         F.avg("ritardo_medio").alias("mean_delay"),
@@ -97,10 +98,11 @@ def delay_by_rain_class(hourly: DataFrame, heavy_from: float = HEAVY_RAIN) -> Da
 
 
 def disruption_episodes(hourly: DataFrame, factor: float = 2) -> DataFrame:
-    """Runs of hours whose total delay is over ``factor`` times the median for that hour of the day."""
+    """Runs of hours whose total delay is over ``factor`` times the median for that time of day."""
     delay = F.col("somma_ritardi")
     usual = F.median(delay).over(Window.partitionBy(F.hour("data_ora")))
-    disrupted = hourly.withColumn("usual", usual).where((delay > 0) & (delay > factor * F.col("usual")))
+    is_disrupted = (delay > 0) & (delay > factor * F.col("usual"))
+    disrupted = hourly.withColumn("usual", usual).where(is_disrupted)
     return (
         number_sessions(disrupted, [], "data_ora", "data_ora", HOUR)
         .groupBy("session")

@@ -38,7 +38,11 @@ def daily_train_sketches(observations: DataFrame) -> DataFrame:
 
 def approx_distinct_trains(daily_sketches: DataFrame) -> DataFrame:
     """The different trains per day, week and month, from `daily_train_sketches` alone."""
-    starts = {"day": F.col("data"), "week": F.trunc("data", "week"), "month": F.trunc("data", "month")}
+    starts = {
+        "day": F.col("data"),
+        "week": F.trunc("data", "week"),
+        "month": F.trunc("data", "month"),
+    }
     periods = [
         F.struct(F.lit(grain).alias("grain"), start.alias("period_start"))
         for grain, start in starts.items()
@@ -55,11 +59,12 @@ def approx_distinct_trains(daily_sketches: DataFrame) -> DataFrame:
 
 def approx_complaining_authors(posts: DataFrame) -> DataFrame:
     """The different handles that complained on each day, and in the seven days that end with it."""
+    # Sketches skip empty text, but an empty handle is still one author.
+    author = F.xxhash64(F.lower("user_screen_name"))
     days = (
         posts.where(is_complaint() & F.col("user_screen_name").isNotNull())
         .groupBy(F.to_date("created_at").alias("day"))
-        # Sketches skip empty text, and an empty handle is still one author.
-        .agg(F.theta_sketch_agg(F.xxhash64(F.lower("user_screen_name")), _SKETCH_BITS).alias("authors"))
+        .agg(F.theta_sketch_agg(author, _SKETCH_BITS).alias("authors"))
     )
     own_day = F.when(F.col("day") == F.col("data"), F.theta_sketch_estimate("authors"))
     return (

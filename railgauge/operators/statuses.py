@@ -34,7 +34,9 @@ def parse_statuses(lines: DataFrame) -> DataFrame:
         "created_at", evaluated_once(parse_status_time(status["created_at"]))
     )
     is_empty = F.col("payload").isNull() | ~F.col("payload").rlike(r"[^ \t\r\n]")
-    lacks_field = status["id_str"].isNull() | status["text"].isNull() | status["created_at"].isNull()
+    lacks_field = (
+        status["id_str"].isNull() | status["text"].isNull() | status["created_at"].isNull()
+    )
     reason = (
         F.when(is_empty, "empty")
         .when(status.isNull(), "malformed")

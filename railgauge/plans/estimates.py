@@ -18,7 +18,8 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different trains per day, week and month, answered from stored daily summaries."""
     observations = Archive(spark, data_dir).observations
-    return sketches.approx_distinct_trains(store_train_sketches(observations, Warehouse.scratch(spark)))
+    stored = store_train_sketches(observations, Warehouse.scratch(spark))
+    return sketches.approx_distinct_trains(stored)
 
 
 def approx_complaining_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def upsert_integrated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the stored hourly table that the landed inputs add or change."""
     source, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
     stored = Facts.in_archive(source)
-    boards = station_boards(regional_stations(source.stations, source.polling_list), source.responses)
+    stations = regional_stations(source.stations, source.polling_list)
+    boards = station_boards(stations, source.responses)
     _, *loaded = side_by_side(
         spark,
         partial(rebuild_hourly, stored, source.sensors, warehouse),

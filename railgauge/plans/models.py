@@ -14,7 +14,9 @@ from railgauge.session import materialize, scratch_folder
 from railgauge.sources.archive import Archive
 
 
-def predict_late_trains(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def predict_late_trains(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How likely each train was to be late on each day of the last week."""
     source = Archive(spark, data_dir)
     cases = materialize(labelled_train_days(source.observations))
@@ -37,7 +39,9 @@ def forecast_next_hour_delay(
     return model.score(held_out).drop("last_delay")
 
 
-def classify_complaints(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def classify_complaints(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
     """How much each post of the last week sounds like a complaint without its complaint stems."""
     cases = materialize(masked_posts(Archive(spark, data_dir).posts))
     training, held_out = split_at(cases, "created_at", first_held_out_day(cases, "created_at"))

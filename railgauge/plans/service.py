@@ -58,7 +58,8 @@ def regional_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board calls for the polled stations, as they landed."""
-    return boards.station_boards(regional_stations(spark, data_dir), Archive(spark, data_dir).responses)
+    stations = regional_stations(spark, data_dir)
+    return boards.station_boards(stations, Archive(spark, data_dir).responses)
 
 
 def station_board_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,8 @@ def station_board_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operator_filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator's trains that the train load drops because their number is shared."""
-    return board_reports.operator_filter_losses(boards.board_sightings(station_boards(spark, data_dir)))
+    sightings = boards.board_sightings(station_boards(spark, data_dir))
+    return board_reports.operator_filter_losses(sightings)
 
 
 def station_hourly_delay(spark: SparkSession, data_dir: str) -> DataFrame:

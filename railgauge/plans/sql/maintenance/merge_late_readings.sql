@@ -1,7 +1,7 @@
 WITH
     offers AS (
         SELECT id_sensore, data_ora, valore
-        FROM ${offered_readings}
+        FROM ${conform_readings}
         QUALIFY row_number() OVER (
             PARTITION BY id_sensore, data_ora ORDER BY download_ts DESC, valore DESC NULLS LAST
         ) = 1

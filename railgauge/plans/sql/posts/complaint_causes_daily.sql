@@ -1,11 +1,8 @@
 WITH marked AS (
     SELECT
         created_at::DATE AS data, count(*) OVER (PARTITION BY data) AS day_posts,
-        [
-            stem
-            FOR stem IN ['ritard', 'guast', 'cancellazion', 'cancellat', 'soppress', 'fermo', 'fermi']
-            IF contains(lower(text), stem)
-        ] AS stems
+        ['ritard', 'guast', 'cancellazion', 'cancellat', 'soppress', 'fermo', 'fermi'] AS known,
+        [stem FOR stem IN known IF contains(lower(text), stem)] AS stems
     FROM ${distinct_posts}
 )
 SELECT

@@ -3,7 +3,7 @@ WITH
     tried AS (
         SELECT
             request.*,
-            request.id_origine IS NULL OR coalesce(attempt.outcome = 'not_found', false) AS searches,
+            (request.id_origine IS NULL OR attempt.outcome = 'not_found') IS TRUE AS searches,
             if(searches, searched.origin, request.id_origine) AS last_origin,
             searched.outcome AS search_outcome
         FROM train_requests AS request

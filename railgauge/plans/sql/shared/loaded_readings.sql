@@ -1,6 +1,6 @@
 -- The offered readings that are later than everything stored or downloaded before.
 WITH
-    offered AS MATERIALIZED ${offered_readings},
+    offered AS MATERIALIZED ${conform_readings},
     downloads AS (SELECT download_ts, max(data_ora) AS newest FROM offered GROUP BY ALL)
 SELECT *
 FROM offered

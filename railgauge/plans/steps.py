@@ -81,13 +81,12 @@ def known_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conform_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded rain under the names of the readings table, before any mark applies."""
-    return rain_feed.conform_readings(known_sensor_readings(spark, data_dir))
+    return rain_feed.conform_readings(_timed_rain(spark, data_dir))
 
 
 def unreadable_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloaded rain that the load sets aside because its time cannot be read."""
-    source = Archive(spark, data_dir)
-    return rain_feed.unreadable_readings(source.sensor_feed, source.sensors)
+    return rain_feed.unreadable_readings(_timed_rain(spark, data_dir))
 
 
 def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,3 +140,8 @@ def daily_train_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return statuses.usable_statuses(statuses.parse_statuses(Archive(spark, data_dir).status_lines))
+
+
+def _timed_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = Archive(spark, data_dir)
+    return rain_feed.timed_rain(source.sensor_feed, source.sensors)

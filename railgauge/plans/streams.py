@@ -33,7 +33,8 @@ def stream_rain_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, source)
     downloads = warehouse.path("downloads")
     write_sensor_csv(source.sensor_feed, downloads)
-    loads.collect_rain(stream_sensor_csv(spark, downloads), source.sensors, warehouse).awaitTermination()
+    feed = stream_sensor_csv(spark, downloads)
+    loads.collect_rain(feed, source.sensors, warehouse).awaitTermination()
     return warehouse.table(layouts.READINGS).read_appended()
 
 
@@ -91,7 +92,8 @@ def stream_rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered gauges that have stopped reporting."""
     source, warehouse = Archive(spark, data_dir), Warehouse.scratch(spark)
-    gauges.watch_silent_sensors(source.stream(READINGS), source.sensors, warehouse).awaitTermination()
+    readings = source.stream(READINGS)
+    gauges.watch_silent_sensors(readings, source.sensors, warehouse).awaitTermination()
     return gauges.read_silent_sensors(warehouse)
 
 

@@ -7,11 +7,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from railgauge.sources.files import StoragePath
+
 # What the jobs need from any session, including one that the caller built.
 REQUIRED_SETTINGS = {
     # The stored times carry no zone; only UTC leaves them as they were written.
@@ -35,6 +38,8 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized: ContextVar[list[StoragePath]] = ContextVar("materialized")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -83,9 +88,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    if (made := _materialized.get(None)) is not None:
+        made.append(StoragePath.of(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cleaning_up() -> Iterator[None]:
+    """Remove the tables that `materialize` writes within the block once the block has ended."""
+    made: list[StoragePath] = []
+    token = _materialized.set(made)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for table in made:
+            table.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them. Lost blocks are recomputed."""
@@ -98,6 +118,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time, and return their results in order."""
+    in_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_this_job(action)) for action in actions]
         return [action.result() for action in running]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from fnmatch import fnmatch
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,8 +18,8 @@ from railgauge.sources.files import StoragePath
 # The header of a weather download.
 SENSOR_HEADER = ("IdSensore", "Data", "Valore", "Stato", "idOperatore")
 
-# A download is a file, or a folder of part files, whose name holds its time: 20241104T110000.
-_DOWNLOAD_STAMP = r".*(\d{8}T\d{6}(?:\.\d{6})?)"
+# A download is a file, or a folder of part files, whose name holds its time: 20240131T110000.
+_DOWNLOAD_STAMP = r"(\d{8}T\d{6}(?:\.\d{6})?)[^/]*(?:/part-[^/]*)?\z"
 _DOWNLOAD_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
 _EXPORT_TIME_PATTERN = "yyyy-MM-dd HH:mm[:ss]"
@@ -86,7 +87,7 @@ def write_integrated_csv(hourly: DataFrame, folder: str, index: bool = False) ->
     anything but an earlier export is refused.
     """
     target = StoragePath.of(hourly.sparkSession, folder)
-    strangers = [n for n in target.data_names() if not (n.startswith("part-") and n.endswith(".csv"))]
+    strangers = [name for name in target.data_names() if not fnmatch(name, "part-*.csv")]
     if strangers:
         raise FileExistsError(f"{folder} is not an export folder: it holds {strangers[0]}")
     rows = hourly.select(schemas.HOURLY.fieldNames())
@@ -121,14 +122,16 @@ def _exported_value(field: StructField) -> Column:
 
 
 def _as_feed(rows: DataFrame) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    stamp = F.regexp_extract(path, _DOWNLOAD_STAMP, 1)
-    unnamed = F.raise_error(F.concat(F.lit("no time like 20241104T110000 in the name of "), path))
-    downloaded = F.when(stamp != "", F.to_timestamp(stamp, _DOWNLOAD_PATTERN)).otherwise(unnamed)
-    return rows.select(
-        downloaded.alias("download_ts"),
-        *[F.col(name).alias(name) for name in _SENSOR_COLUMNS.fieldNames()],
+    columns = _SENSOR_COLUMNS.fieldNames()
+    name = F.substring_index("_metadata.file_path", "/", -2)
+    named = rows.select(
+        *[F.col(column).alias(column) for column in columns],
+        name.alias("name"),
+        F.regexp_extract(name, _DOWNLOAD_STAMP, 1).alias("stamp"),
     )
+    unnamed = F.raise_error(F.concat(F.lit("no time like 20240131T110000 in the name of "), "name"))
+    time = F.when(F.col("stamp") != "", F.to_timestamp("stamp", _DOWNLOAD_PATTERN))
+    return named.select(time.otherwise(unnamed).alias("download_ts"), *columns)
 
 
 def _read_by_name(

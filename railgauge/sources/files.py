@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from py4j.java_gateway import JavaObject, JVMView
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -13,41 +13,42 @@ from pyspark.sql import SparkSession
 class StoragePath:
     """A path on a Hadoop file system, with the few operations that DataFrames do not offer."""
 
-    _jvm: JVMView
+    location: str
     _system: JavaObject
-    _path: JavaObject
+    _path_class: JavaClass
+    _jvm: JVMView
 
     @classmethod
     def of(cls, spark: SparkSession, location: str) -> StoragePath:
         """Resolve ``location`` as the session's readers and writers would."""
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        path_class = spark._jvm.org.apache.hadoop.fs.Path
+        path = path_class(location)
         system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        return cls(spark._jvm, system, system.makeQualified(path))
+        return cls(system.makeQualified(path).toString(), system, path_class, spark._jvm)
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._jvm, self._system, self._path.suffix(f"/{name}"))
+        return replace(self, location=f"{self.location}/{name}")
 
     def __str__(self) -> str:
-        return self._path.toString()
+        return self.location
 
     @property
     def name(self) -> str:
         """The last part of the path."""
-        return self._path.getName()
+        return self.location.rpartition("/")[2]
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
-        return self._system.exists(self._path)
+        return self._system.exists(self._path())
 
     def is_file(self) -> bool:
         """Whether a file, and not a folder, is there."""
-        return self.exists() and self._system.getFileStatus(self._path).isFile()
+        return self.exists() and self._system.getFileStatus(self._path()).isFile()
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        entries = self._system.listStatus(self._path()) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def data_names(self) -> list[str]:
         """The names in this folder that Spark reads, which leaves out markers and checksums."""
@@ -56,28 +57,32 @@ class StoragePath:
     def first_line(self) -> str:
         """The first line of a UTF-8 text file, which may be compressed; empty if it has none."""
         codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
-        codec = codecs(self._system.getConf()).getCodec(self._path)
-        stream = self._system.open(self._path)
+        codec = codecs(self._system.getConf()).getCodec(self._path())
+        stream = self._system.open(self._path())
         if codec is not None:
             stream = codec.createInputStream(stream)
         io = self._jvm.java.io
         with closing(io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))) as reader:
-            return (reader.readLine() or "").removeprefix("\ufeff")
+            return (reader.readLine() or "").removeprefix("\N{BYTE ORDER MARK}")
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
-        self._system.mkdirs(self._path)
+        self._system.mkdirs(self._path())
 
     def touch(self) -> None:
         """Create an empty marker file, unless it exists."""
-        self._system.createNewFile(self._path)
+        self._system.createNewFile(self._path())
 
     def move_to(self, target: StoragePath) -> None:
         """Rename this file or folder to a path that does not exist yet."""
-        self._system.mkdirs(target._path.getParent())
-        if target.exists() or not self._system.rename(self._path, target._path):
+        destination = target._path()
+        self._system.mkdirs(destination.getParent())
+        if self._system.exists(destination) or not self._system.rename(self._path(), destination):
             raise OSError(f"could not move {self} to {target}")
 
     def remove(self) -> None:
         """Delete this file or folder. Only for paths that the caller has just made itself."""
-        self._system.delete(self._path, True)
+        self._system.delete(self._path(), True)
+
+    def _path(self) -> JavaObject:
+        return self._path_class(self.location)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railgauge import schemas
-from railgauge.session import cached
+from railgauge.session import cached, materialize
 from railgauge.sources.files import StoragePath
 from railgauge.sources.hours import Hours
 
@@ -129,7 +129,7 @@ class Table:
             return rows
         loaded = self.read_appended(Hours.of(rows, time))
         times = loaded.select(F.col(self.layout.time).alias(time)).distinct()
-        return rows.join(times, time, "left_anti")
+        return rows.join(materialize(times), time, "left_anti")
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add the rows, and return them as they were stored.
@@ -174,7 +174,9 @@ class Table:
         self.recover()
         if hours:
             periods, wanted = self.layout.periods(hours), hours.contain(self.layout.time)
-            changes = {name: F.when(wanted, new).otherwise(F.col(name)) for name, new in values.items()}
+            changes = {
+                name: F.when(wanted, value).otherwise(F.col(name)) for name, value in values.items()
+            }
             self._replace(periods, self._whole(periods).withColumns(changes))
 
     def recover(self) -> None:

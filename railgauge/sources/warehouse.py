@@ -63,7 +63,9 @@ class Warehouse:
     def stream(self, layout: Layout) -> DataFrame:
         """A stream of a table's history and of what is written to it, in which rows may repeat."""
         written = self.table(layout).stream_written()
-        return written.union(self._history.stream(layout.name)) if self._has_history(layout) else written
+        if not self._has_history(layout):
+            return written
+        return written.union(self._history.stream(layout.name))
 
     def _has_history(self, layout: Layout) -> bool:
         return self._history is not None and layout.name in archive.HISTORIES

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railgauge import schemas
 from railgauge.functions.clock import shift_hours
 from railgauge.operators.changes import changed_rows
+from railgauge.operators.joins import join_summary
 from railgauge.operators.mentions import mention_rows, observations_near_mentions
 from railgauge.operators.posts import complaint_bursts, is_complaint
 from railgauge.operators.punctuality import LATE_MEAN, alert_candidates, first_alerts
@@ -98,7 +99,7 @@ def confirm_complaints(
         added = signals.append(batch.distinct(), load_id)
         post_hours = Hours.of(added, "at").shifted(-1, 0, 1)
         trains = added.select("numero").distinct()
-        nearby = signals.read(post_hours).join(trains, "numero", "left_semi")
+        nearby = join_summary(signals.read(post_hours), trains, "numero", "left_semi")
         is_post = F.col("id").isNotNull()
         matches = observations_near_mentions(nearby.where(is_post), nearby.where(~is_post))
         known = confirmed.read(post_hours)

@@ -16,6 +16,7 @@ from railgauge.operators.gauges import (
     silent_sensors,
     wet_readings,
 )
+from railgauge.operators.joins import join_summary
 from railgauge.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
 from railgauge.session import cached
 from railgauge.sources.table import Layout, Table
@@ -39,19 +40,22 @@ RAIN_SPELLS = Layout(
 _WET_READINGS = Layout("_state/rain_spells", schemas.READINGS, time="data_ora")
 
 _SILENT_FOLDER = "silent_sensors"
-_SILENT_SCHEMA = record(id_sensore=LONG, provincia=STRING, last_reading=TIMESTAMP, silent_seconds=LONG)
+_SILENT_SCHEMA = record(
+    id_sensore=LONG, provincia=STRING, last_reading=TIMESTAMP, silent_seconds=LONG
+)
 
 
 def track_rain_spells(
     readings: DataFrame, sensors: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `RAIN_SPELLS` current, open spells included. A late reading may extend or join spells."""
+    """Keep `RAIN_SPELLS` current, open ones included. A late reading may extend or join spells."""
     wet, spells = warehouse.table(_WET_READINGS), warehouse.table(RAIN_SPELLS)
 
     def refresh(batch: DataFrame, load_id: str) -> None:
         _rebuild_spells(wet.append(wet_readings(batch, sensors), load_id), wet, spells)
 
-    return start_stream("rain_spells", readings.where(F.col("valore") > 0), refresh, warehouse, every)
+    rainy = readings.where(F.col("valore") > 0)
+    return start_stream("rain_spells", rainy, refresh, warehouse, every)
 
 
 def watch_silent_sensors(
@@ -80,7 +84,8 @@ def read_silent_sensors(warehouse: Warehouse) -> DataFrame:
 def _rebuild_spells(added: DataFrame, wet: Table, spells: Table) -> None:
     """Replace the spells that new wet readings can reach, from the readings that they all span."""
     reach = added.groupBy("id_sensore").agg(
-        (F.min("data_ora") - SPELL_GAP).alias("since"), (F.max("data_ora") + SPELL_GAP).alias("until")
+        (F.min("data_ora") - SPELL_GAP).alias("since"),
+        (F.max("data_ora") + SPELL_GAP).alias("until"),
     )
     first_day = _first_day(reach)
     if first_day is None:
@@ -94,7 +99,7 @@ def _rebuild_spells(added: DataFrame, wet: Table, spells: Table) -> None:
         .agg(F.min("since").alias("since"), F.max("until").alias("until"))
     )
     with cached(spans):
-        recent = wet.read_since(_first_day(spans)).join(spans, "id_sensore")
+        recent = join_summary(wet.read_since(_first_day(spans)), spans, "id_sensore")
         spanned = recent.where(F.col("data_ora").between(F.col("since"), F.col("until")))
         spells.upsert(rain_spells(spanned), retired=outdated)
 

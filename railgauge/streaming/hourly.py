@@ -46,7 +46,7 @@ _SOURCE_TOTALS = Layout("_state/hourly", _SOURCE_HOUR, time="data_ora", order=("
 def track_hourly_delay(
     observations: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `LIVE_HOURLY_DELAY` current. Every observation counts, however late or often it comes."""
+    """Keep `LIVE_HOURLY_DELAY` current. Every row counts, however late or often it comes."""
     totals, target = warehouse.table(_DELAY_TOTALS), warehouse.table(LIVE_HOURLY_DELAY)
 
     def refresh(batch: DataFrame, load_id: str) -> None:
@@ -93,8 +93,9 @@ def track_integrated_hourly(
         added = totals.append(_source_totals(batch), load_id)
         target.upsert(_integrated(totals.read(Hours.of(added, "data_ora")), sensors))
 
+    observed_at = shift_hours("data_rilevazione")
     sources = {
-        "trains": observations.select(shift_hours("data_rilevazione").alias("at"), "numero", "ritardo"),
+        "trains": observations.select(observed_at.alias("at"), "numero", "ritardo"),
         "posts": posts.select(F.col("created_at").alias("at"), "disagio"),
         "rain": readings.select(F.col("data_ora").alias("at"), "id_sensore", "valore"),
     }
@@ -125,7 +126,8 @@ def follow_loads(
 
 
 def _source_totals(merged: DataFrame) -> DataFrame:
-    return merged.groupBy("source", hour_bucket("at").alias("data_ora"), "numero", "id_sensore").agg(
+    hour = hour_bucket("at").alias("data_ora")
+    return merged.groupBy("source", hour, "numero", "id_sensore").agg(
         F.sum("ritardo").alias("delay_sum"),
         F.count("ritardo").alias("delay_count"),
         F.sum("disagio").alias("somma_disagio"),
@@ -144,7 +146,8 @@ def _integrated(totals: DataFrame, sensors: DataFrame) -> DataFrame:
 
 
 def _delays(totals: DataFrame) -> DataFrame:
-    return hourly_delay_of_totals(_add_up(totals, ["data_ora", "numero"], ["delay_sum", "delay_count"]))
+    train_hours = _add_up(totals, ["data_ora", "numero"], ["delay_sum", "delay_count"])
+    return hourly_delay_of_totals(train_hours)
 
 
 def _add_up(totals: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -11,7 +11,6 @@ from railgauge.jobs.loads import load_posts, load_rain, load_trains
 from railgauge.operators.rain_feed import filter_rain
 from railgauge.operators.responses import is_board
 from railgauge.operators.statuses import TRACKED_TERMS
-from railgauge.session import cached
 from railgauge.sources.warehouse import Warehouse
 from railgauge.streaming.runner import start_stream
 
@@ -22,7 +21,7 @@ def collect_posts(
     terms: Sequence[str] = TRACKED_TERMS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Store the tracked posts of a stream of raw status lines, and quarantine the unusable lines."""
+    """Store the tracked posts in a stream of raw lines, and quarantine the unusable lines."""
 
     def load(batch: DataFrame, load_id: str) -> None:
         load_posts(batch, warehouse, load_id, terms)
@@ -47,7 +46,6 @@ def collect_rain(
     """Load each newly landed download. The mark is read from the table again for every batch."""
 
     def load(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            load_rain(batch, sensors, warehouse, load_id)
+        load_rain(batch, sensors, warehouse, load_id)
 
     return start_stream("collect_rain", filter_rain(feed), load, warehouse, every)

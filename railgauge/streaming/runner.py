@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from railgauge.session import cleaning_up
 from railgauge.sources.warehouse import Warehouse
 
 # Spark sets this on the thread of a stream. The id is kept in the checkpoint, so it survives a
@@ -30,7 +31,8 @@ def start_stream(
     context = warehouse.spark.sparkContext
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, f"{context.getLocalProperty(_STREAM_ID)}-{batch_id}")
+        with cleaning_up():
+            handle(batch, f"{context.getLocalProperty(_STREAM_ID)}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

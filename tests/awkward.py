@@ -61,15 +61,12 @@ def awkward_tables() -> dict[str, list[tuple]]:
     return {
         archive.STATIONS: [("S1", "Uno"), ("S2", None), ("S3", " Tre "), ("Sè", "Uno"), ("S7", "")],
         archive.POLLING_LIST: [(name,) for name in ("S1", "S1", "S2", "Sè", "S7", "S9", None)],
-        archive.SENSORS: [(1, "MI"), (2, "MI"), (3, "mi"), (4, None), (5, "BG"), (6, None), (7, "LC")],
+        archive.SENSORS: list(enumerate(["MI", "MI", "mi", None, "BG", None, "LC"], start=1)),
         archive.OBSERVATIONS: _observations(dice),
         archive.POSTS: _posts(dice),
         archive.READINGS: _readings(dice),
         archive.RESPONSES: _responses(dice, polls),
-        archive.REQUESTS: [
-            (n, dice.choice(polls), dice.choice([*TRAINS, None, 77]), dice.choice([*STATIONS, None]))
-            for n in range(300)
-        ],
+        archive.REQUESTS: [(n, dice.choice(polls), *_train_and_origin(dice)) for n in range(300)],
         archive.STATUS_LINES: _status_lines(dice),
         archive.SENSOR_FEED: _sensor_feed(dice),
     }
@@ -91,6 +88,10 @@ def _with_repeats(dice: random.Random, rows: list) -> list:
     return rows
 
 
+def _train_and_origin(dice: random.Random) -> tuple[int | None, str | None]:
+    return dice.choice([*TRAINS, None]), dice.choice([*STATIONS, None])
+
+
 def _text(dice: random.Random) -> str:
     return " ".join(dice.choices(PHRASES, k=dice.randrange(6)))
 
@@ -191,11 +192,12 @@ def _responses(dice: random.Random, polls: list[datetime]) -> list[tuple]:
             station = dice.choice([*STATIONS, None])
             calls.append((dice.choice(["partenze", "arrivi"]), poll, station, None, None, board))
         for _ in range(70):
-            numero, origin = dice.choice([*TRAINS, None]), dice.choice([*STATIONS, None])
+            numero, origin = _train_and_origin(dice)
             calls.append(("andamentoTreno", poll, None, numero, origin, details(numero)))
         for _ in range(16):
             found = _object(dice, codLocOrig=dice.choice([*STATIONS, None]))
-            calls.append(("cercaNumeroTreno", poll, None, dice.choice([*TRAINS, None]), None, found))
+            numero = dice.choice([*TRAINS, None])
+            calls.append(("cercaNumeroTreno", poll, None, numero, None, found))
         calls.append(("PARTENZE", poll, "S1", None, None, []))
     dice.shuffle(calls)
     statuses = [200] * 12 + [204, 204, 204, 403, 500, None]

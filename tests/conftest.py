@@ -44,11 +44,6 @@ def frame(spark):
     return lambda schema, rows: spark.createDataFrame(arrow_table(schema, rows))
 
 
-@pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def sample_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -100,7 +100,7 @@ def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
 
 
 def assert_rows(actual: Rows, expected: Rows) -> None:
-    """Both hold the same rows equally often, in any order; doubles may differ in the last digits."""
+    """Both hold the same rows equally often, in any order, apart from a double's last digits."""
     left, right = _in_order(actual), _in_order(expected)
     for index, (got, wanted) in enumerate(zip(left, right)):
         assert len(got) == len(wanted) and all(map(_is_same, got, wanted)), (

@@ -23,7 +23,8 @@ def test_a_day_of_loads_corrections_and_a_backup(spark, job, warehouse, awkward_
     job("refresh-hourly")
     job("collect-posts")
     job("load-trains", "--poll", "2024-04-03 00:00:03")
-    assert warehouse.table(layouts.OBSERVATIONS).read().select("data_rilevazione").distinct().count() == 1
+    loaded = warehouse.table(layouts.OBSERVATIONS).read()
+    assert loaded.select("data_rilevazione").distinct().count() == 1
     job("collect-trains")
     job("load-rain")
     job("export-hourly", "--export", tmp_path / "export", "--index")

@@ -124,7 +124,8 @@ def test_the_rain_interval_matches_a_plain_bootstrap(spark, sample_dir):
 def test_there_is_no_rain_effect_without_wet_hours(frame, fallen, counts):
     observations = frame(schemas.OBSERVATIONS, [(1, None, 3, START)])
     rain = frame("data_ora timestamp, mm_pioggia double", [(START, value) for value in fallen])
-    assert_rows(rain_effects.bootstrap_rain_effect(observations, rain), [(*counts, None, None, None)])
+    effect = rain_effects.bootstrap_rain_effect(observations, rain)
+    assert_rows(effect, [(*counts, None, None, None)])
 
 
 @pytest.mark.parametrize(

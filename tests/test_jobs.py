@@ -45,7 +45,8 @@ def test_no_poll_is_appended_twice(awkward, awkward_dir, warehouse):
     rejected = warehouse.table(layouts.REJECTED_BOARDS).read()
     assert_rows(rejected, sql_rows("unusable_boards", awkward_dir))
     for part in Path(observations.path).glob("period=*/*.parquet"):
-        order = [(row["data_rilevazione"], row["numero"]) for row in pq.read_table(part).to_pylist()]
+        rows = pq.read_table(part).to_pylist()
+        order = [(row["data_rilevazione"], row["numero"]) for row in rows]
         assert order == sorted(order)
 
 
@@ -144,7 +145,9 @@ def test_train_states_only_ever_move_forward(frame, warehouse):
             for n, (time, delay) in enumerate(answered)
         ]
         states = maintenance.refresh_train_states(
-            frame(schemas.OBSERVATIONS, observations), frame(schemas.RESPONSES, responses), warehouse
+            frame(schemas.OBSERVATIONS, observations),
+            frame(schemas.RESPONSES, responses),
+            warehouse,
         )
         return [tuple(row)[2:] for row in states.collect()]
 

@@ -108,7 +108,10 @@ def test_complaints_are_recognised_without_their_stems(spark, frame, sample_dir,
 
     scored = models.classify_complaints(spark, sample_dir, str(tmp_path / "model")).toPandas()
     result = scored.merge(posts[is_held_out])
-    baseline = [np.mean([shares[w] for w in words(t) if w in shares] or 0.5) for t in result["text"]]
+    baseline = [
+        np.mean([shares[word] for word in words(text) if word in shares] or 0.5)
+        for text in result["text"]
+    ]
     assert len(result) == len(scored) == is_held_out.sum()
     assert result["complaint_score"].between(0, 1).all()
     quality = area_under_curve(result["disagio"], result["complaint_score"])
@@ -163,7 +166,7 @@ def test_planted_subjects_are_found_and_followed_by_day(frame):
                 rows.append((str(len(rows)), text, None, None, [], 1, START + timedelta(days=day)))
     result = topics.complaint_topics(frame(schemas.POSTS, rows + rows[:50]), topics=3).collect()
     assert_rows(
-        [(day, sorted(keywords.split()), count, share) for day, _, keywords, count, share in result],
+        [(day, sorted(label.split()), count, share) for day, _, label, count, share in result],
         [
             ((START + timedelta(days=day)).date(), sorted(subject), count, count / sum(counts))
             for day, counts in enumerate(daily_counts)
@@ -179,7 +182,8 @@ def test_train_and_day_effects_leave_no_mean_residual(frame):
         for n in range(5)
         for step in (0, 1)
     ]
-    rows = [*awkward_tables()[archive.OBSERVATIONS], *line, (200, None, 9, START.replace(year=2023))]
+    island = (200, None, 9, START.replace(year=2023))
+    rows = [*awkward_tables()[archive.OBSERVATIONS], *line, island]
     result = effects.train_and_day_effects(frame(schemas.OBSERVATIONS, rows)).toPandas()
 
     observed = pd.DataFrame(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from unittest import mock
 
@@ -11,9 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from railgauge.functions.clock import HOUR
+from railgauge.operators.lookups import lookup_trains
 from railgauge.operators.timeline import look_back
 from railgauge.plans.catalog import all_queries
-from railgauge.session import materialize, shared_folder
+from railgauge.schemas import REQUESTS
+from railgauge.session import cleaning_up, materialize, shared_folder, side_by_side
+from railgauge.sources.files import StoragePath
 from tests.support import assert_rows, sql_rows
 
 # Queries that join a fact table with something that grows with the data.
@@ -29,17 +32,27 @@ GROWING_JOINS = [
 ]
 
 
-def plan_of(result):
+def plan_of(result, mode="formatted"):
     with redirect_stdout(StringIO()) as text:
-        result.explain("formatted")
+        result.explain(mode)
     return text.getvalue()
 
 
+@contextmanager
+def settings(spark, values):
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 @pytest.fixture
 def nothing_is_small(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.mark.parametrize("name", GROWING_JOINS)
@@ -49,8 +62,25 @@ def test_joins_work_when_no_side_can_be_broadcast(spark, awkward_dir, nothing_is
     assert_rows(result, sql_rows(name, awkward_dir))
 
 
+def test_a_train_that_everyone_asks_for_is_spread_over_many_tasks(spark, awkward, nothing_is_small):
+    numero = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
+    poll = F.lit(awkward.responses.first()["poll_ts"])
+    asked = spark.range(60_000, numPartitions=8).select("id", poll, numero, F.lit("S1"))
+    requests = materialize(asked.toDF(*REQUESTS.names))
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, scaled_down):
+        result = lookup_trains(requests, awkward.responses).select("request_id", "outcome")
+        assert len(result.collect()) == 60_000
+    assert re.search(r"Join\(skew=true\).*id_origine", plan_of(result, "simple"))
+
+
 def test_the_hourly_table_scans_each_source_once_and_skips_its_texts(spark, awkward_dir):
-    read = re.findall("ReadSchema: (.*)", plan_of(all_queries()["integrated_hourly"](spark, awkward_dir)))
+    plan = plan_of(all_queries()["integrated_hourly"](spark, awkward_dir))
+    read = re.findall("ReadSchema: (.*)", plan)
     assert len(read) == 4 and not any("string" in schema for schema in read)
 
 
@@ -63,7 +93,8 @@ def test_empty_and_failed_boards_are_skipped_in_the_scan(spark, awkward_dir):
 
 @pytest.mark.parametrize("name", ["worst_trains_per_origin", "daily_top_hashtags"])
 def test_rankings_are_cut_before_the_shuffle(spark, awkward_dir, name):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(all_queries()[name](spark, awkward_dir)))
+    plan = plan_of(all_queries()[name](spark, awkward_dir))
+    assert re.search(r"row_number\(\), \d+, Partial", plan)
 
 
 def test_looking_back_splits_a_hot_key_and_misses_nothing(spark):
@@ -72,11 +103,13 @@ def test_looking_back_splits_a_hot_key_and_misses_nothing(spark):
     )
 
     def columns(block):
-        return {"rows": F.count("*").over(block), "past": F.lag("id", 60).over(block.orderBy("time"))}
+        an_hour_ago = F.lag("id", 60).over(block.orderBy("time"))
+        return {"rows": F.count("*").over(block), "past": an_hour_ago}
 
     result = look_back(minutes, ["key"], "time", HOUR, columns)
     assert result.agg(F.max("rows")).first()[0] == 9 * 60
-    assert_rows(result.select("id", "past"), [(n, n - 60 if n >= 60 else None) for n in range(10_000)])
+    expected = [(n, n - 60 if n >= 60 else None) for n in range(10_000)]
+    assert_rows(result.select("id", "past"), expected)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
@@ -84,6 +117,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_cleaning_up_removes_only_what_was_materialized_within(spark):
+    kept = materialize(spark.range(3))
+    with cleaning_up():
+        (temporary,) = side_by_side(spark, lambda: materialize(kept))
+    assert not any(StoragePath.of(spark, name).exists() for name in temporary.inputFiles())
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock()
     cluster.conf.get.return_value = None

@@ -21,10 +21,10 @@ READINGS = [(1, at("08 09:00"), mm(0.2)), (1, at("08 09:00"), mm(0.2)), (2, at("
 
 def test_downloads_are_read_by_header_name(spark, tmp_path):
     (tmp_path / "20240108T110000.csv").write_text(
-        "﻿IdSensore,Data,Valore,Stato,idOperatore\r\n1,a,0.2,ok,4\r\nx,,n/d,,4\r\n", "utf-8"
+        "IdSensore,Data,Valore,Stato,idOperatore\r\n1,a,0.2,ok,4\r\nx,,n/d,,4\r\n", "utf-8-sig"
     )
     (tmp_path / "rain-20240108T230000.csv.gz").write_bytes(
-        gzip.compress(b'"idOperatore",Quota,Valore,Data,IdSensore,Stato\n1,120,-9999,"b, c",2,bad\n')
+        gzip.compress(b'"idOperatore",Quota,Valore,Data,IdSensore,Stato\n1,9,-9999,"b, c",2,bad\n')
     )
     (tmp_path / "20240109T110000.csv").write_text("")
     assert_rows(
@@ -73,7 +73,8 @@ def test_the_export_does_not_overwrite_other_files(frame, tmp_path):
 
 def test_an_export_from_a_data_frame_library_is_accepted(spark, tmp_path):
     export = tmp_path / "hourly.csv"
-    export.write_text(f",{','.join(schemas.HOURLY.names)}\n0,2024-01-08 09:00,2.5,10.0,4,2.0,0.5,4,\n")
+    header = ",".join(["", *schemas.HOURLY.names])
+    export.write_text(f"{header}\n0,2024-01-08 09:00,2.5,10.0,4,2.0,0.5,4,\n")
     assert_rows(
         csv_files.read_integrated_csv(spark, str(export)),
         [(at("08 09:00"), 2.5, 10, 4, 2, 0.5, 4, None)],

@@ -42,7 +42,7 @@ def landing(spark, tmp_path):
 
 @contextmanager
 def killed_before_commit():
-    """Expect a stream to die after it has written a batch, so that its next run repeats the batch."""
+    """Expect a stream to die after writing a batch, so that its next run repeats the batch."""
     original = DataStreamWriter.foreachBatch
 
     def doomed(writer, handle):
@@ -87,7 +87,11 @@ LIVE_TABLES = {
         [OBSERVATIONS, POSTS, READINGS],
         hourly.LIVE_HOURLY,
     ),
-    "stream_late_train_alerts": (alerts.alert_late_trains, [OBSERVATIONS], alerts.LATE_TRAIN_ALERTS),
+    "stream_late_train_alerts": (
+        alerts.alert_late_trains,
+        [OBSERVATIONS],
+        alerts.LATE_TRAIN_ALERTS,
+    ),
     "stream_complaint_bursts": (alerts.track_complaint_bursts, [POSTS], alerts.COMPLAINT_BURSTS),
     "stream_complaints_about_late_trains": (
         alerts.confirm_complaints,
@@ -141,7 +145,7 @@ def test_every_poll_is_loaded_once(landing, awkward, warehouse):
     drain_in_two_parts(
         lambda: loads.collect_trains(landing.stream(RESPONSES), stations, warehouse), land_polls
     )
-    loaded, rejected = warehouse.table(layouts.OBSERVATIONS), warehouse.table(layouts.REJECTED_BOARDS)
+    loaded, rejected = map(warehouse.table, [layouts.OBSERVATIONS, layouts.REJECTED_BOARDS])
     assert_rows(loaded.read(), sql_rows("stream_train_snapshots", awkward.folder))
     assert_rows(rejected.read(), sql_rows("unusable_boards", awkward.folder))
 
@@ -183,9 +187,11 @@ def test_a_late_reading_joins_two_spells_across_midnight(frame, landing, warehou
         land(landing.folder, READINGS, [(1, at(time), mm(1)) for time in times])
         sensors = frame(schemas.SENSORS, [(1, "MI")])
         gauges.track_rain_spells(landing.stream(READINGS), sensors, warehouse).awaitTermination()
-        return warehouse.table(gauges.RAIN_SPELLS).read().select("spell_start", "spell_end", "readings")
+        spells = warehouse.table(gauges.RAIN_SPELLS).read()
+        return spells.select("spell_start", "spell_end", "readings")
 
-    assert after("08 20:30", "08 21:30", "08 22:30", "09 00:30", "09 01:30", "09 02:30").count() == 2
+    evening, night = ["08 20:30", "08 21:30", "08 22:30"], ["09 00:30", "09 01:30", "09 02:30"]
+    assert after(*evening, *night).count() == 2
     assert_rows(after("08 23:30"), [(at("08 20:30"), at("09 02:30"), 7)])
 
 
