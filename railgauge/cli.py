@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,7 @@ from railgauge.plans.catalog import all_queries
 from railgauge.session import build_session, cleaning_up, materialize
 from railgauge.sources import archive, csv_files, documents
 from railgauge.sources.archive import Archive
+from railgauge.sources.external import DatabaseTable, read_table
 from railgauge.sources.warehouse import OBSERVATIONS, POSTS, READINGS, Warehouse
 from railgauge.streaming import alerts, gauges, hourly, service
 from railgauge.streaming.loads import collect_posts, collect_rain, collect_trains
@@ -33,9 +35,12 @@ from railgauge.streaming.loads import collect_posts, collect_rain, collect_train
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--source": {"required": True, "help": "the archive: registries, histories and landed inputs"},
     "--warehouse": {"required": True, "help": "the folder of the tables that the jobs write"},
+    "--url": {"required": True, "help": "the JDBC address of the database"},
+    "--split-by": {"help": "a number or time column by which to read in parallel"},
     "--export": {"required": True, "help": "the folder of the CSV export, which is overwritten"},
     "--output": {"help": "a new folder for the result as Parquet; without it, some rows are shown"},
     "--every": {"help": "keep running at this interval, like '10 minutes', instead of draining"},
+    "--files-per-batch": {"type": int, "help": "the most files to take at once; by default all"},
     "--terms": {"nargs": "+", "default": TRACKED_TERMS, "help": "collect posts with these words"},
     "--lines": {"help": "a folder of landing text files to read instead of the archived lines"},
     "--downloads": {"help": "a folder of landing CSV files to read instead of the archived feed"},
@@ -46,6 +51,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--shift": {"type": int, "default": TRAIN_CLOCK_LAG, "help": "hours to add to train times"},
     "--rain-grain": {"choices": ("hour", "reading"), "default": "hour", "help": "what to average"},
     "--post-documents": {"help": "JSON documents to read instead of the stored posts"},
+    "--documents": {"required": True, "help": "the post documents, one JSON object per line"},
     "--timetable": {
         "nargs": 3,
         "type": int,
@@ -56,53 +62,61 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--keep-clean-days": {"action": "store_true", "help": "also report days with no late train"},
     "--backups": {"required": True, "help": "the folder that holds one subfolder per backup"},
     "--backup": {"help": "the name of the backup to restore; by default the latest finished one"},
-    "--target": {"required": True, "help": "the folder to restore to, as an archive"},
+    "--target": {"required": True, "help": "the archive to write the tables to"},
     "--model-dir": {"required": True, "help": "the folder of the saved model"},
 }
 
-_COMMANDS: dict[str, tuple[Callable[[Run], object], Sequence[str], Sequence[str]]] = {}
+_STREAMING = ("--every", "--files-per-batch")
+
+Action = Callable[["Run"], None]
+
+_COMMANDS: dict[str, tuple[Action, Sequence[str], Sequence[str]]] = {}
 
 
 class Run(argparse.Namespace):
     """The options of one invocation, and the session and tables that they name."""
 
-    @property
+    @cached_property
     def spark(self) -> SparkSession:
         """The session, which is started on first use."""
         return build_session(self.master)
 
-    @property
+    @cached_property
     def inputs(self) -> Archive:
         """The archive in ``--source``."""
         return Archive(self.spark, self.source)
 
-    @property
+    @cached_property
     def store(self) -> Warehouse:
         """The warehouse in ``--warehouse``, on top of the archive's histories."""
         return Warehouse(self.spark, self.warehouse, self.inputs)
 
-    @property
+    @cached_property
     def facts(self) -> Facts:
-        """The histories and everything that has been loaded since."""
-        return Facts.in_warehouse(self.store)
+        """The histories and, given a warehouse, everything that has been loaded since."""
+        return Facts.in_warehouse(self.store) if self.warehouse else Facts.in_archive(self.inputs)
 
-    @property
+    @cached_property
     def stations(self) -> DataFrame:
         """The stations whose boards are loaded."""
         return regional_stations(self.inputs.stations, self.inputs.polling_list)
 
-    @property
+    @cached_property
     def feed(self) -> DataFrame:
         """The weather downloads in ``--files``, or else the archived ones."""
         if self.files:
             return csv_files.read_sensor_csv(self.spark, *self.files)
         return self.inputs.sensor_feed
 
-    @property
+    @cached_property
     def recent_observations(self) -> DataFrame:
         """The observations from ``--since`` on."""
         return self.facts.observations.where(self.is_recent("data_rilevazione"))
 
+    def stream(self, table: str) -> DataFrame:
+        """A table of the archive as a stream."""
+        return self.inputs.stream(table, self.files_per_batch)
+
     def is_recent(self, time: str) -> Column:
         """Whether a row lies on or after ``--since``."""
         return F.col(time) >= self.since if self.since else F.lit(True)
@@ -126,7 +140,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if choices:
             command.add_argument("name", choices=choices, metavar="NAME", help=", ".join(choices))
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            flag = option.strip("[]")
+            settings = _OPTIONS[flag] if flag == option else {**_OPTIONS[flag], "required": False}
+            command.add_argument(flag, **settings)
     run = parser.parse_args(arguments, Run())
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("railgauge").setLevel(logging.INFO)
@@ -134,48 +150,71 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run.action(run)
 
 
-def _command(name: str, *options: str, choices: Sequence[str] = ()) -> Callable:
-    def register(action: Callable[[Run], object]) -> Callable[[Run], object]:
+def _command(name: str, *options: str, choices: Sequence[str] = ()) -> Callable[[Action], Action]:
+    """Register a command. Square brackets make a required option optional for it."""
+
+    def register(action: Action) -> Action:
         _COMMANDS[name] = (action, options, choices)
         return action
 
     return register
 
 
-def _job(name: str, *options: str, choices: Sequence[str] = ()) -> Callable:
+def _job(name: str, *options: str, choices: Sequence[str] = ()) -> Callable[[Action], Action]:
+    """Register a command that writes to a warehouse."""
     return _command(name, "--source", "--warehouse", *options, choices=choices)
 
 
+def _reader(name: str, *options: str, choices: Sequence[str] = ()) -> Callable[[Action], Action]:
+    """Register a command that only reads the stored tables."""
+    return _command(name, "--source", "[--warehouse]", *options, choices=choices)
+
+
+@_command("import-table", "--url", "--split-by", "--target", choices=list(archive.SCHEMAS))
+def _import_table(run: Run) -> None:
+    """Copy a table from a relational database into an archive."""
+    table = DatabaseTable(run.url, run.name, run.split_by)
+    rows = read_table(run.spark, table, archive.SCHEMAS[run.name])
+    rows.write.parquet(Archive(run.spark, run.target).path(run.name))
+
+
+@_command("import-posts", "--documents", "--target")
+def _import_posts(run: Run) -> None:
+    """Copy the posts in a dump of a document store into an archive."""
+    posts = documents.read_posts(run.spark, run.documents)
+    posts.write.parquet(Archive(run.spark, run.target).path(archive.POSTS))
+
+
 @_job("run-all", "--export")
 def _run_all(run: Run) -> None:
     """Load posts, trains and rain, then export the hourly table."""
     full_run.load_all_and_export(run.inputs, run.store, run.export)
 
 
-@_job("collect-posts", "--terms", "--lines", "--every")
+@_job("collect-posts", "--terms", "--lines", *_STREAMING)
 def _collect_posts(run: Run) -> None:
     """Stream raw status lines into the post table."""
     if run.lines:
-        lines = documents.stream_status_files(run.spark, run.lines)
+        lines = documents.stream_status_files(run.spark, run.lines, run.files_per_batch)
     else:
-        lines = run.inputs.stream(archive.STATUS_LINES)
+        lines = run.stream(archive.STATUS_LINES)
     collect_posts(lines, run.store, run.terms, run.every).awaitTermination()
 
 
-@_job("collect-trains", "--every")
+@_job("collect-trains", *_STREAMING)
 def _collect_trains(run: Run) -> None:
     """Stream newly landed polls into the observations."""
-    responses = run.inputs.stream(archive.RESPONSES)
+    responses = run.stream(archive.RESPONSES)
     collect_trains(responses, run.stations, run.store, run.every).awaitTermination()
 
 
-@_job("collect-rain", "--downloads", "--every")
+@_job("collect-rain", "--downloads", *_STREAMING)
 def _collect_rain(run: Run) -> None:
     """Stream newly landed weather downloads into the readings."""
     if run.downloads:
-        feed = csv_files.stream_sensor_csv(run.spark, run.downloads)
+        feed = csv_files.stream_sensor_csv(run.spark, run.downloads, run.files_per_batch)
     else:
-        feed = run.inputs.stream(archive.SENSOR_FEED)
+        feed = run.stream(archive.SENSOR_FEED)
     collect_rain(feed, run.inputs.sensors, run.store, run.every).awaitTermination()
 
 
@@ -195,7 +234,7 @@ def _load_rain(run: Run) -> None:
     loads.load_rain(run.feed, run.inputs.sensors, run.store)
 
 
-@_job("export-hourly", "--export", "--index", "--shift", "--rain-grain", "--post-documents")
+@_reader("export-hourly", "--export", "--index", "--shift", "--rain-grain", "--post-documents")
 def _export_hourly(run: Run) -> None:
     """Join delays, complaints and rain per hour, and overwrite the CSV export."""
     facts = run.facts
@@ -211,7 +250,7 @@ def _refresh_hourly(run: Run) -> None:
     hourly.follow_loads(run.inputs.sensors, run.store, run.every).awaitTermination()
 
 
-@_job("daily-report", "--timetable", "--keep-clean-days", "--output")
+@_reader("daily-report", "--timetable", "--keep-clean-days", "--output")
 def _daily_report(run: Run) -> None:
     """Report each day's on-time, late and cancelled trains."""
     timetable = Timetable(*run.timetable)
@@ -269,32 +308,32 @@ def _watch(run: Run) -> None:
     start(*inputs, run.store, every=run.every).awaitTermination()
 
 
-@_job("watch-hourly", "--every")
+@_job("watch-hourly", *_STREAMING)
 def _watch_hourly(run: Run) -> None:
     """Keep a live hourly table current while files land in the archive's three histories."""
-    streams = [run.inputs.stream(table) for table in archive.HISTORIES]
+    streams = [run.stream(table) for table in archive.HISTORIES]
     query = hourly.track_integrated_hourly(*streams, run.inputs.sensors, run.store, run.every)
     query.awaitTermination()
 
 
-@_job("watch-complaints", "--terms", "--every")
+@_job("watch-complaints", "--terms", *_STREAMING)
 def _watch_complaints(run: Run) -> None:
     """Keep hourly complaint counts current straight from the raw status lines."""
-    lines = run.inputs.stream(archive.STATUS_LINES)
+    lines = run.stream(archive.STATUS_LINES)
     hourly.track_hourly_complaints(lines, run.store, run.terms, run.every).awaitTermination()
 
 
-@_job("watch-service", "--every")
+@_job("watch-service", *_STREAMING)
 def _watch_service(run: Run) -> None:
     """Keep hourly counts of blocked and failed calls to the rail service current."""
-    responses = run.inputs.stream(archive.RESPONSES)
+    responses = run.stream(archive.RESPONSES)
     service.watch_service_health(responses, run.store, every=run.every).awaitTermination()
 
 
 _MODELS = ("late-trains", "next-hour", "complaints")
 
 
-@_job("fit", "--model-dir", choices=_MODELS)
+@_reader("fit", "--model-dir", choices=_MODELS)
 def _fit(run: Run) -> None:
     """Fit a model on the stored tables and save it."""
     observations, posts, readings = run.facts
@@ -308,7 +347,7 @@ def _fit(run: Run) -> None:
     model.save(run.model_dir)
 
 
-@_job("score", "--model-dir", "--since", "--output", choices=_MODELS)
+@_reader("score", "--model-dir", "--since", "--output", choices=_MODELS)
 def _score(run: Run) -> None:
     """Score recent train-days, train-hours or posts with a saved model."""
     if run.name == "late-trains":
@@ -323,7 +362,7 @@ def _score(run: Run) -> None:
         run.deliver(ComplaintClassifier.load(run.spark, run.model_dir).score(posts).drop("words"))
 
 
-@_job("backup", "--backups")
+@_reader("backup", "--backups")
 def _backup(run: Run) -> None:
     """Take a dated, compressed backup of the registries and the stored tables."""
     tables = {name: run.inputs.read(name) for name in archive.REGISTRIES}

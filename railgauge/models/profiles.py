@@ -33,4 +33,4 @@ def cluster_train_profiles(observations: DataFrame, kinds: int = 4) -> DataFrame
     """Each train's profile and the ``cluster_id`` that k-means gives it."""
     profiles = materialize(train_profiles(observations))
     points = profiles.withColumn("features", array_to_vector(F.array(*SHARES)))
-    return with_clusters(points, kinds, "cluster_id").drop("features")
+    return with_clusters(points, kinds, "cluster_id", starts=5).drop("features")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railgauge import schemas
 from railgauge.session import configure
-from railgauge.sources.files import StoragePath
+from railgauge.sources.files import StoragePath, file_stream
 
 STATIONS = "stazioni_api"
 POLLING_LIST = "stazioni_lombardia"
@@ -53,9 +53,7 @@ class Archive:
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, both those that are there and those that land later."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch).schema(SCHEMAS[table])
         if StoragePath.of(self.spark, self.path(table)).is_file():
             # A file stream takes a folder or a pattern, but not the path of a single file.
             return reader.parquet(f"{self.folder}/{{{table}.parquet}}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from railgauge import schemas
-from railgauge.sources.files import StoragePath
+from railgauge.sources.files import StoragePath, file_stream
 
 # The header of a weather download.
 SENSOR_HEADER = ("IdSensore", "Data", "Valore", "Stato", "idOperatore")
@@ -50,19 +50,16 @@ def read_sensor_csv(spark: SparkSession, *paths: str) -> DataFrame:
 def stream_sensor_csv(
     spark: SparkSession,
     folder: str,
-    header: Sequence[str] = SENSOR_HEADER,
     files_per_batch: int | None = None,
+    header: Sequence[str] = SENSOR_HEADER,
 ) -> DataFrame:
     """The weather downloads that land in ``folder``, as a stream.
 
     All files must have the given header. Use ``files_per_batch`` only where each download is one
     file, because a download has to be loaded as a whole.
     """
-    reader = spark.readStream.schema(_schema_for(header, _SENSOR_COLUMNS))
-    reader = reader.options(**_CHECKED_HEADER, recursiveFileLookup="true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_feed(reader.csv(folder))
+    reader = file_stream(spark, files_per_batch).schema(_schema_for(header, _SENSOR_COLUMNS))
+    return _as_feed(reader.options(**_CHECKED_HEADER, recursiveFileLookup="true").csv(folder))
 
 
 def write_sensor_csv(feed: DataFrame, folder: str) -> None:

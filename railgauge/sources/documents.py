@@ -9,19 +9,24 @@ from pyspark.sql.types import StructType
 from railgauge import schemas
 from railgauge.functions.clock import hour_from_parts, hour_parts
 from railgauge.functions.columns import flatten_key
+from railgauge.sources.files import file_stream
 
 _HOUR_PARTS = ("year", "month", "day", "hour")
 
 # Spark's default pattern would cut times to milliseconds.
 _TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_WRAPPED_TIME = r'\A\{\s*"\$date"\s*:\s*"([^"]*)"\s*\}\z'
 
 
-def stream_status_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_status_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The raw status lines in the text files that land in ``folder``, as a stream.
 
     A line is received when its file was written, and has no id.
     """
-    return spark.readStream.text(folder).select(
+    lines = file_stream(spark, files_per_batch).text(folder)
+    return lines.select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("payload"),
@@ -34,8 +39,15 @@ def write_posts(posts: DataFrame, folder: str) -> None:
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
-    """Read post documents. Missing fields are null and further ones are ignored."""
-    return spark.read.json(path, schemas.POSTS, mode="FAILFAST")
+    """Read post documents. Missing fields are null and further ones are ignored.
+
+    The time is ISO 8601 text, plain or wrapped as ``{"$date": ...}`` as document stores dump it.
+    """
+    as_written = {field.name: field.dataType for field in schemas.POSTS}
+    as_written["created_at"] = schemas.STRING
+    posts = spark.read.json(path, schemas.record(**as_written), mode="FAILFAST")
+    time = F.regexp_replace("created_at", _WRAPPED_TIME, "$1")
+    return posts.withColumn("created_at", time.cast("timestamp"))
 
 
 def write_hour_documents(hourly: DataFrame, folder: str) -> None:

@@ -1,4 +1,4 @@
-"""File operations on whatever storage Spark is set up for: local disks, HDFS or object stores."""
+"""File operations on whatever Hadoop file system Spark is set up for."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 
 from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 @dataclass(frozen=True)
@@ -86,3 +87,10 @@ class StoragePath:
 
     def _path(self) -> JavaObject:
         return self._path_class(self.location)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of the files that land in a folder. A batch takes all new ones unless limited."""
+    # By default Spark skips a file that is a week older than the newest, as one moved in may be.
+    reader = spark.readStream.option("maxFileAge", "3650d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -6,7 +6,7 @@ marked ready. Only then is it published, in steps that can be repeated. A write
 before the mark has changed nothing; one that was stopped after it is finished by `Table.recover`.
 
 The data stays plain Parquet under ``period=YYYY-MM-DD`` folders, which any engine can read. A
-table has one writer at a time.
+table has one writer at a time, and needs a file system that renames atomically, such as HDFS.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from railgauge import schemas
 from railgauge.session import cached, materialize
-from railgauge.sources.files import StoragePath
+from railgauge.sources.files import StoragePath, file_stream
 from railgauge.sources.hours import Hours
 
 _log = logging.getLogger(__name__)
@@ -119,8 +119,8 @@ class Table:
 
     def stream_written(self) -> DataFrame:
         """A stream of the rows in every new file. A rewrite delivers its whole partition again."""
-        reader = self.spark.readStream.schema(self.layout.schema).option("ignoreMissingFiles", True)
-        return reader.parquet(f"{self.path}/{_PERIOD_PREFIX}*")
+        reader = file_stream(self.spark).option("ignoreMissingFiles", True)
+        return reader.schema(self.layout.schema).parquet(f"{self.path}/{_PERIOD_PREFIX}*")
 
     def not_yet_loaded(self, rows: DataFrame, time: str) -> DataFrame:
         """Drop the rows whose ``time``, such as a poll or a download, an earlier append stored."""
@@ -214,7 +214,8 @@ class Table:
         # Rebalancing splits a busy period over many tasks and keeps a quiet one in a single file.
         balanced = typed.withColumn("period", self.layout.period()).hint("rebalance", "period")
         ordered = balanced.sortWithinPartitions("period", *self.layout.order)
-        ordered.write.mode("overwrite").partitionBy("period").parquet(str(stage))
+        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("period").parquet(str(stage))
         for period in periods:
             _partition(stage, period).make_folder()
         (stage / _READY).touch()

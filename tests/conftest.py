@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 from pathlib import Path
 
 import pytest
@@ -14,23 +15,26 @@ from railgauge.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import arrow_table, write_archive
 
+# Thousands of tiny jobs gain nothing from the optimizing compiler.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # Collected timestamps come back in the zone of this process.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    database_log = tmp_path_factory.mktemp("logs") / "derby.log"
+    log = tmp_path_factory.mktemp("logs") / "derby.log"
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": (
-                f"-XX:+UseParallelGC -Dderby.stream.error.file={database_log}"
-            ),
+            "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.stream.error.file={log}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -67,3 +71,9 @@ def awkward(spark, awkward_dir):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
+
+
+@pytest.fixture
+def database_url():
+    """A new database of Spark's bundled Derby, in the session's own memory. It is not a server."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -7,9 +7,12 @@ import pytest
 from railgauge.cli import main
 from railgauge.jobs import maintenance
 from railgauge.plans.catalog import all_queries
+from railgauge.sources import archive
 from railgauge.sources import warehouse as layouts
 from railgauge.sources.csv_files import read_integrated_csv
-from railgauge.streaming import alerts
+from railgauge.sources.documents import write_posts
+from railgauge.sources.external import DatabaseTable, append_table
+from railgauge.streaming import alerts, gauges, hourly, service
 from tests.support import assert_rows, sql_rows
 
 
@@ -53,6 +56,22 @@ def test_a_day_of_loads_corrections_and_a_backup(spark, job, warehouse, awkward_
     assert_rows(report, sql_rows("daily_punctuality", restored))
 
 
+@pytest.mark.parametrize(
+    "command, layout, query",
+    [
+        ("refresh-delays", maintenance.TRAIN_STATES, "refresh_delays"),
+        ("watch rain-spells", gauges.RAIN_SPELLS, "stream_rain_spells"),
+        ("watch-hourly --files-per-batch 1", hourly.LIVE_HOURLY, "stream_integrated_hourly"),
+        ("watch-complaints", hourly.LIVE_HOURLY_COMPLAINTS, "stream_hourly_complaints"),
+        ("watch-service", service.SERVICE_HEALTH, "stream_service_health"),
+        ("collect-rain", layouts.REJECTED_READINGS, "unreadable_readings"),
+    ],
+)
+def test_a_command_fills_its_table(job, warehouse, awkward_dir, command, layout, query):
+    job(*command.split())
+    assert_rows(warehouse.table(layout).read(), sql_rows(query, awkward_dir))
+
+
 @pytest.mark.parametrize(
     "model, column",
     [
@@ -69,6 +88,17 @@ def test_a_saved_model_scores_recent_rows(spark, job, tmp_path, model, column):
     assert values and None not in values
 
 
+def test_tables_move_in_from_a_database_and_a_dump(spark, awkward, database_url, tmp_path):
+    moved, dump, export = (str(tmp_path / name) for name in ("moved", "dump", "export"))
+    for table in (archive.OBSERVATIONS, archive.READINGS, archive.SENSORS):
+        append_table(awkward.read(table), DatabaseTable(database_url, table))
+        main(["import-table", table, "--url", database_url, "--target", moved])
+    write_posts(awkward.posts, dump)
+    main(["import-posts", "--documents", dump, "--target", moved])
+    main(["export-hourly", "--source", moved, "--export", export])
+    assert_rows(read_integrated_csv(spark, export), sql_rows("integrated_hourly", awkward.folder))
+
+
 def test_named_queries_are_listed_and_shown(spark, awkward_dir, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

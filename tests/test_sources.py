@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import gzip
-import uuid
 
 import pytest
 
@@ -82,25 +81,29 @@ def test_an_export_from_a_data_frame_library_is_accepted(spark, tmp_path):
 
 
 def test_post_documents_may_have_more_or_fewer_fields(spark, tmp_path):
-    # A made-up post.
+    # Made-up posts.
     (tmp_path / "posts.json").write_text(
-        '{"_id": {"oid": "a"}, "id": "1", "text": "ok", "disagio": 0, '
-        '"created_at": "2024-01-08T09:00:00Z"}\n'
+        '{"id": "1", "text": "ok", "disagio": 0, "created_at": "2024-01-08T09:00:00Z"}\n'
+        '{"_id": {"$oid": "a"}, "id": "2", "created_at": {"$date": "2024-01-08T11:00:00+01:00"}}\n'
     )
     assert_rows(
         documents.read_posts(spark, str(tmp_path)),
-        [("1", "ok", None, None, None, 0, at("08 09:00"))],
+        [
+            ("1", "ok", None, None, None, 0, at("08 09:00")),
+            ("2", None, None, None, None, None, at("08 10:00")),
+        ],
     )
 
 
 @pytest.mark.parametrize("store", ["parquet", "database"])
-def test_plain_tables_are_appended_to_and_queried(spark, frame, tmp_path, store):
-    # The database is Spark's bundled Derby, in the memory of this process. It is not a server.
-    database = DatabaseTable(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", "readings")
+def test_plain_tables_are_appended_to_and_queried(spark, frame, tmp_path, database_url, store):
+    database = DatabaseTable(database_url, "readings", split_by="data_ora", connections=3)
     target = database if store == "database" else str(tmp_path / "readings")
     rows = frame(schemas.READINGS, READINGS).toDF("ID_SENSORE", "DATA_ORA", "VALORE")
     append_table(rows, target, time="data_ora")
     append_table(rows, target, time="data_ora")
-    assert_rows(read_table(spark, target, schemas.READINGS), READINGS * 2)
-    newest = read_table(spark, target, query="SELECT MAX(data_ora) AS mark FROM {table}")
+    stored = read_table(spark, target, schemas.READINGS)
+    assert_rows(stored, READINGS * 2)
+    assert stored.rdd.getNumPartitions() > 1
+    newest = read_table(spark, target, query="SELECT MAX(data_ora) AS data_ora FROM {table}")
     assert_rows(newest, [(at("09 09:00"),)])
