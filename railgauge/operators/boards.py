@@ -53,7 +53,8 @@ def regional_stations(stations: DataFrame, polling_list: DataFrame) -> DataFrame
 def station_boards(stations: DataFrame, responses: DataFrame) -> DataFrame:
     """The departure and arrival calls for the given stations, however they ended."""
     boards = responses.where(is_board())
-    return boards.join(stations.select("id"), F.col("station_id") == F.col("id"), "left_semi")
+    is_listed = F.col("station_id") == F.col("id")
+    return join_summary(boards, stations.select("id"), is_listed, "left_semi")
 
 
 def unusable_boards(boards: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ def join_summary(
     """A join in which Spark can spread a hot key of ``rows`` over many tasks.
 
     Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-    A side that was just grouped by the join key does not: it is joined where it lies, and all of
-    the hot key goes to that one task. Coalescing to more partitions than there are moves no row,
-    but it makes Spark forget that placement. The summary then gets a shuffle of its own, which
-    also measures it, so that it is broadcast instead if it turns out to be small.
+    A side that was just grouped or joined by the same key does not: it is joined where it lies,
+    and all of the hot key goes to that one task. Coalescing to more partitions than there are
+    moves no row, but it makes Spark forget that placement. The summary then gets a shuffle of its
+    own, which also measures it, so that it is broadcast instead if it turns out to be small.
     """
     return rows.join(summary.coalesce(_ALL_PARTITIONS), on, how)
