@@ -1,4 +1,4 @@
-"""Which trains were late, on time or missing on each day.
+"""Which trains were late or on time on each day.
 
 Days are those of the train clock, unshifted. A *train-day* is one train number on one date.
 """
@@ -191,34 +191,5 @@ def late_streaks(observations: DataFrame, at_least: int = 3) -> DataFrame:
     )
 
 
-def probable_cancellations(observations: DataFrame) -> DataFrame:
-    """Each day's missing trains among those seen on most observed days of the same type.
-
-    The sets of dates grow with the calendar only, and there are three types of day to broadcast.
-    """
-    trains = (
-        observations.select("numero", F.to_date("data_rilevazione").alias("data"))
-        .distinct()
-        .groupBy("numero", day_type("data").alias("day_type"))
-        .agg(F.collect_list("data").alias("seen"))
-    )
-    covered = (
-        trains.select("day_type", F.explode("seen").alias("data"))
-        .groupBy("day_type")
-        .agg(F.collect_set("data").alias("covered"))
-    )
-    return (
-        trains.join(F.broadcast(covered), "day_type")
-        .where(2 * F.size("seen") > F.size("covered"))
-        .select(
-            F.explode(F.array_except("covered", "seen")).alias("data"),
-            "numero",
-            "day_type",
-            F.size("seen").cast("bigint").alias("days_seen"),
-            F.size("covered").cast("bigint").alias("days_covered"),
-        )
-    )
-
-
 def _origin_train_days(observations: DataFrame) -> DataFrame:
     return train_days(observations.where(F.col("id_origine").isNotNull()), ["id_origine"])

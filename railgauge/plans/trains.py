@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.operators import delays, journeys, punctuality, rain_effects
+from railgauge.operators import cancellations, delays, journeys, punctuality, rain_effects
 from railgauge.sources.archive import Archive
 
 
@@ -46,7 +46,12 @@ def late_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probable_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regular trains that are missing on each day."""
-    return punctuality.probable_cancellations(Archive(spark, data_dir).observations)
+    return cancellations.probable_cancellations(Archive(spark, data_dir).observations)
+
+
+def daily_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's cancelled trains, kept apart from those that a gap in the collection hid."""
+    return cancellations.daily_cancellations(Archive(spark, data_dir).observations)
 
 
 def train_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ SENSOR_HEADER = ("IdSensore", "Data", "Valore", "Stato", "idOperatore")
 _DOWNLOAD_STAMP = r"(\d{8}T\d{6}(?:\.\d{6})?)[^/]*(?:/part-[^/]*)?\z"
 _DOWNLOAD_PATTERN = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
+# What Spark leaves in an export folder, whether it finished or was stopped.
+_EXPORT_FILES = ("part-*.csv", "_SUCCESS", "_temporary", ".*.crc")
+
 _EXPORT_TIME_PATTERN = "yyyy-MM-dd HH:mm[:ss]"
 _SENSOR_COLUMNS = StructType(schemas.SENSOR_FEED.fields[1:])
 
@@ -83,10 +86,9 @@ def write_integrated_csv(hourly: DataFrame, folder: str, index: bool = False) ->
     ``index`` adds an unnamed first column that numbers the hours from 0. A folder that holds
     anything but an earlier export is refused.
     """
-    target = StoragePath.of(hourly.sparkSession, folder)
-    strangers = [name for name in target.data_names() if not fnmatch(name, "part-*.csv")]
-    if strangers:
-        raise FileExistsError(f"{folder} is not an export folder: it holds {strangers[0]}")
+    for name in StoragePath.of(hourly.sparkSession, folder).names():
+        if not any(fnmatch(name, pattern) for pattern in _EXPORT_FILES):
+            raise FileExistsError(f"{folder} is not an export folder: it holds {name}")
     rows = hourly.select(schemas.HOURLY.fieldNames())
     if index:
         # The table has one row per hour, so numbering it in one task is bounded by the calendar.

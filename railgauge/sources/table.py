@@ -142,7 +142,7 @@ class Table:
         self.recover()
         receipt = self._folder / _FINISHED_LOADS / load_id
         if not receipt.exists():
-            stage = self._folder / _STAGED_LOADS / load_id
+            stage = self._folder / _STAGED_LOADS / f"{load_id}.{uuid.uuid4().hex}"
             self._stage(rows.withColumn("load_id", F.lit(load_id)), stage)
             self._publish_load(stage)
         stored = self._files(_periods_in(receipt))
@@ -181,8 +181,8 @@ class Table:
 
     def recover(self) -> None:
         """Finish the writes that a stopped run had staged in full. For the table's writer only."""
-        for load_id in (self._folder / _STAGED_LOADS).names():
-            stage = self._folder / _STAGED_LOADS / load_id
+        for name in (self._folder / _STAGED_LOADS).names():
+            stage = self._folder / _STAGED_LOADS / name
             if (stage / _READY).exists():
                 self._publish_load(stage)
         for name in (self._folder / _STAGED_REWRITES).names():
@@ -214,8 +214,7 @@ class Table:
         # Rebalancing splits a busy period over many tasks and keeps a quiet one in a single file.
         balanced = typed.withColumn("period", self.layout.period()).hint("rebalance", "period")
         ordered = balanced.sortWithinPartitions("period", *self.layout.order)
-        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("period").parquet(str(stage))
+        ordered.write.partitionBy("period").parquet(str(stage))
         for period in periods:
             _partition(stage, period).make_folder()
         (stage / _READY).touch()
@@ -226,8 +225,9 @@ class Table:
             source, target = _partition(stage, period), _partition(self._folder, period)
             for name in source.data_names():
                 (source / name).move_to(target / name)
-        stage.move_to(self._folder / _FINISHED_LOADS / stage.name)
-        _log.info("appended load %s to %s", stage.name, self.path)
+        load_id, _attempt = stage.name.split(".")
+        stage.move_to(self._folder / _FINISHED_LOADS / load_id)
+        _log.info("appended load %s to %s", load_id, self.path)
 
     def _replace(self, periods: Collection[date], rows: DataFrame) -> None:
         stage = self._folder / _STAGED_REWRITES / uuid.uuid4().hex

@@ -10,11 +10,13 @@ import pytest
 from railgauge import schemas
 from railgauge.operators import (
     associations,
+    cancellations,
     journeys,
     lookups,
     posts,
     punctuality,
     rain,
+    rain_effects,
     rain_feed,
     series,
 )
@@ -77,7 +79,17 @@ def test_a_streak_skips_days_off_but_ends_on_a_day_without_delays(observed):
 def test_a_train_seen_on_half_of_the_days_is_not_regular(observed):
     seen = {1: [8, 9, 10], 2: [8, 11], 3: [13]}
     rows = [(numero, f"{day:02} 08:00", None) for numero, days in seen.items() for day in days]
-    assert_rows(punctuality.probable_cancellations(observed(rows)), [(on(11), 1, "weekday", 3, 4)])
+    missing = cancellations.probable_cancellations(observed(rows))
+    assert_rows(missing, [(on(11), 1, "weekday", 3, 4)])
+
+
+def test_a_train_is_not_cancelled_just_because_nobody_polled_its_hours(observed):
+    timetable = {1: "08:00", 2: "08:50", 3: "23:00"}
+    rows = [(n, f"{day} {time}", 0) for day in (10, 11) for n, time in timetable.items()]
+    assert_rows(
+        cancellations.daily_cancellations(observed([*rows, (1, "12 08:00", 0)])),
+        [(on(10), 2, 3, 0, 0), (on(11), 2, 3, 0, 0), (on(12), 1, 1, 1, 1)],
+    )
 
 
 def test_a_response_from_the_stored_poll_itself_refreshes_a_delay(frame, observed):
@@ -138,6 +150,21 @@ def test_an_authors_name_comes_from_the_latest_post_and_then_the_greatest_id_as_
     )
 
 
+def test_an_origin_needs_thirty_points_and_varying_rain_for_a_line(frame):
+    weather = [(at("08 08:00"), 0.1), (at("08 09:00"), 2.1)]
+    fallen = frame("data_ora timestamp, mm_pioggia double", weather)
+    points = {"sloped": [8, 9] * 15, "flat": [8] * 30, "few": [8, 9] * 14 + [8, 10]}
+    rows = [
+        (numero, origin, 3 if hour == 8 else 7, at(f"08 {hour:02}"))
+        for origin, train_hours in points.items()
+        for numero, hour in enumerate(train_hours)
+    ]
+    assert_rows(
+        rain_effects.origin_rain_models(frame(schemas.OBSERVATIONS, rows), fallen),
+        [("sloped", 30, 2.8, 2.0), ("flat", 30, None, None)],
+    )
+
+
 def test_the_classes_of_rain(hours):
     classes = {None: "unknown", -0.1: "unknown", 0.0: "dry", 2.4: "light", 2.5: "heavy"}
     rows = [(at(f"08 0{hour}:00"), 1, 1, fallen) for hour, fallen in enumerate(classes)]

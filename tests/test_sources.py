@@ -63,11 +63,12 @@ def test_the_export_is_overwritten_in_time_order_and_reads_back(spark, frame, tm
     assert_rows(csv_files.read_integrated_csv(spark, str(tmp_path)), HOURLY)
 
 
-def test_the_export_does_not_overwrite_other_files(frame, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize("name", ["notes.csv", "_notes"])
+def test_the_export_does_not_overwrite_other_files(frame, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
     with pytest.raises(FileExistsError):
         csv_files.write_integrated_csv(frame(schemas.HOURLY, HOURLY), str(tmp_path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_an_export_from_a_data_frame_library_is_accepted(spark, tmp_path):
