@@ -56,15 +56,15 @@ def hourly_delay_of_totals(totals: DataFrame) -> DataFrame:
 def weekday_hour_profile(observations: DataFrame) -> DataFrame:
     """The mean, median and 90th percentile of the train-hours per weekday and hour of the day.
 
-    There are only 168 such cells, so each is huge. The exact percentiles are read off a cell's
-    histogram of whole minutes, which is small however many trains ran.
+    There are only 168 such cells, so each is huge. The exact percentiles are read off the hourly
+    histograms of whole minutes, which are small however many trains ran.
     """
     cell = ["giorno", "hour_of_day"]
     histogram = (
         known_train_hours(observations)
-        .withColumns({"giorno": weekday_name("data_ora"), "hour_of_day": F.hour("data_ora")})
-        .groupBy(*cell, "rit")
+        .groupBy("data_ora", "rit")
         .agg(F.count("*").alias("cases"))
+        .withColumns({"giorno": weekday_name("data_ora"), "hour_of_day": F.hour("data_ora")})
     )
     in_cell = Window.partitionBy(*cell)
     cumulative = histogram.withColumns(

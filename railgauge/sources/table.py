@@ -125,7 +125,7 @@ class Table:
     def not_yet_loaded(self, rows: DataFrame, time: str) -> DataFrame:
         """Drop the rows whose ``time``, such as a poll or a download, an earlier append stored."""
         self.recover()
-        if not self.periods():
+        if not self._folder.exists():
             return rows
         loaded = self.read_appended(Hours.of(rows, time))
         times = loaded.select(F.col(self.layout.time).alias(time)).distinct()
@@ -156,7 +156,7 @@ class Table:
         """
         self.recover()
         incoming = _unlabelled(rows.select(self._columns))
-        if self._history is None and not self.periods():
+        if self._history is None and not self._folder.exists():
             self._replace([], incoming)
             return
         key = list(self.layout.key)
@@ -191,8 +191,9 @@ class Table:
                 self._publish_rewrite(stage)
 
     def _files(self, periods: Collection[date]) -> DataFrame:
-        folders = [str(_partition(self._folder, day)) for day in self.periods() if day in periods]
-        return self.spark.read.schema(self._file_schema).parquet(*folders)
+        folders = [_partition(self._folder, period) for period in sorted(periods)]
+        written = [str(folder) for folder in folders if folder.exists()]
+        return self.spark.read.schema(self._file_schema).parquet(*written)
 
     def _scan(self, periods: Collection[date], wanted: Column) -> DataFrame:
         rows = self._files(periods)
@@ -239,12 +240,12 @@ class Table:
 
     def _publish_rewrite(self, stage: StoragePath) -> None:
         """Put each staged partition in the place of the stored one."""
-        stored, overwritten = set(self.periods()), []
+        overwritten = []
         for period in _periods_in(stage):
             source, target = _partition(stage, period), _partition(self._folder, period)
             if self._history is not None:
                 _partition(self._folder / _REPLACED_HISTORY, period).make_folder()
-            if period not in stored:
+            if not target.exists():
                 source.move_to(target)
             elif source.data_names():
                 overwritten.append(str(source))
