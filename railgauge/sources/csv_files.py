@@ -160,5 +160,7 @@ def _entries(path: StoragePath) -> list[StoragePath]:
 
 def _header(path: StoragePath) -> tuple[str, ...]:
     """The column names of a file, or of the first part in a folder; none if there is no line."""
-    lines = (part.first_line() for part in _entries(path))
-    return tuple(next(csv.reader([next(filter(None, lines), "")]), ()))
+    for part in _entries(path):
+        if line := part.first_line():
+            return tuple(next(csv.reader([line])))
+    return ()

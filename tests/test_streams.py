@@ -172,6 +172,17 @@ def test_the_rain_mark_moves_from_batch_to_batch(spark, tmp_path, awkward):
     assert rejected.count() == len(sql_rows("unreadable_readings", awkward.folder))
 
 
+def test_a_download_with_swapped_columns_stops_the_stream(spark, tmp_path, awkward, warehouse):
+    (tmp_path / "downloads").mkdir()
+    (tmp_path / "downloads" / "20240108T110000.csv").write_text(
+        "IdSensore,Data,idOperatore,Stato,Valore\n1,08/01/2024 09:00:00 AM,1,ok,4\n"
+    )
+    feed = stream_sensor_csv(spark, str(tmp_path / "downloads"))
+    with pytest.raises(StreamingQueryException, match="header"):
+        loads.collect_rain(feed, awkward.sensors, warehouse).awaitTermination()
+    assert_rows(warehouse.table(layouts.READINGS).read(), [])
+
+
 def test_an_alert_is_raised_at_once_and_corrected_by_an_earlier_row(landing, warehouse):
     def after(*observed):
         land(landing.folder, OBSERVATIONS, [(1, None, delay, at(time)) for time, delay in observed])
