@@ -254,7 +254,8 @@ def _refresh_hourly(run: Run) -> None:
 def _daily_report(run: Run) -> None:
     """Report each day's on-time, late and cancelled trains."""
     timetable = Timetable(*run.timetable)
-    run.deliver(daily_punctuality(run.facts.observations, timetable, run.keep_clean_days))
+    report = daily_punctuality(run.facts.observations, timetable, run.keep_clean_days)
+    run.deliver(report.orderBy("data"))
 
 
 @_job("merge-readings", "--files")

@@ -69,7 +69,7 @@ def watch_silent_sensors(
 
     def publish(last: DataFrame, _load_id: str) -> None:
         with cached(last):
-            silent = silent_sensors(last, sensors)
+            silent = silent_sensors(last, sensors).hint("rebalance")
             silent.write.mode("overwrite").parquet(warehouse.path(_SILENT_FOLDER))
 
     latest = last_readings(readings)
