@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railgauge.functions.clock import minute_of_day
+from railgauge.operators.graph import connected_components
 from railgauge.operators.joins import join_summary
 from railgauge.session import materialize
 
@@ -46,24 +47,8 @@ def observed_routes(details: DataFrame) -> DataFrame:
 
 
 def station_components(routes: DataFrame) -> DataFrame:
-    """The connected groups of stations, each named by its smallest station id.
-
-    The network is contracted until no link is left: every node joins the neighbour, or itself,
-    with the lowest hash. Each step removes a fixed share of the nodes in expectation, so even a
-    long line takes only logarithmically many steps, on ever fewer links. See Bögeholz, Brand and
-    Todor, "In-database connected component analysis" (2020).
-    """
-    links, steps = materialize(routes), []
-    while not steps or not links.isEmpty():
-        steps.append(_choose_leaders(links, salt=len(steps)))
-        links = materialize(_contract(links, steps[-1]))
-
-    groups = steps.pop()
-    for step in reversed(steps):
-        groups = join_summary(step, groups.toDF("leader", "final"), "leader", "left").select(
-            "node", F.coalesce("final", "leader").alias("leader")
-        )
-    groups = materialize(groups)
+    """The connected groups of stations, each named by its smallest station id."""
+    groups = connected_components(routes)
     names = groups.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -100,26 +85,3 @@ def _ride_on(routes: DataFrame, reached: DataFrame, depth: int) -> DataFrame:
         frontier = taken.select(F.col("target").alias("source")).distinct()
         reached = reached.union(frontier.withColumn("rides", F.lit(rides)))
     return reached.groupBy("station_id").agg(F.min("rides").alias("rides"))
-
-
-def _choose_leaders(links: DataFrame, salt: int) -> DataFrame:
-    """For each node on a link, the node with the lowest hash among itself and its neighbours."""
-    bids = [
-        F.struct(F.xxhash64(end, F.lit(salt)).alias("hash"), F.col(end).alias("node"))
-        for end in ("source", "target")
-    ]
-    return (
-        links.withColumn("bid", F.least(*bids))
-        .withColumn("node", F.explode(F.array("source", "target")))
-        .groupBy("node")
-        .agg(F.min("bid")["node"].alias("leader"))
-    )
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The links that remain between different leaders, each once."""
-    for end in ("source", "target"):
-        links = join_summary(links, leaders.toDF(end, f"{end}_leader"), end)
-    a, b = F.col("source_leader"), F.col("target_leader")
-    remaining = links.where(a != b).select(F.least(a, b), F.greatest(a, b))
-    return remaining.toDF("source", "target").distinct()

@@ -78,16 +78,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/railgauge/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read that table.
 
     This cuts the lineage and survives the loss of executors. It also tells Spark the true size
     of the rows, so a join broadcasts them only while they are under the broadcast threshold and
-    shuffles them beyond it.
+    shuffles them beyond it. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     if (made := _materialized.get(None)) is not None:
         made.append(StoragePath.of(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
