@@ -6,9 +6,10 @@ import itertools
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 from unittest import mock
 
@@ -16,7 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +85,25 @@ def sql_rows(query: str, data_dir: str) -> list[tuple]:
     return run_sql(equivalent_sql(query), data_dir)[1]
 
 
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as text:
+        result.explain(mode)
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session within a block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def stopped_at(owner: type, method: str, call: int = 1) -> Iterator[None]:
     """Expect the enclosed job to fail, as if it were killed just before that call of a method."""

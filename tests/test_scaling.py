@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
 from unittest import mock
 
 import pytest
@@ -17,7 +15,7 @@ from railgauge.plans.catalog import all_queries
 from railgauge.schemas import REQUESTS
 from railgauge.session import cleaning_up, materialize, shared_folder, side_by_side
 from railgauge.sources.files import StoragePath
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, plan_of, settings, sql_rows
 
 # Queries that join a fact table with something that grows with the data.
 GROWING_JOINS = [
@@ -32,23 +30,6 @@ GROWING_JOINS = [
 ]
 
 
-def plan_of(result, mode="formatted"):
-    with redirect_stdout(StringIO()) as text:
-        result.explain(mode)
-    return text.getvalue()
-
-
-@contextmanager
-def settings(spark, values):
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 @pytest.fixture
 def nothing_is_small(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
