@@ -1,27 +1,51 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark splits the texts into words, and the tokenizer sees each distinct word of the corpus once. Its
-ids are then joined back by position. The most frequent words, a bounded number, are joined by
+Spark tasks split the texts into words, and the tokenizer sees each distinct word of the corpus once.
+Its ids are then joined back by position. The most frequent words, a bounded number, are joined by
 broadcast: they are most of the text, and would be the hot keys of a shuffle. All others go through
 a shuffle join, so the table may grow without limit.
+
+A document's ``ids`` are one binary value of little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.llm.arrays import Ragged, from_varints, offsets_of, ranges, slices, to_varints
+from railgauge.llm.arrays import Ragged, from_varints, offsets_of, one_chunk, slices, to_varints
 from railgauge.llm.columns import id_and_text
 from railgauge.llm.runtime import prepare, store
-from railgauge.llm.vocabulary import WORD_PATTERN, Vocabulary
+from railgauge.llm.vocabulary import Vocabulary, cut_into_words
+
+Batches = Iterator[pa.RecordBatch]
 
 _LONGEST_BROADCAST_WORD = 32
-_SLICE_BYTES = 1 << 19
+_TEXT_BYTES, _PACKED_BYTES = 4 << 20, 1 << 19
+
+_RARE_WORDS = "doc_id long, text_hash long, position long, word binary"
+_LAYOUTS = "doc_id long, text_hash long, n_words long, ranks binary"
+_IDS_AND_DOCUMENTS = pa.schema({"id": pa.int64(), "doc_id": pa.int64(), "ids": pa.binary()})
+
+
+class _Frequent(NamedTuple):
+    """The broadcast part of the word table, most frequent word first."""
+
+    words: pa.BinaryArray
+    ids: Ragged
+
+    def ranks(self, words: pa.DictionaryArray) -> np.ndarray:
+        """Each word's row in this table, counted from 1, or 0 for a rare word."""
+        rows = pc.index_in(words.dictionary, self.words).fill_null(-1).to_numpy()
+        return (rows + 1)[words.indices.to_numpy()]
 
 
 def encode(
@@ -35,147 +59,129 @@ def encode(
     A null or empty text has no ids. Rows with null or equal ids, and repeated rows, are each
     encoded on their own. Other columns are ignored, and no rows give no rows.
     """
-    spark = prepare(documents.sparkSession)
-    words = _positioned_words(documents)
-    table = store(_word_table(words, vocabulary))
-    frequent = store(_frequent_words(table, broadcast_words))
-    ranked = words.join(F.broadcast(frequent.select("word", "rank")), "word", "left")
+    context = prepare(documents.sparkSession).sparkContext
+    # The hash tells apart the texts that share an id.
+    texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
+    table = store(
+        texts.select("text")
+        .mapInArrow(_count_words, "word binary, count long")
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+        .mapInArrow(partial(_encode_words, vocabulary), "word binary, count long, ids binary")
+    )
+    frequent = context.broadcast(_frequent_words(table, broadcast_words, vocabulary.id_type))
 
     # A set, since repeated rows bring the same word at the same position.
     by_position = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
     rare = store(
-        ranked.where(F.col("rank").isNull())
+        texts.mapInArrow(partial(_rare_words, frequent), _RARE_WORDS)
         .join(table, "word")
         .groupBy(F.col("doc_id").alias("rare_id"), F.col("text_hash").alias("rare_hash"))
         .agg(by_position.alias("rare_ids"))
     )
-    layouts = ranked.select(
-        "doc_id", "text_hash", "position", F.coalesce("rank", F.lit(0)).alias("rank")
-    ).mapInArrow(_pack_ranks, "doc_id long, text_hash long, n_words long, ranks binary")
-
-    id_type = vocabulary.id_type
-    by_rank = frequent.select("rank", "ids").toArrow().sort_by("rank")
-    frequent_ids = spark.sparkContext.broadcast(Ragged.from_binary(by_rank["ids"], id_type))
-
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ranks", _SLICE_BYTES):
-            rare_ids = Ragged.from_binary(batch["rare_ids"].flatten(), id_type)
-            rows = from_varints(Ragged.from_binary(batch["ranks"]).values) - 1
-            rows[rows < 0] = len(frequent_ids.value) + np.arange(len(rare_ids))
-            ids = frequent_ids.value.followed_by(rare_ids).take(rows)
-            ids = ids.merged(offsets_of(batch["n_words"].to_numpy())).to_lists()
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.cast(pa.list_(pa.int32()))})
-
     same = F.col("doc_id").eqNullSafe(F.col("rare_id")) & (F.col("text_hash") == F.col("rare_hash"))
-    return layouts.join(rare, same, "left").mapInArrow(assemble, "doc_id long, ids array<int>")
+    return (
+        texts.mapInArrow(partial(_layouts, frequent), _LAYOUTS)
+        .join(rare, same, "left")
+        .mapInArrow(partial(_assemble, frequent), "doc_id long, ids binary")
+    )
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included, for each row.
 
-    The ids are joined with the broadcast pieces of the vocabulary, so nothing is shuffled. Null
-    lists are empty, null and unknown ids spell nothing, and bytes that form no character become
-    U+FFFD. Repeated rows and null ids stay. Other columns are ignored.
+    The distinct ids of each partition are joined with the broadcast pieces of the vocabulary, just
+    ahead of the first document that needs them, so nothing is shuffled. Null ``ids`` are empty,
+    unknown ids spell nothing, and bytes that form no character become U+FFFD. Repeated rows and
+    rows without a ``doc_id`` stay. Other columns are ignored.
     """
     spark = prepare(encoded.sparkSession)
     pieces = F.broadcast(store(spark.createDataFrame(vocabulary.pieces())))
     return (
-        encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>"))
-        .select("doc_id", F.posexplode_outer("ids").alias("position", "id"))
+        encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+        .mapInArrow(_announce_ids, "id long, doc_id long, ids binary")
         .join(pieces, "id", "left")
-        .mapInArrow(_concatenate_pieces, "doc_id long, ids array<int>, text string")
+        .mapInArrow(_concatenate_pieces, "doc_id long, ids binary, text string")
     )
 
 
-def _positioned_words(documents: DataFrame) -> DataFrame:
-    """One row per word. The hash tells apart the texts that share an id."""
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), 0)
-    return (
-        id_and_text(documents)
-        .withColumn("text_hash", F.xxhash64("text"))
-        .select("doc_id", "text_hash", F.posexplode_outer(words).alias("position", "word"))
-        .fillna({"position": 0, "word": ""})
-    )
-
+def _count_words(batches: Batches) -> Batches:
+    for batch in slices(batches, "text", _TEXT_BYTES):
+        words, _ = cut_into_words(batch["text"])
+        counts = np.bincount(words.indices.to_numpy())
+        yield pa.record_batch({"word": words.dictionary, "count": counts})
 
-def _word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct word with its count and its packed ids."""
 
-    def encode_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "word", _SLICE_BYTES):
-            ids = vocabulary.encode_words(batch["word"].to_numpy(zero_copy_only=False))
-            yield batch.append_column("ids", ids.to_binary())
+def _encode_words(vocabulary: Vocabulary, batches: Batches) -> Batches:
+    for batch in slices(batches, "word", _PACKED_BYTES):
+        words = batch["word"].cast(pa.string()).to_numpy(zero_copy_only=False)
+        yield batch.append_column("ids", vocabulary.encode_words(words).to_binary())
 
-    counts = words.groupBy("word").count()
-    return counts.mapInArrow(encode_once, "word string, count long, ids binary")
 
-
-def _frequent_words(table: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of the most frequent short words, with a ``rank`` from 1."""
-    short = table.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+def _frequent_words(table: DataFrame, limit: int, id_type: str) -> _Frequent:
+    """At most ``limit`` of the most frequent short words, found from a histogram of the counts."""
+    short = table.where(F.length("word") <= _LONGEST_BROADCAST_WORD)
     short = short.withColumn("level", F.floor(8 * F.log2("count")))
     levels = []
     for level, n_words in sorted(short.groupBy("level").count().collect(), reverse=True):
         if (limit := limit - n_words) < 0:
             break
         levels.append(level)
-    return (
-        short.where(F.col("level").isin(levels))
-        .repartition(1)
-        .sortWithinPartitions(F.desc("count"), "word")
-        .select("word", "ids", (F.monotonically_increasing_id() + 1).cast("int").alias("rank"))
-    )
-
-
-def _pack_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document, with a rank or 0 for each word. Frequent words take a single byte."""
-    for rows, borders in _whole_documents(batches):
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(borders[:-1]),
-                "text_hash": rows["text_hash"].take(borders[:-1]),
-                "n_words": np.diff(borders),
-                "ranks": to_varints(rows["rank"].to_numpy()).merged(borders).to_binary(),
-            }
-        )
-
-
-def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, borders in _whole_documents(batches):
-        present = rows["position"].is_valid()
-        offsets = offsets_of(present.to_numpy(zero_copy_only=False))[borders].astype(np.int32)
-        texts = Ragged.from_binary(rows["piece"].fill_null(b"")).merged(borders)
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(borders[:-1]),
-                "ids": pa.ListArray.from_arrays(offsets, rows["id"].filter(present)),
-                "text": [text.tobytes().decode(errors="replace") for text in texts],
-            }
-        )
-
-
-def _whole_documents(
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Regroup exploded rows into batches of whole documents, with the borders between them.
-
-    A broadcast join leaves exploded rows next to each other and in order. That is checked here.
-    """
-
-    def completed(parts: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-        if sum(map(len, parts)):
-            rows = pa.concat_batches(parts)
-            positions = rows["position"].fill_null(0).to_numpy()
-            borders = np.append(np.flatnonzero(positions == 0), len(rows))
-            if not np.array_equal(positions, ranges(0, np.diff(borders))):
-                raise RuntimeError("the rows of a document arrived out of order")
-            yield rows, borders
-
-    waiting: list[pa.RecordBatch] = []
+    rows = short.where(F.col("level").isin(levels)).toArrow().sort_by([("count", "descending")])
+    return _Frequent(one_chunk(rows["word"]), Ragged.from_binary(rows["ids"], id_type))
+
+
+def _rare_words(frequent: Broadcast[_Frequent], batches: Batches) -> Batches:
+    for batch in slices(batches, "text", _TEXT_BYTES):
+        words, borders = cut_into_words(batch["text"])
+        places = np.flatnonzero(frequent.value.ranks(words) == 0)
+        owners = np.searchsorted(borders, places, side="right") - 1
+        rows = batch.select(["doc_id", "text_hash"]).take(owners)
+        rows = rows.append_column("position", pa.array(places - borders[owners]))
+        yield rows.append_column("word", words.take(places).dictionary_decode())
+
+
+def _layouts(frequent: Broadcast[_Frequent], batches: Batches) -> Batches:
+    """Each document as the ranks of its words, of which the most frequent take a single byte."""
+    for batch in slices(batches, "text", _TEXT_BYTES):
+        words, borders = cut_into_words(batch["text"])
+        ranks = to_varints(frequent.value.ranks(words)).merged(borders)
+        rows = batch.drop_columns("text").append_column("n_words", pa.array(np.diff(borders)))
+        yield rows.append_column("ranks", ranks.to_binary())
+
+
+def _assemble(frequent: Broadcast[_Frequent], batches: Batches) -> Batches:
+    frequent_ids = frequent.value.ids
+    for batch in slices(batches, "ranks", _PACKED_BYTES):
+        rare_ids = Ragged.from_binary(batch["rare_ids"].flatten(), frequent_ids.values.dtype)
+        rows = from_varints(Ragged.from_binary(batch["ranks"]).values) - 1
+        rows[rows < 0] = len(frequent_ids) + np.arange(len(rare_ids))
+        ids = frequent_ids.followed_by(rare_ids).take(rows)
+        ids = ids.merged(offsets_of(batch["n_words"].to_numpy()))
+        packed = Ragged(ids.values.astype("<u4"), ids.offsets).to_binary()
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
+
+
+def _announce_ids(batches: Batches) -> Batches:
+    """The documents, and before each batch of them one row for every id that is new in it."""
+    announced = np.empty(0, np.uint32)
     for batch in batches:
-        starts = np.flatnonzero(batch["position"].fill_null(0).to_numpy() == 0)
-        if len(starts):
-            yield from completed([*waiting, batch.slice(0, starts[-1])])
-            waiting, batch = [], batch.slice(starts[-1])
-        waiting.append(batch)
-    yield from completed(waiting)
+        new = np.setdiff1d(pc.unique(Ragged.from_binary(batch["ids"], "<u4").values), announced)
+        announced = np.concatenate([announced, new])
+        blank = pa.nulls(len(new))
+        yield pa.record_batch([new, blank, blank], schema=_IDS_AND_DOCUMENTS)
+        yield pa.record_batch([pa.nulls(len(batch)), *batch.columns], schema=_IDS_AND_DOCUMENTS)
+
+
+def _concatenate_pieces(batches: Batches) -> Batches:
+    """A broadcast join keeps the order of the rows, so each piece arrives before it is needed."""
+    pieces: dict[int, bytes] = {}
+    for batch in slices(batches, "ids", _TEXT_BYTES):
+        joined, documents = batch.filter(batch["id"].is_valid()), batch.filter(batch["id"].is_null())
+        pieces.update(zip(joined["id"].to_pylist(), joined["piece"].fill_null(b"").to_pylist()))
+        ids = Ragged.from_binary(documents["ids"], "<u4")
+        coded = pa.array(ids.values).dictionary_encode()
+        used = pa.array([pieces[id_] for id_ in coded.dictionary.to_numpy().tolist()], pa.binary())
+        spelled = Ragged.from_binary(used.take(coded.indices)).merged(ids.offsets)
+        texts = pa.array([text.tobytes().decode(errors="replace") for text in spelled], pa.string())
+        yield documents.select(["doc_id", "ids"]).append_column("text", texts)

@@ -6,11 +6,9 @@ queries return digests in place of bulky outputs, so that two runs are cheap to
 
 from __future__ import annotations
 
-import hashlib
 import warnings
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,17 +52,11 @@ def rotating_weights(sources: Sequence[mixing.Source]) -> list[int]:
 
 def round_trip(documents: DataFrame) -> DataFrame:
     """The ``ids`` of each document, with digests of them and of the text that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        arrays = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(array).hexdigest() for array in arrays], pa.string())
-
     vocabulary = Vocabulary.load()
     return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
         "ids",
     )

@@ -23,9 +23,6 @@ from railgauge.llm.runtime import file_system
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# A word with the white space before it, as a Java pattern in which \s covers all of Unicode.
-WORD_PATTERN = r"(?U)\s*+(?:\p{L}++(?:[^\s.,]\S*+)?+|\S++)|\s++"
-
 # The last byte but one of the white-space characters outside ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 _WORDS_PER_CALL = 4096
@@ -86,9 +83,8 @@ class Vocabulary:
 
     def encode_texts(self, texts: pa.Array) -> Ragged:
         """The ids of each text. The process remembers a bounded number of the words it has met."""
-        words, borders = _cut_into_words(Ragged.from_binary(texts))
-        coded = words.to_binary().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        words, borders = cut_into_words(texts)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         known = _process_state(self.definition)[2]
         if len(known) > _CACHED_WORDS:
             # The words that were met last are the rarest.
@@ -100,7 +96,7 @@ class Vocabulary:
         for index, found in zip(missing, encoded.to_numpy(zero_copy_only=False), strict=True):
             ids[index] = known[distinct[index]] = found
         table = Ragged.from_binary(pa.array(ids, pa.large_binary()), self.id_type)
-        return table.take(coded.indices.to_numpy()).merged(borders)
+        return table.take(words.indices.to_numpy()).merged(borders)
 
 
 @lru_cache(maxsize=1)
@@ -126,8 +122,9 @@ def _can_encode_by_word(settings: dict) -> bool:
     )
 
 
-def _cut_into_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
-    """The words of UTF-8 texts, and the first word of each text. In doubt, no cut is made."""
+def cut_into_words(column: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of texts in UTF-8, and the first word of each text. In doubt, no cut is made."""
+    texts = Ragged.from_binary(column)
     data = texts.values
     before, here = data[:-1], data[1:]
     cuts = np.zeros(len(data) + 1, bool)
@@ -138,4 +135,5 @@ def _cut_into_words(texts: Ragged) -> tuple[Ragged, np.ndarray]:
     cuts[1:-1] |= ((here == ord(".")) | (here == ord(","))) & after_letter
     cuts[texts.offsets] = True
     offsets = np.flatnonzero(cuts)
-    return Ragged(data, offsets), np.searchsorted(offsets, texts.offsets)
+    words = Ragged(data, offsets).to_binary().dictionary_encode()
+    return words, np.searchsorted(offsets, texts.offsets)
