@@ -2,16 +2,21 @@
 
 Plain ``from_json`` is wrong for these feeds in both directions. It takes an object for an array of
 one and ignores text after the value, yet it gives up on a whole array for one stray element. So a
-payload is read inside a frame, whose end the parser reaches only after exactly one complete value.
-The few payloads with a flaw are first tidied as a variant, which is strict about the syntax and
+payload is read as an element of an array, between two marks that are its neighbours only if it is
+exactly one complete value. The marks hold a digest of the payload, so it cannot bring its own.
+
+The few payloads with a flaw are read again as a variant, which is strict about the syntax and
 tolerant of the shape, but too slow to use on all of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from railgauge.functions.columns import ColumnOrName, evaluated_once
 from railgauge.schemas import STRING, record
@@ -21,44 +26,81 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "flawed_text",
 }
+_MARK = "frame_mark"
 
 
 def with_json(rows: DataFrame, name: str, text: ColumnOrName, data_type: DataType) -> DataFrame:
-    """Add column ``name``: the ``text`` read as a struct or an array.
+    """Add column ``name``: the ``text`` read as a struct or an array of structs.
 
     It is null unless the text is well-formed JSON of that shape. Within it, a part that is missing
-    or cannot be read as its type is null, and further fields are ignored.
+    or cannot be read as its type is null, and further fields are ignored. An object or an array is
+    not text, and only a whole number is an integer.
     """
-    frame = record(values=ArrayType(data_type), end_of_frame=BooleanType())
-    checked_frame = record(frame, flawed_text=STRING)
-    parsed = F.col(name)
-
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"end_of_frame":true}'))
-    first_try = F.from_json(framed, checked_frame, _STRICT)
-    tidied = F.to_json(F.try_parse_json(parsed["flawed_text"]).try_cast(_shape_of(frame)))
-    second_try = F.when(parsed["flawed_text"].isNull(), parsed).otherwise(
-        F.from_json(tidied, checked_frame, _STRICT)
-    )
-    is_one_value = parsed["end_of_frame"] & (F.size(parsed["values"]) == 1)
+    is_array = isinstance(data_type, ArrayType)
+    marked = record(data_type.elementType if is_array else data_type, **{_MARK: STRING})
+    frame = record(values=ArrayType(ArrayType(marked) if is_array else marked), flawed_text=STRING)
+    opening, closing = ("[{", "}]") if is_array else ("{", "}")
+    mark = F.concat(F.lit(f'{opening}"{_MARK}":"'), _MARK, F.lit(f'"{closing}'))
+    framed = F.concat(F.lit('{"values":['), mark, F.lit(","), text, F.lit(","), mark, F.lit("]}"))
+
+    quick = F.col(name)
+    before, value, after = (F.get(quick["values"], place) for place in range(3))
+    marks = [(F.get(side, 0) if is_array else side)[_MARK] for side in (before, after)]
+    is_sound = quick["flawed_text"].isNull() & (marks[0] == marks[1]) & (marks[0] == F.col(_MARK))
+    is_sound &= ~_may_be_nested(value, data_type).eqNullSafe(True)
+    unmarked = F.transform(value, _without_mark) if is_array else _without_mark(value)
+    result = F.coalesce(name, _from_variant(F.col("_variant"), data_type))
     return (
-        rows.withColumn(name, first_try)
-        .withColumn(name, second_try)
-        .withColumn(name, evaluated_once(F.when(is_one_value, F.get(parsed["values"], 0))))
+        rows.withColumn(_MARK, F.md5(text))
+        .withColumn(name, F.from_json(framed, frame, _STRICT))
+        .withColumn(name, F.when(is_sound, unmarked))
+        .withColumn("_variant", F.when(F.col(name).isNull(), _with_end_mark(text)))
+        .withColumn("_variant", _before_end_mark(F.col("_variant"), F.col(_MARK)))
+        .withColumn(name, evaluated_once(result))
+        .drop(_MARK, "_variant")
     )
 
 
 def json_bracket(text: ColumnOrName) -> Column:
     """``[`` if the text is a well-formed JSON array, ``{`` if it is such an object; else null."""
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end_of_frame"]')))
-    is_one_value = F.try_variant_get(framed, "$[1]", "string") == "end_of_frame"
     opener = F.btrim(text, F.lit(" \t\r\n")).substr(1, 1)
+    is_one_value = _has_end_mark(_with_end_mark(text), F.md5(text))
     return F.when(opener.isin("[", "{") & is_one_value, opener)
 
 
-def _shape_of(data_type: DataType) -> DataType:
-    """The same nesting of structs and arrays, with any value allowed at the leaves."""
+def _without_mark(value: Column) -> Column:
+    return value.dropFields(_MARK)
+
+
+def _with_end_mark(text: ColumnOrName) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]')))
+
+
+def _has_end_mark(framed: Column, digest: Column) -> Column:
+    return F.try_variant_get(framed, "$[1]", "string") == digest
+
+
+def _before_end_mark(framed: Column, digest: Column) -> Column:
+    return F.when(_has_end_mark(framed, digest), F.try_variant_get(framed, "$[0]", "variant"))
+
+
+def _may_be_nested(value: Column, data_type: DataType) -> Column:
+    """Whether a text field may hold an object or an array, which ``from_json`` passes as text."""
+    if isinstance(data_type, ArrayType):
+        return F.exists(value, lambda element: _may_be_nested(element, data_type.elementType))
+    if isinstance(data_type, StructType):
+        return reduce(or_, [_may_be_nested(value[f.name], f.dataType) for f in data_type])
+    return value.startswith("{") | value.startswith("[") if data_type == STRING else F.lit(False)
+
+
+def _from_variant(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
-        return ArrayType(_shape_of(data_type.elementType))
+        elements = value.try_cast("array<variant>")
+        return F.transform(elements, lambda element: _from_variant(element, data_type.elementType))
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
     if isinstance(data_type, StructType):
-        return record(**{field.name: _shape_of(field.dataType) for field in data_type})
-    return VariantType()
+        parts = {f: F.try_variant_get(value, f"$.{f.name}", "variant") for f in data_type}
+        fields = [_from_variant(part, f.dataType).alias(f.name) for f, part in parts.items()]
+        return F.when(kind == "OBJECT", F.struct(*fields))
+    fits = ~kind.isin("OBJECT", "ARRAY") if data_type == STRING else kind == "BIGINT"
+    return F.when(fits, value.try_cast(data_type))

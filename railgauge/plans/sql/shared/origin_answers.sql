@@ -1,6 +1,6 @@
 -- The last landing of each origin search.
 SELECT
-    poll_ts, numero, doc ->> 'codLocOrig' AS origin,
+    poll_ts, numero, json_value(doc, '$.codLocOrig') ->> '$' AS origin,
     CASE
         WHEN origin IS NOT NULL THEN 'ok'
         WHEN status = 204 THEN 'not_found'
