@@ -1,2 +1 @@
--- An empty CSV field reads as null.
-SELECT * REPLACE (nullif(data, '') AS data, nullif(stato, '') AS stato) FROM sensor_feed
+SELECT * FROM sensor_feed

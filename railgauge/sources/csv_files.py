@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import uuid
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fnmatch import fnmatch
@@ -31,6 +32,10 @@ _SENSOR_COLUMNS = StructType(schemas.SENSOR_FEED.fields[1:])
 # Fail on a file whose header differs from the expected one instead of misreading its columns.
 _CHECKED_HEADER = {"header": "true", "enforceSchema": "false", "escape": '"'}
 
+# A quoted field may hold line breaks. And once null is spelled like no real value, it is read only
+# from a field with nothing in it, while "" stays an empty text.
+_QUOTED_FIELDS = {"multiLine": "true", "nullValue": uuid.uuid4().hex}
+
 
 def read_sensor_csv(spark: SparkSession, *paths: str) -> DataFrame:
     """Read weather downloads by header name, each tagged with the time in its name.
@@ -44,25 +49,23 @@ def read_sensor_csv(spark: SparkSession, *paths: str) -> DataFrame:
         if header := _header(download):
             by_header[header].append(str(download))
     parts = [
-        _as_feed(_read_by_name(spark, files, header, _SENSOR_COLUMNS, {}))
+        _as_feed(_read_by_name(spark, files, header, _SENSOR_COLUMNS, _QUOTED_FIELDS))
         for header, files in (by_header or {SENSOR_HEADER: []}).items()
     ]
     return reduce(DataFrame.union, parts)
 
 
 def stream_sensor_csv(
-    spark: SparkSession,
-    folder: str,
-    files_per_batch: int | None = None,
-    header: Sequence[str] = SENSOR_HEADER,
+    spark: SparkSession, folder: str, header: Sequence[str] = SENSOR_HEADER
 ) -> DataFrame:
     """The weather downloads that land in ``folder``, as a stream.
 
-    All files must have the given header. Use ``files_per_batch`` only where each download is one
-    file, because a download has to be loaded as a whole.
+    All files must have the given header. A batch takes all that have landed, so it never cuts
+    through a download.
     """
-    reader = file_stream(spark, files_per_batch).schema(_schema_for(header, _SENSOR_COLUMNS))
-    return _as_feed(reader.options(**_CHECKED_HEADER, recursiveFileLookup="true").csv(folder))
+    reader = file_stream(spark).schema(_schema_for(header, _SENSOR_COLUMNS))
+    reader = reader.options(**_CHECKED_HEADER, **_QUOTED_FIELDS, recursiveFileLookup="true")
+    return _as_feed(reader.csv(folder))
 
 
 def write_sensor_csv(feed: DataFrame, folder: str) -> None:

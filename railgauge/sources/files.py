@@ -74,6 +74,11 @@ class StoragePath:
         """Create an empty marker file, unless it exists."""
         self._system.createNewFile(self._path())
 
+    def write(self, data: bytes) -> None:
+        """Create a file with these bytes. An existing one is refused."""
+        with closing(self._system.create(self._path(), False)) as stream:
+            stream.write(data)
+
     def move_to(self, target: StoragePath) -> None:
         """Rename this file or folder to a path that does not exist yet."""
         destination = target._path()
@@ -90,7 +95,11 @@ class StoragePath:
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of the files that land in a folder. A batch takes all new ones unless limited."""
-    # By default Spark skips a file that is a week older than the newest, as one moved in may be.
-    reader = spark.readStream.option("maxFileAge", "3650d")
+    """A reader of the files that land in a folder, whatever their dates.
+
+    A batch takes all new files unless it is limited. A limit can cut through a poll or a download,
+    so it is only for jobs that treat every row on its own.
+    """
+    # Spark skips files that are this much older than the newest. No date can reach a million years.
+    reader = spark.readStream.option("maxFileAge", "365000000d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

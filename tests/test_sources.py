@@ -7,9 +7,10 @@ import gzip
 import pytest
 
 from railgauge import schemas
+from railgauge.plans.catalog import all_queries
 from railgauge.sources import csv_files, documents
 from railgauge.sources.external import DatabaseTable, append_table, read_table
-from tests.support import assert_rows, at, mm
+from tests.support import assert_rows, at, mm, write_archive
 
 HOURLY = [
     (at("08 10:00"), None, None, 1, 0, 0.0, 0, None),
@@ -36,6 +37,18 @@ def test_downloads_are_read_by_header_name(spark, tmp_path):
     )
 
 
+def test_any_text_survives_a_download_and_leaves_its_reading_whole(spark, tmp_path):
+    # Made-up states that are hard to write as CSV.
+    states = ["a\nb", "a\r\nb", "a\rb", '"', 'a,"b"\n', "", None, " ", "\\", "#", "null", "\\N"]
+    feed = [(at("08 11:00"), 1, "08/01/2024 09:00:00 AM", mm(1), state, 4) for state in states]
+    feed += [(at("08 11:00"), None, state, None, None, None) for state in states]
+    tables = {"sensor_feed": feed, "sensori": [(1, None)], "rilevazioni_sensori": []}
+    folder, queries = write_archive(tmp_path, tables), all_queries()
+    assert_rows(queries["export_sensor_downloads"](spark, folder), feed)
+    for name in ("rain_increment", "load_rain_increment", "stream_rain_increments"):
+        assert_rows(queries[name](spark, folder), [(1, at("08 09:00"), mm(1))] * len(states))
+
+
 def test_a_download_that_lacks_a_column_is_refused(spark, tmp_path):
     (tmp_path / "20240108T110000.csv").write_text("IdSensore,Data,Stato,idOperatore\n1,a,ok,4\n")
     with pytest.raises(ValueError, match="lacks valore"):
