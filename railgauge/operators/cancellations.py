@@ -9,48 +9,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railgauge.functions.clock import day_type
+from railgauge.functions.clock import MINUTE, POLL_INTERVAL, day_type
 from railgauge.operators.joins import join_summary
 from railgauge.session import materialize
 
+_TRAIN = ["numero", "day_type"]
+
 
 def probable_cancellations(observations: DataFrame) -> DataFrame:
     """One row per observed day and regular train that was not seen on it."""
-    return _missing_trains(_seen_hours(observations)).drop("usual_hours")
+    seen = observations.select("numero", F.to_date("data_rilevazione").alias("data")).distinct()
+    return _regular_trains(seen).select(
+        F.explode(F.array_except("covered", "seen")).alias("data"),
+        *_TRAIN,
+        F.size("seen").cast("bigint").alias("days_seen"),
+        F.size("covered").cast("bigint").alias("days_covered"),
+    )
 
 
 def daily_cancellations(observations: DataFrame) -> DataFrame:
-    """Each day's missing regular trains, split by whether anyone was looking for them.
+    """The missing regular trains of every date from the first to the last, also of a lost one.
 
-    A train is ``unobservable`` if no poll stored anything that day in any of the hours in which
-    it has been seen on such days. The other missing trains were ``cancelled``.
+    A train's typical slots are the ten-minute slots in which it is seen more than half as often as
+    in its most frequent one. It was ``cancelled`` if polls stored something in most of them that
+    day. Otherwise nobody was looking when it would have run, and it is ``unobservable``.
     """
-    seen = materialize(_seen_hours(observations))
-    days = seen.groupBy("data").agg(
-        F.count("*").alias("num_treni"), F.bit_or("hours").alias("polled")
+    time = F.col("data_rilevazione")
+    slot = F.floor((60 * F.hour(time) + F.minute(time)) / (POLL_INTERVAL / MINUTE))
+    train_days = observations.groupBy("numero", F.to_date(time).alias("data"))
+    seen = materialize(train_days.agg(F.collect_set(slot).alias("slots")))
+    calendar = seen.agg(F.sequence(F.min("data"), F.max("data")).alias("dates"))
+    observed = (
+        seen.select("data", F.posexplode("slots").alias("place", "slot"))
+        .groupBy("data")
+        .agg(F.count_if(F.col("place") == 0).alias("trains"), F.collect_set("slot").alias("slots"))
+    )
+    days = calendar.select(F.explode("dates").alias("data")).join(observed, "data", "left")
+    days = days.select(
+        "data",
+        F.coalesce("trains", F.lit(0)).alias("num_treni"),
+        F.coalesce("slots", F.array()).alias("polled"),
     )
-    missing = _missing_trains(seen).groupBy("data", "usual_hours").count()
-    was_looked_for = F.col("usual_hours").bitwiseAND(F.col("polled")) != 0
+    missing = (
+        _regular_trains(seen)
+        .join(_typical_slots(seen), _TRAIN)
+        .withColumn("dates", F.array_except(calendar.scalar(), "seen"))
+        .select("day_type", "typical", F.explode("dates").alias("data"))
+        .where(day_type("data") == F.col("day_type"))
+    )
+    was_looked_for = 2 * F.array_size(F.array_intersect("typical", "polled")) > F.size("typical")
     return (
-        join_summary(missing, days, "data", "right")
-        .groupBy("data", F.bit_count("polled").alias("polled_hours"), "num_treni")
+        join_summary(missing, days, "data")
+        .unionByName(days, allowMissingColumns=True)
+        .groupBy("data", F.size("polled").alias("polled_slots"), "num_treni")
         .agg(
-            F.sum(F.when(was_looked_for, F.col("count")).otherwise(0)).alias("cancelled"),
-            F.sum(F.when(~was_looked_for, F.col("count")).otherwise(0)).alias("unobservable"),
+            F.count_if(was_looked_for).alias("cancelled"),
+            F.count_if(~was_looked_for).alias("unobservable"),
         )
     )
 
 
-def _seen_hours(observations: DataFrame) -> DataFrame:
-    """Each train-day, with one bit in ``hours`` for every hour of the day in which it was seen."""
-    bit = F.call_function("shiftleft", F.lit(1), F.hour("data_rilevazione"))
-    day = F.to_date("data_rilevazione").alias("data")
-    return observations.groupBy("numero", day).agg(F.bit_or(bit).alias("hours"))
-
-
-def _missing_trains(seen: DataFrame) -> DataFrame:
+def _regular_trains(seen: DataFrame) -> DataFrame:
+    """Each regular train, with the days of its type that it was ``seen`` and that are covered."""
     trains = seen.groupBy("numero", day_type("data").alias("day_type")).agg(
-        F.collect_list("data").alias("seen"), F.bit_or("hours").alias("usual_hours")
+        F.collect_list("data").alias("seen")
     )
     covered = (
         trains.select("day_type", F.explode("seen").alias("data"))
@@ -58,15 +80,17 @@ def _missing_trains(seen: DataFrame) -> DataFrame:
         .agg(F.collect_set("data").alias("covered"))
     )
     # There are three types of day, so at most three rows are broadcast.
+    trains = trains.join(F.broadcast(covered), "day_type")
+    return trains.where(2 * F.size("seen") > F.size("covered"))
+
+
+def _typical_slots(seen: DataFrame) -> DataFrame:
+    frequent = F.filter("counts", lambda slot: 2 * slot["count"] > F.col("most"))
     return (
-        trains.join(F.broadcast(covered), "day_type")
-        .where(2 * F.size("seen") > F.size("covered"))
-        .select(
-            F.explode(F.array_except("covered", "seen")).alias("data"),
-            "numero",
-            "day_type",
-            F.size("seen").cast("bigint").alias("days_seen"),
-            F.size("covered").cast("bigint").alias("days_covered"),
-            "usual_hours",
-        )
+        seen.select("numero", day_type("data").alias("day_type"), F.explode("slots").alias("slot"))
+        .groupBy(*_TRAIN, "slot")
+        .count()
+        .groupBy(*_TRAIN)
+        .agg(F.collect_list(F.struct("slot", "count")).alias("counts"), F.max("count").alias("most"))
+        .select(*_TRAIN, frequent["slot"].alias("typical"))
     )

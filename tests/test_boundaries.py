@@ -83,12 +83,15 @@ def test_a_train_seen_on_half_of_the_days_is_not_regular(observed):
     assert_rows(missing, [(on(11), 1, "weekday", 3, 4)])
 
 
-def test_a_train_is_not_cancelled_just_because_nobody_polled_its_hours(observed):
-    timetable = {1: "08:00", 2: "08:50", 3: "23:00"}
-    rows = [(n, f"{day} {time}", 0) for day in (10, 11) for n, time in timetable.items()]
+def test_a_train_is_not_cancelled_just_because_nobody_polled_its_slots(observed):
+    timetable = {1: ["08:00", "08:10"], 2: ["08:20", "08:50"], 3: ["08:00", "08:10", "08:20"]}
+    runs = [(n, time) for n, times in timetable.items() for time in times]
+    rows = [(n, f"{day:02} {time}", 0) for day in (8, 9, 10) for n, time in runs]
+    # Train 2 was early once, which is not typical of it. The 11th is lost, and the 12th cut short.
+    rows += [(2, "08 08:00", 0), (2, "08 08:10", 0), (1, "12 08:00", 0), (1, "12 08:19", 0)]
     assert_rows(
-        cancellations.daily_cancellations(observed([*rows, (1, "12 08:00", 0)])),
-        [(on(10), 2, 3, 0, 0), (on(11), 2, 3, 0, 0), (on(12), 1, 1, 1, 1)],
+        cancellations.daily_cancellations(observed(rows)),
+        [(on(day), 4, 3, 0, 0) for day in (8, 9, 10)] + [(on(11), 0, 0, 0, 3), (on(12), 2, 1, 1, 1)],
     )
 
 
