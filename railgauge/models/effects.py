@@ -36,45 +36,45 @@ def train_and_day_effects(observations: DataFrame, tolerance: float = 1e-6) -> D
             F.sum(F.col("rit_medio") - F.col("mean_delay")).alias("excess"),
         )
     )
-    effect_of = _day_effects(trains, days, tolerance)
+    numbers, counts, excess = np.array(sorted(days.collect()), dtype=float).reshape(-1, 3).T
+
+    def rank_of(day: Column) -> Column:
+        """Days are counted by rank, so one stray year does not lengthen every vector."""
+        return (F.array_position(F.lit(numbers.astype(np.int32)), day) - 1).cast("int")
+
+    trains = materialize(trains.withColumn("ranks", F.transform("runs.day", rank_of)).drop("runs"))
+    effects = _day_effects(trains, counts, excess, tolerance)
     train_rows = trains.select(
         F.lit("train").alias("kind"),
         F.col("numero").cast("string").alias("label"),
-        F.size("runs").cast("bigint").alias("train_days"),
-        (F.col("mean_delay") - _mean_over_runs(effect_of)).alias("effect"),
+        F.size("ranks").cast("bigint").alias("train_days"),
+        (F.col("mean_delay") - _mean_over_runs(effects)).alias("effect"),
     )
     label = F.date_from_unix_date("day").cast("string")
-    return train_rows.union(days.select(F.lit("day"), label, "train_days", effect_of(F.col("day"))))
+    effect = F.lit(effects)[rank_of(F.col("day"))]
+    return train_rows.union(days.select(F.lit("day"), label, "train_days", effect))
 
 
 def _day_effects(
-    trains: DataFrame, days: DataFrame, tolerance: float
-) -> Callable[[Column], Column]:
-    """Solve for the day effects, and return them as a lookup by day number."""
-    numbers, counts, excess = np.array(sorted(days.collect()), dtype=float).reshape(-1, 3).T
-    first_day = int(numbers[0]) if len(numbers) else 0
-    positions = numbers.astype(int) - first_day
-
-    def lookup(per_day: np.ndarray) -> Callable[[Column], Column]:
-        calendar = np.zeros(positions.max(initial=0) + 1)
-        calendar[positions] = per_day
-        values = F.lit(calendar)
-        return lambda day: values[day - first_day]
+    trains: DataFrame, counts: np.ndarray, excess: np.ndarray, tolerance: float
+) -> np.ndarray:
+    """Solve for the effects of the days, in date order."""
 
     def excess_of(effects: np.ndarray) -> np.ndarray:
         """How far each day would lie above its trains' own means if these were the day effects."""
-        absorbed = trains.select("runs", _mean_over_runs(lookup(effects)).alias("mean"))
-        runs = absorbed.select(F.explode("runs.day").alias("day"), "mean")
-        per_day = runs.groupBy("day").sum("mean")
+        absorbed = trains.select("ranks", _mean_over_runs(effects).alias("mean"))
+        runs = absorbed.select(F.explode("ranks").alias("rank"), "mean")
+        per_day = runs.groupBy("rank").sum("mean")
         return counts * effects - np.array([total for _, total in sorted(per_day.collect())])
 
     effects = _conjugate_gradients(excess_of, excess, counts, tolerance)
-    return lookup(effects - effects @ counts / max(counts.sum(), 1))
+    return effects - effects @ counts / max(counts.sum(), 1)
 
 
-def _mean_over_runs(value_of: Callable[[Column], Column]) -> Column:
-    total = F.aggregate("runs.day", F.lit(0.0), lambda so_far, day: so_far + value_of(day))
-    return total / F.size("runs.day")
+def _mean_over_runs(per_day: np.ndarray) -> Column:
+    values = F.lit(per_day)
+    total = F.aggregate("ranks", F.lit(0.0), lambda so_far, rank: so_far + values[rank])
+    return total / F.size("ranks")
 
 
 def _conjugate_gradients(

@@ -25,23 +25,34 @@ def sensor_quality(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
     Silences are found within each day and then between the days, so no task sorts a whole gauge.
     """
-    time = F.col("data_ora")
-    moments = readings.groupBy("id_sensore", time).agg(
-        F.count("*").alias("num_rows"),
-        (F.count("*") - 1).alias("repeated_rows"),
-        F.count_if(F.col("valore").isNull()).alias("null_values"),
-        F.count_if(F.col("valore") < 0).alias("negative_values"),
-        F.max("valore").alias("max_valore"),
+    times = F.col("times")
+    gaps = F.transform(times, lambda time, place: seconds_between(F.get(times, place - 1), time))
+    days = (
+        readings.groupBy("id_sensore", F.to_date("data_ora"))
+        .agg(
+            F.sort_array(F.collect_set("data_ora")).alias("times"),
+            F.count("*").alias("num_rows"),
+            F.count_if(F.col("valore").isNull()).alias("null_values"),
+            F.count_if(F.col("valore") < 0).alias("negative_values"),
+            F.min("data_ora").alias("first_reading"),
+            F.max("data_ora").alias("last_reading"),
+            F.max("valore").alias("max_valore"),
+        )
+        .withColumns({"repeated_rows": F.col("num_rows") - F.size(times), "gap": F.array_max(gaps)})
     )
-    spans = moments.withColumns(
-        {
-            "data": F.to_date(time),
-            "first_reading": time,
-            "last_reading": time,
-            "longest_gap_seconds": F.lit(None).cast("bigint"),
-        }
+    in_order = Window.partitionBy("id_sensore").orderBy("first_reading")
+    overnight = seconds_between(F.lag("last_reading").over(in_order), "first_reading")
+    profiles = (
+        days.withColumn("gap", F.greatest("gap", overnight))
+        .groupBy("id_sensore")
+        .agg(
+            *[F.sum(name).alias(name) for name in _QUALITY_COUNTS],
+            F.min("first_reading").alias("first_reading"),
+            F.max("last_reading").alias("last_reading"),
+            F.max("max_valore").alias("max_valore"),
+            F.max("gap").alias("longest_gap_seconds"),
+        )
     )
-    profiles = _join_spans(_join_spans(spans, ["id_sensore", "data"]), ["id_sensore"])
     registry = sensors.select(
         F.col("id").alias("id_sensore"), F.lit(True).alias("registered"), "provincia"
     )
@@ -141,20 +152,3 @@ def _each_time_once(readings: DataFrame) -> DataFrame:
 
 def _registered(rows: DataFrame, sensors: DataFrame) -> DataFrame:
     return rows.join(sensors.select("id"), F.col("id_sensore") == F.col("id"), "left_semi")
-
-
-def _join_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
-    """Merge the profiles of consecutive time spans into one, counting the gaps between them."""
-    previous_end = F.lag("last_reading").over(Window.partitionBy(*keys).orderBy("first_reading"))
-    gap = F.greatest("longest_gap_seconds", seconds_between(previous_end, "first_reading"))
-    return (
-        spans.withColumn("gap", gap)
-        .groupBy(*keys)
-        .agg(
-            *[F.sum(name).alias(name) for name in _QUALITY_COUNTS],
-            F.min("first_reading").alias("first_reading"),
-            F.max("last_reading").alias("last_reading"),
-            F.max("max_valore").alias("max_valore"),
-            F.max("gap").alias("longest_gap_seconds"),
-        )
-    )

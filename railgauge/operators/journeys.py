@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railgauge.functions.clock import HOUR, MINUTE, POLL_INTERVAL, floor_time, seconds_between
-from railgauge.operators.timeline import look_back, number_sessions
+from railgauge.functions.clock import (
+    HOUR,
+    MINUTE,
+    POLL_INTERVAL,
+    epoch_micros,
+    floor_time,
+    seconds_between,
+)
+from railgauge.operators.timeline import blocks_reading, home_block, number_sessions
 
 
 def compact_observations(observations: DataFrame) -> DataFrame:
@@ -32,18 +39,18 @@ def train_polls(observations: DataFrame) -> DataFrame:
 def train_runs(observations: DataFrame, gap: timedelta = HOUR) -> DataFrame:
     """Single journeys. One ends when its train is not seen for over ``gap``, not at midnight."""
     time = F.col("data_rilevazione")
-    known_at = F.when(F.col("ritardo").isNotNull(), time)
-    pieces = (
-        train_polls(observations)
-        .groupBy("numero", floor_time(time, gap).alias("slot"))
-        .agg(
-            F.min(time).alias("run_start"),
-            F.max(time).alias("run_end"),
-            F.count("*").alias("polls"),
-            F.min_by("ritardo", known_at).alias("first_delay"),
-            F.max_by("ritardo", known_at).alias("last_delay"),
-            F.max("ritardo").alias("max_delay"),
-        )
+    delay, micros = F.col("ritardo"), epoch_micros(time)
+
+    def delay_at_greatest(order: Column) -> Column:
+        return F.max(F.when(delay.isNotNull(), F.struct(order.alias("order"), delay)))["ritardo"]
+
+    pieces = observations.groupBy("numero", floor_time(time, gap).alias("slot")).agg(
+        F.min(time).alias("run_start"),
+        F.max(time).alias("run_end"),
+        F.size(F.collect_set(time)).alias("polls"),
+        delay_at_greatest(-micros).alias("first_delay"),
+        delay_at_greatest(micros).alias("last_delay"),
+        F.max(delay).alias("max_delay"),
     )
     known_in = F.when(F.col("max_delay").isNotNull(), F.col("slot"))
     return (
@@ -65,17 +72,25 @@ def delay_jumps(
     observations: DataFrame, at_least: int = 10, within: timedelta = 30 * MINUTE
 ) -> DataFrame:
     """The polls at which a train's delay had grown by ``at_least`` minutes since its last one."""
+    time, polls = "data_rilevazione", F.col("polls")
 
-    def previous_poll(block: WindowSpec) -> dict[str, Column]:
-        in_order = block.orderBy("data_rilevazione")
-        return {
-            "previous_at": F.lag("data_rilevazione").over(in_order),
-            "previous_delay": F.lag("ritardo").over(in_order),
-        }
+    def is_greatest_copy(poll: Column, place: Column) -> Column:
+        return ~poll[time].eqNullSafe(F.get(polls, place + 1)[time])
+
+    def with_previous(poll: Column, place: Column) -> Column:
+        previous = F.get(polls, place - 1)
+        poll = poll.withField("previous_at", previous[time])
+        return poll.withField("previous_delay", previous["ritardo"])
 
-    polls = train_polls(observations.where(F.col("ritardo").isNotNull()))
     return (
-        look_back(polls, ["numero"], "data_rilevazione", within, previous_poll)
+        observations.where(F.col("ritardo").isNotNull())
+        .withColumn("block", F.explode(blocks_reading(time, within)))
+        .groupBy("numero", "block")
+        .agg(F.sort_array(F.collect_set(F.struct(time, "ritardo"))).alias("polls"))
+        .withColumn("polls", F.filter(polls, is_greatest_copy))
+        .select("numero", "block", F.inline(F.transform(polls, with_previous)))
+        .where(F.col("block") == home_block(time, within))
+        .drop("block")
         .withColumn("jump", F.col("ritardo").cast("bigint") - F.col("previous_delay"))
         .where(F.col("jump") >= at_least)
         .where(F.col("previous_at") >= F.col("data_rilevazione") - within)

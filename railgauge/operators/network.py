@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,28 +62,29 @@ def station_components(routes: DataFrame) -> DataFrame:
 def hub_distance(routes: DataFrame) -> DataFrame:
     """The fewest rides to each station from the one that most routes leave; null if none get there.
 
-    This is a breadth-first search with no limit on its depth.
+    This is a breadth-first search with no limit on its depth. A step writes only the stations that
+    it found, and drops the routes into them, so the search works on ever fewer routes.
     """
     routes = materialize(routes)
     busiest = routes.groupBy("source").count().orderBy(F.desc("count"), "source").limit(1)
-    reached = materialize(busiest.select("source", F.lit(0)).toDF("station_id", "rides"))
-    hub_id = reached.select("station_id").scalar()
-    depth = 0
-    while not reached.where(F.col("rides") == depth).isEmpty():
-        reached = materialize(_ride_on(routes, reached, depth))
+    steps = [materialize(busiest.select("source", F.lit(0)).toDF("station_id", "rides"))]
+    onward, depth = routes, 0
+    while not (frontier := steps[-1].where(F.col("rides") == depth)).isEmpty():
+        is_reached = F.col("target") == F.col("station_id")
+        onward = materialize(onward.join(steps[-1], is_reached, "left_anti"))
+        steps.append(materialize(_ride_on(onward, frontier, depth)))
         depth += _RIDES_PER_STEP
     stations = routes.select(F.explode(F.array("source", "target")).alias("station_id")).distinct()
-    return stations.join(reached, "station_id", "left").select(
-        "station_id", hub_id.alias("hub_id"), "rides"
+    return stations.join(reduce(DataFrame.union, steps), "station_id", "left").select(
+        "station_id", steps[0].select("station_id").scalar().alias("hub_id"), "rides"
     )
 
 
-def _ride_on(routes: DataFrame, reached: DataFrame, depth: int) -> DataFrame:
-    """Add the new stations within a few rides of those that were reached at ``depth``."""
-    onward = routes.join(reached, F.col("target") == F.col("station_id"), "left_anti")
-    frontier = reached.where(F.col("rides") == depth).select(F.col("station_id").alias("source"))
+def _ride_on(onward: DataFrame, frontier: DataFrame, depth: int) -> DataFrame:
+    """The new stations within a few rides of those that were reached at ``depth``."""
+    frontier, found = frontier.select(F.col("station_id").alias("source")), []
     for rides in range(depth + 1, depth + _RIDES_PER_STEP + 1):
         taken = join_summary(onward, frontier, "source")
         frontier = taken.select(F.col("target").alias("source")).distinct()
-        reached = reached.union(frontier.withColumn("rides", F.lit(rides)))
-    return reached.groupBy("station_id").agg(F.min("rides").alias("rides"))
+        found.append(frontier.select("source", F.lit(rides)).toDF("station_id", "rides"))
+    return reduce(DataFrame.union, found).groupBy("station_id").agg(F.min("rides").alias("rides"))

@@ -31,19 +31,27 @@ def look_back(
     ``columns`` gets a window over one key and time block, still to be ordered. The rows at the end
     of a block are lent to the next one, so every row sees at least ``reach`` of its past.
     """
-    length = reach * _REACHES_PER_BLOCK
-    home = epoch_micros(floor_time(time, length))
-    following = home + microseconds(length)
-    is_lent = epoch_micros(time) + microseconds(reach) >= following
-    blocks = F.when(is_lent, F.array(home, following)).otherwise(F.array(home))
     return (
-        rows.withColumn("_block", F.explode(blocks))
+        rows.withColumn("_block", F.explode(blocks_reading(time, reach)))
         .withColumns(dict(columns(Window.partitionBy(*keys, "_block"))))
-        .where(F.col("_block") == home)
+        .where(F.col("_block") == home_block(time, reach))
         .drop("_block")
     )
 
 
+def home_block(time: str, reach: timedelta) -> Column:
+    """The time block in which a row lies."""
+    return epoch_micros(floor_time(time, reach * _REACHES_PER_BLOCK))
+
+
+def blocks_reading(time: str, reach: timedelta) -> Column:
+    """A row's own block, and the next one if that starts within ``reach``."""
+    home = home_block(time, reach)
+    following = home + microseconds(reach * _REACHES_PER_BLOCK)
+    is_lent = epoch_micros(time) + microseconds(reach) >= following
+    return F.when(is_lent, F.array(home, following)).otherwise(F.array(home))
+
+
 def as_of_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
 ) -> DataFrame:

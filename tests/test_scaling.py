@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.clock import HOUR
 from railgauge.operators.lookups import lookup_trains
+from railgauge.operators.mentions import observations_near_mentions
 from railgauge.operators.timeline import look_back
 from railgauge.plans.catalog import all_queries
 from railgauge.schemas import REQUESTS
 from railgauge.session import cleaning_up, materialize, shared_folder, side_by_side
 from railgauge.sources.files import StoragePath
-from tests.support import assert_rows, plan_of, settings, sql_rows
+from tests.support import assert_rows, at, plan_of, settings, sql_rows
 
 # Queries that join a fact table with something that grows with the data.
 GROWING_JOINS = [
@@ -29,6 +30,13 @@ GROWING_JOINS = [
     "hashtag_pairs",
 ]
 
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 
 @pytest.fixture
 def nothing_is_small(spark):
@@ -48,17 +56,35 @@ def test_a_train_that_everyone_asks_for_is_spread_over_many_tasks(spark, awkward
     poll = F.lit(awkward.responses.first()["poll_ts"])
     asked = spark.range(60_000, numPartitions=8).select("id", poll, numero, F.lit("S1"))
     requests = materialize(asked.toDF(*REQUESTS.names))
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, scaled_down):
+    with settings(spark, SKEW_AT_SMALL_SIZES):
         result = lookup_trains(requests, awkward.responses).select("request_id", "outcome")
         assert len(result.collect()) == 60_000
     assert re.search(r"Join\(skew=true\).*id_origine", plan_of(result, "simple"))
 
 
+def test_a_train_that_everyone_complains_about_is_spread_too(spark, nothing_is_small):
+    numero = F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=8)
+    # Spark judges skew by compressed bytes, so the ids must be as irregular as real ones.
+    post_id = F.xxhash64("id").cast("string")
+    mentions = rows.select(post_id, numero, F.lit(at("08 10:00"))).toDF("id", "numero", "created_at")
+    seen = rows.select("id", F.lit(at("08 09:00")), F.lit(9))
+    seen = seen.toDF("numero", "data_rilevazione", "ritardo")
+    with settings(spark, SKEW_AT_SMALL_SIZES):
+        result = observations_near_mentions(materialize(mentions), materialize(seen))
+        assert len(result.collect()) == 60_000
+    assert re.search(r"Join\(skew=true\).*slot", plan_of(result, "simple"))
+
+
+@pytest.mark.parametrize(
+    "name, shuffles", [("train_runs", 2), ("delay_jumps", 1), ("sensor_quality", 3)]
+)
+def test_raw_rows_are_summarised_before_their_first_shuffle(spark, awkward_dir, name, shuffles):
+    plan = plan_of(all_queries()[name](spark, awkward_dir), "simple")
+    keys = re.findall(r"Exchange \w+\((.*)", plan)
+    assert len(keys) == shuffles and not re.search("data_rilevazione|data_ora", " ".join(keys))
+
+
 def test_the_hourly_table_scans_each_source_once_and_skips_its_texts(spark, awkward_dir):
     plan = plan_of(all_queries()["integrated_hourly"](spark, awkward_dir))
     read = re.findall("ReadSchema: (.*)", plan)
