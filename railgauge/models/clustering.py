@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from railgauge.session import materialize, side_by_side
 
+_SEEDING_STEPS = 4
+
 
 def with_clusters(points: DataFrame, clusters: int, name: str, starts: int = 3) -> DataFrame:
     """Add the cluster of each row's ``features`` as column ``name``, numbered from 0.
@@ -19,12 +21,16 @@ def with_clusters(points: DataFrame, clusters: int, name: str, starts: int = 3)
     """
     weighted = points.groupBy("features").agg(F.count("*").alias("weight"))
     different = materialize(weighted.sortWithinPartitions("features"))
-    # MLlib fails if it finds fewer starting centres than it was asked for. So it is asked for no
-    # more than there are points, and gets a seeding step for each.
-    k = min(clusters, different.count())
+    n_points = different.count()
+    k = min(clusters, n_points)
     if k < 2:
         return points.withColumn(name, F.lit(0))
-    kmeans = partial(KMeans, k=k, initSteps=k, weightCol="weight", predictionCol=name, maxIter=100)
+    # MLlib fails if it finds fewer starting centres than it was asked for. A seeding step draws
+    # about 2k points, so that threatens only where there are hardly more points than clusters.
+    steps = _SEEDING_STEPS if n_points > 4 * k else k
+    kmeans = partial(
+        KMeans, k=k, initSteps=steps, weightCol="weight", predictionCol=name, maxIter=100
+    )
     fits = [partial(kmeans(seed=seed).fit, different) for seed in range(starts)]
     return min(side_by_side(points.sparkSession, *fits), key=_shortfall).transform(points)
 

@@ -62,14 +62,22 @@ def complaint_topics(posts: DataFrame, topics: int = 16, keywords: int = 4) -> D
 
 
 def _keywords(assigned: DataFrame, count: int) -> DataFrame:
-    """The words of each topic that are both frequent in it and rare outside it."""
+    """The words that most posts of a topic have, unless they are spread over many topics.
+
+    A topic of leftovers may have no such word.
+    """
+    sizes = assigned.groupBy("topic_id").agg(F.count("*").alias("posts"))
     uses = assigned.select("topic_id", F.explode("words").alias("word")).groupBy("topic_id", "word")
     own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
     best_first = Window.partitionBy("topic_id").orderBy(F.desc("score"), "word")
     ranked = F.sort_array(F.collect_list(F.struct("place", "word")))
+    # The sizes have one row per topic.
     return (
         uses.count()
-        .withColumn("score", F.col("count") * own_share)
+        .withColumn("own_share", own_share)
+        .join(F.broadcast(sizes), "topic_id")
+        .where((2 * F.col("count") > F.col("posts")) & (3 * F.col("own_share") > 1))
+        .withColumn("score", F.col("count") * F.col("own_share"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
         .groupBy("topic_id")

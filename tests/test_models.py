@@ -175,6 +175,21 @@ def test_planted_subjects_are_found_and_followed_by_day(frame):
     )
 
 
+def test_at_the_default_number_of_topics_they_are_pure_and_small_talk_names_none(frame):
+    # Made-up complaints: three words of one of 16 subjects, a place and words that all may use.
+    dice, letters, rows = random.Random(7), "abcdefghijklmnop", []
+    for number in range(1600):
+        words = dice.sample([f"tema{letters[number % 16]}{ending}" for ending in "wxyz"], 3)
+        words += [*dice.sample(["poi", "treno", "ancora"], 2), f"borgo{dice.choice(letters[:8])}"]
+        rows.append((str(number), " ".join(words), None, None, [], 1, START))
+    posts = frame(schemas.POSTS, rows)
+    assigned = topics.assign_topics(topics.complaint_words(posts), 16)
+    counts = assigned.groupBy("topic_id", assigned["id"].cast("int") % 16).count()
+    assert sum(most for _, most in counts.groupBy("topic_id").max("count").collect()) >= 0.8 * 1600
+    named = " ".join(row.keywords for row in topics.complaint_topics(posts).collect()).split()
+    assert len(named) >= 40 and all(word.startswith("tema") for word in named)
+
+
 def test_train_and_day_effects_leave_no_mean_residual(frame):
     # Besides the awkward rows: a line of trains that overlap by one day only, and an island.
     line = [
