@@ -7,7 +7,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,9 +27,9 @@ from railgauge.plans.catalog import all_queries
 from railgauge.session import build_session, cleaning_up, materialize
 from railgauge.sources import archive, csv_files, documents
 from railgauge.sources.archive import Archive
-from railgauge.sources.external import DatabaseTable, read_table
-from railgauge.sources.warehouse import OBSERVATIONS, POSTS, READINGS, Warehouse
-from railgauge.streaming import alerts, gauges, hourly, service
+from railgauge.sources.external import DatabaseTable, append_table, read_table
+from railgauge.sources.warehouse import OBSERVATIONS, QUARANTINES, READINGS, Warehouse
+from railgauge.streaming import hourly, monitors, service
 from railgauge.streaming.loads import collect_posts, collect_rain, collect_trains
 
 _OPTIONS: dict[str, dict[str, Any]] = {
@@ -47,6 +47,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--files": {"nargs": "+", "help": "CSV downloads to read instead of the archived feed"},
     "--poll": {"type": datetime.fromisoformat, "help": "load only the poll that started then"},
     "--since": {"type": date.fromisoformat, "help": "the first day to work on; by default all"},
+    "--before": {"required": True, "type": date.fromisoformat, "help": "the first day to leave"},
     "--index": {"action": "store_true", "help": "add an unnamed column that numbers the rows"},
     "--shift": {"type": int, "default": TRAIN_CLOCK_LAG, "help": "hours to add to train times"},
     "--rain-grain": {"choices": ("hour", "reading"), "default": "hour", "help": "what to average"},
@@ -66,6 +67,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--model-dir": {"required": True, "help": "the folder of the saved model"},
 }
 
+# Only for streams that treat every row on its own: a poll or a download must stay in one batch.
 _STREAMING = ("--every", "--files-per-batch")
 
 Action = Callable[["Run"], None]
@@ -185,6 +187,19 @@ def _import_posts(run: Run) -> None:
     posts.write.parquet(Archive(run.spark, run.target).path(archive.POSTS))
 
 
+_RELATIONAL = {layout.name: layout for layout in (OBSERVATIONS, READINGS)}
+
+
+@_job("export-table", "--url", "--since", "[--before]", choices=list(_RELATIONAL))
+def _export_table(run: Run) -> None:
+    """Append the rows that the loads stored for some days to a relational database."""
+    layout = _RELATIONAL[run.name]
+    rows = run.store.table(layout).read_appended().where(run.is_recent(layout.time))
+    if run.before:
+        rows = rows.where(F.col(layout.time) < run.before)
+    append_table(rows, DatabaseTable(run.url, run.name))
+
+
 @_job("run-all", "--export")
 def _run_all(run: Run) -> None:
     """Load posts, trains and rain, then export the hourly table."""
@@ -201,20 +216,20 @@ def _collect_posts(run: Run) -> None:
     collect_posts(lines, run.store, run.terms, run.every).awaitTermination()
 
 
-@_job("collect-trains", *_STREAMING)
+@_job("collect-trains", "--every")
 def _collect_trains(run: Run) -> None:
     """Stream newly landed polls into the observations."""
-    responses = run.stream(archive.RESPONSES)
+    responses = run.inputs.stream(archive.RESPONSES)
     collect_trains(responses, run.stations, run.store, run.every).awaitTermination()
 
 
-@_job("collect-rain", "--downloads", *_STREAMING)
+@_job("collect-rain", "--downloads", "--every")
 def _collect_rain(run: Run) -> None:
     """Stream newly landed weather downloads into the readings."""
     if run.downloads:
-        feed = csv_files.stream_sensor_csv(run.spark, run.downloads, run.files_per_batch)
+        feed = csv_files.stream_sensor_csv(run.spark, run.downloads)
     else:
-        feed = run.stream(archive.SENSOR_FEED)
+        feed = run.inputs.stream(archive.SENSOR_FEED)
     collect_rain(feed, run.inputs.sensors, run.store, run.every).awaitTermination()
 
 
@@ -288,25 +303,29 @@ def _reflag(run: Run) -> None:
     maintenance.reflag_complaints(run.store)
 
 
-# What each monitor runs, the stored tables that it follows, and whether it needs the gauges.
+@_job("merge-files", "--before")
+def _merge_files(run: Run) -> None:
+    """Merge the small files that the loads have left in the days that are over."""
+    maintenance.merge_small_files(run.store, run.before)
+
+
 _MONITORS = {
-    "hourly-delay": (hourly.track_hourly_delay, [OBSERVATIONS], False),
-    "late-trains": (alerts.alert_late_trains, [OBSERVATIONS], False),
-    "complaint-bursts": (alerts.track_complaint_bursts, [POSTS], False),
-    "confirmed-complaints": (alerts.confirm_complaints, [POSTS, OBSERVATIONS], False),
-    "rain-spells": (gauges.track_rain_spells, [READINGS], True),
-    "silent-sensors": (gauges.watch_silent_sensors, [READINGS], True),
+    "hourly-delay": monitors.follow_hourly_delay,
+    "late-trains": monitors.follow_late_trains,
+    "complaint-bursts": monitors.follow_complaint_bursts,
+    "confirmed-complaints": monitors.follow_confirmed_complaints,
+}
+_GAUGE_MONITORS = {
+    "rain-spells": monitors.follow_rain_spells,
+    "silent-sensors": monitors.follow_silent_sensors,
 }
 
 
-@_job("watch", "--every", choices=list(_MONITORS))
+@_job("watch", "--every", choices=[*_MONITORS, *_GAUGE_MONITORS])
 def _watch(run: Run) -> None:
-    """Keep a live table current with the rows that the loads append."""
-    start, followed, needs_sensors = _MONITORS[run.name]
-    inputs = [run.store.stream(layout) for layout in followed]
-    if needs_sensors:
-        inputs.append(run.inputs.sensors)
-    start(*inputs, run.store, every=run.every).awaitTermination()
+    """Keep a live table current with what the loads and the corrections write."""
+    start = _MONITORS.get(run.name) or partial(_GAUGE_MONITORS[run.name], run.inputs.sensors)
+    start(run.store, run.every).awaitTermination()
 
 
 @_job("watch-hourly", *_STREAMING)
@@ -365,9 +384,12 @@ def _score(run: Run) -> None:
 
 @_reader("backup", "--backups")
 def _backup(run: Run) -> None:
-    """Take a dated, compressed backup of the registries and the stored tables."""
+    """Take a dated, compressed backup of the registries, stored tables and quarantines."""
     tables = {name: run.inputs.read(name) for name in archive.REGISTRIES}
     tables.update(zip(archive.HISTORIES, run.facts, strict=True))
+    if run.warehouse:
+        further = (*QUARANTINES, maintenance.TRAIN_STATES)
+        tables.update({layout.name: run.store.table(layout).read() for layout in further})
     print(backup.back_up(run.spark, tables, run.backups))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +13,19 @@ from railgauge.operators.changes import changed_rows
 from railgauge.session import materialize
 from railgauge.sources.hours import Hours
 from railgauge.sources.table import Layout
-from railgauge.sources.warehouse import POSTS, READINGS, Warehouse
+from railgauge.sources.warehouse import (
+    OBSERVATIONS,
+    POLL_BOARDS,
+    POSTS,
+    QUARANTINES,
+    READINGS,
+    Warehouse,
+)
 
 COMPACT_OBSERVATIONS = Layout(
     "compact_observations",
     schemas.record(schemas.OBSERVATIONS, copies=schemas.LONG),
     time="data_rilevazione",
-    key=("numero", "data_rilevazione"),
     order=("data_rilevazione", "numero"),
 )
 TRAIN_STATES = Layout(
@@ -29,6 +37,7 @@ TRAIN_STATES = Layout(
         old_ritardo=schemas.INT,
         ritardo=schemas.INT,
         refreshed_at=schemas.TIMESTAMP,
+        response_id=schemas.LONG,
     ),
     time="stored_at",
     grain="month",
@@ -44,12 +53,12 @@ TRAIN_SKETCHES = Layout(
 
 
 def compact_observations(observations: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store whole polls with one row per train, and return the table of all compacted polls.
+    """Store whole days with one row per train and poll, and return all days stored so far.
 
     The result is a table of its own, so the append-only observations are never at risk.
     """
     table = warehouse.table(COMPACT_OBSERVATIONS)
-    table.upsert(journeys.compact_observations(observations))
+    table.replace_periods(journeys.compact_observations(observations))
     return table.read()
 
 
@@ -96,4 +105,10 @@ def refresh_train_states(
     refreshed = lookups.refresh_delays(known, responses)
     changes = materialize(changed_rows(refreshed, stored, TRAIN_STATES.key))
     table.upsert(changes, retired=changes.where(F.col("old").isNotNull()).select("old.*"))
-    return table.read()
+    return table.read().drop("response_id")
+
+
+def merge_small_files(warehouse: Warehouse, before: date) -> None:
+    """Rewrite each earlier day of the loaded tables, which has files of every load, as few files."""
+    for layout in (OBSERVATIONS, POSTS, READINGS, POLL_BOARDS, *QUARANTINES):
+        warehouse.table(layout).merge_files(before)

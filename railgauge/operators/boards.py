@@ -20,8 +20,8 @@ from railgauge.operators.responses import (
     BOARDS,
     DEPARTURES,
     EMPTY_BOARD,
-    OK,
-    classify_responses,
+    answered_body,
+    call_outcome,
     is_answered,
     is_board,
 )
@@ -57,11 +57,28 @@ def station_boards(stations: DataFrame, responses: DataFrame) -> DataFrame:
     return join_summary(boards, stations.select("id"), is_listed, "left_semi")
 
 
+def parse_boards(boards: DataFrame) -> DataFrame:
+    """Add each call's entries as ``board``, or else the ``reason`` why it gave none.
+
+    The reason is the call's outcome, or ``unreadable``. Only such a call keeps its body.
+    """
+    body = answered_body()
+    parsed = with_json(boards, "board", F.nullif(body, F.lit(EMPTY_BOARD)), ArrayType(_ENTRY))
+    is_unusable = F.col("board").isNull() & ~body.eqNullSafe(EMPTY_BOARD)
+    reason = F.when(is_answered(), "unreadable").otherwise(call_outcome())
+    return parsed.withColumns(
+        {"reason": F.when(is_unusable, reason), "body": F.when(is_unusable, F.col("body"))}
+    )
+
+
+def rejected_boards(parsed: DataFrame) -> DataFrame:
+    """The rows of `parse_boards` that gave no board, as they landed and with the reason."""
+    return parsed.where(F.col("reason").isNotNull()).drop("board")
+
+
 def unusable_boards(boards: DataFrame) -> DataFrame:
-    """The board calls that gave no board. ``reason`` is their outcome, or ``unreadable``."""
-    reason = F.when(F.col("outcome") == OK, "unreadable").otherwise(F.col("outcome"))
-    unusable = classify_responses(boards).where(~F.col("readable"))
-    return unusable.select(*boards.columns, reason.alias("reason"))
+    """The board calls that gave no board, with the reason."""
+    return rejected_boards(parse_boards(boards))
 
 
 def board_sightings(responses: DataFrame, endpoints: Sequence[str] = BOARDS) -> DataFrame:
@@ -69,7 +86,12 @@ def board_sightings(responses: DataFrame, endpoints: Sequence[str] = BOARDS) ->
     boards = responses.where(
         F.col("endpoint").isin(*endpoints) & is_answered() & (F.col("body") != EMPTY_BOARD)
     )
-    entries = with_json(boards, "board", "body", ArrayType(_ENTRY)).select(
+    return sightings_on(with_json(boards, "board", "body", ArrayType(_ENTRY)))
+
+
+def sightings_on(parsed: DataFrame) -> DataFrame:
+    """The sightings on the rows of `parse_boards`."""
+    entries = parsed.select(
         "response_id",
         "poll_ts",
         "endpoint",
@@ -159,12 +181,17 @@ def sort_trains(observations: DataFrame) -> DataFrame:
 
 
 def train_snapshots(boards: DataFrame, code: int = OPERATOR_CODE) -> DataFrame:
-    """The observations of the operator's trains in any number of whole polls.
+    """The observations of the operator's trains in any number of whole polls."""
+    return observations_of(board_sightings(boards), code)
+
+
+def observations_of(sightings: DataFrame, code: int = OPERATOR_CODE) -> DataFrame:
+    """The observations that the sightings of whole polls give.
 
     Repeats cannot change a first value, and the rule of `keep_operator_trains` is checked while
     the sightings are merged, so all of it takes one shuffle.
     """
-    merged = merge_sightings(board_sightings(boards), F.bool_and(_is_own(code)).alias("is_own"))
+    merged = merge_sightings(sightings, F.bool_and(_is_own(code)).alias("is_own"))
     return stamp_poll_time(prune_board_columns(merged.where("is_own")))
 
 

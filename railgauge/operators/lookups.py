@@ -98,6 +98,7 @@ def train_states(observations: DataFrame) -> DataFrame:
             F.col("last.ritardo").alias("old_ritardo"),
             "last.ritardo",
             F.lit(None).cast("timestamp").alias("refreshed_at"),
+            F.lit(None).cast("bigint").alias("response_id"),
         )
     )
 
@@ -105,7 +106,7 @@ def train_states(observations: DataFrame) -> DataFrame:
 def newest_train_states(states: DataFrame) -> DataFrame:
     """Merge several states of a train and origin into the one that knows the most."""
     stored = F.max(F.struct("stored_at", "old_ritardo")).alias("stored")
-    refresh = F.max(F.struct("refreshed_at", "ritardo")).alias("refresh")
+    refresh = F.max(F.struct("refreshed_at", "response_id", "ritardo")).alias("refresh")
     merged = states.groupBy("numero", "id_origine").agg(stored, refresh)
     is_current = F.col("refresh.refreshed_at") >= F.col("stored.stored_at")
     delay = F.when(is_current, F.col("refresh.ritardo")).otherwise(F.col("stored.old_ritardo"))
@@ -115,6 +116,7 @@ def newest_train_states(states: DataFrame) -> DataFrame:
         "stored.*",
         delay.alias("ritardo"),
         F.when(is_current, F.col("refresh.refreshed_at")).alias("refreshed_at"),
+        F.when(is_current, F.col("refresh.response_id")).alias("response_id"),
     )
 
 
@@ -126,10 +128,15 @@ def refresh_delays(states: DataFrame, responses: DataFrame) -> DataFrame:
         .groupBy("numero", "id_origine")
         .agg(F.max(F.struct("poll_ts", "response_id", "details.ritardo")).alias("news"))
     )
-    is_newer = F.col("news.poll_ts") >= F.coalesce("refreshed_at", "stored_at")
+    is_later_landing = F.col("news.response_id") > F.col("response_id")
+    is_newer = F.coalesce(
+        F.when(F.col("news.poll_ts") == F.col("refreshed_at"), is_later_landing),
+        F.col("news.poll_ts") >= F.coalesce("refreshed_at", "stored_at"),
+    )
+    sources = {"ritardo": "ritardo", "refreshed_at": "poll_ts", "response_id": "response_id"}
     refreshed = {
-        "ritardo": F.when(is_newer, F.col("news.ritardo")).otherwise(F.col("ritardo")),
-        "refreshed_at": F.when(is_newer, F.col("news.poll_ts")).otherwise(F.col("refreshed_at")),
+        name: F.when(is_newer, F.col("news")[source]).otherwise(F.col(name))
+        for name, source in sources.items()
     }
     return states.join(newest, ["numero", "id_origine"], "left").withColumns(refreshed).drop("news")
 

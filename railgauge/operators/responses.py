@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.functions.clock import hour_bucket
 from railgauge.functions.payloads import json_bracket, with_json
 from railgauge.schemas import INT, LONG, STRING, record
 
@@ -86,18 +87,21 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     )
 
 
-def service_health(responses: DataFrame) -> DataFrame:
-    """Per hour and endpoint, how many calls were blocked or failed. Also works on a stream."""
+def call_totals(responses: DataFrame) -> DataFrame:
+    """Per hour and endpoint, how many calls there were and how many were blocked or failed."""
     outcome = call_outcome()
-    counts = responses.groupBy(F.window("poll_ts", "1 hour"), "endpoint").agg(
+    return responses.groupBy(hour_bucket("poll_ts").alias("data_ora"), "endpoint").agg(
         F.count("*").alias("responses"),
         F.count_if(outcome == BLOCKED).alias("num_blocked"),
         F.count_if(outcome == ERROR).alias("num_error"),
     )
-    failure_share = (F.col("num_blocked") + F.col("num_error")) / F.col("responses")
-    return counts.select(
-        F.col("window.start").alias("data_ora"), "*", failure_share.alias("failure_share")
-    ).drop("window")
+
+
+def service_health(totals: DataFrame) -> DataFrame:
+    """The `call_totals` of any number of batches added up, with the share of calls that failed."""
+    counts = [F.sum(name).alias(name) for name in ("responses", "num_blocked", "num_error")]
+    share = (F.col("num_blocked") + F.col("num_error")) / F.col("responses")
+    return totals.groupBy("data_ora", "endpoint").agg(*counts).withColumn("failure_share", share)
 
 
 def detail_calls(responses: DataFrame, facts: Iterable[str] = DETAIL_FIELDS) -> DataFrame:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railgauge.functions.clock import TRAIN_CLOCK_LAG
 from railgauge.jobs.hourly import Facts, export_hourly
 from railgauge.operators import associations, integration, series
+from railgauge.operators.delays import hourly_delay
+from railgauge.operators.posts import hourly_complaints
 from railgauge.session import scratch_folder
 from railgauge.sources.archive import Archive
 
@@ -28,7 +31,9 @@ def hourly_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complaint_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean delay in the hours with more than four complaints."""
-    return series.complaint_peaks(integrated_hourly(spark, data_dir))
+    source = Archive(spark, data_dir)
+    delays = hourly_delay(source.observations, TRAIN_CLOCK_LAG)
+    return series.complaint_peaks(integration.join_posts(delays, hourly_complaints(source.posts)))
 
 
 def observed_days(spark: SparkSession, data_dir: str) -> DataFrame:

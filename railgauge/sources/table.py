@@ -5,8 +5,10 @@ a partition if it is stopped while it commits. So each write first goes to a sta
 marked ready. Only then is it published, in steps that can be repeated. A write that was stopped
 before the mark has changed nothing; one that was stopped after it is finished by `Table.recover`.
 
-The data stays plain Parquet under ``period=YYYY-MM-DD`` folders, which any engine can read. A
-table has one writer at a time, and needs a file system that renames atomically, such as HDFS.
+The data stays plain Parquet under ``period=YYYY-MM-DD/write=ID`` folders, which any engine can read.
+Publishing renames one folder per partition, however many files it holds. A partition that is
+replaced moves to ``_superseded``, where it stays until its owner's retention removes it. A table
+has one writer at a time, and needs a file system that renames atomically, such as HDFS.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ _STAGED_LOADS = "_staged_loads"
 _FINISHED_LOADS = "_finished_loads"
 _STAGED_REWRITES = "_staged_rewrites"
 _REPLACED_HISTORY = "_replaced_history"
+_SUPERSEDED = "_superseded"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -100,16 +103,15 @@ class Table:
         wanted = hours.contain(self.layout.time)
         return self._scan(self.layout.periods(hours), wanted).drop("load_id")
 
-    def read_since(self, period: date) -> DataFrame:
-        """The rows from the partition that starts on ``period`` onwards."""
-        later = [stored for stored in self.periods() if stored >= period]
-        return self._scan(later, F.col(self.layout.time) >= period).drop("load_id")
+    def read_periods(self, periods: Collection[date]) -> DataFrame:
+        """The rows of whole partitions."""
+        return self._whole(periods).drop("load_id")
 
     def read_latest(self) -> DataFrame:
         """A part of the table that is sure to hold its newest row."""
         for period in reversed(self.periods()):
             if not self._files([period]).isEmpty():
-                return self.read_since(period)
+                return self._scan([period], F.col(self.layout.time) >= period).drop("load_id")
         return self.read()
 
     def read_appended(self, hours: Hours | None = None) -> DataFrame:
@@ -119,17 +121,20 @@ class Table:
 
     def stream_written(self) -> DataFrame:
         """A stream of the rows in every new file. A rewrite delivers its whole partition again."""
-        reader = file_stream(self.spark).option("ignoreMissingFiles", True)
+        reader = file_stream(self.spark).options(ignoreMissingFiles=True, recursiveFileLookup=True)
         return reader.schema(self.layout.schema).parquet(f"{self.path}/{_PERIOD_PREFIX}*")
 
-    def not_yet_loaded(self, rows: DataFrame, time: str) -> DataFrame:
-        """Drop the rows whose ``time``, such as a poll or a download, an earlier append stored."""
+    def not_yet_loaded(self, rows: DataFrame, time: str, *further: str) -> DataFrame:
+        """Drop the rows whose ``time``, such as a poll or a download, an earlier append stored.
+
+        With ``further`` columns, it must have stored the same values in those too.
+        """
         self.recover()
         if not self._folder.exists():
             return rows
         loaded = self.read_appended(Hours.of(rows, time))
-        times = loaded.select(F.col(self.layout.time).alias(time)).distinct()
-        return rows.join(materialize(times), time, "left_anti")
+        known = loaded.select(F.col(self.layout.time).alias(time), *further).distinct()
+        return rows.join(materialize(known), [time, *further], "left_anti")
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Add the rows, and return them as they were stored.
@@ -145,7 +150,7 @@ class Table:
             stage = self._folder / _STAGED_LOADS / f"{load_id}.{uuid.uuid4().hex}"
             self._stage(rows.withColumn("load_id", F.lit(load_id)), stage)
             self._publish_load(stage)
-        stored = self._files(_periods_in(receipt))
+        stored = self._files(_periods_in(receipt / _PUBLISHED))
         return stored.where(F.col("load_id") == load_id).drop("load_id")
 
     def upsert(self, rows: DataFrame, retired: DataFrame | None = None) -> None:
@@ -169,6 +174,27 @@ class Table:
                 kept = self._whole(periods).join(outdated.select(key), key, "left_anti")
                 self._replace(periods, kept.unionByName(incoming))
 
+    def replace_hours(self, hours: Hours, rows: DataFrame) -> None:
+        """Make the given hours hold exactly those of ``rows`` that lie in them."""
+        self.recover()
+        if hours:
+            periods, wanted = self.layout.periods(hours), hours.contain(self.layout.time)
+            incoming = _unlabelled(rows.select(self._columns).where(wanted))
+            self._replace(periods, self._whole(periods).where(~wanted).union(incoming))
+
+    def replace_periods(self, rows: DataFrame) -> None:
+        """Make each partition that has any of ``rows`` hold only those, without reading it."""
+        self.recover()
+        self._replace([], _unlabelled(rows))
+
+    def merge_files(self, before: date) -> None:
+        """Rewrite the partitions that start before a day, and that several writes have added to."""
+        self.recover()
+        closed = [period for period in self.periods() if period < before]
+        scattered = [p for p in closed if len(_partition(self._folder, p).data_names()) > 1]
+        if scattered:
+            self._replace(scattered, self._whole(scattered))
+
     def update(self, hours: Hours, **values: Column) -> None:
         """Set columns on every row of the given hours, rewriting only their partitions."""
         self.recover()
@@ -193,7 +219,7 @@ class Table:
     def _files(self, periods: Collection[date]) -> DataFrame:
         folders = [_partition(self._folder, period) for period in sorted(periods)]
         written = [str(folder) for folder in folders if folder.exists()]
-        return self.spark.read.schema(self._file_schema).parquet(*written)
+        return self.spark.read.schema(self._file_schema).parquet(*written, recursiveFileLookup=True)
 
     def _scan(self, periods: Collection[date], wanted: Column) -> DataFrame:
         rows = self._files(periods)
@@ -206,7 +232,7 @@ class Table:
         return rows.where(wanted)
 
     def _whole(self, periods: Collection[date]) -> DataFrame:
-        from_first = F.col(self.layout.time) >= min(periods)
+        from_first = F.col(self.layout.time) >= min(periods, default=date.max)
         return self._scan(periods, from_first & self.layout.period().isin(sorted(periods)))
 
     def _stage(self, rows: DataFrame, stage: StoragePath, periods: Collection[date] = ()) -> None:
@@ -221,11 +247,10 @@ class Table:
         (stage / _READY).touch()
 
     def _publish_load(self, stage: StoragePath) -> None:
-        """Move the staged files in. Their emptied folders stay as the receipt of the load."""
+        """Move the staged partitions in. What is left of the stage is the receipt of the load."""
         for period in _periods_in(stage):
-            source, target = _partition(stage, period), _partition(self._folder, period)
-            for name in source.data_names():
-                (source / name).move_to(target / name)
+            _partition(stage / _PUBLISHED, period).touch()
+            self._move_in(stage, period)
         load_id, _attempt = stage.name.split(".")
         stage.move_to(self._folder / _FINISHED_LOADS / load_id)
         _log.info("appended load %s to %s", load_id, self.path)
@@ -240,26 +265,20 @@ class Table:
 
     def _publish_rewrite(self, stage: StoragePath) -> None:
         """Put each staged partition in the place of the stored one."""
-        overwritten = []
         for period in _periods_in(stage):
-            source, target = _partition(stage, period), _partition(self._folder, period)
             if self._history is not None:
                 _partition(self._folder / _REPLACED_HISTORY, period).make_folder()
-            if not target.exists():
-                source.move_to(target)
-            elif source.data_names():
-                overwritten.append(str(source))
-            else:
-                self._files([]).write.mode("overwrite").parquet(str(target))
-        if overwritten:
-            reader = self.spark.read.schema(schemas.record(self._file_schema, period=schemas.DATE))
-            staged = reader.option("basePath", str(stage)).parquet(*overwritten)
-            writer = staged.sortWithinPartitions("period", *self.layout.order).write
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("period").parquet(self.path)
+            stored = _partition(self._folder, period)
+            superseded = _partition(self._folder / _SUPERSEDED / stage.name, period)
+            if stored.exists() and not superseded.exists():
+                stored.move_to(superseded)
+            self._move_in(stage, period)
         (stage / _PUBLISHED).touch()
         _log.info("published rewrite %s of %s", stage.name, self.path)
 
+    def _move_in(self, stage: StoragePath, period: date) -> None:
+        _partition(stage, period).move_to(_partition(self._folder, period) / f"write={stage.name}")
+
 
 def _unlabelled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load_id", F.lit(None).cast("string"))

@@ -32,6 +32,14 @@ REJECTED_BOARDS = Layout(
     "rejected_boards", schemas.record(schemas.RESPONSES, reason=schemas.STRING), time="poll_ts"
 )
 REJECTED_READINGS = Layout("rejected_readings", schemas.SENSOR_FEED, time="download_ts")
+QUARANTINES = (REJECTED_STATUSES, REJECTED_BOARDS, REJECTED_READINGS)
+
+# The boards with which each poll first came. They tell a rerun from a board that landed too late.
+POLL_BOARDS = Layout(
+    "_state/poll_boards",
+    schemas.record(poll_ts=schemas.TIMESTAMP, response_id=schemas.LONG),
+    time="poll_ts",
+)
 
 
 class Warehouse:

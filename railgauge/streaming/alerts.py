@@ -16,7 +16,7 @@ from railgauge.operators.punctuality import LATE_MEAN, alert_candidates, first_a
 from railgauge.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
 from railgauge.session import cached
 from railgauge.sources.hours import Hours
-from railgauge.sources.table import Layout
+from railgauge.sources.table import Layout, Table
 from railgauge.sources.warehouse import Warehouse
 from railgauge.streaming.runner import start_stream
 
@@ -73,18 +73,24 @@ def track_complaint_bursts(
     posts: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep `COMPLAINT_BURSTS` current, open windows included, counting each post once."""
-    seen, bursts = warehouse.table(_SEEN_POSTS), warehouse.table(COMPLAINT_BURSTS)
+    seen = warehouse.table(_SEEN_POSTS)
 
     def refresh(batch: DataFrame, load_id: str) -> None:
-        # The windows of a post start in its hour or the one before, and reach into the next.
-        starts = Hours.of(seen.append(batch.distinct(), load_id), "created_at").shifted(-1, 0)
-        windows = complaint_bursts(seen.read(starts.shifted(0, 1)))
-        bursts.upsert(windows.where(starts.contain("window_start")))
+        added = seen.append(batch.distinct(), load_id)
+        refresh_bursts(Hours.of(added, "created_at"), seen, warehouse)
 
     flags = posts.select(schemas.POST_FLAGS.fieldNames())
     return start_stream("complaint_bursts", flags, refresh, warehouse, every)
 
 
+def refresh_bursts(touched: Hours, posts: Table, warehouse: Warehouse) -> None:
+    """Compute the windows over some hours again, and drop those that are bursts no longer."""
+    # The windows of a post start in its hour or the one before, and reach into the next.
+    starts = touched.shifted(-1, 0)
+    windows = complaint_bursts(posts.read(starts.shifted(0, 1)))
+    warehouse.table(COMPLAINT_BURSTS).replace_hours(starts, windows)
+
+
 def confirm_complaints(
     posts: DataFrame, observations: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:

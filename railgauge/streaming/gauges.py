@@ -18,7 +18,7 @@ from railgauge.operators.gauges import (
 )
 from railgauge.operators.joins import join_summary
 from railgauge.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
-from railgauge.session import cached
+from railgauge.session import cached, materialize
 from railgauge.sources.table import Layout, Table
 from railgauge.sources.warehouse import Warehouse
 from railgauge.streaming.runner import start_stream
@@ -49,10 +49,10 @@ def track_rain_spells(
     readings: DataFrame, sensors: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep `RAIN_SPELLS` current, open ones included. A late reading may extend or join spells."""
-    wet, spells = warehouse.table(_WET_READINGS), warehouse.table(RAIN_SPELLS)
+    wet = warehouse.table(_WET_READINGS)
 
     def refresh(batch: DataFrame, load_id: str) -> None:
-        _rebuild_spells(wet.append(wet_readings(batch, sensors), load_id), wet, spells)
+        refresh_spells(wet.append(wet_readings(batch, sensors), load_id), wet, sensors, warehouse)
 
     rainy = readings.where(F.col("valore") > 0)
     return start_stream("rain_spells", rainy, refresh, warehouse, every)
@@ -81,28 +81,43 @@ def read_silent_sensors(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.read.schema(_SILENT_SCHEMA).parquet(warehouse.path(_SILENT_FOLDER))
 
 
-def _rebuild_spells(added: DataFrame, wet: Table, spells: Table) -> None:
-    """Replace the spells that new wet readings can reach, from the readings that they all span."""
-    reach = added.groupBy("id_sensore").agg(
-        (F.min("data_ora") - SPELL_GAP).alias("since"),
-        (F.max("data_ora") + SPELL_GAP).alias("until"),
+def refresh_spells(
+    touched: DataFrame, readings: Table, sensors: DataFrame, warehouse: Warehouse
+) -> None:
+    """Replace the spells that some new or revised readings can reach.
+
+    Only the days of those readings are read, and further days for as long as a spell runs into one.
+    """
+    reach = materialize(
+        touched.groupBy("id_sensore", F.to_date("data_ora"))
+        .agg(F.min("data_ora").alias("spell_start"), F.max("data_ora").alias("spell_end"))
+        .transform(_reach_of)
     )
-    first_day = _first_day(reach)
-    if first_day is None:
-        return
-    spells.recover()
+    days, needed = set(), _days_in(reach)
+    while needed - days:
+        days |= needed
+        all_spells = rain_spells(wet_readings(readings.read_periods(days), sensors))
+        fresh = materialize(_within(all_spells, reach))
+        needed = _days_in(_reach_of(fresh))
+    if days:
+        spells = warehouse.table(RAIN_SPELLS)
+        spells.recover()
+        outdated = _within(spells.read_periods(days), reach.union(_reach_of(fresh)))
+        spells.upsert(fresh, retired=outdated)
+
+
+def _reach_of(spells: DataFrame) -> DataFrame:
+    """The times at which a wet reading would belong to each spell."""
+    since, until = F.col("spell_start") - SPELL_GAP, F.col("spell_end") + SPELL_GAP
+    return spells.select("id_sensore", since, until).toDF("gauge", "since", "until")
+
+
+def _within(spells: DataFrame, reach: DataFrame) -> DataFrame:
     overlaps = (F.col("spell_end") >= F.col("since")) & (F.col("spell_start") <= F.col("until"))
-    outdated = spells.read_since(first_day).join(reach, "id_sensore").where(overlaps)
-    spans = (
-        reach.union(outdated.select("id_sensore", "spell_start", "spell_end"))
-        .groupBy("id_sensore")
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
-    )
-    with cached(spans):
-        recent = join_summary(wet.read_since(_first_day(spans)), spans, "id_sensore")
-        spanned = recent.where(F.col("data_ora").between(F.col("since"), F.col("until")))
-        spells.upsert(rain_spells(spanned), retired=outdated)
+    same_gauge = F.col("id_sensore") == F.col("gauge")
+    return join_summary(spells, reach, same_gauge & overlaps, "left_semi")
 
 
-def _first_day(spans: DataFrame) -> date | None:
-    return spans.agg(F.to_date(F.min("since"))).first()[0]
+def _days_in(reach: DataFrame) -> set[date]:
+    days = F.explode(F.sequence(F.to_date("since"), F.to_date("until")))
+    return {day for (day,) in reach.select(days).distinct().collect()}

@@ -5,40 +5,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from railgauge.operators.responses import service_health
+from railgauge.operators.responses import call_totals, service_health
 from railgauge.schemas import DOUBLE, LONG, STRING, TIMESTAMP, record
+from railgauge.sources.hours import Hours
 from railgauge.sources.table import Layout
 from railgauge.sources.warehouse import Warehouse
 from railgauge.streaming.runner import start_stream
 
+_TOTALS = record(
+    data_ora=TIMESTAMP, endpoint=STRING, responses=LONG, num_blocked=LONG, num_error=LONG
+)
+_CALL_TOTALS = Layout("_state/service_health", _TOTALS, time="data_ora")
+
 SERVICE_HEALTH = Layout(
     "service_health",
-    record(
-        data_ora=TIMESTAMP,
-        endpoint=STRING,
-        responses=LONG,
-        num_blocked=LONG,
-        num_error=LONG,
-        failure_share=DOUBLE,
-    ),
+    record(_TOTALS, failure_share=DOUBLE),
     time="data_ora",
     grain="month",
-    key=("data_ora", "endpoint"),
+    key=("data_ora",),
 )
 
 
 def watch_service_health(
-    responses: DataFrame, warehouse: Warehouse, lateness: str = "1 day", every: str | None = None
+    responses: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep `SERVICE_HEALTH` current, so that blocking shows while something can still be done.
 
-    This is a monitor and not a record. A watermark closes an hour, and frees its state, once the
-    polls are ``lateness`` past it; a call that lands after that is not counted here.
+    Every call counts, however late it lands.
     """
-    table = warehouse.table(SERVICE_HEALTH)
+    totals, target = warehouse.table(_CALL_TOTALS), warehouse.table(SERVICE_HEALTH)
 
-    def publish(changed_hours: DataFrame, _load_id: str) -> None:
-        table.upsert(changed_hours)
+    def refresh(batch: DataFrame, load_id: str) -> None:
+        added = totals.append(call_totals(batch), load_id)
+        target.upsert(service_health(totals.read(Hours.of(added, "data_ora"))))
 
-    health = service_health(responses.withWatermark("poll_ts", lateness))
-    return start_stream("service_health", health, publish, warehouse, every, "update")
+    needed = responses.select("poll_ts", "endpoint", "status")
+    return start_stream("call_totals", needed, refresh, warehouse, every)

@@ -44,12 +44,29 @@ def test_no_poll_is_appended_twice(awkward, awkward_dir, warehouse):
     assert_rows(observations.read(), expected)
     rejected = warehouse.table(layouts.REJECTED_BOARDS).read()
     assert_rows(rejected, sql_rows("unusable_boards", awkward_dir))
-    for part in Path(observations.path).glob("period=*/*.parquet"):
+    for part in Path(observations.path).glob("period=*/*/*.parquet"):
         rows = pq.read_table(part).to_pylist()
         order = [(row["data_rilevazione"], row["numero"]) for row in rows]
         assert order == sorted(order)
 
 
+def test_a_board_that_follows_its_poll_is_quarantined_once(frame, warehouse):
+    def load(*numbers):
+        body = '[{"numeroTreno": %d, "codiceCliente": 63}]'
+        calls = [(n, "arrivi", at("08 09:00"), "S1", None, None, 200, body % n) for n in numbers]
+        stations = frame(schemas.STATIONS, [("S1", None)])
+        loads.load_trains(frame(schemas.RESPONSES, calls), stations, warehouse)
+        return calls
+
+    with stopped_at(loads, "_append_both"):
+        load(2)
+    late, _ = load(1, 2)
+    load(1)
+    load(1, 2)
+    assert_rows(warehouse.table(layouts.OBSERVATIONS).read().select("numero"), [(2,)])
+    assert_rows(warehouse.table(layouts.REJECTED_BOARDS).read(), [(*late, "late")])
+
+
 def test_a_half_published_rain_load_hides_nothing_and_a_rerun_adds_nothing(
     awkward, awkward_dir, working_copy
 ):
@@ -60,9 +77,9 @@ def test_a_half_published_rain_load_hides_nothing_and_a_rerun_adds_nothing(
         load()
     # The worst order: the newest day has arrived, so a mark taken now would hide the days before.
     readings = working_copy.table(layouts.READINGS)
-    newest = max(Path(readings.path).glob("_staged_loads/*/period=*/*.parquet"))
-    (Path(readings.path) / newest.parent.name).mkdir()
-    newest.rename(Path(readings.path) / newest.parent.name / newest.name)
+    newest = max(Path(readings.path).glob("_staged_loads/*/period=*"))
+    (Path(readings.path) / newest.name).mkdir()
+    newest.rename(Path(readings.path) / newest.name / f"write={newest.parent.name}")
 
     assert_rows(load(), [])
     expected = awkward_tables()[archive.READINGS] + sql_rows("load_rain_increment", awkward_dir)
@@ -158,6 +175,16 @@ def test_train_states_only_ever_move_forward(frame, warehouse):
     assert refresh([("08 10:00", None)], [("08 09:00", 7)]) == [(at("08 10:00"), None, None, None)]
 
 
+def test_an_earlier_landing_of_the_same_poll_does_not_undo_a_later_one(frame, warehouse):
+    def refresh(response_id, delay):
+        call = ("andamentoTreno", at("08 09:00"), None, 1, "S1", 200, f'{{"ritardo": {delay}}}')
+        observations = frame(schemas.OBSERVATIONS, [(1, "S1", 2, at("08 08:00"))])
+        responses = frame(schemas.RESPONSES, [(response_id, *call)])
+        return maintenance.refresh_train_states(observations, responses, warehouse).first().ritardo
+
+    assert [refresh(1, 4), refresh(2, 7), refresh(1, 4), refresh(3, 1)] == [4, 7, 7, 1]
+
+
 def test_a_stopped_compaction_loses_nothing(awkward, awkward_dir, warehouse):
     with stopped_at(StoragePath, "move_to", 3):
         maintenance.compact_observations(awkward.observations, warehouse)

@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -99,6 +101,7 @@ LIVE_TABLES = {
         alerts.CONFIRMED_COMPLAINTS,
     ),
     "stream_rain_spells": (gauges.track_rain_spells, [READINGS], gauges.RAIN_SPELLS),
+    "stream_service_health": (service.watch_service_health, [RESPONSES], service.SERVICE_HEALTH),
 }
 
 
@@ -217,7 +220,7 @@ def test_a_silent_gauge_leaves_the_list_when_it_catches_up(frame, landing, wareh
     assert_rows(after((1, "08 13:00"), (3, "08 12:00")), [(2, 14400)])
 
 
-def test_service_health_counts_late_calls_until_the_hour_is_closed(landing, warehouse):
+def test_service_health_counts_calls_that_are_weeks_late(landing, warehouse):
     def after(*calls):
         rows = [(0, "arrivi", at(time), "S1", None, None, status, None) for time, status in calls]
         land(landing.folder, RESPONSES, rows)
@@ -226,5 +229,20 @@ def test_service_health_counts_late_calls_until_the_hour_is_closed(landing, ware
         return first_hour["responses"], first_hour["failure_share"]
 
     assert after(("08 08:00", 200), ("08 20:00", 200)) == (1, 0.0)
-    assert after(("08 08:10", 403), ("10 08:00", 200)) == (2, 0.5)
-    assert after(("08 08:20", 403)) == (2, 0.5)
+    assert after(("08 08:10", 403), ("30 08:00", 200)) == (2, 0.5)
+    assert after(("08 08:20", 403)) == (3, 2 / 3)
+
+
+def test_a_file_dated_1970_is_read_when_it_lands_second(landing, warehouse):
+    land(landing.folder, OBSERVATIONS, [(1, None, 3, at("08 09:00"))])
+    query = hourly.track_hourly_delay(landing.stream(OBSERVATIONS), warehouse, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(warehouse.path("aside"), OBSERVATIONS, [(1, None, 3, at("07 09:00"))])
+        (old,) = Path(warehouse.path("aside")).glob("*/*.parquet")
+        os.utime(old, (0, 0))
+        old.rename(Path(landing.path(OBSERVATIONS)) / old.name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert warehouse.table(hourly.LIVE_HOURLY_DELAY).read().count() == 2

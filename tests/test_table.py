@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from railgauge.schemas import LONG, STRING, TIMESTAMP, record
 from railgauge.sources.files import StoragePath
 from railgauge.sources.hours import Hours
 from railgauge.sources.table import Layout, Table
-from tests.support import assert_rows, at, on, stopped_at
+from tests.support import assert_rows, at, on, settings, stopped_at
 
 SCHEMA = record(id=LONG, seen=TIMESTAMP, note=STRING)
 LAYOUT = Layout("notes", SCHEMA, time="seen", key=("id",), order=("id",))
@@ -30,7 +31,7 @@ def table(spark, tmp_path):
 
 
 def files(table, day):
-    return sorted((Path(table.path) / f"period={day}").glob("*.parquet"))
+    return sorted((Path(table.path) / f"period={day}").rglob("*.parquet"))
 
 
 def test_a_load_is_appended_once_and_stays_plain_parquet(spark, table, rows):
@@ -80,13 +81,12 @@ def test_a_row_can_move_out_of_a_partition_and_leave_it_empty(table, rows):
     assert table.read_latest().agg(F.max("seen")).first()[0] == at("08 12:00")
 
 
-def test_a_partition_that_a_stopped_overwrite_lost_is_recovered(table, rows):
+@pytest.mark.parametrize("move", [1, 2])
+def test_a_rewrite_that_was_stopped_at_any_rename_is_finished(table, rows, move):
     table.append(rows(OLD))
     change = [(1, at("08 10:00"), "new")]
-    with stopped_at(DataFrameWriter, "parquet", 2):
+    with stopped_at(StoragePath, "move_to", move):
         table.upsert(rows(change))
-    for lost in files(table, on(8)):
-        lost.unlink()
     table.recover()
     assert_rows(table.read(), change + OLD[1:])
 
@@ -112,3 +112,37 @@ def test_reading_some_hours_opens_only_their_partitions(table, rows):
     some = table.read(Hours.of(rows(OLD[:1]), "seen"))
     assert_rows(some, OLD[:1])
     assert all("period=2024-01-08" in name for name in some.inputFiles())
+
+
+def test_publishing_takes_one_write_and_renames_folders_and_not_files(spark, table, rows):
+    many = [(n, at("08 10:00"), "new") for n in range(20)]
+    table.append(rows(OLD))
+
+    def spied(owner, method):
+        return mock.patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        with spied(StoragePath, "move_to") as moves, spied(DataFrameWriter, "parquet") as writes:
+            table.upsert(rows(many))
+    assert (len(files(table, on(8))), moves.call_count, writes.call_count) == (20, 2, 1)
+    assert_rows(table.read(), many + OLD[2:])
+
+
+def test_the_small_files_of_closed_days_are_merged(table, rows):
+    for number in range(3):
+        table.append(rows(OLD), f"load{number}")
+    with stopped_at(StoragePath, "move_to", 2):
+        table.merge_files(before=on(9))
+    table.merge_files(before=on(9))
+    assert [len(files(table, on(day))) for day in (8, 9)] == [1, 3]
+    assert_rows(table.append(rows(OLD), "load1"), OLD)
+    assert_rows(table.read(), OLD * 3)
+
+
+def test_hours_and_whole_partitions_can_be_replaced(table, rows):
+    table.append(rows(OLD))
+    table.replace_hours(Hours.of(rows(OLD[:1]), "seen"), rows(OLD[2:]))
+    assert_rows(table.read(), OLD[1:])
+    new = [(9, at("09 23:00"), "new")]
+    table.replace_periods(rows(new))
+    assert_rows(table.read(), OLD[1:2] + new)
