@@ -13,6 +13,7 @@ from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from railgauge.session import cleaning_up, configure, materialize, scratch_folder
+from railgauge.sources.files import StoragePath
 
 # Documents differ in length by orders of magnitude, so batches are bounded by bytes, not by rows.
 _BATCH_SETTINGS = {
@@ -35,11 +36,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in _BATCH_SETTINGS.items():
         spark.conf.set(key, value)
     if not any(name.endswith(_CODE_ARCHIVE) for name in spark.sparkContext.listFiles):
-        location = scratch_folder(spark, "code")
-        system, folder = new_folder(location)
-        with system.open_output_stream(f"{folder}/{_CODE_ARCHIVE}") as stream:
-            stream.write(_zipped_package())
-        spark.sparkContext.addPyFile(f"{location}/{_CODE_ARCHIVE}")
+        archive = StoragePath.of(spark, scratch_folder(spark, "code")) / _CODE_ARCHIVE
+        archive.write(_zipped_package())
+        spark.sparkContext.addPyFile(str(archive))
     return spark
 
 
@@ -63,8 +62,8 @@ def store_result(steps: Callable[[], DataFrame]) -> DataFrame:
 
 def file_system(location: str) -> tuple[FileSystem, str]:
     """The Arrow file system and the path within it for a location as Spark would name it."""
-    if not urlparse(location).scheme:
-        return LocalFileSystem(), location
+    if urlparse(location).scheme in ("", "file"):
+        return LocalFileSystem(), location.removeprefix("file://").removeprefix("file:")
     return FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
 
