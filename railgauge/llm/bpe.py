@@ -1,6 +1,6 @@
 """BPE encoding through a table of distinct words, and decoding through a table of pieces.
 
-Spark tasks split the texts into words, and the tokenizer sees each distinct word of the corpus once.
+Spark tasks split the texts into words, and the tokenizer sees each distinct word only once.
 Its ids are then joined back by position. The most frequent words, a bounded number, are joined by
 broadcast: they are most of the text, and would be the hot keys of a shuffle. All others go through
 a shuffle join, so the table may grow without limit.
@@ -177,7 +177,8 @@ def _concatenate_pieces(batches: Batches) -> Batches:
     """A broadcast join keeps the order of the rows, so each piece arrives before it is needed."""
     pieces: dict[int, bytes] = {}
     for batch in slices(batches, "ids", _TEXT_BYTES):
-        joined, documents = batch.filter(batch["id"].is_valid()), batch.filter(batch["id"].is_null())
+        joined = batch.filter(batch["id"].is_valid())
+        documents = batch.filter(batch["id"].is_null())
         pieces.update(zip(joined["id"].to_pylist(), joined["piece"].fill_null(b"").to_pylist()))
         ids = Ragged.from_binary(documents["ids"], "<u4")
         coded = pa.array(ids.values).dictionary_encode()
