@@ -73,7 +73,8 @@ def pseudonymized(text: Column | str, key: str) -> Column:
         options = []
         for name, kind in _KINDS.items():
             secret = F.lit(hashlib.sha256(f"{name}:{key}".encode()).hexdigest())
-            outcome = F.struct(F.lit(name).alias("kind"), kind.pseudonym(value, secret).alias("new"))
+            new = kind.pseudonym(value, secret)
+            outcome = F.struct(F.lit(name).alias("kind"), new.alias("new"))
             options.append(F.when(value.rlike(f"^(?:{kind.pattern})$"), outcome))
         return F.struct(value.alias("old"), F.coalesce(*options).alias("outcome"))
 

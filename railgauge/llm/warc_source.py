@@ -130,7 +130,7 @@ class WarcReader(api.DataSourceReader):
 
     def _records(self, path: str) -> Iterator[dict]:
         with file_system(self.location)[0].open_input_file(path) as file:
-            stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else io.BufferedReader(file)
+            stream = gzip.open(file) if path.endswith(".gz") else io.BufferedReader(file)
             while row := _read_header(stream, path):
                 end = stream.tell() + row["content_length"]
                 wanted = all(_holds(condition, row) for condition in self.filters)
