@@ -13,7 +13,9 @@ from railgauge.session import materialize, side_by_side
 _SEEDING_STEPS = 4
 
 
-def with_clusters(points: DataFrame, clusters: int, name: str, starts: int = 3) -> DataFrame:
+def with_clusters(
+    points: DataFrame, clusters: int, name: str, starts: int = 3, measure: str = "euclidean"
+) -> DataFrame:
     """Add the cluster of each row's ``features`` as column ``name``, numbered from 0.
 
     Equal points are fitted as one point with a weight. Of several seeded starts, the one that uses
@@ -28,9 +30,8 @@ def with_clusters(points: DataFrame, clusters: int, name: str, starts: int = 3)
     # MLlib fails if it finds fewer starting centres than it was asked for. A seeding step draws
     # about 2k points, so that threatens only where there are hardly more points than clusters.
     steps = _SEEDING_STEPS if n_points > 4 * k else k
-    kmeans = partial(
-        KMeans, k=k, initSteps=steps, weightCol="weight", predictionCol=name, maxIter=100
-    )
+    columns = {"weightCol": "weight", "predictionCol": name}
+    kmeans = partial(KMeans, k=k, initSteps=steps, maxIter=100, distanceMeasure=measure, **columns)
     fits = [partial(kmeans(seed=seed).fit, different) for seed in range(starts)]
     return min(side_by_side(points.sparkSession, *fits), key=_shortfall).transform(points)
 

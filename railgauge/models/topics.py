@@ -7,7 +7,7 @@ of their TF-IDF vectors, and a subject is named by the words that set its posts
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,17 +34,24 @@ def complaint_words(posts: DataFrame) -> DataFrame:
 
 def assign_topics(complaints: DataFrame, topics: int) -> DataFrame:
     """Add a ``topic_id`` to each row of `complaint_words`."""
-    if complaints.isEmpty():
+    n_complaints = complaints.count()
+    if not n_complaints:
         return complaints.withColumn("topic_id", F.lit(0))
+    # A word far too rare to mark a topic, such as a station, would otherwise weigh the most.
+    least_posts = max(2, n_complaints // (8 * topics))
     vectorizer = Pipeline(
         stages=[
             HashingTF(numFeatures=_HASHED_WORDS, inputCol="words", outputCol="counts"),
-            IDF(minDocFreq=2, inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
+            IDF(minDocFreq=least_posts, inputCol="counts", outputCol="weights"),
+            VectorAssembler(inputCols=["weights", "trace"], outputCol="padded"),
+            Normalizer(inputCol="padded", outputCol="features"),
         ]
     )
-    points = vectorizer.fit(complaints).transform(complaints)
-    return with_clusters(points, topics, "topic_id").select(*complaints.columns, "topic_id")
+    # The trace gives a direction even to a post without any telling word.
+    traced = complaints.withColumn("trace", F.lit(0.01))
+    points = vectorizer.fit(traced).transform(traced)
+    clustered = with_clusters(points, topics, "topic_id", measure="cosine")
+    return clustered.select(*complaints.columns, "topic_id")
 
 
 def complaint_topics(posts: DataFrame, topics: int = 16, keywords: int = 4) -> DataFrame:
