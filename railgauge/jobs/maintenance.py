@@ -109,6 +109,6 @@ def refresh_train_states(
 
 
 def merge_small_files(warehouse: Warehouse, before: date) -> None:
-    """Rewrite each earlier day of the loaded tables, which has files of every load, as few files."""
+    """Rewrite as few files each earlier day of the loaded tables, which has some of every load."""
     for layout in (OBSERVATIONS, POSTS, READINGS, POLL_BOARDS, *QUARANTINES):
         warehouse.table(layout).merge_files(before)

@@ -85,12 +85,13 @@ def _regular_trains(seen: DataFrame) -> DataFrame:
 
 
 def _typical_slots(seen: DataFrame) -> DataFrame:
+    counts = F.collect_list(F.struct("slot", "count"))
     frequent = F.filter("counts", lambda slot: 2 * slot["count"] > F.col("most"))
     return (
         seen.select("numero", day_type("data").alias("day_type"), F.explode("slots").alias("slot"))
         .groupBy(*_TRAIN, "slot")
         .count()
         .groupBy(*_TRAIN)
-        .agg(F.collect_list(F.struct("slot", "count")).alias("counts"), F.max("count").alias("most"))
+        .agg(counts.alias("counts"), F.max("count").alias("most"))
         .select(*_TRAIN, frequent["slot"].alias("typical"))
     )

@@ -9,7 +9,8 @@ SELECT
     CASE
         WHEN payload IS NULL OR regexp_full_match(payload, '[ \t\r\n]*') THEN 'empty'
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
-        WHEN (json_value(doc, '$.id_str') ->> '$') IS NULL OR (json_value(doc, '$.text') ->> '$') IS NULL OR written_time IS NULL
+        WHEN (json_value(doc, '$.id_str') ->> '$') IS NULL
+            OR (json_value(doc, '$.text') ->> '$') IS NULL OR written_time IS NULL
             THEN 'missing_field'
         WHEN created_at IS NULL THEN 'bad_time'
     END AS reason

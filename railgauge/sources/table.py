@@ -5,7 +5,7 @@ a partition if it is stopped while it commits. So each write first goes to a sta
 marked ready. Only then is it published, in steps that can be repeated. A write that was stopped
 before the mark has changed nothing; one that was stopped after it is finished by `Table.recover`.
 
-The data stays plain Parquet under ``period=YYYY-MM-DD/write=ID`` folders, which any engine can read.
+The data stays plain Parquet under ``period=YYYY-MM-DD/write=ID``, which any engine can read.
 Publishing renames one folder per partition, however many files it holds. A partition that is
 replaced moves to ``_superseded``, where it stays until its owner's retention removes it. A table
 has one writer at a time, and needs a file system that renames atomically, such as HDFS.

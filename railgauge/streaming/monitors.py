@@ -28,8 +28,8 @@ def follow_hourly_delay(warehouse: Warehouse, every: str | None = None) -> Strea
     """Keep `hourly.LIVE_HOURLY_DELAY` equal to the hourly delay of the stored observations."""
 
     def refresh(hours: Hours) -> None:
-        observations = warehouse.table(OBSERVATIONS).read(hours)
-        warehouse.table(hourly.LIVE_HOURLY_DELAY).upsert(hourly_delay(observations, TRAIN_CLOCK_LAG))
+        delays = hourly_delay(warehouse.table(OBSERVATIONS).read(hours), TRAIN_CLOCK_LAG)
+        warehouse.table(hourly.LIVE_HOURLY_DELAY).upsert(delays)
 
     times = warehouse.stream(OBSERVATIONS).select("data_rilevazione")
     return _follow("hourly_delay", times, refresh, warehouse, every)

@@ -91,7 +91,8 @@ def test_a_train_is_not_cancelled_just_because_nobody_polled_its_slots(observed)
     rows += [(2, "08 08:00", 0), (2, "08 08:10", 0), (1, "12 08:00", 0), (1, "12 08:19", 0)]
     assert_rows(
         cancellations.daily_cancellations(observed(rows)),
-        [(on(day), 4, 3, 0, 0) for day in (8, 9, 10)] + [(on(11), 0, 0, 0, 3), (on(12), 2, 1, 1, 1)],
+        [(on(day), 4, 3, 0, 0) for day in (8, 9, 10)]
+        + [(on(11), 0, 0, 0, 3), (on(12), 2, 1, 1, 1)],
     )
 
 

@@ -67,7 +67,8 @@ def test_a_train_that_everyone_complains_about_is_spread_too(spark, nothing_is_s
     rows = spark.range(60_000, numPartitions=8)
     # Spark judges skew by compressed bytes, so the ids must be as irregular as real ones.
     post_id = F.xxhash64("id").cast("string")
-    mentions = rows.select(post_id, numero, F.lit(at("08 10:00"))).toDF("id", "numero", "created_at")
+    mentions = rows.select(post_id, numero, F.lit(at("08 10:00")))
+    mentions = mentions.toDF("id", "numero", "created_at")
     seen = rows.select("id", F.lit(at("08 09:00")), F.lit(9))
     seen = seen.toDF("numero", "data_rilevazione", "ritardo")
     with settings(spark, SKEW_AT_SMALL_SIZES):
