@@ -52,7 +52,7 @@ class Ragged:
         """The given rows, in the given order."""
         starts = self.offsets[rows]
         sizes = self.offsets[rows + 1] - starts
-        return Ragged.from_sizes(self.values[ranges(starts, sizes)], sizes)
+        return Ragged.from_sizes(self.values.take(ranges(starts, sizes)), sizes)
 
     def followed_by(self, other: Ragged) -> Ragged:
         """These rows, and then those of ``other``."""
@@ -63,10 +63,6 @@ class Ragged:
         """One row for all the rows between each border and the next."""
         return Ragged(self.values, self.offsets[borders])
 
-    def to_lists(self) -> pa.ListArray:
-        """The rows as a list column."""
-        return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
-
     def to_binary(self) -> pa.BinaryArray:
         """The bytes of the rows as a binary column."""
         offsets = pa.array(self.offsets * self.values.itemsize, pa.int32()).buffers()[1]
@@ -138,3 +134,16 @@ def slices(
         parts = max(1, round(before[-1] / size))
         for start, end in pairwise(run_borders(before[:-1] * parts // max(before[-1], 1))):
             yield batch.slice(start, end - start)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by ``key`` anew, so that no group lies in two of them."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_start = run_borders(batch[key].to_numpy())[-2]
+        if last_start or (waiting and waiting[0][key][0] != batch[key][0]):
+            yield pa.concat_batches([*waiting, batch.slice(0, last_start)])
+            waiting = []
+        waiting.append(batch.slice(last_start))
+    if waiting:
+        yield pa.concat_batches(waiting)

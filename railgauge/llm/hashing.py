@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from railgauge.llm.arrays import offsets_of, one_chunk, ranges
+from railgauge.llm.arrays import Ragged, offsets_of, one_chunk, ranges
+
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words:
@@ -22,13 +22,23 @@ class Words:
         self.offsets: np.ndarray = offsets_of(real)[pieces.offsets.to_numpy()]
         self.counts: np.ndarray = np.diff(self.offsets)
 
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """Two rows, each with an independent 64-bit hash of every word."""
-        coded = self.strings.cast(pa.binary()).dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), "<u8")
-        return digests.reshape(-1, 2).T.take(coded.indices.to_numpy(), axis=1)
+    def hashes(self, seed: int = 0) -> np.ndarray:
+        """A 64-bit hash of every word: the sum of hashes of its pieces of eight bytes."""
+        words = Ragged.from_binary(self.strings)
+        padded = np.concatenate([words.values, np.zeros(8, np.uint8)])
+        from_each_byte = np.ndarray(len(words.values), "<u8", padded, strides=1)
+        salt = np.uint64(xxhash.xxh3_64_intdigest(b"", seed=seed) | 1)
+
+        def piece_hashes(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            pieces = from_each_byte[starts] & _LOW_BYTES[np.minimum(left, 8)]
+            return scramble(pieces + left.view(np.uint64) * salt)
+
+        starts, sizes = words.offsets[:-1], words.sizes
+        hashes, long = piece_hashes(starts, sizes), np.flatnonzero(sizes > 8)
+        n_further = (sizes[long] - 1) // 8
+        owners, skipped = np.repeat(long, n_further), 8 * ranges(1, n_further)
+        np.add.at(hashes, owners, piece_hashes(starts[owners] + skipped, sizes[owners] - skipped))
+        return hashes
 
     def window_starts(self, width: int) -> np.ndarray:
         """The first word of every run of ``width`` words that lies within one text."""
@@ -48,6 +58,9 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def scramble(numbers: np.ndarray) -> np.ndarray:
     """A bijection of 64-bit numbers in which every bit depends on all others (SplitMix64)."""
-    numbers = (numbers ^ numbers >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    numbers = (numbers ^ numbers >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return numbers ^ numbers >> np.uint64(31)
+    numbers = numbers ^ numbers >> np.uint64(30)
+    numbers *= np.uint64(0xBF58476D1CE4E5B9)
+    numbers ^= numbers >> np.uint64(27)
+    numbers *= np.uint64(0x94D049BB133111EB)
+    numbers ^= numbers >> np.uint64(31)
+    return numbers

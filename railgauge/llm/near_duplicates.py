@@ -13,8 +13,10 @@ Every link is verified by the exact weighted Jaccard similarity. A class is a co
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from railgauge.llm.arrays import Ragged
+from railgauge.llm.arrays import Ragged, run_borders, whole_groups
 from railgauge.llm.blocks import (
     BLOCK_BYTES,
     Block,
@@ -86,7 +88,8 @@ class Likeness:
     tile_shingles: int = 1 << 18
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_samples) < 1:
+        sizes = (self.shingle_words, self.bands, self.band_samples)
+        if not 0 < self.threshold <= 1 or min(sizes) < 1:
             raise ValueError("the threshold must lie in (0, 1], and all sizes must be positive")
 
 
@@ -166,7 +169,8 @@ def _block_frequencies(likeness: Likeness, n_shards: int, block: Block) -> Entri
     """Each shingle of a block, with the number of the block's texts that hold it."""
     shingles = _shingle_sets(block, likeness).values["shingle"]
     shingles, holders = np.unique(shingles, return_counts=True)
-    return Entries.of_records(np.rec.fromarrays([shingles, holders], _FREQUENCY), shingles, n_shards)
+    records = np.rec.fromarrays([shingles, holders], _FREQUENCY)
+    return Entries.of_records(records, shingles, n_shards)
 
 
 def _rarities(n_texts: int, shard: Shard) -> np.ndarray:
@@ -265,8 +269,12 @@ def _unsettled(entries: DataFrame, suspects: DataFrame, likeness: Likeness) -> D
     Unique shingles add to the union of two texts but never to their overlap, which bounds their
     similarity. And near copies have one of their rarest shared shingles in common.
     """
-    least = entries.groupBy("bucket").agg(F.min("unique_weight").alias("least"))
-    best_case = (F.col("weight") - F.col("unique_weight")) / (F.col("weight") + F.col("least"))
+    weight, unique = F.col("weight"), F.col("unique_weight")
+    least = entries.groupBy("bucket").agg(
+        F.min(weight).alias("least_weight"), F.min(unique).alias("least_unique")
+    )
+    least_union = F.greatest(weight + F.col("least_unique"), unique + F.col("least_weight"))
+    best_case = (weight - unique) / least_union
     entries = join_summary(entries, least, "bucket").where(best_case >= likeness.threshold)
     entries = _contested(store(entries.select("bucket", "node", "class", "cost")), "bucket")
     nodes = entries.select("node", "class").distinct().join(suspects, "node")
@@ -313,19 +321,34 @@ def _bucket_tiles(entries: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _verified(tiles: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between the classes of texts that face each other in a tile and are near copies."""
+    return (
+        join_summary(tiles, suspects.select("node", "terms"), "node")
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(partial(_verify_tiles, likeness.threshold), "source long, target long")
+    )
 
-    def spanning_links(tile: pa.Table) -> pa.Table:
-        sets = list(Ragged.from_binary(tile["terms"], TERM))
-        left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("left", "right"))
-        near = similarities([sets[n] for n in left], [sets[n] for n in right]) >= likeness.threshold
-        classes, links = tile["class"].to_numpy().copy(), []
-        for row in np.flatnonzero(near.any(axis=1)):
-            own = classes[left[row]]
-            joining = np.setdiff1d(classes[right[near[row]]], own)
-            classes[np.isin(classes, joining)] = own
-            links += [(own, other) for other in joining]
-        sources, targets = np.array(links, np.int64).reshape(-1, 2).T
-        return pa.table({"source": sources, "target": targets})
 
-    filled = join_summary(tiles, suspects.select("node", "terms"), "node")
-    return filled.groupBy("tile").applyInArrow(spanning_links, "source long, target long")
+def _verify_tiles(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "tile"):
+        sets, classes = Ragged.from_binary(batch["terms"], TERM), batch["class"].to_numpy()
+        sides = [batch[side].to_numpy(zero_copy_only=False) for side in ("left", "right")]
+        links = []
+        for start, end in pairwise(run_borders(batch["tile"].to_numpy())):
+            left, right = (start + np.flatnonzero(side[start:end]) for side in sides)
+            near = similarities(sets.take(left), sets.take(right)) >= threshold
+            links += _spanning_links(near, classes[left], classes[right])
+        sources, targets = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.record_batch({"source": sources, "target": targets})
+
+
+def _spanning_links(
+    near: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """As few links as it takes to join the classes on the left with those that are near them."""
+    classes = np.concatenate([left, right])
+    for row in np.flatnonzero(near.any(axis=1)):
+        own, facing = classes[row], classes[len(left) :][near[row]]
+        for other in set(facing[facing != own].tolist()):
+            classes[classes == other] = own
+            yield own, other

@@ -107,8 +107,7 @@ def fit_quality(
     )
     idf = _inverse_document_frequencies(texts)
     terms = _unit(Ragged.from_binary(examples["terms"], "<f2").values.reshape(-1, _N_TERMS) * idf)
-    rank = min(dimensions, len(terms))
-    directions = _on_grid(np.linalg.eigh(terms.T @ terms)[1][:, _N_TERMS - rank :])
+    directions = _leading_directions(terms, min(dimensions, len(terms)))
     return QualityModel(idf, directions, _unit(terms @ directions), examples["quality"].to_numpy())
 
 
@@ -142,12 +141,12 @@ def term_frequencies(texts: pa.Array) -> np.ndarray:
     """For each text, the square root of each term's share among the terms of its kind."""
     words = Words(texts)
     owners = np.repeat(np.arange(len(texts)), words.counts)
-    lengths = pc.utf8_length(words.strings).to_numpy()
+    hashes, lengths = words.hashes(), pc.utf8_length(words.strings).to_numpy()
     kinds = (
-        (owners, (words.hashes[0] % np.uint64(_KINDS[0])).view(np.int64)),
+        (owners, (hashes % np.uint64(_KINDS[0])).view(np.int64)),
         _class_runs(texts),
         (owners, np.minimum(lengths, _KINDS[2]) - 1),
-        (owners, np.minimum(_recurrences(words, owners), _KINDS[3] - 1)),
+        (owners, np.minimum(_recurrences(hashes, owners), _KINDS[3] - 1)),
     )
     shares = np.empty((len(texts), _N_TERMS), np.float32)
     for (rows, terms), size, start in zip(kinds, _KINDS, offsets_of(_KINDS)):
@@ -186,10 +185,10 @@ def _class_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.owners, (before * _N_CLASSES + classes).astype(np.int16) * _N_CLASSES + after
 
 
-def _recurrences(words: Words, owners: np.ndarray) -> np.ndarray:
+def _recurrences(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For each word, the binary digits of the distance to its last use in the text; 0 if none."""
     place_bits = np.uint64(len(owners).bit_length())
-    keys = np.sort(words.hashes[1] << place_bits | np.arange(len(owners), dtype=np.uint64))
+    keys = np.sort(hashes << place_bits | np.arange(len(owners), dtype=np.uint64))
     word = keys >> place_bits
     places = (keys - (word << place_bits)).view(np.int64)
     again = (word[1:] == word[:-1]) & (np.diff(owners[places]) == 0)
@@ -224,6 +223,14 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     return idf
 
 
+def _leading_directions(terms: np.ndarray, rank: int, steps: int = 8) -> np.ndarray:
+    """A basis for the span of the leading right singular vectors, by subspace iteration."""
+    gram, basis = terms.T @ terms, np.random.default_rng(0).standard_normal((_N_TERMS, rank))
+    for _ in range(steps):
+        basis, _ = np.linalg.qr(gram @ basis)
+    return _on_grid(basis)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return _on_grid(rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), _GRID))
 

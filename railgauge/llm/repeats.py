@@ -126,7 +126,8 @@ class _Search:
     def _windows(self, block: Block) -> tuple[Words, np.ndarray, np.ndarray]:
         words = Words(block.documents["text"])
         starts = words.window_starts(self.window_words)
-        return words, starts, window_hashes(words.hashes, self.window_words).take(starts, axis=1)
+        halves = [window_hashes(words.hashes(seed), self.window_words)[starts] for seed in (0, 1)]
+        return words, starts, np.stack(halves)
 
     def _cells(self, hashes: np.ndarray) -> np.ndarray:
         """Each window's counter in each row of the sketch, numbered through all rows."""

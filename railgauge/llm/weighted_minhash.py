@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -10,14 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from railgauge.llm.arrays import Ragged, offsets_of, ranges
+from railgauge.llm.arrays import Ragged, offsets_of, ranges, run_borders
 from railgauge.llm.hashing import Words, scramble, window_hashes
 
 # A different shingle of a text: its hash, how often it occurs, and the weight of one occurrence.
 TERM = np.dtype([("shingle", "<u8"), ("count", "<u4"), ("idf", "<u2")])
 
-_TABLE_BITS = 12
-_TERMS_AT_ONCE = 512
+_TABLE_BITS = 10
+_TERMS_AT_ONCE = 384
 _COLUMNS_AT_ONCE = 1024
 
 
@@ -35,7 +34,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> Ragged:
     lengths = np.maximum(words.counts, width)
     starts = offsets_of(lengths)
     padded = np.zeros(starts[-1], np.uint64)
-    padded[ranges(starts[:-1], words.counts)] = words.hashes[0]
+    padded[ranges(starts[:-1], words.counts)] = words.hashes()
     sizes = lengths - width + 1
     hashes = window_hashes(padded, width)[ranges(starts[:-1], sizes)]
     return Ragged.from_sizes(scramble(hashes), sizes)
@@ -54,30 +53,35 @@ def consistent_samples(terms: np.ndarray, n_samples: int, seed: int) -> np.ndarr
     """
     tables, columns = _variates(n_samples, seed), np.arange(n_samples)
     least, samples = np.full(n_samples, np.inf), np.zeros(n_samples, np.uint64)
+    hashes, log_weights = terms["shingle"].astype(np.int64), np.log(weights_of(terms), dtype="f4")
+    rows = hashes >> _TABLE_BITS * np.arange(len(tables))[:, None] & (1 << _TABLE_BITS) - 1
     for start in range(0, len(terms), _TERMS_AT_ONCE):
-        some = terms[start : start + _TERMS_AT_ONCE]
-        hashes = some["shingle"].astype(np.int64)
-        step, log_scale, phase = (
-            table[hashes >> number * _TABLE_BITS & (1 << _TABLE_BITS) - 1]
-            for number, table in enumerate(tables)
-        )
-        reached = np.floor(np.log(weights_of(some)).astype(np.float32)[:, None] / step + phase)
-        costs = log_scale - step * (reached - phase + 1)
+        some = slice(start, start + _TERMS_AT_ONCE)
+        step, log_scale, phase = (t.take(own[some], axis=0) for t, own in zip(tables, rows))
+        reached = log_weights[some, None] / step
+        np.floor(np.add(reached, phase, out=reached), out=reached)
+        # The cost is log_scale - step * (reached - phase + 1), worked out in place.
+        costs = np.subtract(phase, reached, out=phase)
+        costs -= 1
+        costs *= step
+        costs += log_scale
         winners = costs.argmin(axis=0)
-        found = (hashes[winners] + reached[winners, columns].astype(np.int64)).view(np.uint64)
-        samples = np.where(costs[winners, columns] < least, found, samples)
-        least = np.minimum(least, costs[winners, columns])
+        lowest = costs[winners, columns]
+        found = hashes[start + winners] + reached[winners, columns].astype(np.int64)
+        samples = np.where(lowest < least, found.view(np.uint64), samples)
+        least = np.minimum(least, lowest)
     return scramble(scramble(samples) + columns.astype(np.uint64))
 
 
-def similarities(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+def similarities(left: Ragged, right: Ragged) -> np.ndarray:
     """The weighted Jaccard similarity of each set of terms on the left to each on the right.
 
     The n-th occurrence of a shingle counts as an element of its own. A sum of minimum weights then
     is a sum over common elements, and so a matrix product.
     """
     sides = [_occurrences(sets) for sets in (left, right)]
-    common = np.intersect1d(sides[0][0], sides[1][0])
+    elements = [side[0][run_borders(side[0])[:-1]] for side in sides]
+    common = np.intersect1d(*elements, assume_unique=True)
     overlap = np.zeros((len(left), len(right)))
     for start in range(0, len(common), _COLUMNS_AT_ONCE):
         columns = common[start : start + _COLUMNS_AT_ONCE]
@@ -94,14 +98,12 @@ def _variates(n_samples: int, seed: int) -> _Variates:
     return _Variates(step, np.log(scale), random.random(shape, np.float32))
 
 
-def _occurrences(sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occurrences(sets: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The elements of all sets in ascending order, with the set and the weight of each."""
-    terms = np.concatenate(sets)
-    counts = terms["count"].astype(np.int64)
+    terms, counts = sets.values, sets.values["count"].astype(np.int64)
     elements = np.repeat(terms["shingle"], counts) + ranges(0, counts).view(np.uint64)
     order = np.argsort(elements)
-    owners = np.repeat(np.repeat(np.arange(len(sets)), list(map(len, sets))), counts)
-    return elements[order], owners[order], np.repeat(terms["idf"], counts)[order]
+    return elements[order], sets.owners.repeat(counts)[order], terms["idf"].repeat(counts)[order]
 
 
 def _dense(occurrences: tuple[np.ndarray, ...], n_sets: int, columns: np.ndarray) -> np.ndarray:
