@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railgauge.functions.clock import TRAIN_CLOCK_LAG
-from railgauge.jobs import backup, full_run, loads, maintenance
+from railgauge.jobs import backup, database, full_run, loads, maintenance, recovery
 from railgauge.jobs.hourly import Facts, export_hourly
 from railgauge.models.complaints import ComplaintClassifier, masked_posts
 from railgauge.models.late_trains import LateTrainModel, journey_rain, labelled_train_days
@@ -27,8 +27,9 @@ from railgauge.plans.catalog import all_queries
 from railgauge.session import build_session, cleaning_up, materialize
 from railgauge.sources import archive, csv_files, documents
 from railgauge.sources.archive import Archive
-from railgauge.sources.external import DatabaseTable, append_table, read_table
-from railgauge.sources.warehouse import OBSERVATIONS, QUARANTINES, READINGS, Warehouse
+from railgauge.sources.external import DatabaseTable, read_table
+from railgauge.sources.table import FILE_BYTES
+from railgauge.sources.warehouse import LOADED_TABLES, Warehouse
 from railgauge.streaming import hourly, monitors, service
 from railgauge.streaming.loads import collect_posts, collect_rain, collect_trains
 
@@ -47,7 +48,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--files": {"nargs": "+", "help": "CSV downloads to read instead of the archived feed"},
     "--poll": {"type": datetime.fromisoformat, "help": "load only the poll that started then"},
     "--since": {"type": date.fromisoformat, "help": "the first day to work on; by default all"},
-    "--before": {"required": True, "type": date.fromisoformat, "help": "the first day to leave"},
+    "--file-mb": {"type": int, "default": FILE_BYTES >> 20, "help": "the file size to aim for"},
     "--index": {"action": "store_true", "help": "add an unnamed column that numbers the rows"},
     "--shift": {"type": int, "default": TRAIN_CLOCK_LAG, "help": "hours to add to train times"},
     "--rain-grain": {"choices": ("hour", "reading"), "default": "hour", "help": "what to average"},
@@ -187,19 +188,6 @@ def _import_posts(run: Run) -> None:
     posts.write.parquet(Archive(run.spark, run.target).path(archive.POSTS))
 
 
-_RELATIONAL = {layout.name: layout for layout in (OBSERVATIONS, READINGS)}
-
-
-@_job("export-table", "--url", "--since", "[--before]", choices=list(_RELATIONAL))
-def _export_table(run: Run) -> None:
-    """Append the rows that the loads stored for some days to a relational database."""
-    layout = _RELATIONAL[run.name]
-    rows = run.store.table(layout).read_appended().where(run.is_recent(layout.time))
-    if run.before:
-        rows = rows.where(F.col(layout.time) < run.before)
-    append_table(rows, DatabaseTable(run.url, run.name))
-
-
 @_job("run-all", "--export")
 def _run_all(run: Run) -> None:
     """Load posts, trains and rain, then export the hourly table."""
@@ -249,6 +237,15 @@ def _load_rain(run: Run) -> None:
     loads.load_rain(run.feed, run.inputs.sensors, run.store)
 
 
+@_job("load-database", "--url", "--files")
+def _load_database(run: Run) -> None:
+    """Load new polls and rain into a relational database, and rejects into the warehouse."""
+    target = database.Database(run.spark, run.url)
+    database.load_into_database(
+        run.inputs.responses, run.feed, target, run.store, run.inputs.readings
+    )
+
+
 @_reader("export-hourly", "--export", "--index", "--shift", "--rain-grain", "--post-documents")
 def _export_hourly(run: Run) -> None:
     """Join delays, complaints and rain per hour, and overwrite the CSV export."""
@@ -303,10 +300,16 @@ def _reflag(run: Run) -> None:
     maintenance.reflag_complaints(run.store)
 
 
-@_job("merge-files", "--before")
+_LOADED = {layout.name: layout for layout in LOADED_TABLES}
+
+
+@_job("merge-files", "--file-mb", choices=["all", *_LOADED])
 def _merge_files(run: Run) -> None:
-    """Merge the small files that the loads have left in the days that are over."""
-    maintenance.merge_small_files(run.store, run.before)
+    """Merge the small files that the loads have left in the closed days of a table."""
+    if run.name == "all":
+        maintenance.merge_small_files(run.store, run.file_mb << 20)
+    else:
+        run.store.table(_LOADED[run.name]).merge_files(run.file_mb << 20)
 
 
 _MONITORS = {
@@ -384,13 +387,19 @@ def _score(run: Run) -> None:
 
 @_reader("backup", "--backups")
 def _backup(run: Run) -> None:
-    """Take a dated, compressed backup of the registries, stored tables and quarantines."""
-    tables = {name: run.inputs.read(name) for name in archive.REGISTRIES}
-    tables.update(zip(archive.HISTORIES, run.facts, strict=True))
+    """Take a dated, compressed backup of an archive's tables, or with a warehouse of the store."""
     if run.warehouse:
-        further = (*QUARANTINES, maintenance.TRAIN_STATES)
-        tables.update({layout.name: run.store.table(layout).read() for layout in further})
-    print(backup.back_up(run.spark, tables, run.backups))
+        print(recovery.back_up_store(run.inputs, run.store, run.backups))
+    else:
+        tables = {name: run.inputs.read(name) for name in archive.REGISTRIES + archive.HISTORIES}
+        print(backup.back_up(run.spark, tables, run.backups))
+
+
+@_command("restore-store", "--backups", "--backup", "--warehouse")
+def _restore_store(run: Run) -> None:
+    """Restore a store's backup into an empty folder, in which the loads can then carry on."""
+    chosen = backup.find_backup(run.spark, run.backups, run.backup)
+    recovery.restore_store(run.spark, chosen, run.warehouse)
 
 
 @_command("restore", "--backups", "--backup", "--target")

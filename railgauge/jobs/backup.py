@@ -22,9 +22,11 @@ def back_up(
     tables: Mapping[str, DataFrame],
     folder: str,
     taken_at: datetime | None = None,
+    bookkeeping: Mapping[str, str] | None = None,
 ) -> str:
     """Copy the tables into a new subfolder named by the time in UTC, and return its path.
 
+    ``bookkeeping`` maps names within the backup to small folders that are copied as they are.
     Earlier backups are never touched: a second one for the same time is refused.
     """
     name = (taken_at or datetime.now(timezone.utc)).strftime(_NAME_FORMAT)
@@ -32,6 +34,8 @@ def back_up(
     if backup.exists():
         raise FileExistsError(f"there already is a backup at {backup}")
     _copy(spark, tables, backup, compression="zstd")
+    for copy, original in (bookkeeping or {}).items():
+        StoragePath.of(spark, original).copy_to(backup / copy)
     (backup / _COMPLETE).touch()
     return str(backup)
 
@@ -39,10 +43,18 @@ def back_up(
 def find_backup(spark: SparkSession, folder: str, name: str | None = None) -> str:
     """The path of the backup with that name, or of the latest one that was finished."""
     root = StoragePath.of(spark, folder)
-    finished = [entry for entry in root.data_names() if (root / entry / _COMPLETE).exists()]
-    if not finished:
+    complete = [entry for entry in root.data_names() if (root / entry / _COMPLETE).exists()]
+    if not complete:
         raise FileNotFoundError(f"{folder} holds no finished backup")
-    return str(root / (name or finished[-1]))
+    return str(root / (name or complete[-1]))
+
+
+def finished(spark: SparkSession, backup: str) -> StoragePath:
+    """A backup's folder. One that was stopped half way is refused."""
+    folder = StoragePath.of(spark, backup)
+    if not (folder / _COMPLETE).exists():
+        raise FileNotFoundError(f"{backup} is not a finished backup")
+    return folder
 
 
 def restore(spark: SparkSession, backup: str, folder: str) -> dict[str, DataFrame]:
@@ -50,9 +62,7 @@ def restore(spark: SparkSession, backup: str, folder: str) -> dict[str, DataFram
 
     Nothing is restored if the folder already has one of them.
     """
-    source, target = StoragePath.of(spark, backup), StoragePath.of(spark, folder)
-    if not (source / _COMPLETE).exists():
-        raise FileNotFoundError(f"{backup} is not a finished backup")
+    source, target = finished(spark, backup), StoragePath.of(spark, folder)
     entries = source.data_names()
     if present := sorted(set(entries) & set(target.names())):
         raise FileExistsError(f"{folder} already holds {', '.join(present)}")

@@ -13,15 +13,26 @@ from railgauge.sources.warehouse import Warehouse
 from railgauge.streaming.loads import collect_posts
 
 
+def load_all(
+    registries: Archive,
+    lines: DataFrame,
+    responses: DataFrame,
+    feed: DataFrame,
+    warehouse: Warehouse,
+) -> None:
+    """Drain a stream of status lines, then load the polls and the downloads that are new."""
+    stations = regional_stations(registries.stations, registries.polling_list)
+    collect_posts(lines, warehouse).awaitTermination()
+    load_trains(responses, stations, warehouse)
+    load_rain(feed, registries.sensors, warehouse)
+
+
 def load_all_and_export(source: Archive, warehouse: Warehouse, export_folder: str) -> DataFrame:
     """Load whatever has landed in ``source``, then rebuild and export the hourly table.
 
     Each load knows what it has already appended, so after a stop the whole run is simply started
     again. The old export stays in place unless all three loads succeed.
     """
-    stations = regional_stations(source.stations, source.polling_list)
-    collect_posts(source.stream(STATUS_LINES), warehouse).awaitTermination()
-    load_trains(source.responses, stations, warehouse)
-    load_rain(source.sensor_feed, source.sensors, warehouse)
+    load_all(source, source.stream(STATUS_LINES), source.responses, source.sensor_feed, warehouse)
     hourly = integrated_hourly(*Facts.in_warehouse(warehouse), source.sensors)
     return export_hourly(hourly, export_folder)

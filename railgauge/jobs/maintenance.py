@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +10,8 @@ from railgauge.operators import journeys, lookups, posts, rain_feed, sketches
 from railgauge.operators.changes import changed_rows
 from railgauge.session import materialize
 from railgauge.sources.hours import Hours
-from railgauge.sources.table import Layout
-from railgauge.sources.warehouse import (
-    OBSERVATIONS,
-    POLL_BOARDS,
-    POSTS,
-    QUARANTINES,
-    READINGS,
-    Warehouse,
-)
+from railgauge.sources.table import FILE_BYTES, Layout
+from railgauge.sources.warehouse import LOADED_TABLES, POSTS, READINGS, Warehouse
 
 COMPACT_OBSERVATIONS = Layout(
     "compact_observations",
@@ -108,7 +99,7 @@ def refresh_train_states(
     return table.read().drop("response_id")
 
 
-def merge_small_files(warehouse: Warehouse, before: date) -> None:
-    """Rewrite as few files each earlier day of the loaded tables, which has some of every load."""
-    for layout in (OBSERVATIONS, POSTS, READINGS, POLL_BOARDS, *QUARANTINES):
-        warehouse.table(layout).merge_files(before)
+def merge_small_files(warehouse: Warehouse, target_bytes: int = FILE_BYTES) -> None:
+    """Merge the files that the loads have left in the closed days of all their tables."""
+    for layout in LOADED_TABLES:
+        warehouse.table(layout).merge_files(target_bytes)

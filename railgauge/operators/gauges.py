@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from railgauge.functions.clock import HOUR, epoch_micros, floor_time, microseconds, seconds_between
+from railgauge.operators.joins import join_summary
+from railgauge.operators.rain import valid_hourly_totals
 from railgauge.operators.timeline import look_back, number_sessions
+from railgauge.session import materialize
 
 # Rain that pauses for longer than this starts a new spell.
 SPELL_GAP = HOUR
@@ -97,6 +101,46 @@ def peak_rain_accumulation(
     )
 
 
+def gauge_cross_check(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Each gauge's hourly rain against the exact median of the other gauges in its province.
+
+    Leaving one gauge out moves the middle of a sorted list by at most one place. So a province's
+    hour is reduced to the totals around its middle, and no gauge is paired with another.
+    """
+    hour, total = ["provincia", "data_ora"], F.col("total")
+    totals = materialize(valid_hourly_totals(readings, sensors.dropna(subset=["provincia"])))
+    in_hour, peers = Window.partitionBy(*hour), F.col("peers")
+    middles = {"low": F.floor((peers - 1) / 2), "high": F.floor(peers / 2)}
+    places = {f"{name}_{step}": at + step for name, at in middles.items() for step in (0, 1)}
+    around_middle = (
+        totals.groupBy(*hour, total)
+        .count()
+        .withColumn("peers", F.sum("count").over(in_hour) - 1)
+        .withColumn("below", F.sum("count").over(in_hour.orderBy(total)) - F.col("count"))
+        .where(peers > 0)
+        .groupBy(*hour)
+        .agg(*[F.max(F.when(F.col("below") <= at, total)).alias(n) for n, at in places.items()])
+    )
+    low, high = (
+        F.when(total > F.col(f"{name}_0"), F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
+        for name in middles
+    )
+    peer = (low + high) * F.lit(Decimal("0.5"))
+    own_mm, peer_mm = F.sum(total).cast("double"), F.sum(peer).cast("double")
+    return (
+        join_summary(totals, around_middle, hour)
+        .groupBy("id_sensore", "provincia")
+        .agg(
+            F.count("*").alias("compared_hours"),
+            own_mm.alias("own_mm"),
+            peer_mm.alias("peer_mm"),
+            F.try_divide(own_mm, peer_mm).alias("catch_ratio"),
+            F.max(total - peer).cast("double").alias("max_excess_mm"),
+            F.min(F.struct(peer - total, "data_ora"))["data_ora"].alias("max_excess_at"),
+        )
+    )
+
+
 def wet_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """The readings above 0 of registered gauges; the greatest for each gauge and time."""
     return _registered(_each_time_once(readings.where(F.col("valore") > 0)), sensors)

@@ -19,6 +19,7 @@ from railgauge.plans import (
     models,
     posts,
     rain,
+    recovery,
     service,
     steps,
     streams,
@@ -30,6 +31,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 _GROUPS = (
     loads,
     maintenance,
+    recovery,
     hourly,
     trains,
     service,

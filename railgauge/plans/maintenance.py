@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railgauge.jobs import backup, maintenance
 from railgauge.jobs.hourly import Facts, rebuild_hourly, refresh_hourly
@@ -15,7 +17,7 @@ from railgauge.session import materialize, scratch_folder, side_by_side
 from railgauge.sources.archive import HISTORIES, REGISTRIES, Archive
 from railgauge.sources.external import read_table
 from railgauge.sources.hours import Hours
-from railgauge.sources.warehouse import Warehouse
+from railgauge.sources.warehouse import OBSERVATIONS, Warehouse
 
 
 def upsert_integrated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +57,31 @@ def compact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact_observations(observations, Warehouse.scratch(spark))
 
 
+def merge_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rows and files, once observations that were stored hour by hour are merged."""
+    table, time = Warehouse.scratch(spark).table(OBSERVATIONS), F.col("data_rilevazione")
+    # No task gets two hours of the same day, so no file does.
+    lanes = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / 24)
+    task = 24 * F.pmod(F.unix_date(F.to_date(time)), F.lit(lanes)) + F.hour(time)
+    by_hour = Archive(spark, data_dir).observations.repartitionById(24 * lanes, task)
+    table.append(by_hour, as_dealt=True)
+
+    before = table.file_counts()
+    table.merge_files()
+    files = spark.createDataFrame(
+        [(day, day < max(before), before[day], n) for day, n in table.file_counts().items()],
+        "data date, is_closed boolean, files_before bigint, files_after bigint",
+    )
+    different = table.read().groupBy(OBSERVATIONS.schema.fieldNames()).count()
+    days = different.groupBy(F.to_date(time).alias("data")).agg(
+        F.sum("count").alias("num_rows"),
+        F.count("*").alias("distinct_rows"),
+        F.sum(F.col("ritardo") * F.col("count")).alias("delay_sum"),
+    )
+    report = days.join(files, "data")
+    return report.select("data", "is_closed", *days.columns[1:], "files_before", "files_after")
+
+
 def reflag_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts whose stored flag is changed once a complaint stem has to start a word."""
     return maintenance.reflag_complaints(Warehouse.scratch(spark, Archive(spark, data_dir)))

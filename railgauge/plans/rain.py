@@ -50,3 +50,9 @@ def peak_rain_accumulation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gauge's heaviest rain over any 1, 6 and 24 hours."""
     source = Archive(spark, data_dir)
     return gauges.peak_rain_accumulation(source.readings, source.sensors)
+
+
+def gauge_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each gauge reads above or below the others in its province."""
+    source = Archive(spark, data_dir)
+    return gauges.gauge_cross_check(source.readings, source.sensors)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railgauge.operators import board_reports, boards, lookups, network, responses
+from railgauge.operators import board_reports, boards, lookups, network, responses, segments
 from railgauge.sources.archive import Archive
 
 
@@ -90,6 +90,11 @@ def route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.route_delays(train_details(spark, data_dir))
 
 
+def segment_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay that trains gain between each two consecutive stops."""
+    return segments.segment_delays(board_sightings(spark, data_dir))
+
+
 def station_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected groups of stations, within which a disruption can spread."""
     return network.station_components(network.observed_routes(train_details(spark, data_dir)))

@@ -55,6 +55,11 @@ class StoragePath:
         """The names in this folder that Spark reads, which leaves out markers and checksums."""
         return [name for name in self.names() if not name.startswith(("_", "."))]
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files under this folder, and their bytes."""
+        summary = self._system.getContentSummary(self._path())
+        return summary.getFileCount(), summary.getLength()
+
     def first_line(self) -> str:
         """The first line of a UTF-8 text file, which may be compressed; empty if it has none."""
         codecs = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
@@ -86,6 +91,14 @@ class StoragePath:
         if self._system.exists(destination) or not self._system.rename(self._path(), destination):
             raise OSError(f"could not move {self} to {target}")
 
+    def copy_to(self, target: StoragePath) -> None:
+        """Copy this file or folder, if it exists. For small bookkeeping files, not for tables."""
+        if self.exists():
+            ends = self._system, self._path(), target._system, target._path()
+            copy = self._jvm.org.apache.hadoop.fs.FileUtil.copy
+            if not copy(*ends, False, self._system.getConf()):
+                raise OSError(f"could not copy {self} to {target}")
+
     def remove(self) -> None:
         """Delete this file or folder. Only for paths that the caller has just made itself."""
         self._system.delete(self._path(), True)

@@ -14,6 +14,7 @@ has one writer at a time, and needs a file system that renames atomically, such
 from __future__ import annotations
 
 import logging
+import math
 import re
 import uuid
 from collections.abc import Collection
@@ -32,11 +33,15 @@ from railgauge.sources.hours import Hours
 
 _log = logging.getLogger(__name__)
 
+FILE_BYTES = 128 << 20
+
 _PERIOD_PREFIX = "period="
+# How the name of a write starts that only merged files.
+_MERGE = "merge-"
 
 # Folders and markers beside the data. Spark does not read names that start with an underscore.
 _STAGED_LOADS = "_staged_loads"
-_FINISHED_LOADS = "_finished_loads"
+FINISHED_LOADS = "_finished_loads"
 _STAGED_REWRITES = "_staged_rewrites"
 _REPLACED_HISTORY = "_replaced_history"
 _SUPERSEDED = "_superseded"
@@ -99,7 +104,7 @@ class Table:
     def read(self, hours: Hours | None = None) -> DataFrame:
         """All rows, or those of the given hours, for which other partitions are not even listed."""
         if hours is None:
-            return self._scan(self.periods(), F.lit(True)).drop("load_id")
+            return self.dump().drop("load_id")
         wanted = hours.contain(self.layout.time)
         return self._scan(self.layout.periods(hours), wanted).drop("load_id")
 
@@ -136,19 +141,22 @@ class Table:
         known = loaded.select(F.col(self.layout.time).alias(time), *further).distinct()
         return rows.join(materialize(known), [time, *further], "left_anti")
 
-    def append(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, load_id: str | None = None, as_dealt: bool = False
+    ) -> DataFrame:
         """Add the rows, and return them as they were stored.
 
         A ``load_id`` is appended only once: repeating it returns the rows of its first time.
+        With ``as_dealt`` the rows are not shuffled, and each task writes its own files.
         """
         load_id = load_id or uuid.uuid4().hex
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", load_id):
             raise ValueError(f"a load id is made of letters, digits and dashes, not {load_id!r}")
         self.recover()
-        receipt = self._folder / _FINISHED_LOADS / load_id
+        receipt = self._folder / FINISHED_LOADS / load_id
         if not receipt.exists():
             stage = self._folder / _STAGED_LOADS / f"{load_id}.{uuid.uuid4().hex}"
-            self._stage(rows.withColumn("load_id", F.lit(load_id)), stage)
+            self._stage(rows.withColumn("load_id", F.lit(load_id)), stage, as_dealt=as_dealt)
             self._publish_load(stage)
         stored = self._files(_periods_in(receipt / _PUBLISHED))
         return stored.where(F.col("load_id") == load_id).drop("load_id")
@@ -187,13 +195,38 @@ class Table:
         self.recover()
         self._replace([], _unlabelled(rows))
 
-    def merge_files(self, before: date) -> None:
-        """Rewrite the partitions that start before a day, and that several writes have added to."""
+    def merge_files(self, target_bytes: int = FILE_BYTES) -> None:
+        """Bring each partition but the latest, which is still open, down to files of about a size.
+
+        Rows keep the id of their load. A partition that was merged and has not grown is left alone.
+        """
         self.recover()
-        closed = [period for period in self.periods() if period < before]
-        scattered = [p for p in closed if len(_partition(self._folder, p).data_names()) > 1]
-        if scattered:
-            self._replace(scattered, self._whole(scattered))
+        n_files = {}
+        for period in self.periods()[:-1]:
+            folder = _partition(self._folder, period)
+            is_merged = all(name.startswith(f"write={_MERGE}") for name in folder.data_names())
+            count, size = (0, 0) if is_merged else folder.usage()
+            if count > (wanted := math.ceil(size / target_bytes)):
+                n_files[period] = wanted
+        if n_files:
+            period = self.layout.period()
+            wanted = F.map_from_arrays(F.lit(list(n_files)), F.lit(list(n_files.values())))[period]
+            file = F.pmod(F.xxhash64(*self._columns), wanted)
+            self._replace(n_files, self._files(n_files).repartition(period, file), is_merge=True)
+
+    def file_counts(self) -> dict[date, int]:
+        """The number of data files in each partition."""
+        return {period: _partition(self._folder, period).usage()[0] for period in self.periods()}
+
+    def dump(self) -> DataFrame:
+        """All rows, each with its ``load_id``."""
+        return self._scan(self.periods(), F.lit(True))
+
+    def restore(self, dumped: DataFrame) -> None:
+        """Fill a new table from a `dump`, which takes the place of the history that it includes."""
+        self._replace([], dumped)
+        for period in self.periods():
+            _partition(self._folder / _REPLACED_HISTORY, period).make_folder()
 
     def update(self, hours: Hours, **values: Column) -> None:
         """Set columns on every row of the given hours, rewriting only their partitions."""
@@ -235,11 +268,14 @@ class Table:
         from_first = F.col(self.layout.time) >= min(periods, default=date.max)
         return self._scan(periods, from_first & self.layout.period().isin(sorted(periods)))
 
-    def _stage(self, rows: DataFrame, stage: StoragePath, periods: Collection[date] = ()) -> None:
+    def _stage(
+        self, rows: DataFrame, stage: StoragePath, periods: Collection[date] = (), *, as_dealt: bool
+    ) -> None:
         """Write the rows aside. ``periods`` get their folder even if no row falls into them."""
         typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self._file_schema])
+        typed = typed.withColumn("period", self.layout.period())
         # Rebalancing splits a busy period over many tasks and keeps a quiet one in a single file.
-        balanced = typed.withColumn("period", self.layout.period()).hint("rebalance", "period")
+        balanced = typed if as_dealt else typed.hint("rebalance", "period")
         ordered = balanced.sortWithinPartitions("period", *self.layout.order)
         ordered.write.partitionBy("period").parquet(str(stage))
         for period in periods:
@@ -252,12 +288,12 @@ class Table:
             _partition(stage / _PUBLISHED, period).touch()
             self._move_in(stage, period)
         load_id, _attempt = stage.name.split(".")
-        stage.move_to(self._folder / _FINISHED_LOADS / load_id)
+        stage.move_to(self._folder / FINISHED_LOADS / load_id)
         _log.info("appended load %s to %s", load_id, self.path)
 
-    def _replace(self, periods: Collection[date], rows: DataFrame) -> None:
-        stage = self._folder / _STAGED_REWRITES / uuid.uuid4().hex
-        self._stage(rows, stage, periods)
+    def _replace(self, periods: Collection[date], rows: DataFrame, is_merge: bool = False) -> None:
+        stage = self._folder / _STAGED_REWRITES / f"{_MERGE if is_merge else ''}{uuid.uuid4().hex}"
+        self._stage(rows, stage, periods, as_dealt=is_merge)
         self._publish_rewrite(stage)
         # The mark goes first, so that a half-removed stage is never taken for a ready one.
         (stage / _READY).remove()
@@ -266,7 +302,7 @@ class Table:
     def _publish_rewrite(self, stage: StoragePath) -> None:
         """Put each staged partition in the place of the stored one."""
         for period in _periods_in(stage):
-            if self._history is not None:
+            if self._history is not None and not stage.name.startswith(_MERGE):
                 _partition(self._folder / _REPLACED_HISTORY, period).make_folder()
             stored = _partition(self._folder, period)
             superseded = _partition(self._folder / _SUPERSEDED / stage.name, period)

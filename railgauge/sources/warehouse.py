@@ -32,7 +32,6 @@ REJECTED_BOARDS = Layout(
     "rejected_boards", schemas.record(schemas.RESPONSES, reason=schemas.STRING), time="poll_ts"
 )
 REJECTED_READINGS = Layout("rejected_readings", schemas.SENSOR_FEED, time="download_ts")
-QUARANTINES = (REJECTED_STATUSES, REJECTED_BOARDS, REJECTED_READINGS)
 
 # The boards with which each poll first came. They tell a rerun from a board that landed too late.
 POLL_BOARDS = Layout(
@@ -41,6 +40,17 @@ POLL_BOARDS = Layout(
     time="poll_ts",
 )
 
+# Everything that the loads write.
+LOADED_TABLES = (
+    OBSERVATIONS,
+    POSTS,
+    READINGS,
+    REJECTED_STATUSES,
+    REJECTED_BOARDS,
+    REJECTED_READINGS,
+    POLL_BOARDS,
+)
+
 
 class Warehouse:
     """Tables and stream checkpoints under one folder.

@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from railgauge.session import cleaning_up
 from railgauge.sources.warehouse import Warehouse
 
+CHECKPOINTS = "_checkpoints"
+
 # Spark sets this on the thread of a stream. The id is kept in the checkpoint, so it survives a
 # restart, while a stream with a new checkpoint, whose batches count from 0 again, gets a new one.
 _STREAM_ID = "sql.streaming.queryId"
@@ -38,7 +40,7 @@ def start_stream(
     return (
         rows.writeStream.foreachBatch(on_batch)
         .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.path(f"_checkpoints/{name}"))
+        .option("checkpointLocation", warehouse.path(f"{CHECKPOINTS}/{name}"))
         .trigger(**trigger)
         .start()
     )

@@ -11,7 +11,7 @@ from railgauge.sources import archive
 from railgauge.sources import warehouse as layouts
 from railgauge.sources.csv_files import read_integrated_csv
 from railgauge.sources.documents import write_posts
-from railgauge.sources.external import DatabaseTable, append_table, read_table
+from railgauge.sources.external import DatabaseTable, append_table
 from railgauge.streaming import alerts, gauges, hourly, service
 from tests.awkward import awkward_tables
 from tests.support import assert_rows, run_sql, sql_rows, write_archive
@@ -37,7 +37,7 @@ def test_a_day_of_loads_corrections_and_a_backup(spark, job, warehouse, awkward_
 
     job("merge-readings")
     job("reflag")
-    job("merge-files", "--before", "2025-01-01")
+    job("merge-files", "all", "--file-mb", "64")
     job("refresh-hourly")
     job("watch", "late-trains")
     job("compact", "--since", "2024-01-01")
@@ -56,7 +56,7 @@ def test_a_day_of_loads_corrections_and_a_backup(spark, job, warehouse, awkward_
         assert_rows(warehouse.table(layout).read(), sql_rows(query, restored))
     report = spark.read.parquet(str(tmp_path / "report"))
     assert_rows(report, sql_rows("daily_punctuality", restored))
-    rejected = spark.read.parquet(f"{restored}/rejected_boards.parquet")
+    rejected = spark.read.parquet(f"{restored}/rejected_boards.parquet").drop("load_id")
     assert_rows(rejected, sql_rows("unusable_boards", awkward_dir))
     assert spark.read.parquet(f"{restored}/train_states.parquet").isEmpty()
 
@@ -68,9 +68,7 @@ def test_a_day_of_loads_corrections_and_a_backup(spark, job, warehouse, awkward_
         ("collect-rain", layouts.READINGS, "load_rain_increment"),
     ],
 )
-def test_input_in_several_files_is_loaded_whole_and_reaches_a_database(
-    spark, tmp_path, warehouse, database_url, command, layout, query
-):
+def test_input_in_several_files_is_loaded_whole(tmp_path, warehouse, command, layout, query):
     for part in range(3):
         parts = {table: rows[part::3] for table, rows in awkward_tables().items()}
         source = write_archive(tmp_path / "split", parts)
@@ -78,10 +76,7 @@ def test_input_in_several_files_is_loaded_whole_and_reaches_a_database(
     with pytest.raises(SystemExit):
         main([command, *folders, "--files-per-batch", "1"])
     main([command, *folders])
-    for days in ("--before", "--since"):
-        main(["export-table", layout.name, *folders, "--url", database_url, days, "2024-04-03"])
-    exported = read_table(spark, DatabaseTable(database_url, layout.name), layout.schema)
-    assert_rows(exported, sql_rows(query, source))
+    assert_rows(warehouse.table(layout).read(), sql_rows(query, source))
 
 
 @pytest.mark.parametrize(

@@ -75,12 +75,13 @@ def test_a_late_reading_opens_only_the_days_of_its_spell(frame, warehouse):
 
 def test_merged_files_are_not_counted_again(frame, warehouse):
     def load(delay):
-        rows = frame(schemas.OBSERVATIONS, [(1, None, delay, at("08 09:00"))])
-        warehouse.table(OBSERVATIONS).append(rows)
+        rows = [(1, None, delay, at(time)) for time in ("08 09:00", "09 09:00")]
+        warehouse.table(OBSERVATIONS).append(frame(schemas.OBSERVATIONS, rows))
 
     load(0)
     monitors.follow_hourly_delay(warehouse).awaitTermination()
     load(12)
-    maintenance.merge_small_files(warehouse, before=on(9))
+    maintenance.merge_small_files(warehouse)
     monitors.follow_hourly_delay(warehouse).awaitTermination()
-    assert_rows(warehouse.table(hourly.LIVE_HOURLY_DELAY).read(), [(at("08 10:00"), 6.0, 6, 1)])
+    expected = [(at(hour), 6.0, 6, 1) for hour in ("08 10:00", "09 10:00")]
+    assert_rows(warehouse.table(hourly.LIVE_HOURLY_DELAY).read(), expected)

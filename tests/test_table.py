@@ -128,15 +128,29 @@ def test_publishing_takes_one_write_and_renames_folders_and_not_files(spark, tab
     assert_rows(table.read(), many + OLD[2:])
 
 
-def test_the_small_files_of_closed_days_are_merged(table, rows):
+def test_the_small_files_of_closed_days_are_merged_once(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path / "notes"), LAYOUT, history=rows(OLD))
     for number in range(3):
         table.append(rows(OLD), f"load{number}")
+    still_open = files(table, on(9))
     with stopped_at(StoragePath, "move_to", 2):
-        table.merge_files(before=on(9))
-    table.merge_files(before=on(9))
-    assert [len(files(table, on(day))) for day in (8, 9)] == [1, 3]
+        table.merge_files()
+    table.recover()
+    merged = files(table, on(8))
+    table.merge_files()
+    assert (len(merged), files(table, on(8)), files(table, on(9))) == (1, merged, still_open)
+    assert_rows(table.not_yet_loaded(rows(OLD), "seen"), [])
     assert_rows(table.append(rows(OLD), "load1"), OLD)
-    assert_rows(table.read(), OLD * 3)
+    assert_rows(table.read(), OLD * 4)
+
+
+def test_a_large_day_is_merged_into_files_of_the_target_size(spark, table, rows):
+    for number in range(6):
+        table.append(rows([(50 * number + n, at("08 10:00"), None) for n in range(50)] + OLD[2:]))
+    size = sum(file.stat().st_size for file in files(table, on(8)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.merge_files(target_bytes=size // 3 + 1)
+    assert table.file_counts() in ({on(8): 2, on(9): 6}, {on(8): 3, on(9): 6})
 
 
 def test_hours_and_whole_partitions_can_be_replaced(table, rows):
