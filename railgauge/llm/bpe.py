@@ -10,7 +10,7 @@ A document's ``ids`` are one binary value of little-endian unsigned 32-bit integ
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -27,8 +27,9 @@ from railgauge.llm.runtime import prepare, store
 from railgauge.llm.vocabulary import Vocabulary, cut_into_words
 
 Batches = Iterator[pa.RecordBatch]
+Step = Callable[[Batches], Batches]
 
-_LONGEST_BROADCAST_WORD = 32
+_BROADCAST_WORDS, _LONGEST_BROADCAST_WORD = 1 << 19, 32
 _TEXT_BYTES, _PACKED_BYTES = 4 << 20, 1 << 19
 
 _RARE_WORDS = "doc_id long, text_hash long, position long, word binary"
@@ -49,7 +50,7 @@ class _Frequent(NamedTuple):
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, broadcast_words: int = 1 << 19
+    documents: DataFrame, vocabulary: Vocabulary, broadcast_words: int = _BROADCAST_WORDS
 ) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, as the tokenizer gives them, for each row.
 
@@ -59,6 +60,34 @@ def encode(
     A null or empty text has no ids. Rows with null or equal ids, and repeated rows, are each
     encoded on their own. Other columns are ignored, and no rows give no rows.
     """
+    joined, assemble = _join_word_table(documents, vocabulary, broadcast_words)
+    return joined.mapInArrow(assemble, "doc_id long, ids binary")
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included, for each row.
+
+    The distinct ids of each partition are joined with the broadcast pieces of the vocabulary, just
+    ahead of the first document that needs them, so nothing is shuffled. Null ``ids`` are empty,
+    unknown ids spell nothing, and bytes that form no character become U+FFFD. Repeated rows and
+    rows without a ``doc_id`` stay. Other columns are ignored.
+    """
+    rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
+    return _join_pieces(rows, _announce_ids, vocabulary)
+
+
+def encode_and_decode(
+    documents: DataFrame, vocabulary: Vocabulary, broadcast_words: int = _BROADCAST_WORDS
+) -> DataFrame:
+    """The same as `decode` after `encode`, with one Python worker less in each task."""
+    joined, assemble = _join_word_table(documents, vocabulary, broadcast_words)
+    return _join_pieces(joined, lambda batches: _announce_ids(assemble(batches)), vocabulary)
+
+
+def _join_word_table(
+    documents: DataFrame, vocabulary: Vocabulary, broadcast_words: int
+) -> tuple[DataFrame, Step]:
+    """Each document's layout with the ids of its rare words, and the step that completes it."""
     context = prepare(documents.sparkSession).sparkContext
     # The hash tells apart the texts that share an id.
     texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
@@ -80,27 +109,15 @@ def encode(
         .agg(by_position.alias("rare_ids"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("rare_id")) & (F.col("text_hash") == F.col("rare_hash"))
-    return (
-        texts.mapInArrow(partial(_layouts, frequent), _LAYOUTS)
-        .join(rare, same, "left")
-        .mapInArrow(partial(_assemble, frequent), "doc_id long, ids binary")
-    )
-
+    layouts = texts.mapInArrow(partial(_layouts, frequent), _LAYOUTS)
+    return layouts.join(rare, same, "left"), partial(_assemble, frequent)
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included, for each row.
 
-    The distinct ids of each partition are joined with the broadcast pieces of the vocabulary, just
-    ahead of the first document that needs them, so nothing is shuffled. Null ``ids`` are empty,
-    unknown ids spell nothing, and bytes that form no character become U+FFFD. Repeated rows and
-    rows without a ``doc_id`` stay. Other columns are ignored.
-    """
-    spark = prepare(encoded.sparkSession)
-    pieces = F.broadcast(store(spark.createDataFrame(vocabulary.pieces())))
+def _join_pieces(rows: DataFrame, announce: Step, vocabulary: Vocabulary) -> DataFrame:
+    pieces = store(prepare(rows.sparkSession).createDataFrame(vocabulary.pieces()))
     return (
-        encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-        .mapInArrow(_announce_ids, "id long, doc_id long, ids binary")
-        .join(pieces, "id", "left")
+        rows.mapInArrow(announce, "id long, doc_id long, ids binary")
+        .join(F.broadcast(pieces), "id", "left")
         .mapInArrow(_concatenate_pieces, "doc_id long, ids binary, text string")
     )
 

@@ -52,8 +52,7 @@ def rotating_weights(sources: Sequence[mixing.Source]) -> list[int]:
 
 def round_trip(documents: DataFrame) -> DataFrame:
     """The ``ids`` of each document, with digests of them and of the text that they decode to."""
-    vocabulary = Vocabulary.load()
-    return bpe.decode(bpe.encode(documents, vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(documents, Vocabulary.load()).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
