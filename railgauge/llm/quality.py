@@ -59,7 +59,7 @@ class QualityModel:
 
     def embed(self, texts: pa.Array) -> np.ndarray:
         """The unit vectors of texts in the latent space; zero for those that share no term."""
-        return _unit(_unit(term_frequencies(texts) * self.idf) @ self.directions)
+        return _latent(term_frequencies(texts), self.idf, self.directions)
 
     def vote(self, vectors: np.ndarray, neighbours: int, sharpness: float) -> np.ndarray:
         """The weighted mean label of each vector's nearest examples, ties included."""
@@ -106,9 +106,13 @@ def fit_quality(
         .sort_by("doc_id")
     )
     idf = _inverse_document_frequencies(texts)
-    terms = _unit(Ragged.from_binary(examples["terms"], "<f2").values.reshape(-1, _N_TERMS) * idf)
-    directions = _leading_directions(terms, min(dimensions, len(terms)))
-    return QualityModel(idf, directions, _unit(terms @ directions), examples["quality"].to_numpy())
+    terms = Ragged.from_binary(examples["terms"], "<f2").values.reshape(-1, _N_TERMS)
+    # Only a part of the examples at a time is held in double precision.
+    parts = np.array_split(terms, len(terms) // 512 + 1)
+    gram = sum(rows.T @ rows for rows in (_unit(part * idf) for part in parts))
+    directions = _leading_directions(gram, min(dimensions, len(terms)))
+    vectors = np.concatenate([_latent(part, idf, directions) for part in parts])
+    return QualityModel(idf, directions, vectors, examples["quality"].to_numpy().copy())
 
 
 def score_quality(
@@ -223,14 +227,18 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     return idf
 
 
-def _leading_directions(terms: np.ndarray, rank: int, steps: int = 8) -> np.ndarray:
-    """A basis for the span of the leading right singular vectors, by subspace iteration."""
-    gram, basis = terms.T @ terms, np.random.default_rng(0).standard_normal((_N_TERMS, rank))
+def _leading_directions(gram: np.ndarray, rank: int, steps: int = 8) -> np.ndarray:
+    """A basis for the span of a Gram matrix's leading eigenvectors, by subspace iteration."""
+    basis = np.random.default_rng(0).standard_normal((_N_TERMS, rank))
     for _ in range(steps):
         basis, _ = np.linalg.qr(gram @ basis)
     return _on_grid(basis)
 
 
+def _latent(terms: np.ndarray, idf: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    return _unit(_unit(terms * idf) @ directions)
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     return _on_grid(rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), _GRID))
 
