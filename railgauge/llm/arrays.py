@@ -134,7 +134,11 @@ def slices(
         parts = max(1, round(before[-1] / size))
         for start, end in pairwise(run_borders(before[:-1] * parts // max(before[-1], 1))):
             yield batch.slice(start, end - start)
-    # Spark keeps idle workers alive, and each would hold on to the buffers of its last task.
+    release_buffers()
+
+
+def release_buffers() -> None:
+    """End a task. Spark keeps idle workers alive, and each would hold on to its last buffers."""
     pa.default_memory_pool().release_unused()
 
 

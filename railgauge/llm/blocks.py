@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from railgauge.llm.arrays import Ragged, run_borders, slices
+from railgauge.llm.arrays import Ragged, release_buffers, run_borders, slices
 from railgauge.llm.hashing import Words
 from railgauge.llm.runtime import prepare, store
 
@@ -102,6 +102,7 @@ def map_blocks(
             stream = pa.ipc.open_stream(row["documents"][0].as_buffer(), options=options)
             replies = {n: Ragged.from_binary(row[_REPLY + n].flatten()).values for n in names}
             yield function(Block(row["block"][0].as_py(), stream.read_next_batch(), replies))
+        release_buffers()
 
     return blocks.mapInArrow(unpack, schema)
 

@@ -34,7 +34,7 @@ _TEXT_BYTES, _PACKED_BYTES = 4 << 20, 1 << 19
 
 _RARE_WORDS = "doc_id long, text_hash long, position long, word binary"
 _LAYOUTS = "doc_id long, text_hash long, n_words long, ranks binary"
-_IDS_AND_DOCUMENTS = pa.schema({"id": pa.int64(), "doc_id": pa.int64(), "ids": pa.binary()})
+_DECODED = "doc_id long, ids binary, text string"
 
 
 class _Frequent(NamedTuple):
@@ -60,34 +60,35 @@ def encode(
     A null or empty text has no ids. Rows with null or equal ids, and repeated rows, are each
     encoded on their own. Other columns are ignored, and no rows give no rows.
     """
-    joined, assemble = _join_word_table(documents, vocabulary, broadcast_words)
+    _, joined, assemble = _join_word_table(documents, vocabulary, broadcast_words)
     return joined.mapInArrow(assemble, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included, for each row.
 
-    The distinct ids of each partition are joined with the broadcast pieces of the vocabulary, just
-    ahead of the first document that needs them, so nothing is shuffled. Null ``ids`` are empty,
-    unknown ids spell nothing, and bytes that form no character become U+FFFD. Repeated rows and
-    rows without a ``doc_id`` stay. Other columns are ignored.
+    A first pass joins the distinct ids with the vocabulary's pieces, and a second puts those in
+    each id's place, so no document is shuffled. Null ``ids`` are empty, unknown ids spell nothing,
+    and bytes that form no character become U+FFFD. Repeated rows and rows without a ``doc_id``
+    stay. Other columns are ignored.
     """
     rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.lit(b"")).alias("ids"))
-    return _join_pieces(rows, _announce_ids, vocabulary)
+    return rows.mapInArrow(partial(_spell, _join_pieces(rows, "<u4", vocabulary)), _DECODED)
 
 
 def encode_and_decode(
     documents: DataFrame, vocabulary: Vocabulary, broadcast_words: int = _BROADCAST_WORDS
 ) -> DataFrame:
-    """The same as `decode` after `encode`, with one Python worker less in each task."""
-    joined, assemble = _join_word_table(documents, vocabulary, broadcast_words)
-    return _join_pieces(joined, lambda batches: _announce_ids(assemble(batches)), vocabulary)
+    """The same as `decode` after `encode`, in one pass: the word table tells which ids occur."""
+    table, joined, assemble = _join_word_table(documents, vocabulary, broadcast_words)
+    pieces = _join_pieces(table, vocabulary.id_type, vocabulary)
+    return joined.mapInArrow(lambda batches: _spell(pieces, assemble(batches)), _DECODED)
 
 
 def _join_word_table(
     documents: DataFrame, vocabulary: Vocabulary, broadcast_words: int
-) -> tuple[DataFrame, Step]:
-    """Each document's layout with the ids of its rare words, and the step that completes it."""
+) -> tuple[DataFrame, DataFrame, Step]:
+    """The word table, the layouts with their rare words' ids, and the step that completes them."""
     context = prepare(documents.sparkSession).sparkContext
     # The hash tells apart the texts that share an id.
     texts = id_and_text(documents).withColumn("text_hash", F.xxhash64("text"))
@@ -110,16 +111,21 @@ def _join_word_table(
     )
     same = F.col("doc_id").eqNullSafe(F.col("rare_id")) & (F.col("text_hash") == F.col("rare_hash"))
     layouts = texts.mapInArrow(partial(_layouts, frequent), _LAYOUTS)
-    return layouts.join(rare, same, "left"), partial(_assemble, frequent)
+    return table, layouts.join(rare, same, "left"), partial(_assemble, frequent)
 
 
-def _join_pieces(rows: DataFrame, announce: Step, vocabulary: Vocabulary) -> DataFrame:
-    pieces = store(prepare(rows.sparkSession).createDataFrame(vocabulary.pieces()))
-    return (
-        rows.mapInArrow(announce, "id long, doc_id long, ids binary")
-        .join(F.broadcast(pieces), "id", "left")
-        .mapInArrow(_concatenate_pieces, "doc_id long, ids binary, text string")
-    )
+def _join_pieces(rows: DataFrame, id_type: str, vocabulary: Vocabulary) -> Broadcast[pa.Table]:
+    """The pieces of the ids that occur in the rows, so at most one per id of the vocabulary."""
+
+    def distinct_ids(batches: Batches) -> Batches:
+        for batch in slices(batches, "ids", _TEXT_BYTES):
+            ids = pc.unique(Ragged.from_binary(batch["ids"], id_type).values)
+            yield pa.record_batch({"id": ids.cast(pa.int64())})
+
+    spark = prepare(rows.sparkSession)
+    used = rows.select("ids").mapInArrow(distinct_ids, "id long").distinct()
+    pieces = used.join(store(spark.createDataFrame(vocabulary.pieces())), "id")
+    return spark.sparkContext.broadcast(pieces.toArrow().combine_chunks())
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -179,27 +185,11 @@ def _assemble(frequent: Broadcast[_Frequent], batches: Batches) -> Batches:
         yield pa.record_batch({"doc_id": batch["doc_id"], "ids": packed})
 
 
-def _announce_ids(batches: Batches) -> Batches:
-    """The documents, and before each batch of them one row for every id that is new in it."""
-    announced = np.empty(0, np.uint32)
-    for batch in batches:
-        new = np.setdiff1d(pc.unique(Ragged.from_binary(batch["ids"], "<u4").values), announced)
-        announced = np.concatenate([announced, new])
-        blank = pa.nulls(len(new))
-        yield pa.record_batch([new, blank, blank], schema=_IDS_AND_DOCUMENTS)
-        yield pa.record_batch([pa.nulls(len(batch)), *batch.columns], schema=_IDS_AND_DOCUMENTS)
-
-
-def _concatenate_pieces(batches: Batches) -> Batches:
-    """A broadcast join keeps the order of the rows, so each piece arrives before it is needed."""
-    pieces: dict[int, bytes] = {}
+def _spell(pieces: Broadcast[pa.Table], batches: Batches) -> Batches:
+    known, spellings = one_chunk(pieces.value["id"]).cast(pa.uint32()), pieces.value["piece"]
     for batch in slices(batches, "ids", _TEXT_BYTES):
-        joined = batch.filter(batch["id"].is_valid())
-        documents = batch.filter(batch["id"].is_null())
-        pieces.update(zip(joined["id"].to_pylist(), joined["piece"].fill_null(b"").to_pylist()))
-        ids = Ragged.from_binary(documents["ids"], "<u4")
-        coded = pa.array(ids.values).dictionary_encode()
-        used = pa.array([pieces[id_] for id_ in coded.dictionary.to_numpy().tolist()], pa.binary())
-        spelled = Ragged.from_binary(used.take(coded.indices)).merged(ids.offsets)
+        ids = Ragged.from_binary(batch["ids"], "<u4")
+        tokens = spellings.take(pc.index_in(ids.values, known)).fill_null(b"")
+        spelled = Ragged.from_binary(tokens).merged(ids.offsets)
         texts = pa.array([text.tobytes().decode(errors="replace") for text in spelled], pa.string())
-        yield documents.select(["doc_id", "ids"]).append_column("text", texts)
+        yield batch.append_column("text", texts)
