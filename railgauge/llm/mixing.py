@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from railgauge.llm.columns import whole_text, words
 from railgauge.llm.runtime import prepare, store
-from railgauge.operators.joins import join_summary
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
@@ -268,5 +267,6 @@ def _mixed(measured: DataFrame, plan: _Plan) -> DataFrame:
     shards = measured.sparkSession.range(plan.n_shards)
     draws = shards.mapInArrow(plan.draws, "number long, block long, repeat long, shard long")
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("lot", "number", "repeat"))
-    drawn = join_summary(_in_blocks(measured, plan.quotas), draws, ["number", "block"])
+    # Spark would take the draws for as small as the list of shards, and broadcast them.
+    drawn = _in_blocks(measured, plan.quotas).join(draws.hint("merge"), ["number", "block"])
     return drawn.withColumn("position", F.row_number().over(shuffled) - 1)
