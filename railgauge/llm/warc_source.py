@@ -2,12 +2,12 @@
 
 Reading plans one partition for each file, or for a run of small files. Predicates on the header
 columns are pushed into the reader, which parses a record's header first and passes over the block
-of an unwanted record without parsing, keeping or converting it.
+of an unwanted record without parsing, keeping or converting it. Where gzip members state their
+length, as those written here do, that block is not inflated either, nor is its checksum tested.
 """
 
 from __future__ import annotations
 
-import gzip
 import io
 import operator
 import uuid
@@ -22,6 +22,7 @@ from pyspark.sql import datasource as api
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from railgauge.llm.gzip_members import open_members, pack_member
 from railgauge.llm.runtime import file_system
 
 # The header fields that have a column of their own. All others are in the map `fields`.
@@ -56,7 +57,8 @@ _COMPARISONS = {
     api.StringEndsWith: str.endswith,
     api.StringContains: operator.contains,
 }
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES, _BUFFER_BYTES = 4 << 20, 1 << 20
+_RECORD_END = b"\r\n\r\n"
 _BLANK_LINES = (b"\r\n", b"\n")
 
 
@@ -129,20 +131,25 @@ class WarcReader(api.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, RECORDS)
 
     def _records(self, path: str) -> Iterator[dict]:
-        with file_system(self.location)[0].open_input_file(path) as file:
-            stream = gzip.open(file) if path.endswith(".gz") else io.BufferedReader(file)
-            while row := _read_header(stream, path):
-                end = stream.tell() + row["content_length"]
-                wanted = all(_holds(condition, row) for condition in self.filters)
-                if wanted:
-                    is_http = (row["content_type"] or "").lower().startswith("application/http")
-                    row["http_head"] = _read_http_head(stream, end) if is_http else None
-                    row["payload"] = stream.read(end - stream.tell()) if self.payloads else None
-                stream.seek(end)
-                if stream.read(4) != b"\r\n\r\n":
-                    raise ValueError(f"{path}: record {row['record_id']} has the wrong length")
-                if wanted:
-                    yield row
+        system, _ = file_system(self.location)
+        with io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES) as file:
+            for stream, length in open_members(file) if path.endswith(".gz") else [(file, None)]:
+                yield from self._records_in(stream, length, path)
+
+    def _records_in(self, stream: BinaryIO, length: int | None, path: str) -> Iterator[dict]:
+        """The wanted records. Given the stream's ``length``, its last block can be left unread."""
+        while row := _read_header(stream, path):
+            end = stream.tell() + row["content_length"]
+            if all(_holds(condition, row) for condition in self.filters):
+                is_http = (row["content_type"] or "").lower().startswith("application/http")
+                row["http_head"] = _read_http_head(stream, end) if is_http else None
+                row["payload"] = stream.read(end - stream.tell()) if self.payloads else None
+                yield row
+            if row.get("payload") is None and end + len(_RECORD_END) == length:
+                return
+            stream.seek(end)
+            if stream.read(len(_RECORD_END)) != _RECORD_END:
+                raise ValueError(f"{path}: record {row['record_id']} has the wrong length")
 
 
 class FilteringWarcReader(WarcReader):
@@ -172,10 +179,10 @@ class WarcWriter(api.DataSourceArrowWriter):
         records, paths = (self._record(row) for b in iterator for row in b.to_pylist()), []
         for first in records:
             paths.append(f"{folder}/{uuid.uuid4().hex}.warc{'.gz' if self.level else ''}")
-            with system.open_output_stream(f"{paths[-1]}.open", buffer_size=1 << 20) as stream:
-                size = stream.write(first)
+            with system.open_output_stream(f"{paths[-1]}.open", buffer_size=_BUFFER_BYTES) as file:
+                size = file.write(first)
                 while size < self.file_bytes and (record := next(records, None)):
-                    size += stream.write(record)
+                    size += file.write(record)
         return _Written(paths)
 
     def commit(self, messages: list[_Written]) -> None:
@@ -192,8 +199,8 @@ class WarcWriter(api.DataSourceArrowWriter):
         lines = [f"{name}: {value}" for name, value in fields if value is not None]
         if any("\r" in line or "\n" in line for line in lines):
             raise ValueError(f"a header of record {row.get('record_id')} holds a line break")
-        record = "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
-        return gzip.compress(record, self.level, mtime=0) if self.level else record
+        record = "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + _RECORD_END
+        return pack_member(record, self.level) if self.level else record
 
 
 def _read_header(stream: BinaryIO, path: str) -> dict | None:

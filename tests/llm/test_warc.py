@@ -8,22 +8,25 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import random
 import re
 from datetime import datetime, timezone
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import datasource as api
 from pyspark.sql import functions as F
 
 from railgauge.llm import queries, warc_source
 from railgauge.llm.warc import page_catalogue, read_warc, write_pages
-from railgauge.llm.warc_source import FilteringWarcReader, WarcReader
+from railgauge.llm.warc_source import FilteringWarcReader, WarcReader, WarcWriter
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, plan_of
 
 PAGES = "page_id long, url string, html string"
 FAKE_RECORD = "é\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n"
+NOISE = random.Random(0).randbytes(1 << 20)
 
 
 def record(kind, block, *headers):
@@ -57,6 +60,15 @@ def foreign(tmp_path):
     return str(tmp_path)
 
 
+@pytest.fixture
+def own(tmp_path):
+    """An archive from the writer: a bulky resource between two notes."""
+    kinds, payloads = ["metadata", "resource", "metadata"], [b"first", NOISE, b"last"]
+    writer = WarcWriter(str(tmp_path), level=2, file_bytes=1 << 30)
+    writer.commit([writer.write([pa.record_batch({"record_type": kinds, "payload": payloads})])])
+    return next(tmp_path.iterdir())
+
+
 def test_odd_pages_are_stored_once_and_revisited(spark, frame, tmp_path):
     cases = [
         ((1, "http://a.example/", "<p>same</p>"), 7),
@@ -136,6 +148,33 @@ def test_the_blocks_of_unwanted_records_are_not_parsed(foreign):
         assert len(read_directly(reader)) == 2
 
 
+def test_unwanted_payloads_are_not_even_inflated(own):
+    # The payload is corrupted on purpose, which only a reader that inflates it can notice.
+    data = bytearray(own.read_bytes())
+    data[len(data) // 2] ^= 0xFF
+    own.write_bytes(data)
+    notes = WarcReader(str(own), True, 1, (api.EqualTo(("record_type",), "metadata"),))
+    assert [row["payload"] for row in read_directly(notes)] == [b"first", b"last"]
+    heads = read_directly(WarcReader(str(own), False, 1))
+    assert [row["content_length"] for row in heads] == [5, len(NOISE), 4]
+    with pytest.raises(gzip.BadGzipFile):
+        read_directly(WarcReader(str(own), True, 1))
+
+
+def test_an_archive_may_be_joined_to_those_of_other_tools(own):
+    data = own.read_bytes()
+    own.write_bytes(data + gzip.compress(b"".join(FOREIGN)) + data)
+    ours, theirs = [b"first", NOISE, b"last"], [b"software: test\r\n", b"", b"\xff\x00"]
+    rows = read_directly(WarcReader(str(own), True, 1))
+    assert [row["payload"] for row in rows] == ours + theirs + ours
+
+
+def test_an_archive_that_ends_within_an_unwanted_payload_is_an_error(own):
+    own.write_bytes(own.read_bytes()[: len(NOISE) // 2])
+    with pytest.raises(EOFError):
+        read_directly(WarcReader(str(own), False, 1))
+
+
 @pytest.mark.parametrize("damaged", [FOREIGN[2][:-9], b"<html>", b"WARC/1.1\r\nX: y\r\n\r\n"])
 def test_a_damaged_archive_is_an_error(tmp_path, damaged):
     (tmp_path / "damaged.warc").write_bytes(FOREIGN[0] + damaged)
