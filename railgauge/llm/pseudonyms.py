@@ -12,7 +12,6 @@ logs as you guard the key.
 from __future__ import annotations
 
 import hashlib
-import string
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -23,9 +22,21 @@ from railgauge.llm.columns import let
 
 _ROUNDS = 10
 
-# The alphabets within which characters are exchanged.
-_DIGITS, _LETTERS, _HEX_LETTERS = string.digits, string.ascii_lowercase, "abcdef"
-_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+# The alphabets within which characters are exchanged. Each is a run of evenly spaced code points,
+# written as its first two characters and its last.
+_DIGITS, _LETTERS, _HEX_LETTERS = "01…9", "ab…z AB…Z", "ab…f AB…F"
+_SCRIPTS = {
+    "Western Latin": "àá…ö ÀÁ…Ö øù…þ ØÙ…Þ ßÿ",
+    "Extended Latin": "āă…ķ ĀĂ…Ķ ĺļ…ň ĹĻ…Ň ŋō…ŷ ŊŌ…Ŷ źżž ŹŻŽ",
+    "Greek": "αβ…ρ ΑΒ…Ρ στ…ω ΣΤ…Ω άέ…ί ϊϋ…ώ",
+    "Cyrillic": "аб…я АБ…Я ѐё…џ ЀЁ…Џ",
+    "Hebrew": "\u05d0\u05d1…\u05ea",
+    "Arabic": "\u0621\u0622…\u063a \u0641\u0642…\u064a",
+    "Kana": "ぁあ…ゖ ァア…ヺ",
+    "Han": "一丁…龥",
+    "Hangul": "가각…힣",
+}
+_SYMBOL = r"[\p{L}\d]"
 
 # Dates from 1900 to 2099 are permuted among each other. Those are 17 x 4297 days.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
@@ -131,28 +142,40 @@ def _refill(text: Column, pattern: str, replacements: Column) -> Column:
 
 
 def _permute_characters(value: Column, secret: Column, *alphabets: str) -> Column:
-    """Permute the characters of the alphabets, each within its own and keeping its case."""
-    pattern = f"[{''.join(alphabets)}{''.join(alphabets).upper()}]"
+    """Permute letters and digits, each within its own alphabet. Those that have none stay."""
+    runs = " ".join(alphabets).split()
+    table = F.lit([[ord(run[0]), ord(run[1]) - ord(run[0]), ord(run[-1])] for run in runs])
+
+    def located(code: Column) -> Column:
+        def has_code(run: Column) -> Column:
+            first, step, last = (run[n] for n in range(3))
+            return code.between(first, last) & ((code - first) % step == 0)
+
+        def within(run: Column) -> Column:
+            first, step, last = (run[n] for n in range(3))
+            digit, radix = (code - first) / step, (last - first) / step + 1
+            facts = {"first": first, "step": step, "digit": digit, "radix": radix}
+            return F.struct(*[fact.cast("int").alias(name) for name, fact in facts.items()])
 
-    def alphabet(symbol: Column) -> Column:
-        return F.coalesce(*[F.when(F.lit(a).contains(F.lower(symbol)), a) for a in alphabets])
+        on_its_own = F.array(code, F.lit(1), code)
+        return let(F.coalesce(F.get(F.filter(table, has_code), 0), on_its_own), within)
 
-    def written(symbol: Column, digit: Column) -> Column:
-        new = alphabet(symbol).substr(digit + 1, F.lit(1))
-        return F.when(symbol == F.lower(symbol), new).otherwise(F.upper(new))
+    def written(place: Column, digit: Column) -> Column:
+        code = place["first"] + digit * place["step"]
+        return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
 
-    def permuted(symbols: Column) -> Column:
-        digits = F.transform(symbols, lambda s: F.position(F.lower(s), alphabet(s)) - 1)
-        radices = F.transform(symbols, lambda s: F.length(alphabet(s)))
-        return F.zip_with(symbols, feistel(digits, radices, secret), written)
+    def permuted(places: Column) -> Column:
+        return F.zip_with(places, feistel(places["digit"], places["radix"], secret), written)
 
-    return _refill(value, pattern, let(_matches(value, pattern), permuted))
+    places = F.transform(_matches(value, _SYMBOL), lambda symbol: let(F.ascii(symbol), located))
+    return _refill(value, _SYMBOL, let(places, permuted))
 
 
 def _email(value: Column, secret: Column) -> Column:
-    """The top-level domain stays."""
+    """The top-level domain stays, and so do letters outside the listed scripts."""
     name, ending = (F.regexp_extract(value, r"^(.*)(\.[^.]+)$", group) for group in (1, 2))
-    return F.concat(_permute_characters(name, secret, _DIGITS, _LETTERS, _ACCENTED), ending)
+    hidden = _permute_characters(name, secret, _DIGITS, _LETTERS, *_SCRIPTS.values())
+    return F.concat(hidden, ending)
 
 
 def _hex_secret(value: Column, secret: Column) -> Column:

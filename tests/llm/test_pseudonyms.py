@@ -9,6 +9,7 @@ import hashlib
 import ipaddress
 import itertools
 import re
+import unicodedata
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -71,6 +72,26 @@ def new(replace):
     return {value: row.text for value, row in replace(VALUES).items()}
 
 
+def test_names_in_other_scripts_are_hidden_within_their_script(replace):
+    def scripts(name):
+        return [(unicodedata.name(letter).split()[0], letter.isupper()) for letter in name]
+
+    # A permutation leaves single letters in place by chance, so the names are made long.
+    names = [name * 8 for name in "Иванов Παπάς Żółć ÿßœ محمود שלום 王小明 김민수 たなかタロウ".split()]
+    found = replace([f"{name}@example.com" for name in names])
+    for name, row in zip(names, found.values(), strict=True):
+        hidden = row.text.partition("@")[0]
+        assert scripts(hidden) == scripts(name)
+        assert sum(map(str.__eq__, hidden, name)) < 0.6 * len(name), hidden
+
+
+def test_no_two_letters_get_the_same_pseudonym(replace):
+    letters = filter(str.isalpha, map(chr, [*range(0x700), *range(0x4E00, 0x4E80)]))
+    found = replace([f"{letter}@a.example" for letter in letters])
+    assert len({row.text for row in found.values()}) == len(found)
+    assert all(len(row.text) == len(old) and row.text[0].isalpha() for old, row in found.items())
+
+
 def test_the_network_is_a_permutation_that_the_key_undoes(frame):
     radices, secret = [3, 10, 7], "secret"
     inputs = [list(values) for values in itertools.product(*map(range, radices))]
