@@ -7,7 +7,8 @@ give no rows, and no stage cuts a long text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from railgauge.llm.near_duplicates import drop_near_duplicates
 from railgauge.llm.pseudonyms import pseudonymize
 from railgauge.llm.quality import keep_quality
 from railgauge.llm.runtime import store_result
+from railgauge.session import build_session, cleaning_up
+from railgauge.sources.files import StoragePath
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -74,3 +77,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return store_result(lambda: last(spark, result_of(earlier), sf_dir))
 
     return result_of(STAGES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline as a job. Unlike `run`, it never falls back on the public trial key."""
+    parser = argparse.ArgumentParser(description="Clean, mix and tokenize a corpus.")
+    parser.add_argument("--source", required=True, help="the folder with documents and labels")
+    parser.add_argument("--output", required=True, help="a new folder for the ids, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    if not spark.conf.get(queries.KEY_SETTING, None):
+        parser.error(f"set {queries.KEY_SETTING} to the key for the pseudonyms")
+    if StoragePath.of(spark, options.output).exists():
+        parser.error(f"{options.output} exists already")
+    with cleaning_up():
+        run(spark, options.source).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

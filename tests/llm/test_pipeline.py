@@ -54,6 +54,19 @@ def test_the_sample_is_cleaned_mixed_and_tokenized(spark, sample_dir, sample_tex
     assert len(set(scratch.names()) - before) == 1, "only the result may be left behind"
 
 
+def test_the_command_needs_a_key_and_a_new_folder(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:3])
+    command, output = ["--source", sample_dir, "--output"], str(tmp_path / "tokens")
+    corpus_pipeline.main([*command, output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([*command, output])
+    with settings(spark, {queries.KEY_SETTING: ""}), pytest.raises(SystemExit):
+        corpus_pipeline.main([*command, str(tmp_path / "unprotected")])
+    assert [path.name for path in tmp_path.iterdir()] == ["tokens"]
+    assert spark.read.parquet(output).count() == queries.read(spark, sample_dir).count()
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_no_rows(spark, sample_dir, odd, corpus, name, stage):
     result, nothing = (materialize(stage(spark, docs, sample_dir)) for docs in (odd, corpus([])))
