@@ -6,7 +6,7 @@ the same poll, and the boards may disagree about it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,16 +30,18 @@ from railgauge.schemas import INT, LONG, OBSERVATIONS, STRING, record
 # The code under which the service lists the tracked train operator.
 OPERATOR_CODE = 63
 
-# The fields of a board entry, as the service names them.
-_ENTRY = record(
-    categoria=STRING,
-    numeroTreno=LONG,
-    codOrigine=STRING,
-    origine=STRING,
-    destinazione=STRING,
-    ritardo=INT,
-    codiceCliente=INT,
-)
+# The facts in a board entry: their column, their field in the payload and their type.
+_ENTRY_FIELDS = {
+    "categoria": ("categoria", STRING),
+    "numero": ("numeroTreno", LONG),
+    "id_origine": ("codOrigine", STRING),
+    "origine": ("origine", STRING),
+    "destinazione": ("destinazione", STRING),
+    "ritardo": ("ritardo", INT),
+    "codice_cliente": ("codiceCliente", INT),
+}
+# Those that `observations_of` needs.
+OBSERVED_FACTS = ("numero", "id_origine", "ritardo", "codice_cliente")
 
 # Where on which board a sighting stands, as opposed to what it says.
 _POSITION = ("endpoint", "response_id", "entry_no")
@@ -57,14 +59,15 @@ def station_boards(stations: DataFrame, responses: DataFrame) -> DataFrame:
     return join_summary(boards, stations.select("id"), is_listed, "left_semi")
 
 
-def parse_boards(boards: DataFrame) -> DataFrame:
-    """Add each call's entries as ``board``, or else the ``reason`` why it gave none.
+def parse_boards(boards: DataFrame, facts: Iterable[str] = _ENTRY_FIELDS) -> DataFrame:
+    """Add the ``facts`` of each call's entries as ``board``, or else the ``reason`` it gave none.
 
-    The reason is the call's outcome, or ``unreadable``. Only such a call keeps its body.
+    The reason is the call's outcome, or ``unreadable``. Only such a call keeps its body. Calls that
+    were answered with an empty board are left out.
     """
     body = answered_body()
-    parsed = with_json(boards, "board", F.nullif(body, F.lit(EMPTY_BOARD)), ArrayType(_ENTRY))
-    is_unusable = F.col("board").isNull() & ~body.eqNullSafe(EMPTY_BOARD)
+    parsed = _with_board(boards.where(~body.eqNullSafe(EMPTY_BOARD)), body, facts)
+    is_unusable = F.col("board").isNull()
     reason = F.when(is_answered(), "unreadable").otherwise(call_outcome())
     return parsed.withColumns(
         {"reason": F.when(is_unusable, reason), "body": F.when(is_unusable, F.col("body"))}
@@ -86,7 +89,7 @@ def board_sightings(responses: DataFrame, endpoints: Sequence[str] = BOARDS) ->
     boards = responses.where(
         F.col("endpoint").isin(*endpoints) & is_answered() & (F.col("body") != EMPTY_BOARD)
     )
-    return sightings_on(with_json(boards, "board", "body", ArrayType(_ENTRY)))
+    return sightings_on(_with_board(boards, F.col("body"), _ENTRY_FIELDS))
 
 
 def sightings_on(parsed: DataFrame) -> DataFrame:
@@ -104,13 +107,7 @@ def sightings_on(parsed: DataFrame) -> DataFrame:
         "poll_ts",
         "endpoint",
         F.col("station_id").alias("stazione_rilevamento"),
-        "entry.categoria",
-        F.col("entry.numeroTreno").alias("numero"),
-        F.col("entry.codOrigine").alias("id_origine"),
-        "entry.origine",
-        "entry.destinazione",
-        "entry.ritardo",
-        F.col("entry.codiceCliente").alias("codice_cliente"),
+        "entry.*",
     )
 
 
@@ -195,6 +192,13 @@ def observations_of(sightings: DataFrame, code: int = OPERATOR_CODE) -> DataFram
     return stamp_poll_time(prune_board_columns(merged.where("is_own")))
 
 
+def _with_board(calls: DataFrame, body: Column, facts: Iterable[str]) -> DataFrame:
+    fields = {fact: _ENTRY_FIELDS[fact] for fact in facts}
+    parsed = with_json(calls, "board", body, ArrayType(record(**dict(fields.values()))))
+    renamed = record(**{fact: data_type for fact, (_, data_type) in fields.items()})
+    return parsed.withColumn("board", F.col("board").cast(ArrayType(renamed)))
+
+
 def _is_own(code: int) -> Column:
     return F.col("codice_cliente").eqNullSafe(code)
 
