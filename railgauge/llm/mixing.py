@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from railgauge.llm.columns import whole_text, words
 from railgauge.llm.runtime import prepare, store
+from railgauge.operators.joins import join_summary
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
@@ -32,6 +33,8 @@ _BLOCKS_PER_SHARD = 4096
 _MAX_BLOCKS = 1 << 28
 # Blocks are summed in bands, and only the band in which a target falls is looked at closely.
 _BAND = 256
+# The copies of a repeated row are numbered in runs of at most 2^14 rows.
+_RUN_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -77,11 +80,12 @@ def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     A null source is a source of its own, and more than `MAX_SOURCES` are an error. Null and empty
     texts have no words but are drawn like any other; long ones are never cut. Ids may be null or
-    shared, and rows with the same id and text are drawn together. No rows give no rows.
+    shared. Rows with the same id, text and source are drawn one by one, and count as
+    interchangeable. No rows give no rows.
     """
     measured = _measured(documents, recipe.seed, F.struct("*").alias("document"))
-    plan = _plan(store(measured.drop("document")), recipe)
-    return _mixed(measured, plan).select("shard", "position", "document")
+    sizes, measured = _told_apart(store(measured.drop("document")), measured)
+    return _mixed(measured, _plan(sizes, recipe)).select("shard", "position", "document")
 
 
 def mix_ledger(documents: DataFrame, recipe: Recipe) -> DataFrame:
@@ -91,7 +95,7 @@ def mix_ledger(documents: DataFrame, recipe: Recipe) -> DataFrame:
     the words ``taken`` with repeats, and the ``places`` of its copies as shard and position.
     """
     measured = _measured(documents, recipe.seed, F.col("doc_id"))
-    measured = store(measured.withColumn("row", F.monotonically_increasing_id()))
+    [measured] = _told_apart(store(measured.withColumn("row", F.monotonically_increasing_id())))
     plan = _plan(measured, recipe)
     places = F.sort_array(F.collect_list(F.struct("shard", "position"))).alias("places")
     taken = _mixed(measured, plan).groupBy("row").agg(F.sum("size").alias("taken"), places)
@@ -199,6 +203,33 @@ def _measured(documents: DataFrame, seed: int, payload: Column) -> DataFrame:
     )
 
 
+def _told_apart(*tables: DataFrame) -> Sequence[DataFrame]:
+    """Tables of the same rows, with a lot of its own for each copy of a repeated row.
+
+    All copies would otherwise share a block, which could outweigh a shard or a source's target.
+    """
+    counts = tables[0].groupBy(_original()).count()
+    repeated = store(counts.where(F.col("count") > 1).select("original"))
+    return tables if repeated.isEmpty() else [_with_new_lots(rows, repeated) for rows in tables]
+
+
+def _original() -> Column:
+    return F.xxhash64("lot", "source").alias("original")
+
+
+def _with_new_lots(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Hash each copy's number into its lot. No task has to see all the copies of a row."""
+    run = F.shiftright(F.monotonically_increasing_id(), _RUN_BITS)
+    keyed, own_run = rows.select("*", _original()), ["original", "run"]
+    copies = store(keyed.withColumn("run", run).join(repeated, "original", "left_semi"))
+    up_to = F.sum("count").over(Window.partitionBy("original").orderBy("run"))
+    runs = copies.groupBy(own_run).count().withColumn("up_to", up_to)
+    number = F.col("up_to") - F.row_number().over(Window.partitionBy(own_run).orderBy("lot"))
+    copies = join_summary(copies, runs, own_run).withColumn("lot", F.xxhash64("lot", number))
+    singles = keyed.join(repeated, "original", "left_anti")
+    return singles.select(rows.columns).union(copies.select(rows.columns))
+
+
 def _plan(measured: DataFrame, recipe: Recipe) -> _Plan:
     totals = measured.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
     if len(totals) > MAX_SOURCES:

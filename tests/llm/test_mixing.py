@@ -63,6 +63,20 @@ def test_targets_are_met_by_even_repeats_in_well_mixed_shards(corpus):
         assert {row.document.source for row in rows[:40]} == set(SOURCES)
 
 
+def test_a_row_repeated_for_a_third_of_the_corpus_is_spread_over_all_shards(corpus):
+    rows = ROWS + [document(None, "w " * 20, "hot")] * 1500
+    mixed = mix_sources(corpus(rows), RECIPE).collect()
+    ledger = mix_ledger(corpus(rows[::-1]).repartition(5), RECIPE).collect()
+    places = [(*place, row.doc_id) for row in ledger for place in row.places]
+    assert_rows([(row.shard, row.position, row.document.doc_id) for row in mixed], places)
+    assert len(ledger) == len(rows)
+
+    own = [row for row in ledger if row.doc_id is None or ROWS[row.doc_id][3] == "hot"]
+    assert sum(row.taken for row in own) == pytest.approx(own[0].target, abs=5)
+    with_copies = {row.shard for row in mixed if row.document.doc_id is None}
+    assert with_copies == {row.shard for row in mixed}
+
+
 def test_the_draws_grow_with_the_corpus_and_so_are_not_broadcast(corpus):
     plan = plan_of(mix_sources(corpus(ROWS), RECIPE), "simple")
     assert re.search(r"SortMergeJoin \[number.*block", plan)
