@@ -118,7 +118,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time, and return their results in order."""
+
+    def in_session(action: Callable[[], Any]) -> Any:
+        # Without an active session a thread sees default settings, and so misses cached plans.
+        spark._jvm.org.apache.spark.sql.classic.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     in_this_job = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(copy_context().run, in_this_job(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, in_this_job(in_session), action) for action in actions
+        ]
         return [action.result() for action in running]

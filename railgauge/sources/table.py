@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railgauge import schemas
+from railgauge.partitioning import tasks_for
 from railgauge.session import cached, materialize
 from railgauge.sources.files import StoragePath, file_stream
 from railgauge.sources.hours import Hours
@@ -156,7 +157,7 @@ class Table:
         receipt = self._folder / FINISHED_LOADS / load_id
         if not receipt.exists():
             stage = self._folder / _STAGED_LOADS / f"{load_id}.{uuid.uuid4().hex}"
-            self._stage(rows.withColumn("load_id", F.lit(load_id)), stage, as_dealt=as_dealt)
+            self._stage(rows, stage, as_dealt=as_dealt, load_id=load_id)
             self._publish_load(stage)
         stored = self._files(_periods_in(receipt / _PUBLISHED))
         return stored.where(F.col("load_id") == load_id).drop("load_id")
@@ -269,19 +270,44 @@ class Table:
         return self._scan(periods, from_first & self.layout.period().isin(sorted(periods)))
 
     def _stage(
-        self, rows: DataFrame, stage: StoragePath, periods: Collection[date] = (), *, as_dealt: bool
+        self,
+        rows: DataFrame,
+        stage: StoragePath,
+        periods: Collection[date] = (),
+        *,
+        as_dealt: bool,
+        load_id: str | None = None,
     ) -> None:
-        """Write the rows aside. ``periods`` get their folder even if no row falls into them."""
-        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in self._file_schema])
-        typed = typed.withColumn("period", self.layout.period())
-        # Rebalancing splits a busy period over many tasks and keeps a quiet one in a single file.
-        balanced = typed if as_dealt else typed.hint("rebalance", "period")
-        ordered = balanced.sortWithinPartitions("period", *self.layout.order)
-        ordered.write.partitionBy("period").parquet(str(stage))
+        """Write the rows aside, under ``load_id`` or else under the one that each of them has.
+
+        ``periods`` get their folder even if no row falls into them.
+        """
+        fields = self.layout.schema if load_id else self._file_schema
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
+        if as_dealt:
+            self._write(typed, stage, load_id)
+        else:
+            with cached(typed):
+                self._write(self._dealt(typed), stage, load_id)
         for period in periods:
             _partition(stage, period).make_folder()
         (stage / _READY).touch()
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Cut the rows into consecutive ranges that a task can sort, however busy a period is."""
+        layout, tasks = self.layout, tasks_for(rows)
+        if tasks == 1:
+            return rows.repartition(layout.period())
+        ties = layout.time, F.xxhash64(*self._columns)
+        return rows.repartitionByRange(tasks, layout.period(), *layout.order, *ties)
+
+    def _write(self, rows: DataFrame, folder: StoragePath, load_id: str | None = None) -> None:
+        dated = rows.withColumn("period", self.layout.period())
+        ordered = dated.sortWithinPartitions("period", *self.layout.order)
+        # The id comes after the sort, where it would take as much memory as a narrow row itself.
+        labelled = ordered.withColumn("load_id", F.lit(load_id)) if load_id else ordered
+        labelled.write.partitionBy("period").parquet(str(folder))
+
     def _publish_load(self, stage: StoragePath) -> None:
         """Move the staged partitions in. What is left of the stage is the receipt of the load."""
         for period in _periods_in(stage):
