@@ -17,6 +17,7 @@ from railgauge.operators.boards import parse_boards
 from railgauge.session import cached, side_by_side
 from railgauge.sources import archive
 from railgauge.sources.warehouse import OBSERVATIONS, POLL_BOARDS
+from railgauge.streaming.loads import collect_trains
 from tests.support import assert_rows, at, mm, plan_of, sql_rows, write_archive
 
 ROWS = 3000
@@ -86,3 +87,10 @@ def test_boards_that_are_cached_beside_another_action_are_parsed_once(spark, bus
             return plan_of(parsed.select("board"))
 
     assert "InMemoryTableScan" in side_by_side(spark, plan)[0]
+
+
+def test_a_busy_batch_of_polls_is_loaded_by_many_tasks(busy, warehouse, sorts):
+    collect_trains(busy.stream(archive.RESPONSES), busy.stations, warehouse).awaitTermination()
+    assert max(sorts) <= MOST_PER_TASK
+    loaded = warehouse.table(OBSERVATIONS).read()
+    assert_rows(loaded, sql_rows("stream_train_snapshots", busy.folder))
