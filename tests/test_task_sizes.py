@@ -12,11 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from railgauge import partitioning
-from railgauge.jobs import loads
+from railgauge.jobs import full_run, loads
 from railgauge.operators.boards import parse_boards
 from railgauge.session import cached, side_by_side
 from railgauge.sources import archive
-from railgauge.sources.warehouse import OBSERVATIONS, POLL_BOARDS
+from railgauge.sources.warehouse import OBSERVATIONS, POLL_BOARDS, Warehouse
 from railgauge.streaming.loads import collect_trains
 from tests.support import assert_rows, at, mm, plan_of, sql_rows, write_archive
 
@@ -94,3 +94,10 @@ def test_a_busy_batch_of_polls_is_loaded_by_many_tasks(busy, warehouse, sorts):
     assert max(sorts) <= MOST_PER_TASK
     loaded = warehouse.table(OBSERVATIONS).read()
     assert_rows(loaded, sql_rows("stream_train_snapshots", busy.folder))
+
+
+def test_the_full_run_sorts_no_busy_day_in_one_task(spark, busy, sorts):
+    warehouse = Warehouse.scratch(spark, busy)
+    exported = full_run.load_all_and_export(busy, warehouse, warehouse.path("export"))
+    assert max(sorts) <= MOST_PER_TASK
+    assert_rows(exported, sql_rows("load_all_and_export", busy.folder))
