@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from railgauge.functions.clock import hour_bucket
 from railgauge.functions.rounding import round_half_away, rounded_mean
 from railgauge.operators.joins import join_summary
+from railgauge.partitioning import spread_groups
 from railgauge.session import materialize
 
 RainGrain = Literal["hour", "reading"]
@@ -31,12 +32,14 @@ def sensor_rainfall(
     """The exact sum of each gauge's stored values per hour, or per reading time within the hour."""
     if grain not in ("hour", "reading"):
         raise ValueError(f"grain must be 'hour' or 'reading', not {grain!r}")
-    period = hour_bucket("data_ora") if grain == "hour" else F.col("data_ora")
-    sums = readings.groupBy("id_sensore", period.alias("period")).agg(
-        F.sum("valore").alias("mm_pioggia")
-    )
+    key = ["id_sensore", "hour"]
+    timed = readings.select("id_sensore", "data_ora", "valore")
+    timed = timed.withColumn("hour", hour_bucket("data_ora"))
+    if grain == "reading":
+        timed, key = spread_groups(timed, *key), [*key, "data_ora"]
+    sums = timed.groupBy(key).agg(F.sum("valore").alias("mm_pioggia"))
     return readings_with_province(sums, sensors).select(
-        hour_bucket("period").alias("data_ora"), "id_sensore", "provincia", "mm_pioggia"
+        F.col("hour").alias("data_ora"), "id_sensore", "provincia", "mm_pioggia"
     )
 
 
@@ -47,14 +50,15 @@ def hourly_rainfall(per_sensor: DataFrame) -> DataFrame:
 
 def hourly_rain(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """`hourly_rainfall` at both grains side by side, and the number of gauges with a value."""
-    reporting = F.count_distinct(F.when(F.col("mm_pioggia").isNotNull(), F.col("id_sensore")))
     return (
         sensor_rainfall(readings, sensors, "reading")
+        .groupBy("data_ora", "id_sensore")
+        .agg(F.sum("mm_pioggia").alias("total"), F.count("mm_pioggia").alias("times"))
         .groupBy("data_ora")
         .agg(
-            round_half_away(F.sum("mm_pioggia"), reporting, 1).alias("mm_pioggia"),
-            rounded_mean("mm_pioggia", 1).alias("mm_per_reading"),
-            reporting.alias("num_sensors"),
+            rounded_mean("total", 1).alias("mm_pioggia"),
+            round_half_away(F.sum("total"), F.sum("times"), 1).alias("mm_per_reading"),
+            F.count("total").alias("num_sensors"),
         )
     )
 

@@ -25,6 +25,20 @@ def tasks_for(rows: DataFrame) -> int:
     return math.ceil(size / TASK_BYTES) if size else 1
 
 
+def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows for a grouping by at least ``keys`` that leaves nearly a group for each row.
+
+    Merging such rows before the shuffle saves nothing and keeps a whole file split in memory.
+    Here they are shuffled first, to tasks whose number follows their size. Few rows stay put.
+    """
+    tasks = tasks_for(rows)
+    if tasks == 1:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # A task holds its groups twice: as partial and as final results.
+    return rows.repartition(max(2 * tasks, cores), *keys)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     lengths = [
         F.zeroifnull(F.octet_length(rows[name].cast("binary" if kind == "binary" else "string")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from railgauge import partitioning
 from railgauge.jobs import full_run, loads
 from railgauge.operators.boards import parse_boards
+from railgauge.operators.rain import hourly_rain, sensor_rainfall
 from railgauge.session import cached, side_by_side
 from railgauge.sources import archive
 from railgauge.sources.warehouse import OBSERVATIONS, POLL_BOARDS, Warehouse
@@ -101,3 +103,11 @@ def test_the_full_run_sorts_no_busy_day_in_one_task(spark, busy, sorts):
     exported = full_run.load_all_and_export(busy, warehouse, warehouse.path("export"))
     assert max(sorts) <= MOST_PER_TASK
     assert_rows(exported, sql_rows("load_all_and_export", busy.folder))
+
+
+def test_single_readings_are_added_up_by_many_tasks_and_shuffled_once(busy):
+    assert largest_task(sensor_rainfall(busy.readings, busy.sensors, "reading")) <= MOST_PER_TASK
+    result = hourly_rain(busy.readings, busy.sensors)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan_of(result, "simple"))
+    assert ["id_sensore" in keys for keys in shuffles] == [False, True]
+    assert_rows(result, sql_rows("hourly_rain", busy.folder))
