@@ -17,6 +17,7 @@ from railgauge.operators.integration import join_hours
 from railgauge.operators.posts import hourly_complaints, hourly_complaints_of_totals
 from railgauge.operators.rain import hourly_rainfall, sensor_rainfall
 from railgauge.operators.statuses import TRACKED_TERMS, parse_statuses, tracked_posts
+from railgauge.partitioning import tasks_for
 from railgauge.schemas import LONG, MILLIMETRE_SUM, STRING, TIMESTAMP, record
 from railgauge.sources.hours import Hours
 from railgauge.sources.table import Layout
@@ -90,7 +91,7 @@ def track_integrated_hourly(
     totals, target = warehouse.table(_SOURCE_TOTALS), warehouse.table(LIVE_HOURLY)
 
     def refresh(batch: DataFrame, load_id: str) -> None:
-        added = totals.append(_source_totals(batch), load_id)
+        added = totals.append(_source_totals(batch), load_id, as_dealt=True)
         target.upsert(_integrated(totals.read(Hours.of(added, "data_ora")), sensors))
 
     observed_at = shift_hours("data_rilevazione")
@@ -126,8 +127,11 @@ def follow_loads(
 
 
 def _source_totals(merged: DataFrame) -> DataFrame:
-    hour = hour_bucket("at").alias("data_ora")
-    return merged.groupBy("source", hour, "numero", "id_sensore").agg(
+    """Totals in consecutive ranges of hours, each small enough for one task to add up and store."""
+    key = ["data_ora", "source", "numero", "id_sensore"]
+    timed = merged.withColumn("data_ora", hour_bucket("at")).drop("at")
+    dealt = timed.repartitionByRange(tasks_for(timed), *key)
+    return dealt.groupBy(key).agg(
         F.sum("ritardo").alias("delay_sum"),
         F.count("ritardo").alias("delay_count"),
         F.sum("disagio").alias("somma_disagio"),

@@ -19,6 +19,7 @@ from railgauge.operators.rain import hourly_rain, sensor_rainfall
 from railgauge.session import cached, side_by_side
 from railgauge.sources import archive
 from railgauge.sources.warehouse import OBSERVATIONS, POLL_BOARDS, Warehouse
+from railgauge.streaming.hourly import LIVE_HOURLY, track_integrated_hourly
 from railgauge.streaming.loads import collect_trains
 from tests.support import assert_rows, at, mm, plan_of, sql_rows, write_archive
 
@@ -111,3 +112,12 @@ def test_single_readings_are_added_up_by_many_tasks_and_shuffled_once(busy):
     shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan_of(result, "simple"))
     assert ["id_sensore" in keys for keys in shuffles] == [False, True]
     assert_rows(result, sql_rows("hourly_rain", busy.folder))
+
+
+def test_the_totals_of_a_busy_batch_are_made_and_stored_by_many_tasks(busy, warehouse, sorts):
+    streams = map(busy.stream, archive.HISTORIES)
+    track_integrated_hourly(*streams, busy.sensors, warehouse).awaitTermination()
+    # The batch has about 1,000 totals, of six rows each.
+    assert 6 * max(sorts) <= MOST_PER_TASK
+    hourly = warehouse.table(LIVE_HOURLY).read()
+    assert_rows(hourly, sql_rows("stream_integrated_hourly", busy.folder))
