@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railgauge.functions.clock import epoch_micros
 from railgauge.functions.payloads import with_json
 from railgauge.operators.boards import arrival_rows, board_sightings, departure_rows
 from railgauge.operators.joins import join_summary
@@ -86,17 +87,17 @@ def board_detail_mismatch(responses: DataFrame) -> DataFrame:
 
 def train_states(observations: DataFrame) -> DataFrame:
     """The last stored delay of each train and origin, not yet refreshed."""
-    last = F.max(F.struct("data_rilevazione", "ritardo")).alias("last")
+    last = F.max_by("ritardo", _by_time_and_delay()).alias("ritardo")
     return (
         observations.where(F.col("id_origine").isNotNull())
         .groupBy("numero", "id_origine")
-        .agg(last)
+        .agg(F.max("data_rilevazione").alias("stored_at"), last)
         .select(
             "numero",
             "id_origine",
-            F.col("last.data_rilevazione").alias("stored_at"),
-            F.col("last.ritardo").alias("old_ritardo"),
-            "last.ritardo",
+            "stored_at",
+            F.col("ritardo").alias("old_ritardo"),
+            "ritardo",
             F.lit(None).cast("timestamp").alias("refreshed_at"),
             F.lit(None).cast("bigint").alias("response_id"),
         )
@@ -141,6 +142,16 @@ def refresh_delays(states: DataFrame, responses: DataFrame) -> DataFrame:
     return states.join(newest, ["numero", "id_origine"], "left").withColumns(refreshed).drop("news")
 
 
+def _by_time_and_delay() -> Column:
+    """A number that orders observations by time and then by delay, nulls first.
+
+    Spark finds each group's greatest number in passing; for a struct it first sorts all the rows.
+    """
+    time = F.coalesce(epoch_micros("data_rilevazione"), F.lit(-(2**63)))
+    delay = F.coalesce("ritardo", F.lit(-(2**32)))
+    return time.cast("decimal(19,0)") * 2**33 + delay
+
+
 def _enrich(sightings: DataFrame, responses: DataFrame) -> DataFrame:
     questions = sightings.select(
         "response_id", "entry_no", F.col("stazione_rilevamento").alias("station_id"), *_DETAIL_CALL

@@ -12,16 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from railgauge import partitioning
-from railgauge.jobs import full_run, loads
+from railgauge import partitioning, schemas
+from railgauge.jobs import full_run, loads, recovery
 from railgauge.operators.boards import parse_boards
+from railgauge.operators.lookups import train_states
 from railgauge.operators.rain import hourly_rain, sensor_rainfall
 from railgauge.session import cached, side_by_side
 from railgauge.sources import archive
 from railgauge.sources.warehouse import OBSERVATIONS, POLL_BOARDS, Warehouse
 from railgauge.streaming.hourly import LIVE_HOURLY, track_integrated_hourly
 from railgauge.streaming.loads import collect_trains
-from tests.support import assert_rows, at, mm, plan_of, sql_rows, write_archive
+from tests.support import assert_rows, at, mm, plan_of, settings, sql_rows, write_archive
 
 ROWS = 3000
 MOST_PER_TASK = 600
@@ -121,3 +122,37 @@ def test_the_totals_of_a_busy_batch_are_made_and_stored_by_many_tasks(busy, ware
     assert 6 * max(sorts) <= MOST_PER_TASK
     hourly = warehouse.table(LIVE_HOURLY).read()
     assert_rows(hourly, sql_rows("stream_integrated_hourly", busy.folder))
+
+
+def test_a_busy_day_is_restored_by_many_tasks(spark, busy, tmp_path, sorts):
+    saved = recovery.back_up_store(busy, Warehouse.scratch(spark, busy), str(tmp_path / "backups"))
+    _, restored = recovery.restore_store(spark, saved, str(tmp_path / "restored"))
+    assert max(sorts) <= MOST_PER_TASK
+    assert_rows(restored.table(OBSERVATIONS).read(), busy.observations)
+
+
+def test_late_boards_are_found_without_shuffling_any_body(spark, busy, warehouse):
+    loads._split_off_late(busy.responses.where("response_id != 7"), warehouse)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        on_time, late = loads._split_off_late(busy.responses, warehouse)
+        assert "hashpartitioning" not in plan_of(on_time) + plan_of(late)
+        assert on_time.count() == ROWS - 1
+        assert_rows(late.select("response_id"), [(7,)])
+
+
+def test_the_last_delay_of_a_train_is_found_without_sorting(frame):
+    early, late = at("08 10:00"), at("08 10:00:00.000001")
+    least, most = -(2**31), 2**31 - 1
+    seen = {
+        1: [(most, early), (None, late)],
+        2: [(None, late), (least, late), (most, early)],
+        3: [(4, late), (5, late), (9, None)],
+        4: [(1, None), (2, None)],
+    }
+    rows = [(numero, "S1", *row) for numero, own in seen.items() for row in own]
+    states = train_states(frame(schemas.OBSERVATIONS, rows))
+    assert "Sort" not in plan_of(states)
+    assert_rows(
+        states.select("numero", "stored_at", "old_ritardo", "ritardo"),
+        [(1, late, None, None), (2, late, least, least), (3, late, 5, 5), (4, None, 2, 2)],
+    )
