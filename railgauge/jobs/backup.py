@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railgauge.partitioning import spread_groups
 from railgauge.session import side_by_side
 from railgauge.sources.files import StoragePath
 
@@ -84,7 +85,8 @@ def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _describe(name: str, rows: DataFrame) -> DataFrame:
     times = [F.col(column) for column, kind in rows.dtypes if kind.startswith("timestamp")]
     time = (times[0] if times else F.lit(None)).cast("timestamp")
-    different = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies = spread_groups(rows, *rows.columns).groupBy(*rows.columns)
+    different = copies.agg(F.count("*").alias("_copies"))
     return different.agg(
         F.lit(name).alias("table_name"),
         F.coalesce(F.sum("_copies"), F.lit(0)).alias("num_rows"),

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railgauge import partitioning, schemas
-from railgauge.jobs import full_run, loads, recovery
+from railgauge.jobs import backup, full_run, loads, recovery
 from railgauge.operators.boards import parse_boards
 from railgauge.operators.lookups import train_states
 from railgauge.operators.rain import hourly_rain, sensor_rainfall
@@ -75,6 +75,12 @@ def largest_task(rows):
     return max((count for _, count in tasks.collect()), default=0)
 
 
+def grouping_tasks(result):
+    """The number of tasks to which rows are dealt before they are grouped."""
+    (tasks,) = re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan_of(result, "simple"))
+    return int(tasks)
+
+
 def test_a_busy_day_of_polls_is_loaded_by_many_tasks(busy, warehouse, sorts):
     loaded = loads.load_trains(busy.responses, busy.stations, warehouse)
     assert max(sorts) <= MOST_PER_TASK
@@ -156,3 +162,9 @@ def test_the_last_delay_of_a_train_is_found_without_sorting(frame):
         states.select("numero", "stored_at", "old_ritardo", "ritardo"),
         [(1, late, None, None), (2, late, least, least), (3, late, 5, 5), (4, None, 2, 2)],
     )
+
+
+def test_the_different_rows_of_a_copy_are_counted_by_many_tasks(busy):
+    described = backup.describe_tables({"seen": busy.observations})
+    assert grouping_tasks(described) >= ROWS / MOST_PER_TASK
+    assert_rows(described, [("seen", ROWS + 2, ROWS + 1, at("08 10:00"), at("09 10:00"))])
