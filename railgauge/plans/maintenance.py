@@ -13,6 +13,7 @@ from railgauge.jobs.hourly import Facts, rebuild_hourly, refresh_hourly
 from railgauge.operators.boards import regional_stations, station_boards, train_snapshots
 from railgauge.operators.rain_feed import rain_increment
 from railgauge.operators.statuses import parse_statuses, tracked_posts
+from railgauge.partitioning import spread_groups, tasks_for
 from railgauge.session import materialize, scratch_folder, side_by_side
 from railgauge.sources.archive import HISTORIES, REGISTRIES, Archive
 from railgauge.sources.external import read_table
@@ -60,11 +61,12 @@ def compact_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's rows and files, once observations that were stored hour by hour are merged."""
     table, time = Warehouse.scratch(spark).table(OBSERVATIONS), F.col("data_rilevazione")
+    observations, columns = Archive(spark, data_dir).observations, OBSERVATIONS.schema.fieldNames()
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_for(observations))
     # No task gets two hours of the same day, so no file does.
-    lanes = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / 24)
+    lanes = math.ceil(tasks / 24)
     task = 24 * F.pmod(F.unix_date(F.to_date(time)), F.lit(lanes)) + F.hour(time)
-    by_hour = Archive(spark, data_dir).observations.repartitionById(24 * lanes, task)
-    table.append(by_hour, as_dealt=True)
+    table.append(observations.repartitionById(24 * lanes, task), as_dealt=True)
 
     before = table.file_counts()
     table.merge_files()
@@ -72,7 +74,7 @@ def merge_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
         [(day, day < max(before), before[day], n) for day, n in table.file_counts().items()],
         "data date, is_closed boolean, files_before bigint, files_after bigint",
     )
-    different = table.read().groupBy(OBSERVATIONS.schema.fieldNames()).count()
+    different = spread_groups(table.read(), *columns).groupBy(columns).count()
     days = different.groupBy(F.to_date(time).alias("data")).agg(
         F.sum("count").alias("num_rows"),
         F.count("*").alias("distinct_rows"),

@@ -17,9 +17,11 @@ import logging
 import math
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial, reduce
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from railgauge import schemas
 from railgauge.partitioning import tasks_for
-from railgauge.session import cached, materialize
+from railgauge.session import cached, materialize, side_by_side
 from railgauge.sources.files import StoragePath, file_stream
 from railgauge.sources.hours import Hours
 
@@ -46,6 +48,7 @@ FINISHED_LOADS = "_finished_loads"
 _STAGED_REWRITES = "_staged_rewrites"
 _REPLACED_HISTORY = "_replaced_history"
 _SUPERSEDED = "_superseded"
+_PIECES = "_pieces"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -210,10 +213,9 @@ class Table:
             if count > (wanted := math.ceil(size / target_bytes)):
                 n_files[period] = wanted
         if n_files:
-            period = self.layout.period()
-            wanted = F.map_from_arrays(F.lit(list(n_files)), F.lit(list(n_files.values())))[period]
-            file = F.pmod(F.xxhash64(*self._columns), wanted)
-            self._replace(n_files, self._files(n_files).repartition(period, file), is_merge=True)
+            stage = self._folder / _STAGED_REWRITES / f"{_MERGE}{uuid.uuid4().hex}"
+            self._stage_merged(n_files, stage)
+            self._finish_rewrite(stage)
 
     def file_counts(self) -> dict[date, int]:
         """The number of data files in each partition."""
@@ -294,9 +296,44 @@ class Table:
             _partition(stage, period).make_folder()
         (stage / _READY).touch()
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
+    def _stage_merged(self, n_files: Mapping[date, int], stage: StoragePath) -> None:
+        """Write each of these partitions aside, in order and in at most so many files.
+
+        The rows of a full file take gigabytes to sort. So they are sorted in consecutive pieces,
+        and the task that writes the file only strings its pieces together.
+        """
+        at_least = sum(count for count in n_files.values() if count > 1)
+        self._write(self._dealt(self._files(n_files), at_least), stage / _PIECES)
+        writes = []
+        for period, count in n_files.items():
+            folder, merged = _partition(stage / _PIECES, period), _partition(stage, period)
+            merged.make_folder()
+            # Spark names a file after the number of its task, as in part-00012-ID.
+            names = sorted(folder.data_names(), key=lambda name: int(name.split("-")[1]))
+            cuts = sorted({len(names) * number // count for number in range(count + 1)})
+            for start, end in pairwise(cuts):
+                pieces = [folder / name for name in names[start:end]]
+                writes.append(partial(self._string_together, pieces, stage, merged))
+        at_once = self.spark.sparkContext.defaultParallelism
+        for start in range(0, len(writes), at_once):
+            side_by_side(self.spark, *writes[start : start + at_once])
+        (stage / _READY).touch()
+
+    def _string_together(
+        self, pieces: Sequence[StoragePath], stage: StoragePath, target: StoragePath
+    ) -> None:
+        """Give the folder ``target`` one file with the rows of a stage's pieces, in their order."""
+        file = pieces[0]
+        if len(pieces) > 1:
+            reader, folder = self.spark.read.schema(self._file_schema), stage / uuid.uuid4().hex
+            rows = reduce(DataFrame.union, [reader.parquet(str(piece)) for piece in pieces])
+            rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(str(folder))
+            (file,) = (folder / name for name in folder.data_names())
+        file.move_to(target / file.name)
+
+    def _dealt(self, rows: DataFrame, at_least: int = 1) -> DataFrame:
         """Cut the rows into consecutive ranges that a task can sort, however busy a period is."""
-        layout, tasks = self.layout, tasks_for(rows)
+        layout, tasks = self.layout, max(tasks_for(rows), at_least)
         if tasks == 1:
             return rows.repartition(layout.period())
         ties = layout.time, F.xxhash64(*self._columns)
@@ -318,15 +355,13 @@ class Table:
         stage.move_to(self._folder / FINISHED_LOADS / load_id)
         _log.info("appended load %s to %s", load_id, self.path)
 
-    def _replace(
-        self,
-        periods: Collection[date],
-        rows: DataFrame,
-        is_merge: bool = False,
-        as_dealt: bool = False,
-    ) -> None:
-        stage = self._folder / _STAGED_REWRITES / f"{_MERGE if is_merge else ''}{uuid.uuid4().hex}"
-        self._stage(rows, stage, periods, as_dealt=as_dealt or is_merge)
+    def _replace(self, periods: Collection[date], rows: DataFrame, as_dealt: bool = False) -> None:
+        stage = self._folder / _STAGED_REWRITES / uuid.uuid4().hex
+        self._stage(rows, stage, periods, as_dealt=as_dealt)
+        self._finish_rewrite(stage)
+
+    def _finish_rewrite(self, stage: StoragePath) -> None:
+        """Publish a stage that this run has just written, and remove what is left of it."""
         self._publish_rewrite(stage)
         # The mark goes first, so that a half-removed stage is never taken for a ready one.
         (stage / _READY).remove()

@@ -17,12 +17,13 @@ from railgauge.jobs import backup, full_run, loads, recovery
 from railgauge.operators.boards import parse_boards
 from railgauge.operators.lookups import train_states
 from railgauge.operators.rain import hourly_rain, sensor_rainfall
+from railgauge.plans.maintenance import merge_small_files
 from railgauge.session import cached, side_by_side
 from railgauge.sources import archive
 from railgauge.sources.warehouse import OBSERVATIONS, POLL_BOARDS, Warehouse
 from railgauge.streaming.hourly import LIVE_HOURLY, track_integrated_hourly
 from railgauge.streaming.loads import collect_trains
-from tests.support import assert_rows, at, mm, plan_of, settings, sql_rows, write_archive
+from tests.support import assert_rows, at, mm, on, plan_of, settings, sql_rows, write_archive
 
 ROWS = 3000
 MOST_PER_TASK = 600
@@ -168,3 +169,21 @@ def test_the_different_rows_of_a_copy_are_counted_by_many_tasks(busy):
     described = backup.describe_tables({"seen": busy.observations})
     assert grouping_tasks(described) >= ROWS / MOST_PER_TASK
     assert_rows(described, [("seen", ROWS + 2, ROWS + 1, at("08 10:00"), at("09 10:00"))])
+
+
+def test_a_busy_day_is_sorted_in_pieces_and_merged_into_one_ordered_file(busy, warehouse, sorts):
+    table = warehouse.table(OBSERVATIONS)
+    table.append(busy.observations.repartition(10), "first", as_dealt=True)
+    table.merge_files()
+    assert max(sorts) <= MOST_PER_TASK
+    (file,) = Path(table.path, "period=2024-01-08").rglob("*.parquet")
+    rows = pq.ParquetFile(file).read()
+    assert rows == rows.sort_by([(name, "ascending") for name in OBSERVATIONS.order])
+    assert_rows(table.dump(), busy.observations.withColumn("load_id", F.lit("first")))
+
+
+def test_the_merged_days_are_counted_by_many_tasks(spark, busy):
+    days = merge_small_files(spark, busy.folder)
+    assert grouping_tasks(days) >= ROWS / MOST_PER_TASK
+    delays = sum(n % 7 for n in range(ROWS))
+    assert_rows(days, [(on(8), True, ROWS, ROWS, delays, 5, 1), (on(9), False, 2, 1, None, 1, 1)])
