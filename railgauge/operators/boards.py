@@ -25,6 +25,7 @@ from railgauge.operators.responses import (
     is_answered,
     is_board,
 )
+from railgauge.partitioning import spread_groups
 from railgauge.schemas import INT, LONG, OBSERVATIONS, STRING, record
 
 # The code under which the service lists the tracked train operator.
@@ -154,16 +155,15 @@ def merge_sightings(sightings: DataFrame, *further: Column) -> DataFrame:
     """One row per poll and train, with its first known origin and its first known delay.
 
     The two are chosen independently. ``further`` are more aggregates over the same sightings.
+    Choosing takes a sort, so the sightings are read once beforehand to size the tasks for it.
     """
 
     def first_known(name: str) -> Column:
         return F.min_by(name, F.when(F.col(name).isNotNull(), _sighting_order())).alias(name)
 
-    return (
-        sightings.where(F.col("numero").isNotNull())
-        .groupBy("poll_ts", "numero")
-        .agg(first_known("id_origine"), first_known("ritardo"), *further)
-    )
+    key = ["poll_ts", "numero"]
+    numbered = spread_groups(sightings.where(F.col("numero").isNotNull()), *key)
+    return numbered.groupBy(key).agg(first_known("id_origine"), first_known("ritardo"), *further)
 
 
 def stamp_poll_time(trains: DataFrame, poll_time: Column | datetime | None = None) -> DataFrame:

@@ -71,6 +71,21 @@ def sorts(spark):
         yield sizes
 
 
+@pytest.fixture
+def groupings(spark):
+    """For each grouping of single delays or readings by a key, the rows of its largest task."""
+    frame_class, sizes = type(spark.range(0)), []
+    group = frame_class.groupBy
+
+    def measured(rows, *columns):
+        if columns and {"ritardo", "valore"} & set(rows.columns):
+            sizes.append(largest_task(rows))
+        return group(rows, *columns)
+
+    with mock.patch.object(frame_class, "groupBy", measured):
+        yield sizes
+
+
 def largest_task(rows):
     tasks = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     return max((count for _, count in tasks.collect()), default=0)
@@ -107,6 +122,13 @@ def test_a_busy_batch_of_polls_is_loaded_by_many_tasks(busy, warehouse, sorts):
     assert_rows(loaded, sql_rows("stream_train_snapshots", busy.folder))
 
 
+def test_the_sightings_of_a_busy_batch_are_merged_by_many_tasks(busy, warehouse, groupings):
+    collect_trains(busy.stream(archive.RESPONSES), busy.stations, warehouse).awaitTermination()
+    assert max(groupings) <= MOST_PER_TASK
+    loaded = warehouse.table(OBSERVATIONS).read()
+    assert_rows(loaded, sql_rows("stream_train_snapshots", busy.folder))
+
+
 def test_the_full_run_sorts_no_busy_day_in_one_task(spark, busy, sorts):
     warehouse = Warehouse.scratch(spark, busy)
     exported = full_run.load_all_and_export(busy, warehouse, warehouse.path("export"))
