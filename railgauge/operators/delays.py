@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from railgauge.functions.clock import TRAIN_CLOCK_LAG, hour_bucket, shift_hours, weekday_name
 from railgauge.functions.rounding import round_half_away, rounded_mean
+from railgauge.partitioning import spread_groups
 
 
 def train_hour_totals(observations: DataFrame, shift: int = 0) -> DataFrame:
     """Sum and count the delays per train and hour. Totals of different rows can be added up."""
     hour = shift_hours(hour_bucket("data_rilevazione"), shift).alias("data_ora")
-    return observations.groupBy(hour, "numero").agg(
+    key = ["data_ora", "numero"]
+    timed = spread_groups(observations.select(hour, "numero", "ritardo"), *key)
+    return timed.groupBy(key).agg(
         F.count("*").alias("observations"),
         F.sum("ritardo").alias("delay_sum"),
         F.count("ritardo").alias("delay_count"),

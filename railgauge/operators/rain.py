@@ -34,9 +34,9 @@ def sensor_rainfall(
         raise ValueError(f"grain must be 'hour' or 'reading', not {grain!r}")
     key = ["id_sensore", "hour"]
     timed = readings.select("id_sensore", "data_ora", "valore")
-    timed = timed.withColumn("hour", hour_bucket("data_ora"))
+    timed = spread_groups(timed.withColumn("hour", hour_bucket("data_ora")), *key)
     if grain == "reading":
-        timed, key = spread_groups(timed, *key), [*key, "data_ora"]
+        key = [*key, "data_ora"]
     sums = timed.groupBy(key).agg(F.sum("valore").alias("mm_pioggia"))
     return readings_with_province(sums, sensors).select(
         F.col("hour").alias("data_ora"), "id_sensore", "provincia", "mm_pioggia"

@@ -136,6 +136,13 @@ def test_the_full_run_sorts_no_busy_day_in_one_task(spark, busy, sorts):
     assert_rows(exported, sql_rows("load_all_and_export", busy.folder))
 
 
+def test_the_full_run_adds_up_train_hours_and_gauge_hours_in_many_tasks(spark, busy, groupings):
+    warehouse = Warehouse.scratch(spark, busy)
+    exported = full_run.load_all_and_export(busy, warehouse, warehouse.path("export"))
+    assert max(groupings) <= MOST_PER_TASK
+    assert_rows(exported, sql_rows("load_all_and_export", busy.folder))
+
+
 def test_single_readings_are_added_up_by_many_tasks_and_shuffled_once(busy):
     assert largest_task(sensor_rainfall(busy.readings, busy.sensors, "reading")) <= MOST_PER_TASK
     result = hourly_rain(busy.readings, busy.sensors)
