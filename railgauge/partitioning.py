@@ -18,6 +18,9 @@ _ROW_BYTES = 32
 _FIELD_BYTES = 8
 _OF_ANY_LENGTH = ("string", "binary", "array", "map", "struct")
 
+# How many times its usual size a grouping task may get if that spares the shuffle a sort.
+_STRETCH = 8
+
 
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks hold the rows at about `TASK_BYTES` each. This reads the rows once."""
@@ -34,9 +37,14 @@ def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
     tasks = tasks_for(rows)
     if tasks == 1:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    context = rows.sparkSession.sparkContext
     # A task holds its groups twice: as partial and as final results.
-    return rows.repartition(max(2 * tasks, cores), *keys)
+    tasks *= 2
+    # A shuffle to more tasks than this sorts each whole file split in memory.
+    unsorted = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if tasks <= _STRETCH * unsorted:
+        tasks = min(tasks, unsorted)
+    return rows.repartition(max(tasks, context.defaultParallelism), *keys)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

@@ -143,6 +143,12 @@ def test_the_full_run_adds_up_train_hours_and_gauge_hours_in_many_tasks(spark, b
     assert_rows(exported, sql_rows("load_all_and_export", busy.folder))
 
 
+@pytest.mark.parametrize("needed, dealt", [(90, 180), (111, 200), (800, 200), (801, 1602)])
+def test_a_shuffle_sorts_file_splits_only_if_tasks_would_get_too_large(busy, needed, dealt):
+    with mock.patch.object(partitioning, "tasks_for", return_value=needed):
+        assert grouping_tasks(partitioning.spread_groups(busy.observations, "numero")) == dealt
+
+
 def test_single_readings_are_added_up_by_many_tasks_and_shuffled_once(busy):
     assert largest_task(sensor_rainfall(busy.readings, busy.sensors, "reading")) <= MOST_PER_TASK
     result = hourly_rain(busy.readings, busy.sensors)
