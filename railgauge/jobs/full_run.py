Stop recover_store from rereading rows it has already seen

Symptom: recover_store read 143.5 million rows to recover a store of about 16 million, at ten times sf0.1.
Evidence: The restore read each large table three times (size, range bounds, write), the catch-up scanned the responses four times for their keys alone, and the second cycle grouped the whole history again for the train states.
Fix: Reuse what the first pass found: sizes per ten minutes also place the restored rows, board keys are read once and no empty list of late boards is joined, and stored train states take only the new observations.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2223 -> 1767 s, shuffle 3.40 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 10.24 -> 9.07 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 8670 -> 6278 s, shuffle 22.21 -> 20.81 GB, spill 7.89 -> 8.03 GB, read 65.01 -> 56.37 GB, longest task 40 -> 60 s, peak JVM execution memory of a task 1812 -> 1477 MB; with hot keys, at 1 GB of input CPU 2035 -> 1705 s, shuffle 3.70 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 10.65 -> 9.62 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -19,12 +19,16 @@ def load_all(
     responses: DataFrame,
     feed: DataFrame,
     warehouse: Warehouse,
-) -> None:
-    """Drain a stream of status lines, then load the polls and the downloads that are new."""
+) -> DataFrame:
+    """Drain a stream of status lines, then load the polls and the downloads that are new.
+
+    Returns the observations that were appended.
+    """
     stations = regional_stations(registries.stations, registries.polling_list)
     collect_posts(lines, warehouse).awaitTermination()
-    load_trains(responses, stations, warehouse)
+    observations = load_trains(responses, stations, warehouse)
     load_rain(feed, registries.sensors, warehouse)
+    return observations
 
 
 def load_all_and_export(source: Archive, warehouse: Warehouse, export_folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ memory, so a task of an ordinary size can need gigabytes to sort or to group the
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +23,19 @@ _OF_ANY_LENGTH = ("string", "binary", "array", "map", "struct")
 # How many times its usual size a grouping task may get if that spares the shuffle a sort.
 _STRETCH = 8
 
+# A slot is ten minutes, the time from one poll or reading to the next.
+_SLOT_SECONDS = 600
+_SLOTS_A_DAY = 144
+
 
 def tasks_for(rows: DataFrame) -> int:
     """How many tasks hold the rows at about `TASK_BYTES` each. This reads the rows once."""
     (size,) = rows.agg(F.sum(_row_bytes(rows))).first()
+    return tasks_for_bytes(size)
+
+
+def tasks_for_bytes(size: int | None) -> int:
+    """How many tasks hold rows that take so many bytes in memory."""
     return math.ceil(size / TASK_BYTES) if size else 1
 
 
@@ -47,6 +58,49 @@ def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, context.defaultParallelism), *keys)
 
 
+def slot_bytes(rows: DataFrame, time: str) -> dict[int, int]:
+    """What the rows of each slot of ``time`` take in memory. This reads the rows once.
+
+    The result grows with the calendar and not with the data.
+    """
+    return dict(rows.groupBy(_slot(time)).agg(F.sum(_row_bytes(rows))).collect())
+
+
+def spread_slots(rows: DataFrame, time: str, sizes: Mapping[int, int], limit: float) -> DataFrame:
+    """Deal out rows in time order, at most ``limit`` bytes to a task, given their `slot_bytes`.
+
+    Unlike a partitioning by range this does not read the rows to find its bounds. A day or a slot
+    that fits in a task stays whole. A larger slot is shared by several tasks, in no order.
+    """
+    places = _place_slots(sizes, limit)
+    lookup = rows.sparkSession.createDataFrame(places, "_slot bigint, _first int, _tasks int")
+    placed = rows.withColumn("_slot", _slot(time)).join(F.broadcast(lookup), "_slot")
+    task = F.col("_first") + F.pmod(F.hash(*rows.columns), "_tasks")
+    tasks = max(first + count for _, first, count in places)
+    numbered = placed.select(*rows.columns, task.alias("_task"))
+    return numbered.repartitionById(tasks, "_task").drop("_task")
+
+
+def _place_slots(sizes: Mapping[int, int], limit: float) -> list[tuple[int, int, int]]:
+    """Each slot with its first task and its number of tasks."""
+    places, task, held = [], 0, 0
+    for _, of_day in groupby(sorted(sizes), lambda slot: slot // _SLOTS_A_DAY):
+        slots = list(of_day)
+        if held and held + sum(sizes[slot] for slot in slots) > limit:
+            task, held = task + 1, 0
+        for slot in slots:
+            if held and held + sizes[slot] > limit:
+                task, held = task + 1, 0
+            count = math.ceil(sizes[slot] / limit)
+            places.append((slot, task, count))
+            task, held = task + count - 1, held + sizes[slot]
+    return places
+
+
+def _slot(time: str) -> Column:
+    return F.zeroifnull(F.floor(F.unix_seconds(F.col(time).cast("timestamp")) / _SLOT_SECONDS))
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     lengths = [
         F.zeroifnull(F.octet_length(rows[name].cast("binary" if kind == "binary" else "string")))

@@ -22,8 +22,11 @@ def recover_store(spark: SparkSession, data_dir: str, at: datetime = _DRILL_TIME
     landing = Archive(spark, f"{folder}/landing")
 
     def cycle(registries: Archive, store: Warehouse, responses: DataFrame, feed: DataFrame) -> None:
-        full_run.load_all(registries, landing.stream(STATUS_LINES), responses, feed, store)
-        maintenance.refresh_train_states(store.table(OBSERVATIONS).read(), responses, store)
+        new = full_run.load_all(registries, landing.stream(STATUS_LINES), responses, feed, store)
+        # Stored states already stand for all observations up to the cycle before.
+        has_states = bool(store.table(maintenance.TRAIN_STATES).periods())
+        observations = new if has_states else store.table(OBSERVATIONS).read()
+        maintenance.refresh_train_states(observations, responses, store)
 
     def land(lines: DataFrame) -> None:
         lines.write.mode("append").parquet(landing.path(STATUS_LINES))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railgauge import schemas
-from railgauge.partitioning import tasks_for
+from railgauge.partitioning import slot_bytes, spread_slots, tasks_for, tasks_for_bytes
 from railgauge.session import cached, materialize, side_by_side
 from railgauge.sources.files import StoragePath, file_stream
 from railgauge.sources.hours import Hours
@@ -228,7 +228,7 @@ class Table:
     def restore(self, dumped: DataFrame) -> None:
         """Fill a new table from a `dump`, which takes the place of the history that it includes."""
         # A stored dump is cheaper to read again than to cache.
-        self._replace([], self._dealt(dumped), as_dealt=True)
+        self._replace([], self._dealt_by_time(dumped), as_dealt=True)
         for period in self.periods():
             _partition(self._folder / _REPLACED_HISTORY, period).make_folder()
 
@@ -339,6 +339,15 @@ class Table:
         ties = layout.time, F.xxhash64(*self._columns)
         return rows.repartitionByRange(tasks, layout.period(), *layout.order, *ties)
 
+    def _dealt_by_time(self, rows: DataFrame) -> DataFrame:
+        """Cut stored rows into stretches of time that a task can sort, measuring them only once."""
+        sizes = slot_bytes(rows, self.layout.time)
+        total = sum(sizes.values())
+        tasks = tasks_for_bytes(total)
+        if tasks == 1:
+            return rows.repartition(self.layout.period())
+        return spread_slots(rows, self.layout.time, sizes, total / tasks)
+
     def _write(self, rows: DataFrame, folder: StoragePath, load_id: str | None = None) -> None:
         dated = rows.withColumn("period", self.layout.period())
         ordered = dated.sortWithinPartitions("period", *self.layout.order)
