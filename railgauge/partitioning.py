@@ -39,13 +39,14 @@ def tasks_for_bytes(size: int | None) -> int:
     return math.ceil(size / TASK_BYTES) if size else 1
 
 
-def spread_groups(rows: DataFrame, *keys: str) -> DataFrame:
+def spread_groups(rows: DataFrame, *keys: str, tasks: int | None = None) -> DataFrame:
     """Deal out rows for a grouping by at least ``keys`` that leaves nearly a group for each row.
 
     Merging such rows before the shuffle saves nothing and keeps a whole file split in memory.
     Here they are shuffled first, to tasks whose number follows their size. Few rows stay put.
+    The rows are read once to measure them, unless it is known that so many ``tasks`` hold them.
     """
-    tasks = tasks_for(rows)
+    tasks = tasks or tasks_for(rows)
     if tasks == 1:
         return rows
     context = rows.sparkSession.sparkContext

@@ -74,7 +74,8 @@ def merge_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
         [(day, day < max(before), before[day], n) for day, n in table.file_counts().items()],
         "data date, is_closed boolean, files_before bigint, files_after bigint",
     )
-    different = spread_groups(table.read(), *columns).groupBy(columns).count()
+    # The merge changes no row, so the rows need not be measured again.
+    different = spread_groups(table.read(), *columns, tasks=tasks).groupBy(columns).count()
     days = different.groupBy(F.to_date(time).alias("data")).agg(
         F.sum("count").alias("num_rows"),
         F.count("*").alias("distinct_rows"),

@@ -303,7 +303,8 @@ class Table:
         and the task that writes the file only strings its pieces together.
         """
         at_least = sum(count for count in n_files.values() if count > 1)
-        self._write(self._dealt(self._files(n_files), at_least), stage / _PIECES)
+        rows = self._dealt_by_time(self._files(n_files), at_least, in_order=True)
+        self._write(rows, stage / _PIECES)
         writes = []
         for period, count in n_files.items():
             folder, merged = _partition(stage / _PIECES, period), _partition(stage, period)
@@ -331,22 +332,32 @@ class Table:
             (file,) = (folder / name for name in folder.data_names())
         file.move_to(target / file.name)
 
-    def _dealt(self, rows: DataFrame, at_least: int = 1) -> DataFrame:
+    def _dealt(self, rows: DataFrame, tasks: int | None = None) -> DataFrame:
         """Cut the rows into consecutive ranges that a task can sort, however busy a period is."""
-        layout, tasks = self.layout, max(tasks_for(rows), at_least)
+        layout, tasks = self.layout, tasks or tasks_for(rows)
         if tasks == 1:
             return rows.repartition(layout.period())
         ties = layout.time, F.xxhash64(*self._columns)
         return rows.repartitionByRange(tasks, layout.period(), *layout.order, *ties)
 
-    def _dealt_by_time(self, rows: DataFrame) -> DataFrame:
-        """Cut stored rows into stretches of time that a task can sort, measuring them only once."""
-        sizes = slot_bytes(rows, self.layout.time)
+    def _dealt_by_time(
+        self, rows: DataFrame, at_least: int = 1, in_order: bool = False
+    ) -> DataFrame:
+        """Cut stored rows into stretches of time that a task can sort, measuring them only once.
+
+        With ``in_order`` the tasks have to follow each other in the order of the layout. Where
+        time alone cannot ensure that, the rows are cut into ranges instead.
+        """
+        time, order = self.layout.time, self.layout.order
+        sizes = slot_bytes(rows, time)
         total = sum(sizes.values())
-        tasks = tasks_for_bytes(total)
-        if tasks == 1:
+        tasks = max(tasks_for_bytes(total), at_least)
+        if tasks == 1 or not sizes:
             return rows.repartition(self.layout.period())
-        return spread_slots(rows, self.layout.time, sizes, total / tasks)
+        limit = total / tasks
+        if in_order and order and (order[0] != time or max(sizes.values()) > limit):
+            return self._dealt(rows, tasks)
+        return spread_slots(rows, time, sizes, limit)
 
     def _write(self, rows: DataFrame, folder: StoragePath, load_id: str | None = None) -> None:
         dated = rows.withColumn("period", self.layout.period())

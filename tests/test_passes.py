@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 from railgauge import partitioning, schemas
 from railgauge.jobs import loads, maintenance
+from railgauge.plans.maintenance import merge_small_files
 from railgauge.plans.recovery import recover_store
 from railgauge.sources import archive
+from railgauge.sources.table import Table
 from railgauge.sources.warehouse import OBSERVATIONS
-from tests.support import assert_rows, at, write_archive
+from tests.support import assert_rows, at, on, write_archive
 
 MOST_PER_TASK = 300
 
@@ -115,3 +118,35 @@ def test_catching_up_folds_only_new_observations_into_the_train_states(spark, tm
     refresh(history, early, warehouse)
     refresh(restored.table(OBSERVATIONS).read(), landed, warehouse)
     assert_rows(*[store.table(maintenance.TRAIN_STATES).read() for store in (restored, warehouse)])
+
+
+@pytest.mark.parametrize(
+    "rows, order, passes",
+    [
+        (BUSY_DAY, OBSERVATIONS.order, 2),
+        (BUSY_POLL, OBSERVATIONS.order, 3),
+        (BUSY_DAY, ("numero",), 3),
+    ],
+)
+def test_a_merge_looks_for_range_bounds_only_if_time_cannot_keep_the_order(
+    frame, warehouse, counted, reads, rows, order, passes
+):
+    table, files = warehouse.table(replace(OBSERVATIONS, order=order)), Table._files
+    table.append(frame(schemas.OBSERVATIONS, rows).repartition(4), as_dealt=True)
+    with mock.patch.object(Table, "_files", lambda *args: counted(files(*args)).coalesce(1)):
+        table.merge_files()
+    assert reads.value <= passes * len(rows)
+    assert [table.file_counts()[on(day)] for day in (7, 8, 9)] == [1, 1, 1]
+    assert sum(ordered_files(table)) == len(rows)
+    assert_rows(table.read(), rows)
+
+
+@pytest.mark.parametrize(
+    "rows, days",
+    [(ODD, [(on(7), True, 2, 1, None, 1, 1), (on(8), False, 2, 1, 6, 1, 1)]), ([], [])],
+)
+def test_the_report_of_a_merge_reads_the_table_once(spark, tmp_path, counted, reads, rows, days):
+    source, read = write_archive(tmp_path, {archive.OBSERVATIONS: rows}), Table.read
+    with mock.patch.object(Table, "read", lambda table: counted(read(table))):
+        assert_rows(merge_small_files(spark, source), days)
+    assert reads.value == len(rows)
