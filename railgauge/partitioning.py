Write compact_observations without caching and rescanning its rows

Symptom: compact_observations took 8 stages, 5 of them scans, to group one table, write it and read it back.
Evidence: The input was read once, but the grouped rows were cached and gone over three times: to size the tasks, to find range bounds and to shuffle them.
Fix: Replacing whole days now rebalances the rows by day, so the shuffle itself measures them and Spark splits a busy day into small tasks. Copies are still merged before the first shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1104 -> 929 s, shuffle 3.25 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 5.11 -> 1.09 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4458 -> 3446 s, shuffle 19.48 -> 19.65 GB, spill 0.00 -> 0.00 GB, read 32.81 -> 8.14 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 903 -> 802 s, shuffle 2.74 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 0.97 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -7,10 +7,11 @@ memory, so a task of an ordinary size can need gigabytes to sort or to group the
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TASK_BYTES = 128 << 20
@@ -23,6 +24,10 @@ _OF_ANY_LENGTH = ("string", "binary", "array", "map", "struct")
 # How many times its usual size a grouping task may get if that spares the shuffle a sort.
 _STRETCH = 8
 
+# Narrow rows that all differ take up to about this many times more in memory than in a shuffle.
+_SHUFFLE_COMPRESSION = 16
+_ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 # A slot is ten minutes, the time from one poll or reading to the next.
 _SLOT_SECONDS = 600
 _SLOTS_A_DAY = 144
@@ -59,6 +64,18 @@ def spread_groups(rows: DataFrame, *keys: str, tasks: int | None = None) -> Data
     return rows.repartition(max(tasks, context.defaultParallelism), *keys)
 
 
+@contextmanager
+def small_shuffle_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within the block, adaptive execution aims at tasks that fit `TASK_BYTES` once unpacked."""
+    before = spark.conf.get(_ADVISORY_SIZE)
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before)
+    spark.conf.set(_ADVISORY_SIZE, min(size, TASK_BYTES // _SHUFFLE_COMPRESSION))
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADVISORY_SIZE, before)
+
+
 def slot_bytes(rows: DataFrame, time: str) -> dict[int, int]:
     """What the rows of each slot of ``time`` take in memory. This reads the rows once.
 

@@ -29,7 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from railgauge import schemas
-from railgauge.partitioning import slot_bytes, spread_slots, tasks_for, tasks_for_bytes
+from railgauge.partitioning import (
+    slot_bytes,
+    small_shuffle_tasks,
+    spread_slots,
+    tasks_for,
+    tasks_for_bytes,
+)
 from railgauge.session import cached, materialize, side_by_side
 from railgauge.sources.files import StoragePath, file_stream
 from railgauge.sources.hours import Hours
@@ -195,9 +201,15 @@ class Table:
             self._replace(periods, self._whole(periods).where(~wanted).union(incoming))
 
     def replace_periods(self, rows: DataFrame) -> None:
-        """Make each partition that has any of ``rows`` hold only those, without reading it."""
+        """Make each partition that has any of ``rows`` hold only those, without reading it.
+
+        The rows are computed once and not cached: their shuffle measures them, and Spark splits
+        a busy period over several tasks.
+        """
         self.recover()
-        self._replace([], _unlabelled(rows))
+        dealt = rows.withColumn("period", self.layout.period()).hint("rebalance", "period")
+        with small_shuffle_tasks(self.spark):
+            self._replace([], _unlabelled(dealt), as_dealt=True)
 
     def merge_files(self, target_bytes: int = FILE_BYTES) -> None:
         """Bring each partition but the latest, which is still open, down to files of about a size.

@@ -18,7 +18,7 @@ from railgauge.plans.recovery import recover_store
 from railgauge.sources import archive
 from railgauge.sources.table import Table
 from railgauge.sources.warehouse import OBSERVATIONS
-from tests.support import assert_rows, at, on, write_archive
+from tests.support import assert_rows, at, on, settings, sql_rows, write_archive
 
 MOST_PER_TASK = 300
 
@@ -150,3 +150,25 @@ def test_the_report_of_a_merge_reads_the_table_once(spark, tmp_path, counted, re
     with mock.patch.object(Table, "read", lambda table: counted(read(table))):
         assert_rows(merge_small_files(spark, source), days)
     assert reads.value == len(rows)
+
+
+@pytest.mark.parametrize("rows", [BUSY_POLL, ODD * 500 + [(1, None, 9, at("08 00:00"))], []])
+def test_a_compaction_only_groups_deals_out_and_writes(spark, tmp_path, warehouse, rows):
+    source = archive.Archive(spark, write_archive(tmp_path, {archive.OBSERVATIONS: rows}))
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", warehouse.folder)
+    try:
+        compacted = maintenance.compact_observations(source.observations, warehouse)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_rows(compacted, sql_rows("compact_observations", source.folder))
+    assert 1 <= len(context.statusTracker().getJobIdsForGroup(warehouse.folder)) <= 3
+
+
+def test_a_busy_day_is_compacted_by_many_tasks(spark, frame, warehouse):
+    advisory_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    tiny = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with settings(spark, tiny | {advisory_size: "64m"}):
+        maintenance.compact_observations(frame(schemas.OBSERVATIONS, BUSY_POLL), warehouse)
+        assert spark.conf.get(advisory_size) == "64m"
+    assert max(ordered_files(warehouse.table(maintenance.COMPACT_OBSERVATIONS))) <= MOST_PER_TASK
